@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from functools import cache
 
 import pyarrow.parquet as pq
@@ -66,3 +67,16 @@ def readings(folder: str) -> list[list[float]]:
     """The six measures of each complete reading, the power last."""
     rows = [list(row.values())[1:] for row in table(folder, "machine_readings")]
     return [[float(value) for value in row] for row in rows if sound(row, 6)]
+
+
+def line_report(folder: str) -> list[tuple]:
+    """Per file: its lines, how many got each verdict, and the largest index written in an example."""
+    files = defaultdict(list)
+    for row in table(folder, "libsvm_lines"):
+        files[row["file_id"]].append(judge_line(row["line_text"]))
+    report = []
+    for file_id, judged in files.items():
+        verdicts = [verdict for verdict, _, _ in judged]
+        counts = [verdicts.count(name) for name in ("example", "skipped", "bad_label", "bad_pair", "bad_index")]
+        report.append((file_id, len(judged), *counts, max((max(x) + 1 for _, _, x in judged if x), default=0)))
+    return report
