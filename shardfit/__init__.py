@@ -1,9 +1,5 @@
 """Train and apply linear models on Spark DataFrames by synchronous, local and tiny-batch gradient descent."""
 
-import sys
-
-from pyspark import cloudpickle
-
 from shardfit.functions.vectors import FeatureSpace, sparse_vector
 from shardfit.model import LinearModel
 from shardfit.sources.examples import Examples, from_columns, labeled
@@ -42,6 +38,3 @@ __all__ = [
     "train_resumably",
     "training_set",
 ]
-
-# Tasks carry the few functions that they run, so executors need NumPy and PyArrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

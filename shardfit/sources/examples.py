@@ -30,11 +30,14 @@ class Examples:
     - ``usable``: false for rows that a fit leaves out and counts.
     - ``shard_id`` (optional): the group of rows that one local model trains on.
     - ``row_id`` (optional): identity and order within the shard. It decides draws and tiny batches.
+
+    ``costly`` says that the rows are dearer to compute than to cache, as when they are parsed from text.
     """
 
     rows: DataFrame
     space: FeatureSpace
     labels: tuple[str, ...] = ("label",)
+    costly: bool = False
 
     def usable(self) -> DataFrame:
         return self.rows.where("usable").drop("usable")

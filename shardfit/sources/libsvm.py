@@ -48,6 +48,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select((F.col("place") + 1).alias("line_id"), "file_id", "line_text", "path")
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Deal the lines to all cores if they are read by far fewer tasks; parsing a line costs more than moving it."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, "file_id", "line_id") if 2 * lines.rdd.getNumPartitions() <= cores else lines
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add ``verdict``, ``raw_label``, ``indices`` (from 0) and ``vals`` to a table or stream with ``line_text``.
 
@@ -109,7 +115,7 @@ def dimension() -> Column:
 def libsvm_examples(lines: DataFrame, *, binary: bool) -> Examples:
     """Parse lines into sparse examples whose shard is their file. Malformed lines are the unusable rows."""
     rows = (
-        judge_lines(lines)
+        judge_lines(spread_lines(lines))
         .where(F.col("verdict") != SKIPPED)
         .select(
             F.col("line_id").alias("row_id"),
@@ -119,7 +125,7 @@ def libsvm_examples(lines: DataFrame, *, binary: bool) -> Examples:
             (F.col("verdict") == EXAMPLE).alias("usable"),
         )
     )
-    return Examples(rows, LIBSVM_SPACE)
+    return Examples(rows, LIBSVM_SPACE, costly=True)
 
 
 def _class_label() -> Column:

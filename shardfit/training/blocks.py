@@ -27,7 +27,9 @@ BLOCK_SCHEMA = pa.schema(
         ("block_id", pa.int64()),
         ("shard_id", pa.int64()),
         ("is_split", pa.bool_()),
+        ("shards", pa.int64()),
         ("rows", pa.int64()),
+        ("numbers", pa.int64()),
         ("place", pa.int64()),
         ("shard_rows", pa.int64()),
         ("columns", pa.list_(pa.int32())),
@@ -95,7 +97,9 @@ class Block:
             "block_id": block_id,
             "shard_id": self.shard_id,
             "is_split": self.is_split,
+            "shards": len(self.shard_sizes),
             "rows": len(self),
+            "numbers": matrix.values.size + ROW_OVERHEAD * len(self),
             "place": self.place,
             "shard_rows": self.shard_rows,
             "columns": matrix.columns,

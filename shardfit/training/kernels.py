@@ -79,7 +79,7 @@ def step_tiny_batches(
     """Let every batch that lies wholly in the block take its local steps. The shares of a shard's batches add to 1."""
     block = block.take(draw(block, settings, iteration))
     if block.is_split:
-        block = block.take(~straddles(block, settings.batch_size))
+        block = block.take(~straddles(block.place, len(block), block.shard_rows, settings.batch_size))
     if not len(block):
         return np.zeros_like(weights), Tally()
     sizes, shares = _cut_batches(block, settings.batch_size)
@@ -100,11 +100,11 @@ def step_tiny_batches(
     return batches.fold(local - idle, shares), Tally(len(block), losses.sum(), running_loss, shares.sum())
 
 
-def straddles(block: Block, batch_size: int) -> np.ndarray:
-    """For the drawn rows of a split shard's block: whether the row's batch reaches into another block."""
-    batch_start = (block.place + np.arange(len(block))) // batch_size * batch_size
-    batch_end = np.minimum(batch_start + batch_size, block.shard_rows)
-    return (batch_start < block.place) | (batch_end > block.place + len(block))
+def straddles(place: int, rows: int, shard_rows: int, batch_size: int) -> np.ndarray:
+    """For some consecutive rows of a shard, from ``place`` on: whether the row's batch reaches beyond them."""
+    batch_start = (place + np.arange(rows)) // batch_size * batch_size
+    batch_end = np.minimum(batch_start + batch_size, shard_rows)
+    return (batch_start < place) | (batch_end > place + rows)
 
 
 def _cut_batches(block: Block, batch_size: int) -> tuple[np.ndarray, np.ndarray]:

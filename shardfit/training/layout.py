@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -29,6 +30,7 @@ from shardfit.sources.examples import Examples, NoExamplesError
 from shardfit.storage import checkpointed
 from shardfit.training.blocks import BLOCK_SCHEMA, PARTITION_SHIFT, ROW_OVERHEAD, pack_partition
 from shardfit.training.settings import MINIBATCH, OPTIMIZERS, TINY_BATCH
+from shardfit.training.transport import UNMEASURED_BATCH_BYTES, arrow_batches, in_bursts
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +40,20 @@ ALL_BLOCKS = "true"
 # With more large shards than this, leaving them where they are read would cut each partition into crumbs.
 _MOST_SHARDS_IN_PLACE = 256
 
+# Up to this many dense features, the row limit of an Arrow batch bounds its bytes well enough.
+_WIDEST_UNMEASURED = 1000
+
+_CONTENT = ("key", "labels", "features")
+_BLOCK_TOTALS = (
+    "sum(rows) AS examples",
+    "count(*) AS blocks",
+    "sum(numbers) AS numbers",
+    f"count_if(block_id % {1 << PARTITION_SHIFT} = 0) AS partitions",
+    "min(shard_id) AS first_shard",
+    "sum(if(is_split, 0, shards)) AS whole_shards",
+    "count_if(is_split) AS split_blocks",
+)
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -65,9 +81,10 @@ class TrainingSet:
     :param left_out: how many rows were not usable.
     :param partitions: how many partitions hold blocks, at most.
     :param split_shards: how many shards are split over blocks.
+    :param split_blocks: how many blocks these shards have.
     :param keyed: whether the blocks are partitioned by ``block_id``, so that joining to them does not move them.
     :param moments: the sums of :mod:`shardfit.training.moments`, kept for later fits.
-    :param batchings: the blocks of :mod:`shardfit.training.seams` by batch size, kept for later iterations.
+    :param batchings: the blocks of :mod:`shardfit.training.seams`, kept for later iterations.
     """
 
     blocks: DataFrame
@@ -78,6 +95,7 @@ class TrainingSet:
     left_out: int
     partitions: int
     split_shards: int = 0
+    split_blocks: int = 0
     keyed: bool = False
     moments: dict = field(default_factory=dict, init=False, repr=False)
     batchings: dict = field(default_factory=dict, init=False, repr=False)
@@ -117,10 +135,6 @@ class TrainingSet:
         """The sorted ids of the split shards. Ask only after checking ``split_shards``."""
         return np.sort(self.blocks.where("is_split").select("shard_id").distinct().toArrow()["shard_id"].to_numpy())
 
-    @cached_property
-    def split_blocks(self) -> int:
-        return self.blocks.where("is_split").count() if self.split_shards else 0
-
     def keyed_copy(self, partitions: int | None = None) -> TrainingSet:
         """Cache the blocks again, partitioned by ``block_id``."""
         partitions = partitions or self.partitions
@@ -147,80 +161,61 @@ def training_set(examples: Examples, optimizers: Collection[str] = OPTIMIZERS) -
 
 
 def parted_training_set(examples: Examples, part: Column) -> tuple[TrainingSet, dict[int, int]]:
-    """Cache the examples, without a shuffle, so that ``minibatch`` fits can select a few parts, such as folds or days.
+    """Cache the examples, without a shuffle, so that ``minibatch`` fits can select parts, such as folds or days.
 
-    Returns the set and the number of examples in each part; see :meth:`Scope.of`.
+    Returns the set and the number of examples in each part, in the parts' order; see :meth:`Scope.of`.
     """
     spark = examples.rows.sparkSession
     rows, observation = _usable_rows(examples.sharded_by(part))
     blocks = _packed(rows.withColumn("is_split", F.lit(True)).sortWithinPartitions("shard_id"), BLOCK_VALUES.of(spark))
-    parts = blocks.groupBy("shard_id").agg(*_block_totals()).collect()
+    parts = _cache(blocks, examples.space, by=["shard_id"])
     sizes = {row.shard_id: row.examples for row in sorted(parts)}
-    left_out = _account(blocks, sum(sizes.values()), observation)
-    scope = replace(Scope.of(sizes), condition=ALL_BLOCKS)
-    partitions = sum(row.partitions for row in parts)
-    data = TrainingSet(blocks, examples.space, examples.labels, frozenset({MINIBATCH}), scope, left_out, partitions)
-    return _balanced(data, sum(row.numbers for row in parts), sum(row.blocks for row in parts)), sizes
+    totals = {name: sum(row[name] for row in parts) for name in ("examples", "blocks", "numbers", "partitions")}
+    summary = Row(**totals, first_shard=min(sizes), whole_shards=len(sizes), split_blocks=0)
+    return _finish(examples, frozenset({MINIBATCH}), blocks, summary, observation.get["left_out"]), sizes
 
 
 def _as_read(examples: Examples, optimizers: frozenset[str], block_values: int) -> TrainingSet:
     rows, observation = _usable_rows(examples)
-    unsharded = rows.withColumns({"shard_id": F.lit(0).cast("long"), "is_split": F.lit(True)})
-    blocks = _packed(unsharded, block_values, own_shards=True)
-    totals = blocks.agg(*_block_totals(), F.min("shard_id").alias("first_shard")).first()
-    left_out = _account(blocks, totals.examples, observation)
-    scope = Scope(totals.examples, totals.blocks, totals.first_shard)
-    data = TrainingSet(blocks, examples.space, examples.labels, optimizers, scope, left_out, totals.partitions)
-    return _balanced(data, totals.numbers, totals.blocks)
+    blocks = _packed(rows.selectExpr("0L AS shard_id", "true AS is_split", *_CONTENT), block_values, own_shards=True)
+    (summary,) = _cache(blocks, examples.space)
+    return _finish(examples, optimizers, blocks, summary, observation.get["left_out"])
 
 
 def _by_shard(examples: Examples, optimizers: frozenset[str]) -> TrainingSet:
-    spark = examples.rows.sparkSession
     marked = _marked_rows(examples)
-    shards = _shard_sizes(marked, examples.space).persist()
+    if examples.costly:
+        marked.persist()
     try:
-        totals = shards.selectExpr(
-            "sum(examples) AS examples",
-            "sum(left_out) AS left_out",
-            "count_if(examples > 0) AS shards",
-            "min(shard_id) FILTER (WHERE examples > 0) AS first_shard",
-            "count_if(is_split) AS split_shards",
-            "sum(numbers) AS numbers",
-            "sum(if(is_split, 0, numbers)) AS whole_numbers",
-        ).first()
-        _report(totals.examples, totals.left_out)
-        rows = marked.where("usable").drop("usable")
-        ordered = TINY_BATCH in optimizers
-        split = shards.where("is_split").select("shard_id", "is_split")
-        if not totals.split_shards:
-            rows = _gathered(rows, totals.numbers)
-        elif ordered or totals.split_shards > _MOST_SHARDS_IN_PLACE:
-            rows = _in_ranges(rows, broadcast_if_small(checkpointed(split), 2, totals.split_shards), totals.numbers)
-        else:
-            rows = _large_in_place(rows, [row.shard_id for row in split.collect()], totals.whole_numbers)
+        rows, stored_rows = _arranged(marked, examples.space, ordered=TINY_BATCH in optimizers)
+        blocks = _packed(rows, BLOCK_VALUES.of(marked.sparkSession))
+        (summary,) = _cache(blocks, examples.space)
     finally:
-        shards.unpersist()
-    order = ["shard_id", "row_id"] if ordered else ["shard_id"]
-    blocks = _packed(rows.sortWithinPartitions(*order), BLOCK_VALUES.of(spark))
-    scope = Scope(totals.examples, totals.shards, totals.first_shard)
-    partitions = _partitions_for(spark, totals.numbers)
-    data = TrainingSet(
-        blocks, examples.space, examples.labels, optimizers, scope, totals.left_out, partitions, totals.split_shards
-    )
-    if not totals.split_shards:
-        return data
-    packed = blocks.agg(*_block_totals()).first()
-    return _balanced(replace(data, partitions=packed.partitions), packed.numbers, packed.blocks)
+        if examples.costly:
+            marked.unpersist()
+    return _finish(examples, optimizers, blocks, summary, stored_rows - summary.examples)
+
+
+def _arranged(marked: DataFrame, space: FeatureSpace, ordered: bool) -> tuple[DataFrame, int]:
+    """The usable rows, placed and sorted by shard and flagged with ``is_split``, and the number of all rows."""
+    # Sizing the shards by all their rows gives an upper bound, for which dense features need not even be read.
+    width = "greatest(array_size(features.vals), 0)" if space.sparse else space.dimension
+    sizes = marked.groupBy("shard_id").agg(F.expr("count(*) AS rows"), F.expr(f"sum({width} + {ROW_OVERHEAD}) AS numbers"))
+    shards = checkpointed(sizes.selectExpr("*", f"numbers > {SHARD_VALUES.of(marked.sparkSession)} AS is_split"))
+    stored_rows, numbers, small_numbers, large_shards = shards.selectExpr(
+        "sum(rows)", "sum(numbers)", "sum(if(is_split, 0, numbers))", "count_if(is_split)"
+    ).first()
+    if not stored_rows:
+        raise NoExamplesError
 
-
-def _shard_sizes(marked: DataFrame, space: FeatureSpace) -> DataFrame:
-    numbers = f"{'size(features.vals)' if space.sparse else space.dimension} + {ROW_OVERHEAD}"
-    sizes = marked.groupBy("shard_id").agg(
-        F.expr("count_if(usable) AS examples"),
-        F.expr("count_if(NOT usable) AS left_out"),
-        F.expr(f"sum(if(usable, {numbers}, 0)) AS numbers"),
-    )
-    return sizes.withColumn("is_split", F.col("numbers") > SHARD_VALUES.of(marked.sparkSession))
+    rows, large = marked.where("usable"), shards.where("is_split AND shard_id IS NOT NULL").select("shard_id", "is_split")
+    if not large_shards:
+        rows = _gathered(rows, numbers)
+    elif ordered or large_shards > _MOST_SHARDS_IN_PLACE:
+        rows = _in_ranges(rows, broadcast_if_small(large, 2, large_shards), numbers)
+    else:
+        rows = _large_in_place(rows, [row.shard_id for row in large.collect()], small_numbers)
+    return rows.sortWithinPartitions(["shard_id", "row_id"] if ordered else ["shard_id"]), stored_rows
 
 
 def _gathered(rows: DataFrame, numbers: int) -> DataFrame:
@@ -265,44 +260,52 @@ def _usable_rows(examples: Examples) -> tuple[DataFrame, Observation]:
 
 
 def _packed(rows: DataFrame, block_values: int, own_shards: bool = False) -> DataFrame:
-    pack = partial(pack_partition, block_values=block_values, own_shards=own_shards)
-    return rows.select("shard_id", "is_split", "key", "labels", "features").mapInArrow(pack, BLOCK_COLUMNS).persist()
-
-
-def _block_totals() -> list[Column]:
-    return [
-        F.expr("sum(rows) AS examples"),
-        F.expr("count(*) AS blocks"),
-        F.expr(f"sum(octet_length(entry_values) DIV 8 + {ROW_OVERHEAD} * rows) AS numbers"),
-        F.expr(f"count_if(block_id % {1 << PARTITION_SHIFT} = 0) AS partitions"),
-    ]
+    burst_bytes = 8 * PARTITION_VALUES.of(rows.sparkSession)
+    return rows.select("shard_id", "is_split", *_CONTENT).mapInArrow(
+        lambda batches: in_bursts(pack_partition(batches, block_values, own_shards), burst_bytes), BLOCK_COLUMNS
+    )
 
 
-def _account(blocks: DataFrame, examples: int | None, observation: Observation) -> int:
-    """Report on freshly packed blocks and return how many rows were left out."""
-    if not examples:
+def _cache(blocks: DataFrame, space: FeatureSpace, by: Sequence[str] = ()) -> list[Row]:
+    """Fill the cache and sum up the blocks. Nothing stays cached if that fails or finds no example."""
+    summary = blocks.persist().groupBy(*by).agg(*map(F.expr, _BLOCK_TOTALS))
+    is_narrow = not space.sparse and space.dimension <= _WIDEST_UNMEASURED
+    try:
+        with arrow_batches(blocks.sparkSession, UNMEASURED_BATCH_BYTES) if is_narrow else nullcontext():
+            totals = summary.collect()
+        if not any(row.examples for row in totals):
+            raise NoExamplesError
+    except BaseException:
         blocks.unpersist()
-    left_out = observation.get["left_out"] if examples else 0
-    _report(examples, left_out)
-    return left_out
+        raise
+    return totals
 
 
-def _report(examples: int | None, left_out: int) -> None:
-    if not examples:
-        raise NoExamplesError
-    log.log(logging.WARNING if left_out else logging.INFO, "training on %d rows, %d left out", examples, left_out)
+def _finish(examples: Examples, optimizers: frozenset[str], blocks: DataFrame, summary: Row, left_out: int) -> TrainingSet:
+    """Describe cached blocks. If the input came in far too few partitions, one shuffle speeds up every iteration."""
+    spark = blocks.sparkSession
+    level = logging.WARNING if left_out else logging.INFO
+    log.log(level, "training on %d rows, %d left out", summary.examples, left_out)
+    split_shards = blocks.where("is_split").select("shard_id").distinct().count() if summary.split_blocks else 0
+    data = TrainingSet(
+        blocks=blocks,
+        space=examples.space,
+        labels=examples.labels,
+        optimizers=optimizers,
+        scope=Scope(summary.examples, summary.whole_shards + split_shards, summary.first_shard),
+        left_out=left_out,
+        partitions=summary.partitions,
+        split_shards=split_shards,
+        split_blocks=summary.split_blocks,
+    )
+    wanted = min(_partitions_for(spark, summary.numbers), summary.blocks)
+    if wanted <= 2 * data.partitions or summary.numbers <= SHARD_VALUES.of(spark) * data.partitions:
+        return data
+    with data:
+        return data.keyed_copy(wanted)
 
 
 def _partitions_for(spark: SparkSession, numbers: int) -> int:
     """Enough partitions to keep each one bounded, and to occupy the cluster as far as there are blocks to share."""
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(numbers / BLOCK_VALUES.of(spark)))
     return max(busy, math.ceil(numbers / PARTITION_VALUES.of(spark)))
-
-
-def _balanced(data: TrainingSet, numbers: int, blocks: int) -> TrainingSet:
-    """Spread the blocks if the input came in far too few partitions; one shuffle then speeds up every iteration."""
-    wanted = min(_partitions_for(data.spark, numbers), blocks)
-    if wanted <= 2 * data.partitions or numbers <= SHARD_VALUES.of(data.spark) * data.partitions:
-        return data
-    with data:
-        return data.keyed_copy(wanted)

@@ -14,8 +14,8 @@ With ``n`` examples in ``P`` shards, sample fraction ``f`` and ``K`` local steps
 
 from __future__ import annotations
 
-from collections.abc import Callable, Generator
-from dataclasses import dataclass
+from collections.abc import Callable, Generator, Iterator
+from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
 
@@ -29,6 +29,7 @@ from shardfit.training.objectives import SQUARED
 from shardfit.training.seams import batched_blocks
 from shardfit.training.settings import LOCAL_SGD, MINIBATCH, TINY_BATCH, Settings
 from shardfit.training.sweeps import Sums, Sweep
+from shardfit.training.transport import PickledOnce
 from shardfit.training.weights import ArrayWeights, Weights
 
 
@@ -57,12 +58,20 @@ class Problem:
     scope: Scope
     target: int
     start_penalty: float = 0.0
+    _kernels: dict = field(default_factory=dict, init=False, repr=False)
 
     def sweep(
-        self, kernel: Callable, weights: Weights, only: str | None = None, sources: tuple[DataFrame, ...] = ()
+        self,
+        kernel: Callable,
+        weights: Weights,
+        only: str | None = None,
+        sources: tuple[DataFrame, ...] = (),
+        **arguments: float,
     ) -> Generator[Sweep, Sums, tuple[Weights, Tally]]:
         """Sum a kernel over the fit's blocks, or over those of them that meet the condition ``only``."""
-        bound = partial(kernel, settings=self.settings, target=self.target)
+        if kernel not in self._kernels:
+            self._kernels[kernel] = PickledOnce(partial(kernel, settings=self.settings, target=self.target))
+        bound = partial(self._kernels[kernel], **arguments)
         condition = self.scope.condition if only is None else f"({self.scope.condition}) AND {only}"
         vector, tallies = yield Sweep(bound, weights, sources or (self.data.blocks,), condition)
         return vector, Tally(*tallies)
@@ -76,10 +85,10 @@ class Problem:
         if moments is not None and all_rows and self.settings.loss is SQUARED and isinstance(weights, ArrayWeights):
             gradient, loss = squared_loss_sums(moments, weights.values)
             return ArrayWeights(weights.features, gradient), Tally(self.scope.examples, loss)
-        kernel = partial(sum_gradient, first_shard=self.scope.first_shard, iteration=iteration, step=step)
-        return (yield from self.sweep(kernel, weights, only))
+        arguments = {"first_shard": self.scope.first_shard, "iteration": iteration, "step": step}
+        return (yield from self.sweep(sum_gradient, weights, only, **arguments))
 
-    def idle_models(self, weights: Weights, iteration: int) -> Generator[Weights]:
+    def idle_models(self, weights: Weights, iteration: int) -> Iterator[Weights]:
         """The model after each local step with a zero gradient."""
         for step in range(1, self.settings.local_steps + 1):
             weights = weights.apply(partial(self.settings.idle, iteration=iteration, step=step))
@@ -105,8 +114,9 @@ def local_sgd(problem: Problem, weights: Weights, iteration: int) -> Generator[S
     batch = problem.scope.examples * settings.fraction / shards
     parts = []
     if data.split_shards < shards:
-        kernel = partial(step_whole_shards, first_shard=problem.scope.first_shard, iteration=iteration, batch=batch)
-        parts.append((yield from problem.sweep(kernel, weights, "NOT is_split" if data.split_shards else None)))
+        arguments = {"first_shard": problem.scope.first_shard, "iteration": iteration, "batch": batch}
+        whole = "NOT is_split" if data.split_shards else None
+        parts.append((yield from problem.sweep(step_whole_shards, weights, whole, **arguments)))
     if data.split_shards:
         parts.append((yield from _step_split_shards(problem, weights, iteration, batch)))
     departures, tallies = zip(*parts, strict=True)
@@ -147,8 +157,8 @@ def tiny_batch(problem: Problem, weights: Weights, iteration: int) -> Generator[
     penalties of the fit's starting weights and of its model after each step, these divided by ``K``.
     """
     settings = problem.settings
-    kernel = partial(step_tiny_batches, iteration=iteration)
-    departure, tally = yield from problem.sweep(kernel, weights, sources=_batch_sources(problem, iteration))
+    sources = batched_blocks(problem.data, settings, iteration)
+    departure, tally = yield from problem.sweep(step_tiny_batches, weights, sources=sources, iteration=iteration)
     shards = round(tally.shards)
     if not shards:
         return Outcome(weights, None, tally)
@@ -159,14 +169,4 @@ def tiny_batch(problem: Problem, weights: Weights, iteration: int) -> Generator[
     return Outcome(moved, tally.running_loss / shards + penalties / settings.local_steps, tally)
 
 
-def _batch_sources(problem: Problem, iteration: int) -> tuple[DataFrame, ...]:
-    """Without sampling the batches never change, so they are cut once per batch size."""
-    data, settings = problem.data, problem.settings
-    if settings.fraction < 1.0:
-        return batched_blocks(data, settings, iteration)
-    if settings.batch_size not in data.batchings:
-        data.batchings[settings.batch_size] = batched_blocks(data, settings, iteration)
-    return data.batchings[settings.batch_size]
-
-
 ITERATIONS = {MINIBATCH: minibatch, LOCAL_SGD: local_sgd, TINY_BATCH: tiny_batch}

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shardfit.functions.draws import drawn_mask
 from shardfit.limits import BROADCAST_VALUES
@@ -24,86 +26,112 @@ from shardfit.training.kernels import draw, straddles
 from shardfit.training.layout import BLOCK_COLUMNS, TrainingSet
 from shardfit.training.matrices import DenseMatrix
 from shardfit.training.settings import Settings
+from shardfit.training.transport import BLOCK_BATCH_BYTES, arrow_batches
 
-_PLACE_COLUMNS = ("block_id", "place", "shard_rows")
+# Draws are known in advance, so one scan finds the seams of this many sampled iterations.
+_ITERATIONS_AHEAD = 16
+
+_PLACE = ("iteration", "place", "shard_rows")
 
 
 def places_fit_broadcast(data: TrainingSet) -> bool:
     """Whether the places of the split blocks may be broadcast. If not, the training set has to be keyed."""
-    return data.split_blocks * len(_PLACE_COLUMNS) <= BROADCAST_VALUES.of(data.spark)
+    return data.split_blocks * _ITERATIONS_AHEAD * len(_PLACE) <= BROADCAST_VALUES.of(data.spark)
 
 
 def batched_blocks(data: TrainingSet, settings: Settings, iteration: int) -> tuple[DataFrame, ...]:
     """Tables of blocks such that every tiny batch of the iteration lies wholly in exactly one block."""
     if not data.split_shards:
         return (data.blocks,)
-    places = _block_places(data.blocks, settings, iteration)
-    hinted = places.hint("broadcast" if places_fit_broadcast(data) else "shuffle_hash")
-    placed = data.blocks.drop("place", "shard_rows").join(hinted, "block_id", "left")
-    return placed, checkpointed(_seam_blocks(placed.where("is_split"), data.space.sparse, settings, iteration))
+    sampled = settings.fraction < 1.0
+    key, wanted = (settings.batch_size, settings.fraction, settings.seed), iteration if sampled else 1
+    if wanted not in data.batchings.get(key, {}):
+        end = min(wanted + _ITERATIONS_AHEAD, settings.iterations + 1) if sampled else wanted + 1
+        data.batchings[key] = _cut_ahead(data, settings, range(wanted, end))
+    return data.batchings[key][wanted]
 
 
-def _block_places(blocks: DataFrame, settings: Settings, iteration: int) -> DataFrame:
-    """For each split block, the drawn rows of its shard that precede it and the drawn rows of the whole shard.
+def _cut_ahead(data: TrainingSet, settings: Settings, iterations: range) -> dict[int, tuple[DataFrame, ...]]:
+    strategy = "broadcast" if places_fit_broadcast(data) else "shuffle_hash"
+    split = data.blocks.where("is_split")
+    with arrow_batches(data.spark, BLOCK_BATCH_BYTES):
+        places = checkpointed(_block_places(checkpointed(_drawn_counts(split, settings, iterations))))
+        per_block = places.groupBy("block_id").agg(F.collect_list(F.struct(*_PLACE)).alias("places"))
+        seams = checkpointed(_seam_blocks(split.join(per_block.hint(strategy), "block_id"), data.space.sparse, settings))
 
-    The running sum has two levels, blocks within a range and ranges within a shard, to keep each window small.
-    """
+    def of(table: DataFrame, iteration: int) -> DataFrame:
+        return table.where(f"iteration = {iteration}").drop("iteration")
+
+    unplaced = data.blocks.drop(*_PLACE)
+    return {i: (unplaced.join(of(places, i).hint(strategy), "block_id", "left"), of(seams, i)) for i in iterations}
+
+
+def _drawn_counts(split: DataFrame, settings: Settings, iterations: range) -> DataFrame:
+    """How many rows each iteration draws from each block. Reads only the draw keys."""
 
-    @F.arrow_udf("long")
+    @F.arrow_udf("array<long>")
     def count_drawn(packed_keys: pa.Array) -> pa.Array:
-        keys = (np.frombuffer(buffer.as_buffer(), np.int64) for buffer in packed_keys)
-        return pa.array([drawn_mask(k, settings.fraction, settings.seed, iteration).sum() for k in keys], pa.int64())
+        blocks = (np.frombuffer(buffer.as_buffer(), np.int64) for buffer in packed_keys)
+        counts = [[drawn_mask(keys, settings.fraction, settings.seed, i).sum() for i in iterations] for keys in blocks]
+        return pa.array(counts, pa.list_(pa.int64()))
 
-    drawn = F.col("rows") if settings.fraction == 1.0 else count_drawn("keys")
-    counts = blocks.where("is_split").select(
-        "block_id", "shard_id", F.shiftright("block_id", PARTITION_SHIFT).alias("range"), drawn.alias("drawn")
-    )
-    ranges = (
-        counts.withColumn("in_range", sum_before("drawn", ["shard_id", "range"], ["block_id"]))
-        .groupBy("shard_id", "range")
-        .agg(F.sum("drawn").alias("drawn"), F.collect_list(F.struct("block_id", "in_range")).alias("blocks"))
-    )
-    ranges = checkpointed(ranges)
+    counts = F.array("rows") if settings.fraction == 1.0 else count_drawn("keys")
+    drawn = split.select("block_id", "shard_id", F.posexplode(counts).alias("iteration", "drawn"))
+    return drawn.withColumn("iteration", F.col("iteration") + iterations.start)
+
+
+def _block_places(counts: DataFrame) -> DataFrame:
+    """For each block and iteration, the drawn rows of its shard that precede it and those of the whole shard.
+
+    The running sum has two levels, blocks within a range and ranges within a shard, to keep each window small.
+    """
+    shard = ["iteration", "shard_id"]
+    counts = counts.withColumn("range", F.shiftright("block_id", PARTITION_SHIFT))
+    ranges = counts.groupBy(*shard, "range").agg(F.sum("drawn").alias("drawn"))
     starts = ranges.select(
-        "shard_id",
+        *shard,
         "range",
-        sum_before("drawn", ["shard_id"], ["range"]).alias("range_start"),
-        F.sum("drawn").over(Window.partitionBy("shard_id")).alias("shard_rows"),
+        sum_before("drawn", shard, ["range"]).alias("range_start"),
+        F.sum("drawn").over(Window.partitionBy(*shard)).alias("shard_rows"),
     )
-    placed = ranges.join(starts, ["shard_id", "range"]).select("range_start", "shard_rows", F.inline("blocks"))
-    return checkpointed(placed.withColumn("place", F.col("range_start") + F.col("in_range")).select(*_PLACE_COLUMNS))
+    place = F.col("range_start") + sum_before("drawn", [*shard, "range"], ["block_id"])
+    return counts.join(starts, [*shard, "range"]).withColumn("place", place).select("block_id", *_PLACE)
 
 
-def _seam_blocks(placed: DataFrame, sparse: bool, settings: Settings, iteration: int) -> DataFrame:
+def _seam_blocks(placed: DataFrame, sparse: bool, settings: Settings) -> DataFrame:
     """One small block for every batch that straddles blocks. It takes the id of the block in which it begins."""
-    size = settings.batch_size
-
-    def loose_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, block_id in enumerate(batch["block_id"].to_pylist()):
-                block = Block.unpack(batch, at)
-                block = block.take(draw(block, settings, iteration))
-                is_loose = straddles(block, size)
-                loose = block.take(is_loose)
-                shared = {"block_id": block_id, "shard_id": block.shard_id, "shard_rows": block.shard_rows}
+
+    def sew(rows: pa.Table) -> pa.Table:
+        iteration, place, shard_rows = (rows[name][0].as_py() for name in _PLACE)
+        seam = replace(Block.from_examples(rows), place=place, shard_rows=shard_rows)
+        packed = seam.pack(min(rows["block_id"].to_pylist()))
+        return pa.Table.from_batches([packed.append_column("iteration", [iteration])])
+
+    vector = "struct<indices array<int>, vals array<double>>" if sparse else "array<double>"
+    numbers = ", ".join(f"{name} long" for name in ("block_id", "shard_id", "iteration", "shard_rows", "place", "key"))
+    rows = placed.mapInArrow(partial(_loose_rows, settings=settings), f"{numbers}, labels array<double>, features {vector}")
+    batches = rows.withColumn("is_split", F.lit(True)).groupBy("iteration", "shard_id", "place")
+    return batches.applyInArrow(sew, StructType([*BLOCK_COLUMNS, StructField("iteration", LongType())]))
+
+
+def _loose_rows(batches: Iterable[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
+    """The rows of straddling batches, each with the ``place`` at which its batch begins."""
+    for batch in batches:
+        for at, block_id in enumerate(batch["block_id"].to_pylist()):
+            block = Block.unpack(batch, at)
+            for known in batch["places"][at].as_py():
+                iteration, place, shard_rows = (known[name] for name in _PLACE)
+                chosen = draw(block, settings, iteration)
+                is_loose = straddles(place, chosen.sum(), shard_rows, settings.batch_size)
+                chosen[chosen] = is_loose
+                loose = block.take(chosen)
+                shared = {"block_id": block_id, "shard_id": block.shard_id, "iteration": iteration, "shard_rows": shard_rows}
                 yield pa.record_batch(
                     {
                         **{name: np.full(len(loose), value) for name, value in shared.items()},
-                        "batch_no": (block.place + np.flatnonzero(is_loose)) // size,
+                        "place": (place + np.flatnonzero(is_loose)) // settings.batch_size * settings.batch_size,
                         "key": loose.keys,
                         "labels": DenseMatrix(loose.labels.T).to_arrow(),
                         "features": loose.matrix.to_arrow(),
                     }
                 )
-
-    def sew(rows: pa.Table) -> pa.Table:
-        place, shard_rows = rows["batch_no"][0].as_py() * size, rows["shard_rows"][0].as_py()
-        seam = replace(Block.from_examples(rows), place=place, shard_rows=shard_rows)
-        return pa.Table.from_batches([seam.pack(min(rows["block_id"].to_pylist()))])
-
-    vector = "struct<indices array<int>, vals array<double>>" if sparse else "array<double>"
-    schema = (
-        f"block_id long, shard_id long, shard_rows long, batch_no long, key long, labels array<double>, features {vector}"
-    )
-    rows = placed.mapInArrow(loose_rows, schema).withColumn("is_split", F.lit(True))
-    return rows.groupBy("shard_id", "batch_no").applyInArrow(sew, BLOCK_COLUMNS)

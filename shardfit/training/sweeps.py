@@ -7,7 +7,6 @@ fits with one job at a time, so a grid of settings reads the data as often as it
 from __future__ import annotations
 
 from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any, TypeVar
@@ -15,22 +14,28 @@ from typing import Any, TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardfit.limits import BROADCAST_VALUES
+from shardfit.limits import BROADCAST_VALUES, PARTITION_VALUES
 from shardfit.storage import checkpointed
 from shardfit.training.blocks import Block
 from shardfit.training.layout import ALL_BLOCKS, TrainingSet
+from shardfit.training.transport import BLOCK_BATCH_BYTES, PickledOnce, arrow_batches, in_bursts
 from shardfit.training.weights import ArrayWeights, TableWeights, Weights
 
 # How many scalar sums a kernel may return beside its vector.
 TALLIES = 4
 
+# The tasks' sums are collected without a shuffle while they cannot exceed this share of the broadcast limit.
+_DIRECT_SHARE = 1 / 8
+
 Kernel = Callable[[Block, np.ndarray], tuple[np.ndarray, Sequence[float]]]
 Sums = tuple[Weights, list[float]]
 T = TypeVar("T")
 
+_unpack = PickledOnce(Block.unpack)
+
 
 @dataclass(frozen=True, eq=False)
 class Sweep:
@@ -85,9 +90,9 @@ def sum_over_blocks(data: TrainingSet, summations: Sequence[Summation]) -> list[
     try:
         sources = {id(source): source for summation in summations for source in summation.sources}.values()
         partials = reduce(DataFrame.union, (_task_sums(source, summations, states, bounds) for source in sources))
-        if data.partitions * len(sources) * bounds[-1] > BROADCAST_VALUES.of(spark):
+        if data.partitions * len(sources) * bounds[-1] > _DIRECT_SHARE * BROADCAST_VALUES.of(spark):
             partials = partials.groupBy("cell").agg(F.sum("value").alias("value"))
-        with _small_arrow_batches(spark):
+        with arrow_batches(spark, BLOCK_BATCH_BYTES):
             cells = partials.toArrow()
     finally:
         states.destroy()
@@ -145,7 +150,7 @@ def _task_sums(source: DataFrame, summations: Sequence[Summation], states: Broad
         with np.errstate(all="ignore"):
             for batch in batches:
                 for at in range(len(batch)):
-                    block = Block.unpack(batch, at)
+                    block = _unpack(batch, at)
                     meets = batch["meets"][at].as_py() if len(conditions) > 1 else [True]
                     for k, add, condition in work:
                         if meets[condition]:
@@ -160,7 +165,7 @@ def _run_joined(sweep: Sweep) -> Sums:
     """Run a sweep whose weights are a table. Tallies travel among the sums, under negative feature indices."""
     keys = sweep.weights.keys
     partials = reduce(DataFrame.union, (_block_sums(source, sweep) for source in sweep.sources))
-    with _small_arrow_batches(partials.sparkSession):
+    with arrow_batches(partials.sparkSession, BLOCK_BATCH_BYTES):
         sums = checkpointed(partials.groupBy(*keys).agg(F.sum("weight").alias("weight")))
     tallies = dict(sums.where("feature_index < 0").groupBy("feature_index").sum("weight").collect())
     return TableWeights(sums.where("feature_index >= 0")), [tallies.get(slot, 0.0) for slot in range(-TALLIES, 0)]
@@ -183,7 +188,7 @@ def _block_sums(source: DataFrame, sweep: Sweep) -> DataFrame:
     def apply_kernel(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, weights in enumerate(batch["weights"]):
-                block = Block.unpack(batch, at)
+                block = _unpack(batch, at)
                 with np.errstate(all="ignore"):
                     vector, tallies = kernel(block, weights.values.to_numpy() if weights.is_valid else np.empty(0))
                 features = np.append(np.arange(-TALLIES, 0, dtype=np.int32), block.matrix.columns)
@@ -192,16 +197,7 @@ def _block_sums(source: DataFrame, sweep: Sweep) -> DataFrame:
 
     names = ["shard_id", "feature_index", "weight"]
     supplied = blocks.join(slices.hint("shuffle_hash"), "block_id", "left")
-    return supplied.mapInArrow(apply_kernel, "shard_id long, feature_index int, weight double")
-
-
-@contextmanager
-def _small_arrow_batches(spark: SparkSession) -> Iterator[None]:
-    """Hand blocks to Python about one at a time; with the default 64 MB batches a sweep takes twice as long."""
-    key = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "1m")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    burst_bytes = 8 * PARTITION_VALUES.of(source.sparkSession)
+    return supplied.mapInArrow(
+        lambda batches: in_bursts(apply_kernel(batches), burst_bytes), "shard_id long, feature_index int, weight double"
+    )

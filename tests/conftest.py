@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,7 +11,7 @@ from tests.support.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
@@ -19,7 +20,9 @@ def spark() -> Iterator[SparkSession]:
         # Far from UTC and not a whole hour off, so that a dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    # Started elsewhere, the workers cannot import the package, just like those of a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
