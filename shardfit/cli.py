@@ -8,9 +8,9 @@ import math
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
 
 from shardfit.model import LinearModel
+from shardfit.session import start_session
 from shardfit.sources.libsvm import libsvm_examples, read_lines
 from shardfit.storage import VersionedTable
 from shardfit.training.fitting import DivergenceError, train
@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _benchmark(args: argparse.Namespace) -> None:
-    result = run_benchmark(_session(args), args.folder, args.step_size, args.iterations)
+    result = run_benchmark(start_session(args.master), args.folder, args.step_size, args.iterations)
     print(f"loaded in {result.load_seconds:.2f} s")
     result.fits.show(truncate=False)
 
@@ -51,14 +51,14 @@ def _benchmark(args: argparse.Namespace) -> None:
 def _train(args: argparse.Namespace) -> None:
     names = [*_NUMERIC_SETTINGS, "optimizer", "schedule", "refresh_gradient"]
     settings = Settings.of(args.kind, **{name: getattr(args, name) for name in names if name in args})
-    model = train(libsvm_examples(read_lines(_session(args), args.folder), binary=settings.loss.binary), settings)
+    model = train(libsvm_examples(read_lines(start_session(args.master), args.folder), binary=settings.loss.binary), settings)
     model.save(args.model)
     print(f"trained on {model.summary.examples} examples; {model.summary.left_out} malformed lines left out")
     model.history_table().show(settings.iterations, truncate=False)
 
 
 def _score(args: argparse.Namespace) -> None:
-    spark = _session(args)
+    spark = start_session(args.master)
     model = LinearModel.load(spark, args.model)
     if not model.space.sparse:
         raise ValueError("this model was trained on dense features and cannot score LIBSVM lines")
@@ -68,15 +68,10 @@ def _score(args: argparse.Namespace) -> None:
 
 
 def _ingest(args: argparse.Namespace) -> None:
-    report = ingest_libsvm(_session(args), args.folder, args.output)
+    report = ingest_libsvm(start_session(args.master), args.folder, args.output)
     report.drop("file_id", "dimension").groupBy().sum().show()
 
 
-def _session(args: argparse.Namespace) -> SparkSession:
-    builder = SparkSession.builder.appName("shardfit")
-    return (builder.master(args.master) if args.master else builder).getOrCreate()
-
-
 def _positive_number(text: str) -> float:
     if not 0.0 < float(text) < math.inf:
         raise argparse.ArgumentTypeError(f"{text} is not a positive number")

@@ -27,8 +27,9 @@ MALFORMED = ("bad_label", "bad_pair", "bad_index")
 LIBSVM_SPACE = FeatureSpace(MAX_FEATURES, sparse=True)
 
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-# Searching for one bad token, rather than matching a repeated group, keeps the stack flat on lines of any length.
-_TOKEN_THAT_IS_NO_PAIR = rf" (?! |[0-9]++:{_NUMBER}(?: |\z))"
+# Possessive repetition keeps the matcher's stack flat on lines of any length.
+_WELL_FORMED = rf"\A{_NUMBER}(?: ++[0-9]++:{_NUMBER})*+\z"
+_LEADING_NUMBER = rf"\A({_NUMBER})(?: |\z)"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,26 +63,26 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     ``bad_index`` (indices leave the positive integers or do not ascend). The other three columns are null unless the
     line is an example. No text can fail the job.
     """
-    text = F.col("text")
-    tokens = F.struct(
-        F.coalesce((text == "") | text.startswith("#"), F.lit(True)).alias("is_skipped"),
-        F.regexp_extract(text, rf"\A({_NUMBER})(?: |\z)", 1).try_cast("double").alias("raw_label"),
-        text.rlike(_TOKEN_THAT_IS_NO_PAIR).alias("has_bad_token"),
-        F.regexp_extract_all(text, F.lit(" ([0-9]++):")).try_cast("array<int>").alias("indices"),
-        F.regexp_extract_all(text, F.lit(":([^ ]++)")).try_cast("array<double>").alias("vals"),
+    text, numbers = F.col("text"), F.col("numbers")
+    tokens = F.expr("try_cast(array_remove(split(replace(text, ':', ' '), ' '), '') AS array<double>)")
+    fields = F.struct(
+        F.coalesce(numbers[0], F.regexp_extract(text, _LEADING_NUMBER, 1).try_cast("double")).alias("raw_label"),
+        F.expr("try_cast(filter(numbers, (n, k) -> k % 2 = 1) AS array<int>) AS indices"),
+        F.expr("filter(numbers, (n, k) -> k % 2 = 0 AND k > 0) AS vals"),
     )
     verdict = (
-        F.when(F.col("is_skipped"), SKIPPED)
+        F.when(F.expr("text IS NULL OR text = '' OR startswith(text, '#')"), SKIPPED)
         .when(~is_finite(F.col("raw_label")), "bad_label")
-        .when(F.col("has_bad_token") | ~all_finite(F.col("vals")), "bad_pair")
+        .when(~all_finite(F.col("vals")), "bad_pair")
         .when(~ascends_within(F.col("indices"), 1, MAX_FEATURES), "bad_index")
         .otherwise(EXAMPLE)
     )
     # A filter is not pushed below the generator that yields its input. These one-row generators therefore keep
-    # filters on the verdict from repeating the regular expressions and the checks.
+    # filters on the verdict from repeating the parsing and the checks.
     judged = (
         lines.withColumn("text", F.btrim("line_text", F.lit(" \t\r\n")))
-        .select(*lines.columns, F.inline_outer(F.array(tokens)))
+        .withColumn("numbers", F.when(text.rlike(_WELL_FORMED), tokens))
+        .select(*lines.columns, "text", F.inline_outer(F.array(fields)))
         .select(*lines.columns, F.explode_outer(F.array(verdict)).alias("verdict"), "raw_label", "indices", "vals")
     )
     accepted = F.col("verdict") == EXAMPLE

@@ -78,15 +78,13 @@ def step_tiny_batches(
 ) -> tuple[np.ndarray, Tally]:
     """Let every batch that lies wholly in the block take its local steps. The shares of a shard's batches add to 1."""
     block = block.take(draw(block, settings, iteration))
-    if block.is_split:
-        block = block.take(~straddles(block.place, len(block), block.shard_rows, settings.batch_size))
     if not len(block):
         return np.zeros_like(weights), Tally()
-    sizes, shares = _cut_batches(block, settings.batch_size)
+    sizes, shares = (_cut_piece if block.is_split else _cut_whole_shards)(block, settings.batch_size)
     batches, labels = block.matrix.grouped(sizes), block.labels[target]
     batch_rows = np.repeat(sizes, sizes)
     margins = block.matrix.margins(weights)
-    losses = settings.loss.value(margins, labels)
+    losses = np.add.reduceat(settings.loss.value(margins, labels), run_starts(sizes))
     gradient = batches.gradient(settings.loss.slope(margins, labels) / batch_rows)
     local = idle = batches.spread(weights)
     penalty = 0.0
@@ -96,21 +94,28 @@ def step_tiny_batches(
         local = settings.update(local, gradient, iteration, step)
         idle = settings.idle(idle, iteration, step)
         penalty += batches.fold(settings.penalty(local) - settings.penalty(idle), shares).sum()
-    running_loss = np.repeat(shares / sizes, sizes) @ losses + penalty / settings.local_steps
-    return batches.fold(local - idle, shares), Tally(len(block), losses.sum(), running_loss, shares.sum())
+    running_loss = shares @ (losses / sizes) + penalty / settings.local_steps
+    tally = Tally(sizes[shares > 0].sum(), losses[shares > 0].sum(), running_loss, shares.sum())
+    return batches.fold(local - idle, shares), tally
 
 
-def straddles(place: int, rows: int, shard_rows: int, batch_size: int) -> np.ndarray:
-    """For some consecutive rows of a shard, from ``place`` on: whether the row's batch reaches beyond them."""
-    batch_start = (place + np.arange(rows)) // batch_size * batch_size
-    batch_end = np.minimum(batch_start + batch_size, shard_rows)
-    return (batch_start < place) | (batch_end > place + rows)
+def cut_run(place: int, rows: int, shard_rows: int, batch_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut a shard's rows from ``place`` on: how many of them each batch has, and whether that is the whole batch."""
+    starts = np.arange(place - place % batch_size, place + rows, batch_size)
+    ends = np.minimum(starts + batch_size, shard_rows)
+    sizes = np.minimum(ends, place + rows) - np.maximum(starts, place)
+    return sizes, sizes == ends - starts
 
 
-def _cut_batches(block: Block, batch_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The size of each batch of a block that begins with a batch, and the batch's share in its shard's mean."""
+def _cut_piece(block: Block, batch_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The size and the share of each batch in a piece of a split shard. A batch that goes on elsewhere has share 0."""
+    sizes, is_whole = cut_run(block.place, len(block), block.shard_rows, batch_size)
+    return sizes, is_whole / -(-block.shard_rows // batch_size)
+
+
+def _cut_whole_shards(block: Block, batch_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each batch, and its share in its shard's mean."""
     counts = -(-block.shard_sizes // batch_size)
     ordinals = np.arange(counts.sum()) - np.repeat(run_starts(counts), counts)
     sizes = np.minimum(np.repeat(block.shard_sizes, counts) - ordinals * batch_size, batch_size)
-    shard_batches = np.array([-(-block.shard_rows // batch_size)]) if block.is_split else counts
-    return sizes, np.repeat(1.0 / shard_batches, counts)
+    return sizes, np.repeat(1.0 / counts, counts)

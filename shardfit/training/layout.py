@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shardfit.functions.draws import draw_key
 from shardfit.functions.vectors import FeatureSpace
-from shardfit.limits import BLOCK_VALUES, BROADCAST_VALUES, PARTITION_VALUES, SHARD_VALUES
+from shardfit.limits import BLOCK_VALUES, BROADCAST_VALUES, BURST_BYTES, PARTITION_VALUES, SHARD_VALUES
 from shardfit.operators.lookups import broadcast_if_small
 from shardfit.sources.examples import Examples, NoExamplesError
 from shardfit.storage import checkpointed
@@ -260,7 +260,7 @@ def _usable_rows(examples: Examples) -> tuple[DataFrame, Observation]:
 
 
 def _packed(rows: DataFrame, block_values: int, own_shards: bool = False) -> DataFrame:
-    burst_bytes = 8 * PARTITION_VALUES.of(rows.sparkSession)
+    burst_bytes = BURST_BYTES.of(rows.sparkSession)
     return rows.select("shard_id", "is_split", *_CONTENT).mapInArrow(
         lambda batches: in_bursts(pack_partition(batches, block_values, own_shards), burst_bytes), BLOCK_COLUMNS
     )

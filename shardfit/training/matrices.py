@@ -9,6 +9,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+_LONG_RUN = 100
+
 
 def run_starts(sizes: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs begins."""
@@ -48,7 +50,7 @@ class DenseMatrix:
         return slopes @ self.values
 
     def grouped(self, sizes: np.ndarray) -> DenseGroups:
-        return DenseGroups(self.values, sizes)
+        return (LongDenseGroups if sizes.mean() >= _LONG_RUN else DenseGroups)(self.values, sizes)
 
 
 class DenseGroups:
@@ -72,6 +74,19 @@ class DenseGroups:
         return shares @ cells
 
 
+class LongDenseGroups(DenseGroups):
+    """Runs that are each worth a matrix product of their own."""
+
+    def margins(self, cells: np.ndarray) -> np.ndarray:
+        return np.concatenate([rows @ model for rows, model in zip(self._runs(self.values), cells, strict=True)])
+
+    def gradient(self, slopes: np.ndarray) -> np.ndarray:
+        return np.array([run @ rows for run, rows in zip(self._runs(slopes), self._runs(self.values), strict=True)])
+
+    def _runs(self, by_row: np.ndarray) -> list[np.ndarray]:
+        return np.split(by_row, run_starts(self.sizes)[1:])
+
+
 class SparseMatrix:
     """Entries ``(row, slot, value)`` ordered by slot, then row. A slot is a position in the sorted ``columns``."""
 

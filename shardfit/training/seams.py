@@ -22,7 +22,7 @@ from shardfit.limits import BROADCAST_VALUES
 from shardfit.operators.numbering import sum_before
 from shardfit.storage import checkpointed
 from shardfit.training.blocks import PARTITION_SHIFT, Block
-from shardfit.training.kernels import draw, straddles
+from shardfit.training.kernels import cut_run, draw
 from shardfit.training.layout import BLOCK_COLUMNS, TrainingSet
 from shardfit.training.matrices import DenseMatrix
 from shardfit.training.settings import Settings
@@ -122,8 +122,9 @@ def _loose_rows(batches: Iterable[pa.RecordBatch], settings: Settings) -> Iterat
             for known in batch["places"][at].as_py():
                 iteration, place, shard_rows = (known[name] for name in _PLACE)
                 chosen = draw(block, settings, iteration)
-                is_loose = straddles(place, chosen.sum(), shard_rows, settings.batch_size)
-                chosen[chosen] = is_loose
+                sizes, is_whole = cut_run(place, chosen.sum(), shard_rows, settings.batch_size)
+                is_loose = np.repeat(~is_whole, sizes)
+                chosen[np.flatnonzero(chosen)] = is_loose
                 loose = block.take(chosen)
                 shared = {"block_id": block_id, "shard_id": block.shard_id, "iteration": iteration, "shard_rows": shard_rows}
                 yield pa.record_batch(

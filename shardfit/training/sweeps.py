@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardfit.limits import BROADCAST_VALUES, PARTITION_VALUES
+from shardfit.limits import BROADCAST_VALUES, BURST_BYTES
 from shardfit.storage import checkpointed
 from shardfit.training.blocks import Block
 from shardfit.training.layout import ALL_BLOCKS, TrainingSet
@@ -197,7 +197,7 @@ def _block_sums(source: DataFrame, sweep: Sweep) -> DataFrame:
 
     names = ["shard_id", "feature_index", "weight"]
     supplied = blocks.join(slices.hint("shuffle_hash"), "block_id", "left")
-    burst_bytes = 8 * PARTITION_VALUES.of(source.sparkSession)
+    burst_bytes = BURST_BYTES.of(source.sparkSession)
     return supplied.mapInArrow(
         lambda batches: in_bursts(apply_kernel(batches), burst_bytes), "shard_id long, feature_index int, weight double"
     )
