@@ -51,7 +51,8 @@ def _benchmark(args: argparse.Namespace) -> None:
 def _train(args: argparse.Namespace) -> None:
     names = [*_NUMERIC_SETTINGS, "optimizer", "schedule", "refresh_gradient"]
     settings = Settings.of(args.kind, **{name: getattr(args, name) for name in names if name in args})
-    model = train(libsvm_examples(read_lines(start_session(args.master), args.folder), binary=settings.loss.binary), settings)
+    lines = read_lines(start_session(args.master), args.folder)
+    model = train(libsvm_examples(lines, binary=settings.loss.binary), settings)
     model.save(args.model)
     print(f"trained on {model.summary.examples} examples; {model.summary.left_out} malformed lines left out")
     model.history_table().show(settings.iterations, truncate=False)
@@ -97,7 +98,9 @@ def _parser() -> argparse.ArgumentParser:
     benchmark.add_argument("iterations", type=_positive_count, help="of a local fit; the others get ten times as many")
     benchmark.set_defaults(run=_benchmark)
 
-    fit = commands.add_parser("train", parents=[reading], help="fit and save a model", argument_default=argparse.SUPPRESS)
+    fit = commands.add_parser(
+        "train", parents=[reading], help="fit and save a model", argument_default=argparse.SUPPRESS
+    )
     fit.add_argument("kind", choices=KINDS)
     fit.add_argument("model", help="folder to save the model to")
     fit.add_argument("--optimizer", choices=OPTIMIZERS)

@@ -9,7 +9,8 @@ The features column may hold numeric arrays, ``pyspark.ml`` vectors (kept sparse
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from typing import Any, ClassVar, Self
 
 from pyspark.ml import Estimator, Model
@@ -56,6 +57,18 @@ _PARAM_NAMES = {
     "seed": "seed",
 }
 
+# The params that decide which examples a dataset yields.
+_READING_PARAMS = (
+    "featuresCol",
+    "labelCol",
+    "idCol",
+    "shardCol",
+    "numShards",
+    "numFeatures",
+    "fitIntercept",
+    "handleInvalid",
+)
+
 
 def _param(name: str, doc: str, converter: Any = None) -> Param:
     return Param(Params._dummy(), name, doc, converter)
@@ -137,15 +150,33 @@ class GradientDescent(
                 values[field] = known[values[field]]
         return Settings(**values)
 
+    def fitMultiple(self, dataset: DataFrame, paramMaps: Sequence[dict]) -> Iterator[tuple[int, GradientDescentModel]]:
+        """Fit a grid. Candidates that read the dataset alike share one cached copy of it, and their sweeps."""
+        groups: dict[tuple, dict[int, GradientDescent]] = defaultdict(dict)
+        for position, params in enumerate(paramMaps):
+            candidate = self.copy(params)
+            reading = (*map(candidate.getOrDefault, _READING_PARAMS), candidate.settings().loss.binary)
+            groups[reading][position] = candidate
+        models: dict[int, GradientDescentModel] = {}
+        for group in groups.values():
+            models.update(zip(group, self._fit_together(dataset, list(group.values())), strict=True))
+        return iter(list(models.items()))
+
     def _fit(self, dataset: DataFrame) -> GradientDescentModel:
-        if self.getHandleInvalid() not in ("error", "skip"):
-            raise ValueError(f"handleInvalid must be error or skip, got {self.getHandleInvalid()!r}")
-        settings = self.settings()
-        with training_set(self._examples(dataset, settings.loss.binary), [settings.optimizer]) as data:
-            if data.left_out and self.getHandleInvalid() == "error":
+        return self._fit_together(dataset, [self])[0]
+
+    @staticmethod
+    def _fit_together(dataset: DataFrame, candidates: Sequence[GradientDescent]) -> list[GradientDescentModel]:
+        fits = [Fit(candidate.settings(), candidate.getOrDefault("initialWeights")) for candidate in candidates]
+        handling = candidates[0].getHandleInvalid()
+        if handling not in ("error", "skip"):
+            raise ValueError(f"handleInvalid must be error or skip, got {handling!r}")
+        examples = candidates[0]._examples(dataset, fits[0].settings.loss.binary)
+        with training_set(examples, {fit.settings.optimizer for fit in fits}) as data:
+            if data.left_out and handling == "error":
                 raise ValueError(f"{data.left_out} rows have an unsound label or vector; see handleInvalid")
-            (fitted,) = fit_many(data, [Fit(settings, self.getOrDefault(self.initialWeights))])
-        return self._copyValues(GradientDescentModel(require_finite(fitted)))
+            models = [GradientDescentModel(require_finite(fitted)) for fitted in fit_many(data, fits)]
+        return [candidate._copyValues(model) for candidate, model in zip(candidates, models, strict=True)]
 
     def _examples(self, dataset: DataFrame, binary: bool) -> Examples:
         """Without ``shardCol`` or ``numShards``, the partitions of the dataset are the shards."""

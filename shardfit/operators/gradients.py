@@ -70,7 +70,7 @@ def batch_gradients(examples: Examples, models: DataFrame, batch_size: int) -> D
 
 
 def sampled_gradients(examples: Examples, models: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Estimate each model's mean ``gradient`` as the first sampled iteration does: one draw's sum over ``n·fraction``."""
+    """Estimate each model's mean ``gradient`` as a sampled iteration does: one draw's sum over ``n·fraction``."""
     dimension, rows = examples.space.dimension, examples.usable()
     drawn = F.col("is_drawn")
 

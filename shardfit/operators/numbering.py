@@ -35,8 +35,7 @@ def number_rows(table: DataFrame, group: Sequence[str], order: Sequence[str]) ->
         .sortWithinPartitions(*group, *order)
         .select(*table.columns, F.spark_partition_id().alias("_range"))
     )
-    # Range bounds come from a sample. The checkpoint fixes them, so the counts and the rows see the same ranges.
-    return number_runs(checkpointed(ranges), {name: F.col(name) for name in group}, [*group, "_range"]).drop("_range")
+    return number_runs(ranges, {name: F.col(name) for name in group}, [*group, "_range"]).drop("_range")
 
 
 def number_runs(table: DataFrame, group: Mapping[str, Column], run: Sequence[str]) -> DataFrame:
@@ -45,7 +44,9 @@ def number_runs(table: DataFrame, group: Mapping[str, Column], run: Sequence[str
     :param run: columns that identify a stretch of consecutive rows in one partition, and order the stretches.
     :param group: the group's columns, as expressions of the ``run`` columns.
     """
-    marked = table.withColumn("_position", F.monotonically_increasing_id())
+    # Sampled range bounds, and file splits on a cluster that grows or shrinks, can differ from one job to the next.
+    # The checkpoint makes the counts and the rows see the same partitions.
+    marked = checkpointed(table.withColumn("_position", F.monotonically_increasing_id()))
     runs = marked.groupBy(*run).agg(F.count("*").alias("rows"), F.min("_position").alias("first")).withColumns(group)
     shifts = runs.withColumns(
         {

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from shardfit.functions.losses import CLASSIFIER_KINDS, REGRESSION_KINDS, predicted_class, sigmoid
 from shardfit.operators import evaluation
 from shardfit.operators.scoring import BAD_FEATURES, NO_MODEL, OK, score_requests, sparse_margins
-from shardfit.plans.inputs import DENSE, SPARSE, class_points, dense_models, response_points, sparse_features, sparse_model
+from shardfit.plans.inputs import (
+    DENSE,
+    SPARSE,
+    class_points,
+    dense_models,
+    response_points,
+    sparse_features,
+    sparse_model,
+)
 from shardfit.sources.tables import read_table
 from shardfit.storage import VersionedTable, new_folder
 

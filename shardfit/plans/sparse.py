@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfit.plans.inputs import sparse_points
+from shardfit.plans.inputs import sparse_model, sparse_points
 from shardfit.training.fitting import train
 from shardfit.training.objectives import L1, L2, LOGISTIC
 from shardfit.training.settings import LOCAL_SGD, TINY_BATCH, Settings
@@ -32,6 +32,12 @@ def sparse_tiny_batch_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return train(sparse_points(spark, data_dir), settings).weight_table()
 
 
+def sparse_warm_start_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the stored sparse logistic model on by local steps. Its features that no row uses stay, and shrink."""
+    settings = Settings(LOGISTIC, L2, LOCAL_SGD, step_size=20.0, iterations=5, reg_param=0.001, local_steps=2)
+    return train(sparse_points(spark, data_dir), settings, start=sparse_model(spark, data_dir)).weight_table()
+
+
 def sparse_svm_to_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a linear SVM until its objective is provably within 2% of the minimum."""
     settings = Settings.of("svm", step_size=20.0, iterations=500, reg_param=0.001, tolerance=0.02)

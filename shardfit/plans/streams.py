@@ -28,7 +28,7 @@ def stream_libsvm_ingest(
     """Append arriving LIBSVM lines to a training table or a quarantine and return the running totals per file."""
     ingest = LibsvmIngest(spark, output or new_folder(spark, "stream-ingest"))
     drain(ingest.writer(stream_table(spark, data_dir, "libsvm_regression_lines", files_per_batch)))
-    return ingest.totals()
+    return ingest.totals.read()
 
 
 def stream_scoring(
@@ -51,7 +51,7 @@ def stream_loss_monitor(
     def monitor_page(models: list[Row]) -> DataFrame:
         monitor = LossMonitor(spark, output, models)
         drain(monitor.writer(examples))
-        return monitor.hours()
+        return monitor.hours.read()
 
     return by_pages(dense_models(spark, data_dir, "logistic"), monitor_page)
 

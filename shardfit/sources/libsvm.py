@@ -26,6 +26,9 @@ MALFORMED = ("bad_label", "bad_pair", "bad_index")
 
 LIBSVM_SPACE = FeatureSpace(MAX_FEATURES, sparse=True)
 
+# From this many tasks per core on, their different sizes no longer matter.
+_EVEN_WAVES = 8
+
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 # Possessive repetition keeps the matcher's stack flat on lines of any length.
 _WELL_FORMED = rf"\A{_NUMBER}(?: ++[0-9]++:{_NUMBER})*+\z"
@@ -50,9 +53,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spread_lines(lines: DataFrame) -> DataFrame:
-    """Deal the lines to all cores if they are read by far fewer tasks; parsing a line costs more than moving it."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores, "file_id", "line_id") if 2 * lines.rdd.getNumPartitions() <= cores else lines
+    """Deal the lines out evenly if so few tasks read them that a large one would keep the cluster waiting.
+
+    Parsing a line costs over ten times as much as moving it. A large input evens itself out and is not shuffled.
+    """
+    cores, tasks = lines.sparkSession.sparkContext.defaultParallelism, lines.rdd.getNumPartitions()
+    return lines.repartition(max(cores, tasks), "file_id", "line_id") if tasks < _EVEN_WAVES * cores else lines
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:

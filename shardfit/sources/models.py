@@ -16,7 +16,7 @@ def has_sound_weights(dimension: int) -> Column:
 
 
 def sound_models(stored: DataFrame, kinds: Collection[str], dimension: int) -> DataFrame:
-    """The stored models that can be used: their kind is spelled exactly as one of ``kinds`` and their weights are sound."""
+    """The stored models whose kind is spelled exactly as one of ``kinds`` and whose weights are sound."""
     usable = F.col("model_kind").isin(*kinds) & has_sound_weights(dimension)
     return stored.where(usable).select("model_id", "model_kind", "weights")
 

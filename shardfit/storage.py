@@ -73,9 +73,9 @@ class VersionedTable:
         paths = self._existing(version)
         return self.spark.read.parquet(paths[max(paths)])
 
-    def read_all(self) -> DataFrame:
-        """Read the rows of all versions, with a ``version`` column."""
-        paths = self._existing().values()
+    def read_all(self, since: int = 0) -> DataFrame:
+        """Read the rows of all versions from ``since`` on, with a ``version`` column."""
+        paths = [path for version, path in self._existing().items() if version >= since]
         return self.spark.read.option("basePath", self.folder).parquet(*paths).drop("attempt")
 
     def _write(self, version: int, rows: DataFrame) -> str:

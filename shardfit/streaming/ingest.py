@@ -8,10 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shardfit.sources import libsvm
 from shardfit.storage import VersionedTable
+from shardfit.streaming.changes import ChangeLog
 
 
 class LibsvmIngest:
-    """Appends accepted lines to ``examples`` and malformed ones to ``quarantine``, and keeps totals per file.
+    """Appends accepted lines to ``examples`` and malformed ones to ``quarantine``, and keeps ``totals`` per file.
 
     A micro-batch is parsed once and becomes one version, numbered like the batch, of each table. A batch that is
     replayed after a stop completes the versions that are missing and leaves the others, so no line counts twice.
@@ -21,14 +22,14 @@ class LibsvmIngest:
         self.folder = folder
         self.examples = VersionedTable(spark, f"{folder}/examples")
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
-        self.batch_totals = VersionedTable(spark, f"{folder}/batch_totals")
+        self.totals = ChangeLog(spark, f"{folder}/totals", _add_up)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         """:param lines: a stream of ``(line_id, file_id, line_text)``."""
         return lines.writeStream.foreachBatch(self.add_batch).option("checkpointLocation", f"{self.folder}/progress")
 
     def add_batch(self, lines: DataFrame, batch_id: int) -> None:
-        judged = libsvm.judge_lines(lines).persist()
+        judged = libsvm.judge_lines(libsvm.spread_lines(lines)).persist()
         totals = judged.groupBy("file_id").agg(
             F.count_if(F.col("verdict") == libsvm.EXAMPLE).alias("examples"),
             F.count_if(F.col("verdict").isin(*libsvm.MALFORMED)).alias("malformed"),
@@ -40,19 +41,15 @@ class LibsvmIngest:
         try:
             self.examples.commit(batch_id, libsvm.accepted_lines(judged))
             self.quarantine.commit(batch_id, libsvm.malformed_lines(judged))
-            self.batch_totals.commit(batch_id, totals)
+            self.totals.add(totals, batch_id)
         finally:
             judged.unpersist()
 
-    def totals(self) -> DataFrame:
-        """The running totals of every file seen so far."""
-        return (
-            self.batch_totals.read_all()
-            .groupBy("file_id")
-            .agg(
-                *(F.sum(name).alias(name) for name in ("examples", "malformed", "entries")),
-                F.max("dimension").alias("dimension"),
-                F.min("min_label").alias("min_label"),
-                F.max("max_label").alias("max_label"),
-            )
-        )
+
+def _add_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("file_id").agg(
+        *(F.sum(name).alias(name) for name in ("examples", "malformed", "entries")),
+        F.max("dimension").alias("dimension"),
+        F.min("min_label").alias("min_label"),
+        F.max("max_label").alias("max_label"),
+    )

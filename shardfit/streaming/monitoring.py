@@ -12,22 +12,21 @@ from pyspark.sql.streaming import DataStreamWriter
 from shardfit.functions.losses import loss_value, predicted_class
 from shardfit.operators.scoring import with_page_margins
 from shardfit.sources.examples import Examples
-from shardfit.storage import VersionedTable
+from shardfit.streaming.changes import ChangeLog
 
 
 class LossMonitor:
     """Keeps ``examples``, ``errors`` and ``mean_loss`` per model and UTC hour for a page of sound dense classifiers.
 
     A row counts for the hour of its ``observed_at`` however late it comes, so there is no watermark; the state is one
-    small row per model and hour. Each micro-batch publishes the hours that it changed, and the newest row of an hour
-    is the one that counts, which makes a replayed batch harmless. Other models or weights get a subfolder, and so a
-    history, of their own.
+    small row per model and hour. Each micro-batch updates the rows that it changed in the table ``hours``. Other
+    models or weights get a subfolder, and so a history, of their own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, models: Sequence[Row]):
         self.models = sorted(models, key=lambda model: model.model_id)
         self.folder = f"{folder}/models-{hashlib.sha256(repr(self.models).encode()).hexdigest()[:16]}"
-        self.changes = VersionedTable(spark, f"{self.folder}/hours")
+        self.hours = ChangeLog(spark, f"{self.folder}/hours", _newest)
 
     def writer(self, examples: Examples) -> DataStreamWriter:
         """:param examples: binary examples whose rows are a stream with an ``observed_at`` column."""
@@ -44,13 +43,9 @@ class LossMonitor:
             .select("model_id", F.col("window.start").alias("hour_start"), "examples", "errors", "mean_loss")
         )
         writer = hours.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/progress")
-        return writer.foreachBatch(self._publish)
+        return writer.foreachBatch(self.hours.add)
 
-    def hours(self) -> DataFrame:
-        """The current result of every model and hour."""
-        newest = F.max_by(F.struct("examples", "errors", "mean_loss"), "version").alias("newest")
-        hours = self.changes.read_all().groupBy("model_id", "hour_start").agg(newest)
-        return hours.select("model_id", "hour_start", "newest.*")
 
-    def _publish(self, changed_hours: DataFrame, batch_id: int) -> None:
-        self.changes.publish(changed_hours)
+def _newest(changes: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct("examples", "errors", "mean_loss"), "version").alias("newest")
+    return changes.groupBy("model_id", "hour_start").agg(newest).select("model_id", "hour_start", "newest.*")

@@ -157,6 +157,8 @@ def _descend(problem: Problem, weights: Weights, fit: Fit) -> Generator[Sweep, S
     while len(history) < settings.iterations and not (model.summary.converged or model.summary.diverged):
         iteration = len(history) + 1
         moved, loss, tally = yield from ITERATIONS[settings.optimizer](problem, weights, iteration)
+        if settings.fraction == 1.0 and tally.rows != problem.scope.examples:
+            raise RuntimeError(f"the input changed during the fit: {tally.rows:.0f} rows, not {problem.scope.examples}")
         objective = tally.loss / tally.rows + weights.total(settings.penalty) if tally.rows else None
         history.append(Progress(iteration, loss, objective))
         log.info("%s by %s: %s", settings.kind, settings.optimizer, history[-1])

@@ -51,7 +51,14 @@ def sum_gradient(
 
 
 def step_whole_shards(
-    block: Block, weights: np.ndarray, *, settings: Settings, target: int, first_shard: int, iteration: int, batch: float
+    block: Block,
+    weights: np.ndarray,
+    *,
+    settings: Settings,
+    target: int,
+    first_shard: int,
+    iteration: int,
+    batch: float,
 ) -> tuple[np.ndarray, Tally]:
     """Let every shard of the block take all its local steps, dividing its gradient sums by ``batch``."""
     shards, labels = block.matrix.grouped(block.shard_sizes), block.labels[target]

@@ -200,7 +200,9 @@ def _arranged(marked: DataFrame, space: FeatureSpace, ordered: bool) -> tuple[Da
     """The usable rows, placed and sorted by shard and flagged with ``is_split``, and the number of all rows."""
     # Sizing the shards by all their rows gives an upper bound, for which dense features need not even be read.
     width = "greatest(array_size(features.vals), 0)" if space.sparse else space.dimension
-    sizes = marked.groupBy("shard_id").agg(F.expr("count(*) AS rows"), F.expr(f"sum({width} + {ROW_OVERHEAD}) AS numbers"))
+    sizes = marked.groupBy("shard_id").agg(
+        F.expr("count(*) AS rows"), F.expr(f"sum({width} + {ROW_OVERHEAD}) AS numbers")
+    )
     shards = checkpointed(sizes.selectExpr("*", f"numbers > {SHARD_VALUES.of(marked.sparkSession)} AS is_split"))
     stored_rows, numbers, small_numbers, large_shards = shards.selectExpr(
         "sum(rows)", "sum(numbers)", "sum(if(is_split, 0, numbers))", "count_if(is_split)"
@@ -208,7 +210,8 @@ def _arranged(marked: DataFrame, space: FeatureSpace, ordered: bool) -> tuple[Da
     if not stored_rows:
         raise NoExamplesError
 
-    rows, large = marked.where("usable"), shards.where("is_split AND shard_id IS NOT NULL").select("shard_id", "is_split")
+    rows = marked.where("usable")
+    large = shards.where("is_split AND shard_id IS NOT NULL").select("shard_id", "is_split")
     if not large_shards:
         rows = _gathered(rows, numbers)
     elif ordered or large_shards > _MOST_SHARDS_IN_PLACE:
@@ -281,7 +284,9 @@ def _cache(blocks: DataFrame, space: FeatureSpace, by: Sequence[str] = ()) -> li
     return totals
 
 
-def _finish(examples: Examples, optimizers: frozenset[str], blocks: DataFrame, summary: Row, left_out: int) -> TrainingSet:
+def _finish(
+    examples: Examples, optimizers: frozenset[str], blocks: DataFrame, summary: Row, left_out: int
+) -> TrainingSet:
     """Describe cached blocks. If the input came in far too few partitions, one shuffle speeds up every iteration."""
     spark = blocks.sparkSession
     level = logging.WARNING if left_out else logging.INFO

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,8 @@ def train_resumably(
     spark = examples.rows.sparkSession
     saved = LinearModel.load(spark, folder) if VersionedTable(spark, folder).versions() else None
     if saved is not None:
-        _require_same(folder, {**saved.settings, "space": saved.space}, {**settings.describe(), "space": examples.space})
+        _require_same(folder, saved.settings, settings.describe())
+        _require_same(folder, asdict(saved.space), asdict(examples.space))
         log.info("resuming %s after iteration %d", folder, saved.summary.iterations)
 
     def pauses(model: LinearModel) -> bool:
@@ -55,7 +58,7 @@ def saved_iterations(spark: SparkSession, folder: str) -> DataFrame:
     return weights.select(F.col("version").cast("int").alias("iteration"), "feature_index", "weight")
 
 
-def _require_same(folder: str, saved: dict, given: dict) -> None:
+def _require_same(folder: str, saved: Mapping, given: Mapping) -> None:
     changed = [f"{name} was {saved.get(name)}, is {value}" for name, value in given.items() if saved.get(name) != value]
     if changed:
         raise ValueError(f"cannot resume the fit in {folder}: {'; '.join(changed)}")

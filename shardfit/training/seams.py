@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +56,8 @@ def _cut_ahead(data: TrainingSet, settings: Settings, iterations: range) -> dict
     with arrow_batches(data.spark, BLOCK_BATCH_BYTES):
         places = checkpointed(_block_places(checkpointed(_drawn_counts(split, settings, iterations))))
         per_block = places.groupBy("block_id").agg(F.collect_list(F.struct(*_PLACE)).alias("places"))
-        seams = checkpointed(_seam_blocks(split.join(per_block.hint(strategy), "block_id"), data.space.sparse, settings))
+        placed = split.join(per_block.hint(strategy), "block_id")
+        seams = checkpointed(_seam_blocks(placed, data.space.sparse, settings))
 
     def of(table: DataFrame, iteration: int) -> DataFrame:
         return table.where(f"iteration = {iteration}").drop("iteration")
@@ -101,6 +101,13 @@ def _block_places(counts: DataFrame) -> DataFrame:
 def _seam_blocks(placed: DataFrame, sparse: bool, settings: Settings) -> DataFrame:
     """One small block for every batch that straddles blocks. It takes the id of the block in which it begins."""
 
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, block_id in enumerate(batch["block_id"].to_pylist()):
+                block = Block.unpack(batch, at)
+                for known in batch["places"][at].as_py():
+                    yield _loose_rows(block, block_id, settings, **known)
+
     def sew(rows: pa.Table) -> pa.Table:
         iteration, place, shard_rows = (rows[name][0].as_py() for name in _PLACE)
         seam = replace(Block.from_examples(rows), place=place, shard_rows=shard_rows)
@@ -109,30 +116,28 @@ def _seam_blocks(placed: DataFrame, sparse: bool, settings: Settings) -> DataFra
 
     vector = "struct<indices array<int>, vals array<double>>" if sparse else "array<double>"
     numbers = ", ".join(f"{name} long" for name in ("block_id", "shard_id", "iteration", "shard_rows", "place", "key"))
-    rows = placed.mapInArrow(partial(_loose_rows, settings=settings), f"{numbers}, labels array<double>, features {vector}")
+    schema = f"{numbers}, labels array<double>, features {vector}"
+    rows = placed.mapInArrow(gather, schema)
     batches = rows.withColumn("is_split", F.lit(True)).groupBy("iteration", "shard_id", "place")
     return batches.applyInArrow(sew, StructType([*BLOCK_COLUMNS, StructField("iteration", LongType())]))
 
 
-def _loose_rows(batches: Iterable[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
-    """The rows of straddling batches, each with the ``place`` at which its batch begins."""
-    for batch in batches:
-        for at, block_id in enumerate(batch["block_id"].to_pylist()):
-            block = Block.unpack(batch, at)
-            for known in batch["places"][at].as_py():
-                iteration, place, shard_rows = (known[name] for name in _PLACE)
-                chosen = draw(block, settings, iteration)
-                sizes, is_whole = cut_run(place, chosen.sum(), shard_rows, settings.batch_size)
-                is_loose = np.repeat(~is_whole, sizes)
-                chosen[np.flatnonzero(chosen)] = is_loose
-                loose = block.take(chosen)
-                shared = {"block_id": block_id, "shard_id": block.shard_id, "iteration": iteration, "shard_rows": shard_rows}
-                yield pa.record_batch(
-                    {
-                        **{name: np.full(len(loose), value) for name, value in shared.items()},
-                        "place": (place + np.flatnonzero(is_loose)) // settings.batch_size * settings.batch_size,
-                        "key": loose.keys,
-                        "labels": DenseMatrix(loose.labels.T).to_arrow(),
-                        "features": loose.matrix.to_arrow(),
-                    }
-                )
+def _loose_rows(
+    block: Block, block_id: int, settings: Settings, iteration: int, place: int, shard_rows: int
+) -> pa.RecordBatch:
+    """The block's drawn rows in straddling batches, each with the ``place`` at which its batch begins."""
+    chosen = draw(block, settings, iteration)
+    sizes, is_whole = cut_run(place, chosen.sum(), shard_rows, settings.batch_size)
+    is_loose = np.repeat(~is_whole, sizes)
+    chosen[np.flatnonzero(chosen)] = is_loose
+    loose = block.take(chosen)
+    shared = {"block_id": block_id, "shard_id": block.shard_id, "iteration": iteration, "shard_rows": shard_rows}
+    return pa.record_batch(
+        {
+            **{name: np.full(len(loose), value) for name, value in shared.items()},
+            "place": (place + np.flatnonzero(is_loose)) // settings.batch_size * settings.batch_size,
+            "key": loose.keys,
+            "labels": DenseMatrix(loose.labels.T).to_arrow(),
+            "features": loose.matrix.to_arrow(),
+        }
+    )

@@ -19,7 +19,7 @@ def ingest_libsvm(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
     Returns the table ``report``: per file its ``line_count``, how many lines got each verdict, and its ``dimension``.
     """
-    judged = libsvm.judge_lines(libsvm.read_lines(spark, folder))
+    judged = libsvm.judge_lines(libsvm.spread_lines(libsvm.read_lines(spark, folder)))
     verdict = F.col("verdict")
     judged = judged.withColumn("line_text", F.when(verdict.isin(*libsvm.MALFORMED), F.col("line_text"))).persist()
     try:

@@ -41,6 +41,16 @@ def sparse_selection(folder):
     return [row for row in rows if abs(row[1]) > 1e-12]
 
 
+def sparse_warm_start(folder):
+    rows = stored.table(folder, "sparse_weights")
+    saved = {row["feature_index"]: row["weight"] for row in rows if stored.finite(row["weight"])}
+    points = stored.sparse_points(folder)
+    data = Data(points.examples, np.union1d(points.features, [index for index in saved if 0 <= index < 2**20]))
+    start = [saved.get(feature, 0.0) for feature in data.features.tolist()]
+    settings = {"step_size": 20, "iterations": 5, "reg_param": 0.001, "local_steps": 2}
+    return Descent(data, "logistic", "l2", "local_sgd", start=start, **settings).weight_rows()
+
+
 def by_each_optimizer(folder, **settings):
     data = stored.points(folder, "response")
     fits = [Descent(data, "squared", optimizer=name, step_size=0.5, local_steps=2, **settings) for name in OPTIMIZERS]
@@ -77,7 +87,8 @@ def standardized(folder):
 
 
 def per_class(folder):
-    rows = [r for r in stored.table(folder, "embeddings") if r["label"] is not None and stored.sound(r["embedding"], 64)]
+    embeddings = stored.table(folder, "embeddings")
+    rows = [row for row in embeddings if row["label"] is not None and stored.sound(row["embedding"], 64)]
     result = []
     for label in {row["label"] for row in rows}:
         data = Data([(r["vec_id"], 0, r["label"] == label, stored.with_constant(r["embedding"])) for r in rows])
@@ -134,7 +145,8 @@ def step_sizes(folder):
 
 
 def local_step_counts(folder):
-    fits = [Descent(stored.points(folder), optimizer="local_sgd", iterations=12 // k, local_steps=k) for k in (1, 2, 4, 12)]
+    data = stored.points(folder)
+    fits = [Descent(data, optimizer="local_sgd", iterations=12 // k, local_steps=k) for k in (1, 2, 4, 12)]
     return [(fit.local_steps, fit.iterations, fit.objective()) for fit in fits]
 
 
@@ -210,7 +222,8 @@ def served_weights(folder):
 
 
 def days(folder):
-    dates = {row["row_id"]: row["observed_at"].date() for row in stored.table(folder, "dense_points") if row["observed_at"]}
+    points = stored.table(folder, "dense_points")
+    dates = {row["row_id"]: row["observed_at"].date() for row in points if row["observed_at"]}
     rows, w = [], None
     for date in sorted(set(dates.values())):
         if today := stored.points(folder).where(lambda row_id, _, date=date: dates.get(row_id) == date):
@@ -272,6 +285,7 @@ EXPECTED = {
     sparse.sparse_tiny_batch_fit: partial(
         sparse_weights, rule="l2", optimizer="tiny_batch", step_size=50, iterations=5, reg_param=1e-3, local_steps=2
     ),
+    sparse.sparse_warm_start_fit: sparse_warm_start,
     gradients.local_model_drift: drift,
     tuning.method_comparison: methods,
     tuning.step_size_sweep: step_sizes,

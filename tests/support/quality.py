@@ -1,4 +1,4 @@
-"""Checks for the jobs whose rows are not fixed, only their quality. Each takes a job's rows and the folder of tables."""
+"""Checks for the jobs whose rows are not fixed, only their quality. Each takes a job's rows and its tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import numpy as np
 
 from shardfit.plans import gradients, libsvm, preparation, regression, scoring, sparse, streams, tuning
 from tests.support import stored
-from tests.support.brute_force import best_lasso_weights, best_logistic_weights, sigmoid, svm_lower_bound, uniform
+from tests.support.brute_force import best_lasso_weights, best_logistic_weights, svm_lower_bound, uniform
 
 
 def _vector(rows, data):
@@ -53,7 +53,7 @@ def check_gradient_estimate(rows, folder):
 
 
 def check_percentiles(rows, folder):
-    x = np.array([[1, *row["features"]] for row in stored.table(folder, "dense_points") if stored.sound(row["features"], 16)])
+    x = np.array([[1, *row["features"]] for row in stored.sound_rows(folder, "dense_points")])
     scores = {model["model_id"]: x @ model["weights"] for model in stored.models(folder, "logistic", "svm")}
     assert sorted(row[:2] for row in rows) == [(k, pct) for k in sorted(scores) for pct in (1, 5, 25, 50, 75, 95, 99)]
     assert sorted(rows) == sorted(rows, key=lambda row: (row[0], row[2], row[1]))
@@ -81,7 +81,7 @@ def check_svm_optimum(rows, folder):
 
 
 def check_tuned_scores(rows, folder):
-    holdout = {row["row_id"]: row for row in stored.table(folder, "holdout_points") if stored.sound(row["features"], 16)}
+    holdout = {row["row_id"]: row for row in stored.sound_rows(folder, "holdout_points")}
     assert sorted(row[0] for row in rows) == sorted(holdout)
     assert all(prediction == (probability > 0.5) for _, probability, prediction in rows)
     labelled = [(holdout[row_id]["label"], p) for row_id, p, _ in rows if holdout[row_id]["label"] in (0, 1)]

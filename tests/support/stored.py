@@ -28,12 +28,16 @@ def table(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def sound_rows(folder: str, name: str) -> list[dict]:
+    return [row for row in table(folder, name) if sound(row["features"], 16)]
+
+
 @cache
 def points(folder: str, target: str = "label", name: str = "dense_points", *, both: bool = False) -> Data:
     """The dense points whose ``target`` is usable, or whose label and response both are."""
     checks = {"label": lambda row: row["label"] in (0, 1), "response": lambda row: finite(row["response"])}
     needed = list(checks.values()) if both else [checks[target]]
-    rows = [row for row in table(folder, name) if sound(row["features"], 16) and all(check(row) for check in needed)]
+    rows = [row for row in sound_rows(folder, name) if all(check(row) for check in needed)]
     return Data([(row["row_id"], row["shard_id"], row[target], with_constant(row["features"])) for row in rows])
 
 
@@ -45,7 +49,8 @@ def sparse_points(folder: str) -> Data:
         if row["label"] not in (0, 1) or indices is None or None in indices or not sound(row["vals"], len(indices)):
             continue
         if indices == sorted(set(indices)) and all(0 <= index < 2**20 for index in indices):
-            examples.append((row["row_id"], row["shard_id"], row["label"], dict(zip(indices, row["vals"], strict=True))))
+            vector = dict(zip(indices, row["vals"], strict=True))
+            examples.append((row["row_id"], row["shard_id"], row["label"], vector))
     return Data(examples)
 
 

@@ -89,7 +89,10 @@ def test_lines_are_numbered_across_splits_parts_and_compression(spark, configure
     (tmp_path / "first one.txt").write_text("".join(numbers[:3]))
     (tmp_path / "second.txt").write_text("".join(numbers[:5]))
 
-    lines = read_lines(spark, str(tmp_path)).collect()
+    numbered = read_lines(spark, str(tmp_path))
+    # Splits also change like this when the cluster gains or loses executors.
+    configure({"spark.sql.files.maxPartitionBytes": 300})
+    lines = numbered.collect()
     assert all(row.line_id == int(row.line_text) for row in lines)
     sizes = Counter(row.file_id for row in lines)
     assert (sizes[-4], sizes[7], sorted(sizes.values())) == (400, 300, [3, 5, 300, 400])
@@ -108,7 +111,8 @@ def test_ingest_accounts_for_every_line_once_even_when_rerun(spark, odd_dir, tex
     in_order = [(file_id, y, x) for _, file_id, y, x in stored.lines(odd_dir, binary=True).examples]
     assert [(row.file_id, row.label, dict(zip(row.indices, row.vals, strict=True))) for row in examples] == in_order
 
-    lines = [(row["file_id"], row["line_text"], judge_line(row["line_text"])[0]) for row in stored.table(odd_dir, "libsvm_lines")]
+    rows = stored.table(odd_dir, "libsvm_lines")
+    lines = [(row["file_id"], row["line_text"], judge_line(row["line_text"])[0]) for row in rows]
     quarantine = VersionedTable(spark, f"{tmp_path}/quarantine").read().select("file_id", "line_text", "reason")
     assert_same_rows(quarantine, [line for line in lines if line[2].startswith("bad")])
 
@@ -121,7 +125,8 @@ def test_benchmark_reports_each_fits_loss_and_time(spark, odd_dir, text_folder):
         optimizer = name.replace("full_batch", "minibatch")
         assert iterations == (10 if optimizer == "minibatch" else 1)
         assert reg_param == (name == "full_batch" and kind != "logistic")
-        fit = Descent(data, **KINDS[kind], optimizer=optimizer, step_size=0.5, iterations=iterations, reg_param=reg_param)
+        settings = {"optimizer": optimizer, "step_size": 0.5, "iterations": iterations, "reg_param": reg_param}
+        fit = Descent(data, **KINDS[kind], **settings)
         assert (examples, mean_loss) == (len(data), pytest.approx(fit.mean_loss())) and seconds > 0
 
 
@@ -142,7 +147,14 @@ def test_command_line_trains_scores_and_ingests(spark, odd_dir, text_folder, tmp
 
 @pytest.mark.parametrize(
     "arguments",
-    ["", "benchmark in", "benchmark in 0 3", "benchmark in 1 x", "train in svm out --fraction=2", "benchmark /missing 1 1"],
+    [
+        "",
+        "benchmark in",
+        "benchmark in 0 3",
+        "benchmark in 1 x",
+        "train in svm out --fraction=2",
+        "benchmark /missing 1 1",
+    ],
 )
 def test_command_line_prints_usage_on_wrong_arguments(spark, capsys, arguments):
     with pytest.raises(SystemExit) as stopped:

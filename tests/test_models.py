@@ -37,7 +37,8 @@ def table(spark):
 @pytest.mark.parametrize("limits", [{}, NO_BROADCAST], ids=["array", "table"])
 def test_loaded_model_scores_sound_vectors_and_keeps_the_others(spark, configure, tmp_path, sparse, limits):
     weights = ArrayWeights(np.arange(3, dtype=np.int32), np.array([-0.5, 1.0, 2.0]))
-    LinearModel(spark, "svm", FeatureSpace(2, sparse, intercept=True), weights, {}, Summary(1, 0, 1)).save(str(tmp_path))
+    space = FeatureSpace(2, sparse, intercept=True)
+    LinearModel(spark, "svm", space, weights, {}, Summary(1, 0, 1)).save(str(tmp_path))
     configure(limits)
     model = LinearModel.load(spark, str(tmp_path))
     assert isinstance(model.weights, TableWeights if limits else ArrayWeights)
@@ -85,8 +86,8 @@ def test_solver_says_when_it_ran_out_of_sweeps(spark, caplog):
 
 
 def test_presets_and_their_defaults(spark):
-    presets = {"logistic": LogisticRegression, "svm": LinearSVM, "linear": LinearRegression, "lasso": Lasso, "ridge": Ridge}
-    for kind, preset in presets.items():
+    presets = (LogisticRegression, LinearSVM, LinearRegression, Lasso, Ridge)
+    for kind, preset in zip(("logistic", "svm", "linear", "lasso", "ridge"), presets, strict=True):
         settings = preset().settings()
         assert (settings.kind, settings.step_size, settings.iterations, settings.fraction) == (kind, 1.0, 100, 1.0)
         assert (settings.reg_param, settings.local_steps, settings.batch_size) == (kind == "lasso", 1, 20)
@@ -100,7 +101,7 @@ def test_estimator_takes_chained_settings_and_supplied_functions(table):
 
 
 def test_pipeline_with_ml_vectors_survives_saving(spark, table, tmp_path):
-    columns = table.select("row_id", "label", *(F.greatest(F.col("features")[k], F.lit(0.0)).alias(f"x{k}") for k in range(4)))
+    columns = table.selectExpr("row_id", "label", *(f"greatest(features[{k}], 0) AS x{k}" for k in range(4)))
     estimator = LinearSVM(optimizer="local_sgd", numIterations=2, numLocalIterations=2, idCol="row_id", numShards=3)
     assembler = VectorAssembler(inputCols=columns.columns[2:], outputCol="features")
     Pipeline(stages=[assembler, estimator.setParams(fitIntercept=True, predictionCol="class")]).save(f"{tmp_path}/plan")
@@ -116,8 +117,16 @@ def test_pipeline_with_ml_vectors_survives_saving(spark, table, tmp_path):
 def test_estimator_can_be_tuned(table):
     ridge = Ridge(numIterations=20, stepSize=0.3, fitIntercept=True)
     grid = ParamGridBuilder().addGrid(ridge.regParam, [3.0, 0.01]).build()
-    tuned = TrainValidationSplit(estimator=ridge, estimatorParamMaps=grid, evaluator=RegressionEvaluator(), seed=1).fit(table)
-    assert tuned.bestModel.fitted.settings["reg_param"] == 0.01
+    tuning = TrainValidationSplit(estimator=ridge, estimatorParamMaps=grid, evaluator=RegressionEvaluator(), seed=1)
+    assert tuning.fit(table).bestModel.fitted.settings["reg_param"] == 0.01
+
+
+def test_grid_may_vary_how_the_table_is_read(table):
+    svm = LinearSVM(numIterations=2)
+    grid = ParamGridBuilder().addGrid(svm.stepSize, [0.5, 1.0]).addGrid(svm.fitIntercept, [False, True]).build()
+    extended = Data([(*head, with_constant(x.values())) for *head, x in DATA.examples])
+    for params, model in zip(grid, svm.fit(table, grid), strict=True):
+        assert_follows(model.fitted, extended if params[svm.fitIntercept] else DATA, svm.copy(params).settings())
 
 
 def test_estimator_refuses_unsound_rows_unless_told_to_skip(table):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shardfit import FeatureSpace, from_columns, labeled
 from shardfit.functions.draws import draw_key, drawn_mask
 from shardfit.functions.vectors import dot
+from shardfit.limits import PAGE_ROWS
 from shardfit.operators import evaluation
 from shardfit.operators.batching import assign_batches, profile_shards
 from shardfit.operators.gradients import gradient_sums
@@ -23,13 +24,15 @@ from shardfit.plans import gradients, lifecycle, preparation, scoring
 from shardfit.plans.sql import statement
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.expected import EXPECTED
-from tests.support.frames import NO_BROADCAST, PAGE_ROWS, physical_plan
+from tests.support.frames import NO_BROADCAST, physical_plan
 
 MODELS = "model_id long, model_kind string, weights array<double>"
+LONGS = st.integers(-(2**63), 2**63 - 1)
 
 
 def single_feature(spark, pairs):
-    table = small_table(spark, [(0, label, [x]) for label, x in pairs], "shard_id long, label double, features array<double>")
+    rows = [(0, label, [x]) for label, x in pairs]
+    table = small_table(spark, rows, "shard_id long, label double, features array<double>")
     return labeled(table, FeatureSpace(1, intercept=True), binary=False)
 
 
@@ -125,7 +128,7 @@ def test_sample_is_what_a_fit_draws_whatever_the_layout(spark):
     assert draw_sample(table, 1.0).count() == 1000
 
 
-@given(st.lists(st.integers(-(2**63), 2**63 - 1)), st.integers(-(2**63), 2**63 - 1), st.floats(0.01, 1), st.floats(0.01, 1))
+@given(st.lists(LONGS), LONGS, st.floats(0.01, 1), st.floats(0.01, 1))
 def test_a_smaller_fraction_draws_a_subset(keys, seed, one, other):
     fewer, more, everything = (drawn_mask(np.array(keys), f, seed, 1) for f in (*sorted([one, other]), 1.0))
     assert (fewer <= more).all() and everything.all()
@@ -140,7 +143,9 @@ def test_sampling_refuses_a_bad_fraction(spark, fraction):
         local_step_samples(table, fraction, 1, 1)
 
 
-@pytest.mark.parametrize(("features", "message"), [(["nope"], "no column"), (["text"], "not numeric"), ([], "features")])
+@pytest.mark.parametrize(
+    ("features", "message"), [(["nope"], "no column"), (["text"], "not numeric"), ([], "features")]
+)
 def test_only_numeric_columns_become_features(spark, features, message):
     with pytest.raises(ValueError, match=message):
         from_columns(spark.range(1).withColumn("text", F.lit("1")), "id", features)

@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shardfit.plans import streams
 from shardfit.plans.sql import statement
 from shardfit.storage import VersionedTable
+from shardfit.streaming.changes import ChangeLog
 from tests.support import stored
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.quality import check_online_weights
@@ -55,3 +57,11 @@ def test_every_portion_is_learned_once(spark, sample_dir, tmp_path):
     weights = run_interrupted(spark, streams.stream_online_fit, sample_dir, "dense_points", tmp_path)
     check_online_weights(rows_of(weights), sample_dir)
     assert len(VersionedTable(spark, f"{tmp_path}/output/model").versions()) == 3
+
+
+def test_change_log_reads_the_same_across_snapshots(spark, tmp_path):
+    counts = ChangeLog(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 2)
+    for batch_id in (0, 1, 1, 2):
+        counts.add(spark.range(batch_id + 1).selectExpr("id", "1L AS n"), batch_id)
+        assert_same_rows(counts.read(), [(key, batch_id + 1 - key) for key in range(batch_id + 1)])
+    assert counts.snapshots.versions() == [1]
