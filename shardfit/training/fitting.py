@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Generator, Sequence
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from itertools import batched
@@ -20,7 +20,7 @@ from shardfit.training.moments import collect_moments, moments_suffice
 from shardfit.training.optimizers import ITERATIONS, Problem
 from shardfit.training.seams import places_fit_broadcast
 from shardfit.training.settings import LOCAL_SGD, MINIBATCH, TINY_BATCH, Settings
-from shardfit.training.sweeps import Sums, Sweep, run_together
+from shardfit.training.sweeps import Procedure, run, together
 from shardfit.training.weights import Start, TableWeights, Weights, as_weights, covering
 
 log = logging.getLogger(__name__)
@@ -93,7 +93,7 @@ def measure(data: TrainingSet, fits: Sequence[Fit], models: Sequence[LinearModel
 
 
 def run_fits(
-    data: TrainingSet, fits: Sequence[Fit], procedure: Callable[[Problem, Weights, Fit], Generator[Sweep, Sums, T]]
+    data: TrainingSet, fits: Sequence[Fit], procedure: Callable[[Problem, Weights, Fit], Procedure[T]]
 ) -> list[T]:
     """Run a procedure for each fit, as many together as the broadcast limit allows.
 
@@ -103,8 +103,8 @@ def run_fits(
         return []
     starts = [fit.resume.weights if fit.resume else as_weights(fit.start, data.space) for fit in fits]
     largest = max(_broadcast_size(data, fit.settings, start) for fit, start in zip(fits, starts, strict=True))
-    together = int(BROADCAST_VALUES.of(data.spark) / max(largest, 1))
-    as_table = together == 0
+    at_once = int(BROADCAST_VALUES.of(data.spark) / max(largest, 1))
+    as_table = at_once == 0
     for fit in fits:
         _check(data, fit, as_table)
     has_batches = any(fit.settings.optimizer == TINY_BATCH for fit in fits)
@@ -114,9 +114,9 @@ def run_fits(
     with data.keyed_copy() if joins_blocks and not data.keyed else nullcontext(data) as ready:
         problems = [_problem(ready, fit) for fit in fits]
         collect_moments(ready, [(p.scope.condition, p.target) for p in problems if moments_suffice(ready, p.settings)])
-        for group in batched(zip(problems, starts, fits, strict=True), max(together, 1)):
+        for group in batched(zip(problems, starts, fits, strict=True), max(at_once, 1)):
             runs = [procedure(problem, covering(start, ready, as_table=as_table), fit) for problem, start, fit in group]
-            results += run_together(ready, runs)
+            results += run(ready, together(runs))
     return results
 
 
@@ -150,7 +150,7 @@ def _problem(data: TrainingSet, fit: Fit) -> Problem:
     return replace(problem, start_penalty=as_weights(fit.start, data.space).total(fit.settings.penalty))
 
 
-def _descend(problem: Problem, weights: Weights, fit: Fit) -> Generator[Sweep, Sums, LinearModel]:
+def _descend(problem: Problem, weights: Weights, fit: Fit) -> Procedure[LinearModel]:
     settings = problem.settings
     model = fit.resume or model_of(problem, weights, [])
     history = list(model.summary.history)
@@ -177,7 +177,7 @@ def _has_settled(before: Weights, after: Weights, tolerance: float) -> bool:
     return change < tolerance * max(1.0, math.sqrt(after.total(np.square)))
 
 
-def _evaluate(problem: Problem, weights: Weights, fit: Fit) -> Generator[Sweep, Sums, Measure]:
+def _evaluate(problem: Problem, weights: Weights, fit: Fit) -> Procedure[Measure]:
     _, tally = yield from problem.gradient_sum(weights, iteration=0)
     mean_loss = tally.loss / tally.rows
     return Measure(mean_loss, mean_loss + weights.total(fit.settings.penalty))

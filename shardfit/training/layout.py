@@ -1,17 +1,8 @@
-"""Laying out examples once as cached blocks, which every iteration then reads without a shuffle.
-
-The layout moves as little as the optimizers allow:
-
-- Without shards, or for ``minibatch`` alone, rows are packed where they are read.
-- Small shards are gathered whole, so that one task can take all their local steps.
-- A large shard stays split over blocks and tasks. Only tiny batches need it in row order, and get that from a
-  range partitioning, which is balanced however skewed the shards or their row ids are.
-"""
+"""Training sets: examples laid out once as cached blocks, which every iteration then reads without a shuffle."""
 
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Collection, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
@@ -24,11 +15,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shardfit.functions.draws import draw_key
 from shardfit.functions.vectors import FeatureSpace
-from shardfit.limits import BLOCK_VALUES, BROADCAST_VALUES, BURST_BYTES, PARTITION_VALUES, SHARD_VALUES
-from shardfit.operators.lookups import broadcast_if_small
+from shardfit.limits import BLOCK_VALUES, BROADCAST_VALUES, BURST_BYTES, SHARD_VALUES
 from shardfit.sources.examples import Examples, NoExamplesError
-from shardfit.storage import checkpointed
-from shardfit.training.blocks import BLOCK_SCHEMA, PARTITION_SHIFT, ROW_OVERHEAD, pack_partition
+from shardfit.training.blocks import BLOCK_SCHEMA, PARTITION_SHIFT, pack_partition
+from shardfit.training.placement import arrange_shards, partitions_for
 from shardfit.training.settings import MINIBATCH, OPTIMIZERS, TINY_BATCH
 from shardfit.training.transport import UNMEASURED_BATCH_BYTES, arrow_batches, in_bursts
 
@@ -37,9 +27,6 @@ log = logging.getLogger(__name__)
 BLOCK_COLUMNS = from_arrow_schema(BLOCK_SCHEMA)
 ALL_BLOCKS = "true"
 
-# With more large shards than this, leaving them where they are read would cut each partition into crumbs.
-_MOST_SHARDS_IN_PLACE = 256
-
 # Up to this many dense features, the row limit of an Arrow batch bounds its bytes well enough.
 _WIDEST_UNMEASURED = 1000
 
@@ -146,8 +133,8 @@ class TrainingSet:
 def training_set(examples: Examples, optimizers: Collection[str] = OPTIMIZERS) -> TrainingSet:
     """Cache the usable examples in the cheapest layout that serves the given optimizers.
 
-    Examples without a ``shard_id`` column take each partition in which they are read as a shard, in the order read;
-    a partition that exceeds the size of a whole shard makes several.
+    For ``minibatch`` alone, rows are packed where they are read. So are examples without a ``shard_id`` column: each
+    partition is then a shard, in the order read, and one that exceeds the size of a whole shard makes several.
 
     :raises NoExamplesError: if no example is usable.
     """
@@ -187,7 +174,7 @@ def _by_shard(examples: Examples, optimizers: frozenset[str]) -> TrainingSet:
     if examples.costly:
         marked.persist()
     try:
-        rows, stored_rows = _arranged(marked, examples.space, ordered=TINY_BATCH in optimizers)
+        rows, stored_rows = arrange_shards(marked, examples.space, ordered=TINY_BATCH in optimizers)
         blocks = _packed(rows, BLOCK_VALUES.of(marked.sparkSession))
         (summary,) = _cache(blocks, examples.space)
     finally:
@@ -196,52 +183,6 @@ def _by_shard(examples: Examples, optimizers: frozenset[str]) -> TrainingSet:
     return _finish(examples, optimizers, blocks, summary, stored_rows - summary.examples)
 
 
-def _arranged(marked: DataFrame, space: FeatureSpace, ordered: bool) -> tuple[DataFrame, int]:
-    """The usable rows, placed and sorted by shard and flagged with ``is_split``, and the number of all rows."""
-    # Sizing the shards by all their rows gives an upper bound, for which dense features need not even be read.
-    width = "greatest(array_size(features.vals), 0)" if space.sparse else space.dimension
-    sizes = marked.groupBy("shard_id").agg(
-        F.expr("count(*) AS rows"), F.expr(f"sum({width} + {ROW_OVERHEAD}) AS numbers")
-    )
-    shards = checkpointed(sizes.selectExpr("*", f"numbers > {SHARD_VALUES.of(marked.sparkSession)} AS is_split"))
-    stored_rows, numbers, small_numbers, large_shards = shards.selectExpr(
-        "sum(rows)", "sum(numbers)", "sum(if(is_split, 0, numbers))", "count_if(is_split)"
-    ).first()
-    if not stored_rows:
-        raise NoExamplesError
-
-    rows = marked.where("usable")
-    large = shards.where("is_split AND shard_id IS NOT NULL").select("shard_id", "is_split")
-    if not large_shards:
-        rows = _gathered(rows, numbers)
-    elif ordered or large_shards > _MOST_SHARDS_IN_PLACE:
-        rows = _in_ranges(rows, broadcast_if_small(large, 2, large_shards), numbers)
-    else:
-        rows = _large_in_place(rows, [row.shard_id for row in large.collect()], small_numbers)
-    return rows.sortWithinPartitions(["shard_id", "row_id"] if ordered else ["shard_id"]), stored_rows
-
-
-def _gathered(rows: DataFrame, numbers: int) -> DataFrame:
-    """Bring each of many small shards into one partition."""
-    partitions = _partitions_for(rows.sparkSession, numbers)
-    return rows.repartition(partitions, "shard_id").withColumn("is_split", F.lit(False))
-
-
-def _large_in_place(rows: DataFrame, large_shards: list[int], small_numbers: int) -> DataFrame:
-    """Leave a few large shards where they are read and gather the others."""
-    is_large = F.col("shard_id").isin(large_shards)
-    large = rows.where(is_large).withColumn("is_split", F.lit(True))
-    return large.unionByName(_gathered(rows.where(~is_large), small_numbers)) if small_numbers else large
-
-
-def _in_ranges(rows: DataFrame, split: DataFrame, numbers: int) -> DataFrame:
-    """Cut split shards into ranges of row ids, and many copies of one row by where they came from."""
-    flagged = rows.withColumn("origin", F.spark_partition_id()).join(split, "shard_id", "left")
-    within_split = [F.when(F.col("is_split"), F.col(name)) for name in ("row_id", "origin")]
-    ranges = flagged.repartitionByRange(_partitions_for(rows.sparkSession, numbers), "shard_id", *within_split)
-    return ranges.fillna({"is_split": False})
-
-
 def _marked_rows(examples: Examples) -> DataFrame:
     """Keep what blocks are made of. A row with a null ``shard_id`` or ``row_id`` is not usable."""
     rows = examples.rows.withColumn("row_id", examples.row_id())
@@ -303,14 +244,8 @@ def _finish(
         split_shards=split_shards,
         split_blocks=summary.split_blocks,
     )
-    wanted = min(_partitions_for(spark, summary.numbers), summary.blocks)
+    wanted = min(partitions_for(spark, summary.numbers), summary.blocks)
     if wanted <= 2 * data.partitions or summary.numbers <= SHARD_VALUES.of(spark) * data.partitions:
         return data
     with data:
         return data.keyed_copy(wanted)
-
-
-def _partitions_for(spark: SparkSession, numbers: int) -> int:
-    """Enough partitions to keep each one bounded, and to occupy the cluster as far as there are blocks to share."""
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(numbers / BLOCK_VALUES.of(spark)))
-    return max(busy, math.ceil(numbers / PARTITION_VALUES.of(spark)))

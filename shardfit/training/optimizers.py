@@ -14,7 +14,7 @@ With ``n`` examples in ``P`` shards, sample fraction ``f`` and ``K`` local steps
 
 from __future__ import annotations
 
-from collections.abc import Callable, Generator, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -28,7 +28,7 @@ from shardfit.training.moments import squared_loss_sums
 from shardfit.training.objectives import SQUARED
 from shardfit.training.seams import batched_blocks
 from shardfit.training.settings import LOCAL_SGD, MINIBATCH, TINY_BATCH, Settings
-from shardfit.training.sweeps import Sums, Sweep
+from shardfit.training.sweeps import Procedure, Sweep, together
 from shardfit.training.transport import PickledOnce
 from shardfit.training.weights import ArrayWeights, Weights
 
@@ -67,18 +67,18 @@ class Problem:
         only: str | None = None,
         sources: tuple[DataFrame, ...] = (),
         **arguments: float,
-    ) -> Generator[Sweep, Sums, tuple[Weights, Tally]]:
+    ) -> Procedure[tuple[Weights, Tally]]:
         """Sum a kernel over the fit's blocks, or over those of them that meet the condition ``only``."""
         if kernel not in self._kernels:
             self._kernels[kernel] = PickledOnce(partial(kernel, settings=self.settings, target=self.target))
         bound = partial(self._kernels[kernel], **arguments)
         condition = self.scope.condition if only is None else f"({self.scope.condition}) AND {only}"
-        vector, tallies = yield Sweep(bound, weights, sources or (self.data.blocks,), condition)
+        [(vector, tallies)] = yield [Sweep(bound, weights, sources or (self.data.blocks,), condition)]
         return vector, Tally(*tallies)
 
     def gradient_sum(
         self, weights: Weights, iteration: int, step: int = 0, only: str | None = None
-    ) -> Generator[Sweep, Sums, tuple[Weights, Tally]]:
+    ) -> Procedure[tuple[Weights, Tally]]:
         """Sum gradient and loss over one draw. Needs no sweep if the moments of these rows are known."""
         moments = self.data.moments.get((self.scope.condition, self.target))
         all_rows = only is None and self.settings.fraction == 1.0
@@ -95,7 +95,7 @@ class Problem:
             yield weights
 
 
-def minibatch(problem: Problem, weights: Weights, iteration: int) -> Generator[Sweep, Sums, Outcome]:
+def minibatch(problem: Problem, weights: Weights, iteration: int) -> Procedure[Outcome]:
     """The running loss is the sample's loss sum over ``n·f``, plus the penalty, both before the step."""
     settings = problem.settings
     batch = problem.scope.examples * settings.fraction
@@ -104,7 +104,7 @@ def minibatch(problem: Problem, weights: Weights, iteration: int) -> Generator[S
     return Outcome(moved, tally.loss / batch + weights.total(settings.penalty), tally)
 
 
-def local_sgd(problem: Problem, weights: Weights, iteration: int) -> Generator[Sweep, Sums, Outcome]:
+def local_sgd(problem: Problem, weights: Weights, iteration: int) -> Procedure[Outcome]:
     """Whole shards take all their steps in one sweep; split shards need one sweep per step, all of them together.
 
     The running loss is the first shard's: the mean over its steps of the loss sum over ``n·f/P`` plus the penalty.
@@ -116,10 +116,10 @@ def local_sgd(problem: Problem, weights: Weights, iteration: int) -> Generator[S
     if data.split_shards < shards:
         arguments = {"first_shard": problem.scope.first_shard, "iteration": iteration, "batch": batch}
         whole = "NOT is_split" if data.split_shards else None
-        parts.append((yield from problem.sweep(step_whole_shards, weights, whole, **arguments)))
+        parts.append(problem.sweep(step_whole_shards, weights, whole, **arguments))
     if data.split_shards:
-        parts.append((yield from _step_split_shards(problem, weights, iteration, batch)))
-    departures, tallies = zip(*parts, strict=True)
+        parts.append(_step_split_shards(problem, weights, iteration, batch))
+    departures, tallies = zip(*(yield from together(parts)), strict=True)
     tally = Tally(*map(sum, zip(*tallies, strict=True)))
 
     penalties = problem.start_penalty
@@ -132,7 +132,7 @@ def local_sgd(problem: Problem, weights: Weights, iteration: int) -> Generator[S
 
 def _step_split_shards(
     problem: Problem, weights: Weights, iteration: int, batch: float
-) -> Generator[Sweep, Sums, tuple[Weights, Tally]]:
+) -> Procedure[tuple[Weights, Tally]]:
     """Compute for the split shards what :func:`~shardfit.training.kernels.step_whole_shards` does for whole ones."""
     settings = problem.settings
     local, idle = weights.per_shard(problem.data), weights
@@ -150,7 +150,7 @@ def _step_split_shards(
     return local.apply(np.subtract, idle).sum_over_shards(), entering._replace(running_loss=running_loss)
 
 
-def tiny_batch(problem: Problem, weights: Weights, iteration: int) -> Generator[Sweep, Sums, Outcome]:
+def tiny_batch(problem: Problem, weights: Weights, iteration: int) -> Procedure[Outcome]:
     """If no shard draws a row, the weights stay and there is no loss.
 
     The running loss is averaged like the models. A batch's value is its mean loss before the steps, plus the

@@ -62,8 +62,12 @@ def _cut_ahead(data: TrainingSet, settings: Settings, iterations: range) -> dict
     def of(table: DataFrame, iteration: int) -> DataFrame:
         return table.where(f"iteration = {iteration}").drop("iteration")
 
-    unplaced = data.blocks.drop(*_PLACE)
-    return {i: (unplaced.join(of(places, i).hint(strategy), "block_id", "left"), of(seams, i)) for i in iterations}
+    def sources(iteration: int) -> tuple[DataFrame, ...]:
+        blocks = data.blocks.drop(*_PLACE).join(of(places, iteration).hint(strategy), "block_id", "left")
+        # A union would hide that keyed blocks are partitioned already.
+        return (blocks, of(seams, iteration)) if data.keyed else (blocks.unionByName(of(seams, iteration)),)
+
+    return {iteration: sources(iteration) for iteration in iterations}
 
 
 def _drawn_counts(split: DataFrame, settings: Settings, iterations: range) -> DataFrame:

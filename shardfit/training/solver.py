@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Generator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -24,7 +24,7 @@ from shardfit.training.layout import TrainingSet, training_set
 from shardfit.training.objectives import HINGE, L1, L2, Loss, soft_threshold
 from shardfit.training.optimizers import Problem
 from shardfit.training.settings import MINIBATCH, Settings
-from shardfit.training.sweeps import Sums, Sweep
+from shardfit.training.sweeps import Procedure, Sweep
 from shardfit.training.weights import Weights
 
 log = logging.getLogger(__name__)
@@ -82,7 +82,7 @@ def _check(settings: Settings) -> None:
         raise ValueError("solving takes synchronous steps on all rows")
 
 
-def _minimize(problem: Problem, weights: Weights, fit: Fit) -> Generator[Sweep, Sums, Solution]:
+def _minimize(problem: Problem, weights: Weights, fit: Fit) -> Procedure[Solution]:
     settings = fit.settings
     rounding = _FIRST_ROUNDING if settings.loss.name == HINGE.name else 0.0
     best = point = trial = yield from _probe(problem, weights, rounding)
@@ -127,10 +127,10 @@ def _secant_rate(old: _Point, new: _Point, distance: float) -> float:
     return distance / bend if 0.0 < bend < math.inf else math.inf
 
 
-def _probe(problem: Problem, weights: Weights, rounding: float) -> Generator[Sweep, Sums, _Point]:
+def _probe(problem: Problem, weights: Weights, rounding: float) -> Procedure[_Point]:
     settings, examples = problem.settings, problem.scope.examples
     kernel = partial(_sum_tangents, loss=settings.loss, target=problem.target, rounding=rounding)
-    gradient_sum, sums = yield Sweep(kernel, weights, (problem.data.blocks,), problem.scope.condition)
+    [(gradient_sum, sums)] = yield [Sweep(kernel, weights, (problem.data.blocks,), problem.scope.condition)]
     exact, smoothed, tangent = (value / examples for value in sums[:3])
     gradient = weights.apply(lambda _, total: total / examples, gradient_sum)
     penalty = weights.total(settings.penalty)

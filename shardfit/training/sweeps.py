@@ -1,7 +1,7 @@
 """Sweeps: Spark jobs that apply a kernel to every cached block and sum the results.
 
-A fit is a generator that yields the sweep it needs next and receives the sums. :func:`run_together` advances many
-fits with one job at a time, so a grid of settings reads the data as often as its longest fit alone would.
+A fit is a *procedure*: a generator that yields the sweeps it needs next and receives their sums. Procedures that run
+:func:`together` share one job per turn, so a grid of settings reads the data as often as its longest fit would.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 from typing import Any, TypeVar
 
 import numpy as np
@@ -51,6 +52,9 @@ class Sweep:
     condition: str = ALL_BLOCKS
 
 
+Procedure = Generator[list[Sweep], list[Sums], T]
+
+
 @dataclass(frozen=True, eq=False)
 class Summation:
     """A request for ``size`` sums: ``add(block, state, sums)`` adds a block's part, given the broadcast ``state``."""
@@ -62,20 +66,34 @@ class Summation:
     condition: str = ALL_BLOCKS
 
 
-def run_together(data: TrainingSet, fits: Sequence[Generator[Sweep, Sums, T]]) -> list[T]:
-    """Advance all fits until each has returned. Their weights must all be arrays or all be tables."""
+def together(procedures: Sequence[Procedure[T]]) -> Procedure[list[T]]:
+    """One procedure that advances several side by side until each has returned."""
     results: dict[int, T] = {}
-    answers: dict[int, Sums | None] = dict.fromkeys(range(len(fits)))
+    answers: dict[int, list[Sums] | None] = dict.fromkeys(range(len(procedures)))
+    while True:
+        requests: dict[int, list[Sweep]] = {}
+        for position, answer in answers.items():
+            try:
+                requests[position] = procedures[position].send(answer)
+            except StopIteration as finished:
+                results[position] = finished.value
+        if not requests:
+            return [results[position] for position in range(len(procedures))]
+        sums = iter((yield [sweep for sweeps in requests.values() for sweep in sweeps]))
+        answers = {position: list(islice(sums, len(sweeps))) for position, sweeps in requests.items()}
+
+
+def run(data: TrainingSet, procedure: Procedure[T]) -> T:
+    """Run a procedure to its end. Its weights must all be arrays, whose sweeps share jobs, or all be tables."""
+    answers = None
     with np.errstate(all="ignore"):
-        while answers:
-            requests: dict[int, Sweep] = {}
-            for position, answer in answers.items():
-                try:
-                    requests[position] = fits[position].send(answer)
-                except StopIteration as finished:
-                    results[position] = finished.value
-            answers = dict(zip(requests, _run(data, list(requests.values())), strict=True))
-    return [results[position] for position in range(len(fits))]
+        while True:
+            try:
+                sweeps = procedure.send(answers)
+            except StopIteration as finished:
+                return finished.value
+            as_tables = isinstance(sweeps[0].weights, TableWeights)
+            answers = [_run_joined(sweep) for sweep in sweeps] if as_tables else _run_broadcast(data, sweeps)
 
 
 def sum_over_blocks(data: TrainingSet, summations: Sequence[Summation]) -> list[np.ndarray]:
@@ -100,12 +118,6 @@ def sum_over_blocks(data: TrainingSet, summations: Sequence[Summation]) -> list[
     return np.split(sums, bounds[1:-1])
 
 
-def _run(data: TrainingSet, sweeps: Sequence[Sweep]) -> list[Sums]:
-    if all(isinstance(sweep.weights, TableWeights) for sweep in sweeps):
-        return [_run_joined(sweep) for sweep in sweeps]
-    return _run_broadcast(data, sweeps)
-
-
 def _run_broadcast(data: TrainingSet, sweeps: Sequence[Sweep]) -> list[Sums]:
     summations = [
         Summation(

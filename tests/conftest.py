@@ -7,6 +7,7 @@ from contextlib import chdir
 import pytest
 from pyspark.sql import SparkSession
 
+from shardfit.session import start_session
 from tests.support.odd_tables import write_odd_tables
 
 
@@ -22,7 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     }
     # Started elsewhere, the workers cannot import the package, just like those of a cluster.
     with chdir(tmp_path_factory.mktemp("spark")):
-        session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+        session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
