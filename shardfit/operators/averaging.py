@@ -12,7 +12,7 @@ from shardfit.functions.vectors import dot, is_finite, scaled_sum, vector_mean
 from shardfit.operators.lookups import broadcast_if_small
 from shardfit.sources.examples import Examples
 from shardfit.sources.models import has_sound_weights
-from shardfit.storage import checkpointed
+from shardfit.storage import checkpointed, written
 
 
 def average_batches(reports: DataFrame, dimension: int) -> DataFrame:
@@ -81,7 +81,7 @@ def shard_drift(examples: Examples, kind: str, rates: Sequence[float]) -> DataFr
 
     models = stepped(state, rates[0])
     for rate in rates[1:]:
-        models = checkpointed(stepped(with_gradient(supply(models)).join(models, "shard_id"), rate))
+        models = written(stepped(with_gradient(supply(models)).join(models, "shard_id"), rate))
 
     merged = F.lit(models.agg(vector_mean("weights", dimension)).first()[0]).cast("array<double>")
     losses = (

@@ -63,7 +63,7 @@ def stream_online_fit(
     training = OnlineTraining(
         spark,
         output or new_folder(spark, "stream-fit"),
-        Settings(step_size=6.0, iterations=6),
+        Settings(step_size=6.0, iterations=8),
         lambda portion: labeled(portion, DENSE, binary=True),
     )
     drain(training.writer(stream_table(spark, data_dir, "dense_points", files_per_batch)))

@@ -38,6 +38,17 @@ def checkpointed(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def written(table: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, for the state of a loop that joins it.
+
+    A checkpoint keeps the planner's size estimate, which each join multiplies, so that after some twenty turns
+    planning alone takes minutes. Parquet files are estimated by their real size.
+    """
+    path = new_folder(table.sparkSession, "state")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 class VersionedTable:
     """A Parquet table in a folder, written as numbered versions that appear whole or not at all.
 

@@ -27,6 +27,9 @@ log = logging.getLogger(__name__)
 
 T = TypeVar("T")
 
+# The local models of split shards are broadcast in up to this many waves; more would leave the cluster idle.
+_MOST_WAVES = 8
+
 
 class DivergenceError(ArithmeticError):
     """The weights of a fit stopped being finite."""
@@ -131,7 +134,9 @@ def _broadcast_size(data: TrainingSet, settings: Settings, start: Weights) -> fl
     if data.features is None or isinstance(start, TableWeights):
         return math.inf
     width = len(data.features) + np.count_nonzero(~np.isin(start.features, data.features))
-    return width * max(data.split_shards if settings.optimizer == LOCAL_SGD else 1, 1)
+    copies = max(data.split_shards, 1) if settings.optimizer == LOCAL_SGD else 1
+    wave = BROADCAST_VALUES.of(data.spark) // max(width, 1)
+    return width * (min(copies, wave) if copies <= _MOST_WAVES * wave else copies)
 
 
 def _check(data: TrainingSet, fit: Fit, as_table: bool) -> None:

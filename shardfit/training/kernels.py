@@ -31,6 +31,9 @@ class Tally(NamedTuple):
     running_loss: float = 0.0
     shards: float = 0.0
 
+    def plus(self, other: Tally) -> Tally:
+        return Tally(*(mine + theirs for mine, theirs in zip(self, other, strict=True)))
+
 
 def draw(block: Block, settings: Settings, iteration: int, step: int = 0) -> np.ndarray:
     """The mask of the block's rows in one draw."""

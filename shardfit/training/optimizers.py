@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -105,7 +105,7 @@ def minibatch(problem: Problem, weights: Weights, iteration: int) -> Procedure[O
 
 
 def local_sgd(problem: Problem, weights: Weights, iteration: int) -> Procedure[Outcome]:
-    """Whole shards take all their steps in one sweep; split shards need one sweep per step, all of them together.
+    """Whole shards take all their steps in one sweep; split shards share one sweep per step.
 
     The running loss is the first shard's: the mean over its steps of the loss sum over ``n·f/P`` plus the penalty.
     The first step counts the penalty of the fit's starting weights.
@@ -120,7 +120,7 @@ def local_sgd(problem: Problem, weights: Weights, iteration: int) -> Procedure[O
     if data.split_shards:
         parts.append(_step_split_shards(problem, weights, iteration, batch))
     departures, tallies = zip(*(yield from together(parts)), strict=True)
-    tally = Tally(*map(sum, zip(*tallies, strict=True)))
+    tally = reduce(Tally.plus, tallies)
 
     penalties = problem.start_penalty
     for step, idle in enumerate(problem.idle_models(weights, iteration), 1):
@@ -134,11 +134,21 @@ def _step_split_shards(
     problem: Problem, weights: Weights, iteration: int, batch: float
 ) -> Procedure[tuple[Weights, Tally]]:
     """Compute for the split shards what :func:`~shardfit.training.kernels.step_whole_shards` does for whole ones."""
+    total, tally = None, Tally()
+    for local, only in weights.per_shard(problem.data):
+        departure, wave_tally = yield from _step_wave(problem, weights, local, only, iteration, batch)
+        total = departure if total is None else total.apply(np.add, departure)
+        tally = tally.plus(wave_tally)
+    return total, tally
+
+
+def _step_wave(
+    problem: Problem, weights: Weights, local: Weights, only: str, iteration: int, batch: float
+) -> Procedure[tuple[Weights, Tally]]:
     settings = problem.settings
-    local, idle = weights.per_shard(problem.data), weights
-    entering, running_loss = Tally(), 0.0
+    entering, running_loss, idle = Tally(), 0.0, weights
     for step, next_idle in enumerate(problem.idle_models(weights, iteration), 1):
-        gradients, tally = yield from problem.gradient_sum(local, iteration, step, only="is_split")
+        gradients, tally = yield from problem.gradient_sum(local, iteration, step, only)
         running_loss += tally.running_loss / batch
         if step == 1:
             entering = tally

@@ -18,24 +18,23 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardfit.limits import BROADCAST_VALUES, BURST_BYTES
+from shardfit.limits import BURST_BYTES
 from shardfit.storage import checkpointed
 from shardfit.training.blocks import Block
 from shardfit.training.layout import ALL_BLOCKS, TrainingSet
+from shardfit.training.reduction import SLICES, sum_slices, to_slices
 from shardfit.training.transport import BLOCK_BATCH_BYTES, PickledOnce, arrow_batches, in_bursts
 from shardfit.training.weights import ArrayWeights, TableWeights, Weights
 
 # How many scalar sums a kernel may return beside its vector.
 TALLIES = 4
 
-# The tasks' sums are collected without a shuffle while they cannot exceed this share of the broadcast limit.
-_DIRECT_SHARE = 1 / 8
-
 Kernel = Callable[[Block, np.ndarray], tuple[np.ndarray, Sequence[float]]]
 Sums = tuple[Weights, list[float]]
 T = TypeVar("T")
 
 _unpack = PickledOnce(Block.unpack)
+_to_slices = PickledOnce(to_slices)
 
 
 @dataclass(frozen=True, eq=False)
@@ -97,24 +96,17 @@ def run(data: TrainingSet, procedure: Procedure[T]) -> T:
 
 
 def sum_over_blocks(data: TrainingSet, summations: Sequence[Summation]) -> list[np.ndarray]:
-    """Compute several summations in one job, reading every block that any of them needs once.
-
-    Each task keeps running sums and emits those that are not zero. They are collected directly if that is provably
-    little, and otherwise added up by a shuffle first, so that only the totals are collected.
-    """
+    """Compute several summations in one job, reading every block that any of them needs once."""
     spark = data.spark
     bounds = np.cumsum([0, *(summation.size for summation in summations)])
     states = spark.sparkContext.broadcast([summation.state for summation in summations])
     try:
         sources = {id(source): source for summation in summations for source in summation.sources}.values()
         partials = reduce(DataFrame.union, (_task_sums(source, summations, states, bounds) for source in sources))
-        if data.partitions * len(sources) * bounds[-1] > _DIRECT_SHARE * BROADCAST_VALUES.of(spark):
-            partials = partials.groupBy("cell").agg(F.sum("value").alias("value"))
         with arrow_batches(spark, BLOCK_BATCH_BYTES):
-            cells = partials.toArrow()
+            sums = sum_slices(partials, bounds[-1], tasks=data.partitions * len(sources))
     finally:
         states.destroy()
-    sums = np.bincount(cells["cell"].to_numpy(), cells["value"].to_numpy(), bounds[-1]).astype(float, copy=False)
     return np.split(sums, bounds[1:-1])
 
 
@@ -148,7 +140,7 @@ def _add_kernel(kernel: Kernel, block: Block, state: tuple, sums: np.ndarray) ->
 
 
 def _task_sums(source: DataFrame, summations: Sequence[Summation], states: Broadcast, bounds: np.ndarray) -> DataFrame:
-    """One task's ``(cell, value)`` sums per partition of ``source``, for the summations that read it."""
+    """The sums of each partition of ``source``, for the summations that read it."""
     members = {k: item for k, item in enumerate(summations) if any(source is other for other in item.sources)}
     conditions = list(dict.fromkeys(item.condition for item in members.values()))
     work = [(k, item.add, conditions.index(item.condition)) for k, item in members.items()]
@@ -167,10 +159,9 @@ def _task_sums(source: DataFrame, summations: Sequence[Summation], states: Broad
                     for k, add, condition in work:
                         if meets[condition]:
                             add(block, states.value[k], sums[bounds[k] : bounds[k + 1]])
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch({"cell": cells, "value": sums[cells]})
+        yield _to_slices(sums)
 
-    return source.mapInArrow(sum_partition, "cell long, value double")
+    return source.mapInArrow(sum_partition, SLICES)
 
 
 def _run_joined(sweep: Sweep) -> Sums:

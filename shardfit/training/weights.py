@@ -8,8 +8,9 @@ Either form holds one model, or, after ``per_shard``, one local model for every
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shardfit.functions.vectors import FeatureSpace, is_finite
 from shardfit.limits import BROADCAST_VALUES
-from shardfit.storage import checkpointed
+from shardfit.storage import written
 from shardfit.training.layout import TrainingSet
 
 Elementwise = Callable[..., np.ndarray]
@@ -53,8 +54,12 @@ class ArrayWeights:
     def largest_magnitude(self) -> float:
         return float(np.abs(self.values).max(initial=0.0))
 
-    def per_shard(self, data: TrainingSet) -> ArrayWeights:
-        return ArrayWeights(self.features, np.tile(self.values, (data.split_shards, 1)), data.split_shard_ids)
+    def per_shard(self, data: TrainingSet) -> Iterator[tuple[ArrayWeights, str]]:
+        """A copy for each split shard, in waves that can be broadcast, each with the condition for its blocks."""
+        at_once = max(1, BROADCAST_VALUES.of(data.spark) // max(len(self.features), 1))
+        for wave in batched(data.split_shard_ids, at_once):
+            copies = ArrayWeights(self.features, np.tile(self.values, (len(wave), 1)), np.array(wave))
+            yield copies, f"is_split AND shard_id BETWEEN {wave[0]}L AND {wave[-1]}L"
 
     def of_shard(self, shard: int) -> ArrayWeights:
         """The local model of one shard; empty if that shard is not split."""
@@ -91,7 +96,7 @@ class TableWeights:
 
     def apply(self, function: Elementwise, *others: TableWeights) -> TableWeights:
         """Combine with other vectors weight by weight, taking 0 where they have no row. Cuts the lineage."""
-        return TableWeights(checkpointed(self._combined(function, others)))
+        return TableWeights(written(self._combined(function, others)))
 
     def total(self, function: Elementwise, *others: TableWeights) -> float:
         """The sum of what :meth:`apply` gives."""
@@ -100,9 +105,10 @@ class TableWeights:
     def largest_magnitude(self) -> float:
         return self.rows.agg(F.max(F.abs("weight"))).first()[0] or 0.0
 
-    def per_shard(self, data: TrainingSet) -> TableWeights:
+    def per_shard(self, data: TrainingSet) -> Iterator[tuple[TableWeights, str]]:
+        """A copy for each split shard, all in one wave, with the condition for their blocks."""
         used = data.blocks.where("is_split").select("shard_id", F.explode("columns").alias("feature_index"))
-        return TableWeights(checkpointed(used.distinct().join(self.rows, "feature_index")))
+        yield TableWeights(written(used.distinct().join(self.rows, "feature_index"))), "is_split"
 
     def of_shard(self, shard: int) -> TableWeights:
         """The local model of one shard; empty if that shard is not split."""
@@ -136,8 +142,10 @@ def as_weights(start: Start, space: FeatureSpace) -> Weights:
     """Check weights given as a full vector or as ``(feature_index, weight)`` rows. None stands for all zeros."""
     if start is None:
         return ArrayWeights(np.empty(0, dtype=np.int32), np.empty(0))
-    if isinstance(start, DataFrame | TableWeights):
-        return _from_table(start if isinstance(start, DataFrame) else start.rows, space)
+    if isinstance(start, TableWeights):
+        return start
+    if isinstance(start, DataFrame):
+        return _from_table(start, space)
     if not isinstance(start, ArrayWeights):
         values = np.asarray(start, dtype=float)
         if values.ndim != 1 or not (space.sparse or len(values) == space.dimension):
@@ -151,7 +159,7 @@ def covering(weights: Weights, data: TrainingSet, *, as_table: bool) -> Weights:
     """Extend the weights by a 0 for every further feature of the training set."""
     if as_table:
         joined = data.feature_table().join(weights.to_table(data.spark), "feature_index", "full")
-        return TableWeights(checkpointed(joined.fillna({"weight": 0.0})))
+        return TableWeights(written(joined.fillna({"weight": 0.0})))
     features = np.union1d(data.features, weights.features) if len(weights.features) else data.features
     return ArrayWeights(features, weights.at(features))
 
