@@ -71,7 +71,7 @@ def area_under_roc(examples: Examples, models: DataFrame) -> DataFrame:
 
 
 def margin_percentiles(
-    table: DataFrame, space: FeatureSpace, models: DataFrame, percents: Sequence[int], rank_error: float = 0.001
+    table: DataFrame, space: FeatureSpace, models: DataFrame, percents: Sequence[int], rank_error: float = 0.0005
 ) -> DataFrame:
     """Estimate percentiles of each model's margins over the sound ``features``, within ``rank_error`` of the rank."""
     rows = table.where(space.holds(F.col("features"))).select(space.expand(F.col("features")).alias("features"))

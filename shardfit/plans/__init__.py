@@ -2,5 +2,5 @@
 
 A job is a function of ``(spark, data_dir)`` that binds tables and settings to the library's operators and returns a
 DataFrame. One that keeps tables also takes an ``output`` folder, by default a new one in the shared folder. The
-``sql`` folder states the results of the one-pass jobs in DuckDB's dialect; the tests compare the jobs with these.
+``sql`` folder states the results of many jobs in DuckDB's dialect; the tests compare the jobs with these.
 """

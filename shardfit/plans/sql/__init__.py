@@ -1,4 +1,4 @@
-"""What the one-pass jobs return, stated independently in DuckDB's SQL over the same tables.
+"""What the one-pass jobs and the three basic fits return, stated independently in DuckDB's SQL over the same tables.
 
 Each ``.sql`` file here is one query. It may read the shared inputs in ``_INPUTS`` as if they were tables.
 """

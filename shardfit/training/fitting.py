@@ -150,9 +150,12 @@ def _check(data: TrainingSet, fit: Fit, as_table: bool) -> None:
 
 def _problem(data: TrainingSet, fit: Fit) -> Problem:
     problem = Problem(data, fit.settings, fit.scope or data.scope, data.labels.index(fit.label))
-    if fit.start is None or fit.settings.optimizer == MINIBATCH:
+    if fit.settings.optimizer == MINIBATCH:
         return problem
-    return replace(problem, start_penalty=as_weights(fit.start, data.space).total(fit.settings.penalty))
+    start = as_weights(fit.start, data.space)
+    if not fit.settings.rule.elementwise:
+        start = covering(start, data, as_table=False)
+    return replace(problem, start_penalty=start.total(fit.settings.penalty))
 
 
 def _descend(problem: Problem, weights: Weights, fit: Fit) -> Procedure[LinearModel]:

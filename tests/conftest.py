@@ -23,7 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     }
     # Started elsewhere, the workers cannot import the package, just like those of a cluster.
     with chdir(tmp_path_factory.mktemp("spark")):
-        session = start_session("local[*]", settings)
+        session = start_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -42,6 +42,10 @@ PENALTIES = {
         lambda w, g, eta, reg: shrink((1 - eta * reg) * w - eta * g, eta * reg),
         lambda w, reg: reg * (np.abs(w).sum() + (w @ w) / 2),
     ),
+    "free_first": (
+        lambda w, g, eta, reg: w - eta * (g + reg * np.append(0, w[1:])),
+        lambda w, reg: reg * (w[1:] @ w[1:]) / 2,
+    ),
     "ball": (lambda w, g, eta, reg: (w - eta * g) / max(1, np.linalg.norm(w - eta * g) / reg), lambda w, reg: 0.0),
 }
 

@@ -6,13 +6,16 @@ from operator import attrgetter
 
 import pytest
 
-from shardfit.plans import gradients, libsvm, preparation, scoring, streams
+from shardfit.plans import classification, gradients, libsvm, preparation, scoring, streams
 from shardfit.plans.sql import statement
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.expected import EXPECTED
 from tests.support.quality import QUALITY
 
 STATED_IN_SQL = [
+    classification.minibatch_fit,
+    classification.local_sgd_fit,
+    classification.tiny_batch_fit,
     libsvm.libsvm_scan,
     preparation.example_validation,
     preparation.labeled_examples,
