@@ -73,7 +73,7 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
 def blobs(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """Runs of numbers as binary values, which Spark moves without looking at the elements."""
     bounds = pa.array(np.asarray(offsets) * values.itemsize, pa.int32())
-    buffers = [None, bounds.buffers()[1], pa.py_buffer(np.ascontiguousarray(values))]
+    buffers = [None, bounds.buffers()[1], pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
@@ -128,3 +128,30 @@ def scrambled(values: np.ndarray, seed: int = 0) -> np.ndarray:
     mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
     return mixed ^ (mixed >> 31)
+
+
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of keys from 0 to 2**31, through NumPy's much faster sort of plain values."""
+    tagged = keys.astype(np.int64) << 32
+    tagged |= np.arange(len(keys))
+    tagged.sort()
+    return tagged & 0xFFFFFFFF
+
+
+def possible_repeats(hashes: np.ndarray, least: int = 2) -> np.ndarray:
+    """The indices of all 64-bit hashes that occur ``least`` times or more, and of a few others."""
+    hashes = hashes * np.uint64(0x9E3779B97F4A7C15)
+    ordered = np.sort(hashes)
+    repeated = ordered[least - 1 :][ordered[least - 1 :] == ordered[: 1 - least]]
+    bits = len(repeated).bit_length() + 5
+    marked = np.zeros(1 << bits, bool)
+    marked[repeated >> (64 - bits)] = True
+    return np.flatnonzero(marked.take((hashes >> (64 - bits)).view(np.int64)))
+
+
+def merge_intervals(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unite half-open intervals that overlap or touch. ``starts`` must ascend."""
+    reach = np.maximum.accumulate(stops)
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > reach[:-1]
+    return starts[opens], reach[np.roll(opens, -1)]

@@ -50,13 +50,10 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return _boxed(docs.drop(*added)).join(findings, KEY, "left").select("row.*", *added)
 
 
-def without(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """The documents whose key is not in ``findings``, with their columns unchanged."""
-    return _boxed(docs).join(findings.select(KEY), KEY, "left_anti").select("row.*")
-
-
-def text_bytes(docs: DataFrame) -> int:
-    return docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
+def without(docs: DataFrame, findings: DataFrame, once: bool = False) -> DataFrame:
+    """The documents whose key is not in ``findings``, unchanged. With ``once``, one row of each key stays."""
+    boxed = _boxed(docs).dropDuplicates(KEY) if once else _boxed(docs)
+    return boxed.join(findings.select(KEY), KEY, "left_anti").select("row.*")
 
 
 def _boxed(docs: DataFrame) -> DataFrame:

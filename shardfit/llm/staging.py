@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
+import pickle
+from collections.abc import Callable
 from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,22 @@ def staged(table: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def shipped[T](spark: SparkSession, value: T) -> Callable[[], T]:
+    """Broadcast an object of bounded size, and return a function that gives a task its Python worker's copy.
+
+    A reused worker keeps the copy, with whatever it has cached. Executors need not have the object's class.
+    """
+    parcel = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    def local_copy() -> T:
+        state = parcel.value
+        if "pickled" in state:
+            state["value"] = pickle.loads(state.pop("pickled"))
+        return state["value"]
+
+    return local_copy
+
+
 def constant(value: Any, data_type: str) -> Column:
     """A nested literal of bounded size. As JSON it reaches the JVM in one call, where it is parsed once."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
