@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfit.llm.documents import read_documents, whole_text
+from shardfit.llm.decontamination import mark_contamination
+from shardfit.llm.documents import read_benchmark, read_documents, whole_text
+from shardfit.llm.jaccard import near_duplicate_groups
 from shardfit.llm.language import fit_language_model
+from shardfit.llm.licenses import fit_license_classifier
 from shardfit.llm.packing import pack_documents
 from shardfit.llm.quality import judge_quality
 from shardfit.llm.sharding import assign_shards
+from shardfit.llm.suffix_dedup import remove_repeated_strings
 from shardfit.llm.token_files import read_token_files, write_token_files
+from shardfit.llm.window_dedup import remove_repeated_windows
 from shardfit.storage import new_folder
 
 
@@ -19,6 +24,42 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 200-byte string that occurs twice, and report what is left of each document."""
+    return remove_repeated_strings(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every run of 20 words that has occurred before, and report a digest of the words left."""
+    spaced = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
+    deduplicated = remove_repeated_windows(read_documents(spark, data_dir))
+    return deduplicated.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.75 between their five-word shingles."""
+    return near_duplicate_groups(read_documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document which items of ``benchmark`` it quotes or paraphrases."""
+    marked = mark_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+    return marked.select("doc_id", "contaminated", "item_ids", "overlap")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document which licence families its notices name."""
+    docs = read_documents(spark, data_dir)
+    scanned = fit_license_classifier(docs).scan(docs)
+    return scanned.select("doc_id", "license", "probability", "licenses", "n_notices", "n_unconfirmed")
+
+
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words and repeats, and keep it if it compresses like prose."""
     return judge_quality(read_documents(spark, data_dir))
@@ -63,6 +104,6 @@ def hilbert_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_report(pack_documents(read_documents(spark, data_dir)))
 
 
-def piece_report(pieces: DataFrame, *more: str) -> DataFrame:
+def piece_report(pieces: DataFrame) -> DataFrame:
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", *more)
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
