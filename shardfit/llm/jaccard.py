@@ -117,7 +117,7 @@ def _shared_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             ids, shared = [None] * len(batch), [None] * len(batch)
             rows = zip(batch["n_entries"].to_pylist(), unpack_repeats(batch["repeats"], np.int64), strict=True)
             for row, (size, tokens) in enumerate(rows):
-                if len(tokens) >= similarity.least_overlap(size):
+                if len(tokens) >= similarity.least_overlap(size) > 0:
                     # A set with a token of its own equals no other, so its document's key names it.
                     ids[row] = xxhash.xxh3_128_digest(tokens) if len(tokens) == size else keys[row].tobytes()
                     shared[row] = tokens
