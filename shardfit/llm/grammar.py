@@ -15,10 +15,10 @@ MARK_STEP = 256
 _MIN_USES = 4
 
 # One pass replaces all pairs that are at least this fraction as frequent as the most frequent one.
-_FREQUENCY_BAND = 1 / 16
+_FREQUENCY_BAND = 1 / 256
 
 # Passes end once one that may take any useful pair shortens the sequence by less than this share.
-_MIN_GAIN = 0.01
+_MIN_GAIN = 0.03
 
 
 @dataclass(frozen=True)

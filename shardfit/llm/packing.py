@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shardfit.llm.arrays import blobs, offsets_of, portions, run_offsets, scrambled, spans, unblob
 from shardfit.llm.documents import KEY, KEY_SCHEMA, key_columns, whole_text
 from shardfit.llm.ordering import with_running_total
-from shardfit.llm.staging import require_positive, staged
+from shardfit.llm.staging import require_positive, shipped, staged
 from shardfit.llm.tokens import ENCODING_BYTES, Encoding
 
 _KEY_BITS = 60
@@ -37,7 +37,8 @@ def pack_documents(
     require_positive(length=length)
     if not 2 <= dimensions <= 12:
         raise ValueError(f"dimensions must be from 2 to 12, got {dimensions}")
-    worker_encoder, id_type = encoding.ship(docs.sparkSession)
+    encoder = encoding.encoder()
+    worker_encoder, id_type = shipped(docs.sparkSession, encoder), encoder.id_type
     bits = _KEY_BITS // dimensions
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from shardfit.llm.arrays import blobs, lists, offsets_of, portions, run_offsets
 from shardfit.llm.documents import KEY, key_columns, whole_text
 from shardfit.llm.grammar import Grammar
 from shardfit.llm.ordering import total_before_range, with_ranges
-from shardfit.llm.staging import require_positive
+from shardfit.llm.staging import require_positive, shipped
 from shardfit.llm.tokens import ENCODING_BYTES, Encoding
 
 _SHARDS = (
@@ -52,7 +52,7 @@ def write_token_files(
     Other columns are ignored. An empty table gives a folder without shards.
     """
     require_positive(shard_bytes=shard_bytes)
-    worker_encoder, _ = encoding.ship(docs.sparkSession)
+    worker_encoder = shipped(docs.sparkSession, encoding.encoder())
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_token = 0

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import batched, chain
 from pathlib import Path
@@ -12,7 +11,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from shardfit.llm.arrays import Words, lists, offsets_of, spans
@@ -51,35 +49,31 @@ class Encoding:
     path: str | None = None
     end_id: int = 2
 
-    def ship(self, spark: SparkSession) -> tuple[Callable[[], Encoder], np.dtype]:
-        """Broadcast the file. Return a function that gives a task its worker's encoder, and the type of the ids."""
+    def encoder(self) -> Encoder:
         source = Path(self.path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
-        end_id = self.end_id
-        id_type = np.dtype("<u2" if max(end_id, *Tokenizer.from_str(source).get_vocab().values()) < 1 << 16 else "<u4")
-        wordwise = _is_wordwise(json.loads(source))
-        shared = spark.sparkContext.broadcast({"source": source})
-
-        def worker_encoder() -> Encoder:
-            # A reused Python worker keeps broadcast values, and with this one the encoder and its cache.
-            state = shared.value
-            if "encoder" not in state:
-                state["encoder"] = (WordwiseEncoder if wordwise else Encoder)(state["source"], end_id, id_type)
-            return state["encoder"]
-
-        return worker_encoder, id_type
+        return (WordwiseEncoder if _is_wordwise(json.loads(source)) else Encoder)(source, self.end_id)
 
 
 class Encoder:
     """Encodes texts without the tokenizer's own special tokens, and appends the end id to each."""
 
-    def __init__(self, source: str, end_id: int, id_type: np.dtype):
-        # Spark already runs a task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(source)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def __init__(self, source: str, end_id: int):
+        self.source = source
         self.end_id = end_id
-        self.id_type = id_type
+        self.id_type = np.dtype("<u2" if max(end_id, *self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
+
+    @property
+    def tokenizer(self) -> Tokenizer:
+        if "_tokenizer" not in vars(self):
+            # Spark already runs a task per core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            self._tokenizer = Tokenizer.from_str(self.source)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+        return self._tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts end to end, and the offsets of the texts among them."""
@@ -99,13 +93,13 @@ class Encoder:
 class WordwiseEncoder(Encoder):
     """The same ids, for a tokenizer that encodes every word on its own: each distinct word is tokenized only once."""
 
-    def __init__(self, source: str, end_id: int, id_type: np.dtype):
-        super().__init__(source, end_id, id_type)
+    def __init__(self, source: str, end_id: int):
+        super().__init__(source, end_id)
         vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[index for token, index in vocabulary.items() if token.endswith(suffix)]] = True
         self.known_words = pa.array([], pa.string())
-        self.known_ids = lists(np.zeros(0, id_type), np.zeros(1, np.int32))
+        self.known_ids = lists(np.zeros(0, self.id_type), np.zeros(1, np.int32))
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts)
