@@ -24,6 +24,7 @@ from shardfit.llm.arrays import (
     merge_intervals,
     offsets_of,
     portions,
+    possible_repeats,
     run_offsets,
     spans,
     unblob,
@@ -150,7 +151,8 @@ def _candidate_segments(strings: DataFrame, anchor_length: int, min_length: int)
 
 def _segments(texts: pa.Array, hasher: RollingHash, anchor_length: int, min_length: int) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = unblob(texts, np.uint8)
-    anchors, covered, choices = hasher.of_windows(data, anchor_length), 1, min_length - anchor_length + 1
+    anchors = hashes = hasher.of_windows(data, anchor_length)
+    covered, choices = 1, min_length - anchor_length + 1
     while covered < choices:
         step = min(covered, choices - covered)
         anchors, covered = np.minimum(anchors[:-step], anchors[step:]), covered + step
@@ -164,7 +166,10 @@ def _segments(texts: pa.Array, hasher: RollingHash, anchor_length: int, min_leng
     records = np.empty(len(starts), _SEGMENT)
     records["anchor"], records["start"] = anchors[starts], starts - offsets[owners]
     records["windows"] = np.minimum(np.repeat(edges[1:], pieces) - starts, choices)
-    return owners, records
+    # A window can repeat within one segment. Its anchor then occurs there twice, and the segment is listed twice.
+    low = hashes[hashes <= records["anchor"].max(initial=0)]
+    times = 1 + np.isin(records["anchor"], low[possible_repeats(low)])
+    return np.repeat(owners, times), np.repeat(records, times)
 
 
 def _sorted_shards(segments: DataFrame, total_bytes: int, search: _Search) -> DataFrame:
