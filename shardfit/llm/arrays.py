@@ -13,6 +13,9 @@ import xxhash
 # Text that a task works on at once. Its working arrays are some thirty times as large.
 PORTION_BYTES = 1 << 21
 
+# What a row counts for besides its text, so that a portion of very short texts is bounded too.
+_ROW_BYTES = 32
+
 
 def cuts(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items into runs (first, count) whose sizes add up to ``limit`` at most. A larger item is a run alone."""
@@ -31,10 +34,14 @@ def byte_sizes(texts: pa.Array) -> np.ndarray:
 def portions(
     batches: Iterable[pa.RecordBatch], limit: int = PORTION_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Slice batches so that each holds at most ``limit`` bytes in ``column``, or a single row."""
-    for batch in batches:
-        for first, count in cuts(byte_sizes(batch[column]) + 1, limit):
-            yield batch.slice(first, count)
+    """Regroup batches so that each holds at most ``limit`` bytes in ``column``, or a single row."""
+    pending: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*pending, batch])
+        *full, last = (rows.slice(*part) for part in cuts(byte_sizes(rows[column]) + _ROW_BYTES, limit))
+        yield from full
+        pending = [last]
+    yield from pending
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

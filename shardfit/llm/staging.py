@@ -12,6 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfit.storage import written
+from shardfit.training.transport import arrow_batches
+
+# The size of the Arrow batches of a step. Spark's default lets a few batches of long texts fill a worker's memory.
+BATCH_BYTES = 4_000_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -25,7 +29,8 @@ def staged(table: DataFrame) -> DataFrame:
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return written(table)
+        with arrow_batches(table.sparkSession, BATCH_BYTES):
+            return written(table)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 

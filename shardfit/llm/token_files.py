@@ -22,8 +22,9 @@ from shardfit.llm.arrays import blobs, lists, offsets_of, portions, run_offsets
 from shardfit.llm.documents import KEY, key_columns, whole_text
 from shardfit.llm.grammar import Grammar
 from shardfit.llm.ordering import total_before_range, with_ranges
-from shardfit.llm.staging import require_positive, shipped
+from shardfit.llm.staging import BATCH_BYTES, require_positive, shipped
 from shardfit.llm.tokens import ENCODING_BYTES, Encoding
+from shardfit.training.transport import arrow_batches
 
 _SHARDS = (
     "key_range int, first_token long, n_tokens long, doc_ids array<long>, doc_sizes array<long>, symbol_bytes long, "
@@ -76,7 +77,8 @@ def write_token_files(
     texts = docs.select(*key_columns(), F.col("doc_id").cast("long"), whole_text().alias("text"))
     ranged, count = with_ranges(texts, KEY)
     ordered = ranged.repartitionById(count, "key_range").sortWithinPartitions(KEY).drop(*KEY)
-    ordered.mapInArrow(compress, _SHARDS).write.options(**_FILE_OPTIONS).parquet(folder)
+    with arrow_batches(docs.sparkSession, max(shard_bytes, BATCH_BYTES)):
+        ordered.mapInArrow(compress, _SHARDS).write.options(**_FILE_OPTIONS).parquet(folder)
 
 
 def read_token_files(spark: SparkSession, folder: str, doc_ids: Sequence[int] | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Text to encode at once. Each portion is looked up in the word cache, so few large ones are cheaper than many small.
 ENCODING_BYTES = 1 << 22
 
-_CACHE_BYTES = 48 << 20
+_CACHE_BYTES = 32 << 20
 
 # The steps of a tokenizer that lower-cases, drops white space and splits letters from punctuation.
 _WORDWISE_NORMALIZERS = [
