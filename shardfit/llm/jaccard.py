@@ -10,20 +10,18 @@ few pivots, which connects dense groups in linear work, and after that only pair
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shardfit.llm.arrays import Words, possible_repeats, run_starts, scrambled, spans, string_hashes
+from shardfit.llm.arrays import Words, lists, possible_repeats, run_starts, scrambled, spans, string_hashes, unblob
 from shardfit.llm.components import connected_components, with_roots
-from shardfit.llm.documents import KEY, KEY_SCHEMA, NULL_RANK, attach, keyed_texts, without
-from shardfit.llm.repeats import Entries, find_repeats, unpack_repeats
+from shardfit.llm.documents import KEY, NULL_RANK, attach, keyed_texts, without
+from shardfit.llm.repeats import Entries, find_repeats
 from shardfit.llm.rolling import RollingHash
 from shardfit.llm.staging import require_positive, staged
 
@@ -111,21 +109,13 @@ def _shared_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
         again = again[~run_starts(hashes[again], owners[again])]
         return np.delete(owners, again), np.delete(hashes, again).view(_SHINGLE)
 
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = np.column_stack([batch[name] for name in KEY])
-            ids, shared = [None] * len(batch), [None] * len(batch)
-            rows = zip(batch["n_entries"].to_pylist(), unpack_repeats(batch["repeats"], np.int64), strict=True)
-            for row, (size, tokens) in enumerate(rows):
-                if len(tokens) >= similarity.least_overlap(size) > 0:
-                    # A set with a token of its own equals no other, so its document's key names it.
-                    ids[row] = xxhash.xxh3_128_digest(tokens) if len(tokens) == size else keys[row].tobytes()
-                    shared[row] = tokens
-            columns = [*batch.select(KEY).columns, batch["n_entries"], pa.array(ids, pa.binary()), pa.array(shared, _TOKENS)]
-            yield pa.record_batch(columns, [*KEY, "n_shingles", "set_id", "tokens"])
-
     repeats = find_repeats(texts, Entries(shingles, _SHINGLE, identity=("hash",), reported=("hash",), per_byte=1 / 6))
-    return repeats.mapInArrow(identify, f"{KEY_SCHEMA}, n_shingles long, set_id binary, tokens array<long>")
+    size, shared = F.col("n_entries"), F.length("repeats") / _SHINGLE.itemsize
+    linkable = (size > 0) & (100 * shared >= similarity.percent * size)
+    # A set with a token of its own equals no other, so its document's key names it.
+    set_id = F.when(shared == size, F.sha2("repeats", 256)).otherwise(F.concat_ws(" ", *KEY))
+    columns = {"n_shingles": size, "set_id": F.when(linkable, set_id), "tokens": F.when(linkable, F.col("repeats"))}
+    return repeats.withColumns(columns).select(*KEY, *columns)
 
 
 def _with_prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -147,7 +137,11 @@ def _with_prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         found = [prefixes(*(field.to_numpy() for field in row.values.flatten()), size) for row, size in rows]
         return pa.array(found, pa.list_(_TOKENS))
 
-    occurrences = nodes.select("node", "size", F.explode("tokens").alias("token"))
+    @F.arrow_udf("array<long>")
+    def unpacked(tokens: pa.Array) -> pa.Array:
+        return lists(*unblob(tokens, np.int64))
+
+    occurrences = nodes.select("node", "size", F.explode(unpacked("tokens")).alias("token"))
     frequencies = occurrences.groupBy("token").count().where(F.col("count") > 1)
     counted = occurrences.join(frequencies, "token").repartition("node")
     sets = counted.groupBy("node", "size").agg(F.collect_list(F.struct("token", "count")).alias("entries"))

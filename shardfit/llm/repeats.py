@@ -2,7 +2,8 @@
 
 A corpus has about as many hashed windows as words, and a Spark row for each would be several times its size. Entries
 therefore travel in parcels: one row holds all entries of a few megabytes of text that fall into one bucket of hashes.
-Spark shuffles the parcels, and each bucket is counted in a task.
+Spark shuffles the parcels, and each bucket is counted in a task. The repeated entries go back the same way, in
+parcels for buckets of documents.
 
 A hash that is very common cannot swell its bucket. Two of its occurrences per portion of text prove it repeated and
 include its first; all further ones are settled where they are found.
@@ -12,17 +13,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.recfunctions import repack_fields
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardfit.llm.arrays import (
-    PORTION_BYTES,
     blobs,
     offsets_of,
     portions,
@@ -30,6 +31,7 @@ from shardfit.llm.arrays import (
     run_offsets,
     run_starts,
     scrambled,
+    spans,
     stable_order,
     unblob,
 )
@@ -37,7 +39,7 @@ from shardfit.llm.documents import KEY, KEY_SCHEMA
 from shardfit.llm.staging import shuffle_partitions, staged
 
 _BUCKET_BYTES = 16 << 20
-_PARCELS = "bucket int, doc_rank binary, doc_print binary, sizes binary, entries binary, totals binary"
+_PARCELS = "bucket int, settled boolean, doc_rank binary, doc_print binary, totals binary, sizes binary, records binary"
 _FINDINGS = f"{KEY_SCHEMA}, n_entries long, repeats binary"
 
 
@@ -58,9 +60,49 @@ class Entries:
     reported: tuple[str, ...]
     per_byte: float
 
+    @property
+    def report(self) -> np.dtype:
+        return np.dtype([(name, self.record[name]) for name in self.reported])
+
+
+@dataclass(frozen=True)
+class _Lists:
+    """Lists of records that each belong to a document. ``totals`` is its number of entries, or 0 if not known here."""
+
+    doc_rank: np.ndarray
+    doc_print: np.ndarray
+    totals: np.ndarray
+    sizes: np.ndarray
+    records: np.ndarray
+
+    @classmethod
+    def opened(cls, parcels: pa.RecordBatch, record: np.dtype) -> _Lists:
+        types = {"doc_rank": np.int64, "doc_print": np.int64, "totals": np.int32, "sizes": np.int32, "records": record}
+        return cls(**{name: unblob(parcels[name], dtype)[0] for name, dtype in types.items()})
+
+    @classmethod
+    def of(cls, keys: list[np.ndarray], owners: np.ndarray, records: np.ndarray, offsets: np.ndarray) -> _Lists:
+        documents, sizes = owners[offsets[:-1]], np.diff(offsets).astype(np.int32)
+        return cls(*(key[documents] for key in keys), 0 * sizes, sizes, records)
+
+    @property
+    def keys(self) -> list[np.ndarray]:
+        return [self.doc_rank, self.doc_print]
+
+    def take(self, order: np.ndarray) -> _Lists:
+        records = self.records.take(spans(offsets_of(self.sizes)[order], self.sizes[order]))
+        return _Lists(self.doc_rank[order], self.doc_print[order], self.totals[order], self.sizes[order], records)
+
+    def parcels(self, buckets: np.ndarray, settled: bool) -> pa.RecordBatch:
+        """A row for every run of lists with the same bucket."""
+        runs = run_offsets(buckets)
+        head = {"bucket": buckets[runs[:-1]].astype(np.int32), "settled": np.full(len(runs) - 1, settled)}
+        lists = {name: blobs(getattr(self, name), runs) for name in (*KEY, "totals", "sizes")}
+        return pa.record_batch(head | lists | {"records": blobs(self.records, offsets_of(self.sizes)[runs])})
+
 
 def find_repeats(texts: DataFrame, entries: Entries, spare_first: bool = False, waves: int = 1) -> DataFrame:
-    """Return a row per document key with ``n_entries`` and ``repeats``, to be read by :func:`unpack_repeats`.
+    """Return a row per document key with ``n_entries`` and ``repeats``: distinct reported records, in ascending order.
 
     :param texts: document keys and a ``text`` that is never null.
     :param spare_first: do not report the earliest occurrence of an entry.
@@ -71,81 +113,94 @@ def find_repeats(texts: DataFrame, entries: Entries, spare_first: bool = False,
     size = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * entries.per_byte * entries.record.itemsize
     buckets = partitions * max(1, math.ceil(size / (_BUCKET_BYTES * partitions * waves)))
 
+    def by_bucket(parcels: DataFrame, function: Callable, schema: str) -> DataFrame:
+        return parcels.repartitionById(partitions, "bucket").groupBy("bucket").applyInArrow(function, schema)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _count_bucket(batches, entries, spare_first)
+        for found in _count_bucket(batches, entries, spare_first):
+            found = replace(found, records=repack_fields(found.records[list(entries.reported)]))
+            destinations = (scrambled(found.doc_rank ^ found.doc_print) % (buckets * waves)).astype(np.int64)
+            order = stable_order(destinations)
+            yield found.take(order).parcels(destinations[order], settled=True)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = _gathered(batches, entries.report)
+        columns = [*found.keys, found.totals.astype(np.int64), blobs(found.records, offsets_of(found.sizes))]
+        yield pa.record_batch(columns, [*KEY, "n_entries", "repeats"])
 
     def count_wave(wave: int) -> DataFrame:
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in portions(batches, PORTION_BYTES):
-                yield from _parcels(batch, entries, buckets, wave, waves)
+            for batch in portions(batches):
+                yield from _parcels(_twice_at_most(batch), entries, buckets, wave, waves)
 
-        parcels = texts.mapInArrow(deal, _PARCELS).repartitionById(partitions, "bucket")
-        return staged(parcels.groupBy("bucket").applyInArrow(count, _FINDINGS))
+        return staged(by_bucket(texts.mapInArrow(deal, _PARCELS), count, _PARCELS))
 
-    findings = reduce(DataFrame.union, [count_wave(wave) for wave in range(waves)])
-    repeats = F.collect_set(F.when(F.length("repeats") > 0, F.col("repeats")))
-    return findings.repartition(*KEY).groupBy(KEY).agg(F.max("n_entries").alias("n_entries"), repeats.alias("repeats"))
+    return by_bucket(reduce(DataFrame.union, [count_wave(wave) for wave in range(waves)]), gather, _FINDINGS)
 
 
-def unpack_repeats(column: pa.ListArray, dtype: np.dtype | type) -> list[np.ndarray]:
-    """The distinct reported records of each row, in ascending order. A null row has none."""
-    records, offsets = unblob(column.flatten(), dtype)
-    bounds = offsets[offsets_of(column.value_lengths().fill_null(0).to_numpy())]
-    rows = (np.sort(row) for row in np.split(records, bounds[1:-1]))
-    return [row[run_starts(row)] if len(row) else row for row in rows]
+def _twice_at_most(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Two of many identical rows prove as much as all."""
+    keys = [batch[name].to_numpy() for name in KEY]
+    order = np.lexsort(keys)
+    surplus = order[2:][np.all([key[order[2:]] == key[order[:-2]] for key in keys], axis=0)]
+    return batch.take(np.delete(np.arange(len(batch)), surplus)) if len(surplus) else batch
 
 
 def _parcels(batch: pa.RecordBatch, entries: Entries, buckets: int, wave: int, waves: int) -> Iterator[pa.RecordBatch]:
     keys = [batch[name].to_numpy() for name in KEY]
     owners, records = entries.extract(batch["text"])
-    totals = np.diff(np.searchsorted(owners, np.arange(len(batch) + 1)))
+    totals = np.diff(np.searchsorted(owners, np.arange(len(batch) + 1))).astype(np.int32)
     slots = ((scrambled(records[entries.identity[0]]) >> 32) * (buckets * waves) >> 32).view(np.int64) - wave * buckets
     if waves > 1:
         chosen = np.flatnonzero((slots >= 0) & (slots < buckets))
         owners, records, slots = owners.take(chosen), records.take(chosen), slots.take(chosen)
     common, places, _, later = _groups(records, owners, keys, entries, 3)
     settled = np.sort(common[(places >= 2) & later])
+    sizes = np.bincount(owners[settled], minlength=len(batch)).astype(np.int32)
+    anywhere = np.full(len(batch), (keys[0][0] ^ keys[1][0]) % buckets)
+    yield _Lists(*keys, totals, sizes, records.take(settled)).parcels(anywhere, settled=True)
     slots[common[places >= 2]] = buckets
-    yield pa.record_batch(
-        {"bucket": pa.array([keys[1][0] % buckets], pa.int32())}
-        | {name: [key.tobytes()] for name, key in zip(KEY, keys, strict=True)}
-        | {"sizes": [np.bincount(owners[settled], minlength=len(batch)).astype(np.int32).tobytes()]}
-        | {"entries": [records.take(settled).tobytes()], "totals": [totals.tobytes()]}
-    )
     sent = stable_order(slots)[: np.count_nonzero(slots < buckets)]
     owners, slots = owners.take(sent), slots.take(sent)
-    runs = run_offsets(slots, owners)
-    parcels = run_offsets(slots[runs[:-1]])
-    yield pa.record_batch(
-        {"bucket": pa.array(slots[runs[parcels[:-1]]], pa.int32())}
-        | {name: blobs(key[owners[runs[:-1]]], parcels) for name, key in zip(KEY, keys, strict=True)}
-        | {"sizes": blobs(np.diff(runs).astype(np.int32), parcels)}
-        | {"entries": blobs(records.take(sent), runs[parcels]), "totals": pa.nulls(len(parcels) - 1, pa.binary())}
-    )
-
+    offsets = run_offsets(slots, owners)
+    yield _Lists.of(keys, owners, records.take(sent), offsets).parcels(slots[offsets[:-1]], settled=False)
 
-def _count_bucket(batches: Iterator[pa.RecordBatch], entries: Entries, spare_first: bool) -> Iterator[pa.RecordBatch]:
-    def opened(parcels: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        keys = [unblob(parcels[name], np.int64)[0] for name in KEY]
-        return keys, unblob(parcels["sizes"], np.int32)[0], unblob(parcels["entries"], entries.record)[0]
-
-    def findings(keys: list[np.ndarray], totals: pa.Array, records: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
-        reported = blobs(repack_fields(records[list(entries.reported)]), offsets)
-        return pa.record_batch([*keys, totals, reported], [*KEY, "n_entries", "repeats"])
 
+def _count_bucket(batches: Iterator[pa.RecordBatch], entries: Entries, spare_first: bool) -> Iterator[_Lists]:
     unsettled = []
     for batch in batches:
-        settled = batch.filter(batch["totals"].is_valid())
-        keys, sizes, records = opened(settled)
-        yield findings(keys, pa.array(unblob(settled["totals"], np.int64)[0]), records, offsets_of(sizes))
-        unsettled.append(batch.filter(batch["totals"].is_null()))
-    keys, sizes, records = opened(pa.concat_batches(unsettled))
-    owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    common, _, counts, later = _groups(records, owners, keys, entries, 2)
+        yield _Lists.opened(batch.filter(batch["settled"]), entries.record)
+        unsettled.append(batch.filter(pc.invert(batch["settled"])))
+    lists = _Lists.opened(pa.concat_batches(unsettled), entries.record)
+    unsettled.clear()
+    owners = np.repeat(np.arange(len(lists.sizes), dtype=np.int32), lists.sizes)
+    common, _, counts, later = _groups(lists.records, owners, lists.keys, entries, 2)
     repeated = np.sort(common[later if spare_first else counts > 1])
-    runs = run_offsets(owners[repeated])
-    documents = owners[repeated[runs[:-1]]]
-    yield findings([key[documents] for key in keys], pa.nulls(len(documents), pa.int64()), records.take(repeated), runs)
+    yield _Lists.of(lists.keys, owners[repeated], lists.records.take(repeated), run_offsets(owners[repeated]))
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], record: np.dtype) -> _Lists:
+    """One list per document. Merging on the way keeps the reports on a row that is repeated very often small."""
+    held, limit = [], 2 * _BUCKET_BYTES
+    for batch in batches:
+        held.append(batch)
+        if sum(parcels.nbytes for parcels in held) > limit:
+            merged = _merged(_Lists.opened(pa.concat_batches(held), record))
+            held = [merged.parcels(0 * merged.sizes, settled=True).cast(batch.schema)]
+            limit = max(limit, 2 * held[0].nbytes)
+    return _merged(_Lists.opened(pa.concat_batches(held), record))
+
+
+def _merged(lists: _Lists) -> _Lists:
+    lists = lists.take(np.lexsort(lists.keys))
+    opens = run_starts(*lists.keys)
+    firsts, owners = np.flatnonzero(opens), np.repeat(np.cumsum(opens) - 1, lists.sizes)
+    names = lists.records.dtype.names
+    records = lists.records.take(np.lexsort([*(lists.records[name] for name in reversed(names)), owners]))
+    distinct = np.flatnonzero(run_starts(owners, *(records[name] for name in names)))
+    sizes = np.bincount(owners[distinct], minlength=len(firsts)).astype(np.int32)
+    totals = np.maximum.reduceat(lists.totals, firsts)
+    return _Lists(*(key[firsts] for key in lists.keys), totals, sizes, records.take(distinct))
 
 
 def _groups(

@@ -30,7 +30,7 @@ from shardfit.llm.arrays import (
     unblob,
 )
 from shardfit.llm.documents import KEY, KEY_SCHEMA, attach, key_columns, whole_text
-from shardfit.llm.repeats import Entries, find_repeats, unpack_repeats
+from shardfit.llm.repeats import Entries, find_repeats
 from shardfit.llm.rolling import RollingHash
 from shardfit.llm.spilling import Spool, Workspace
 from shardfit.llm.staging import require_positive, staged
@@ -134,8 +134,8 @@ def _candidate_segments(strings: DataFrame, anchor_length: int, min_length: int)
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             data, offsets = unblob(batch["text"], np.uint8)
-            per_text = unpack_repeats(batch["repeats"], _SEGMENT)
-            all_owners, all_found = np.repeat(np.arange(len(batch)), list(map(len, per_text))), np.concatenate(per_text)
+            all_found, bounds = unblob(batch["repeats"], _SEGMENT)
+            all_owners = np.repeat(np.arange(len(batch)), np.diff(bounds))
             for first, count in cuts(all_found["windows"] + min_length, 16 * _HASHED_BYTES):
                 owners, found = all_owners[first : first + count], all_found[first : first + count]
                 sizes = found["windows"] + min_length - 1
@@ -144,7 +144,7 @@ def _candidate_segments(strings: DataFrame, anchor_length: int, min_length: int)
                 yield pa.record_batch({name: batch[name].take(owners) for name in KEY} | columns)
 
     entries = Entries(anchored, _SEGMENT, identity=("anchor",), reported=_SEGMENT.names, per_byte=2 / (choices + 1))
-    repeats = find_repeats(strings, entries).where(F.size("repeats") > 0)
+    repeats = find_repeats(strings, entries).where(F.length("repeats") > 0)
     segments = strings.join(repeats, KEY).mapInArrow(cut_out, f"{KEY_SCHEMA}, start int, size int, anchor long, text binary")
     return segments.withColumn("segment_print", F.xxhash64("text"))
 

@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardfit.llm.arrays import Words, merge_intervals, string_hashes
+from shardfit.llm.arrays import Words, merge_intervals, string_hashes, unblob
 from shardfit.llm.documents import attach, keyed_texts, whole_text
-from shardfit.llm.repeats import Entries, find_repeats, unpack_repeats
+from shardfit.llm.repeats import Entries, find_repeats
 from shardfit.llm.rolling import BASES, RollingHash
 from shardfit.llm.staging import require_positive
 
@@ -49,14 +49,15 @@ def remove_repeated_windows(docs: DataFrame, width: int = 20, waves: int = 2) ->
 
     @F.arrow_udf("n_words long, n_removed long, removed array<struct<start: long, stop: long>>, shortened binary")
     def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-        rows = zip(texts.cast(pa.large_binary()), unpack_repeats(repeats, np.int32), strict=True)
+        marks, offsets = unblob(repeats.fill_null(b""), np.int32)
+        rows = zip(texts.cast(pa.large_binary()), np.split(marks, offsets[1:-1]), strict=True)
         n_words, n_removed, removed, shortened = zip(*(_cut(text.as_py(), starts, width) for text, starts in rows))
         columns = [n_words, n_removed, pa.array(removed, _INTERVALS), pa.array(shortened, pa.binary())]
         return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "removed", "shortened"])
 
     entries = Entries(windows, _WINDOW, identity=("hash", "check"), reported=("start",), per_byte=1 / 6)
     repeats = find_repeats(keyed_texts(docs), entries, spare_first=True, waves=waves)
-    marked = repeats.where(F.size("repeats") > 0).drop("n_entries").withColumnRenamed("repeats", "removed")
+    marked = repeats.where(F.length("repeats") > 0).drop("n_entries").withColumnRenamed("repeats", "removed")
     result = cut(whole_text(), "removed")
     added = {name: result[name] for name in ("n_words", "n_removed", "removed")}
     return attach(docs, marked).withColumns(added | {"kept_text": F.coalesce(result["shortened"].cast("string"), "text")})
