@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardfit.llm.staging import staged
+from shardfit.llm.staging import join_back, staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -32,13 +32,14 @@ def _lowest(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours to its smallest neighbour."""
-    moved = edges.join(_lowest(edges).withColumnRenamed("node", "root"), "root", "left")
+    moved = join_back(edges, _lowest(edges).withColumnRenamed("node", "root"), "root", "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node and its smaller neighbours to the smallest of them."""
-    moved = edges.join(_lowest(edges), "node").select(F.explode(F.array("node", "root")).alias("node"), "lowest")
+    moved = join_back(edges, _lowest(edges), "node")
+    moved = moved.select(F.explode(F.array("node", "root")).alias("node"), "lowest")
     return moved.where(F.col("node") != F.col("lowest")).withColumnRenamed("lowest", "root").distinct()
 
 

@@ -23,7 +23,7 @@ from shardfit.llm.components import connected_components, with_roots
 from shardfit.llm.documents import KEY, NULL_RANK, attach, keyed_texts, without
 from shardfit.llm.repeats import Entries, find_repeats
 from shardfit.llm.rolling import RollingHash
-from shardfit.llm.staging import require_positive, staged
+from shardfit.llm.staging import join_back, require_positive, staged
 
 _SHINGLE = np.dtype([("hash", "<u8")])
 _TOKENS = pa.list_(pa.int64())
@@ -88,7 +88,7 @@ def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     placed = linkable.select(*KEY, "n_shingles", "set_id").join(roots, "set_id")
     leaders = placed.groupBy("root").agg(F.min(F.struct(*KEY)).alias("leader"))
     alone = members.where(F.col("set_id").isNull()).select(*KEY, "n_shingles")
-    return placed.join(leaders, "root").select(*KEY, "n_shingles", "leader").unionByName(alone, True)
+    return join_back(placed, leaders, "root").select(*KEY, "n_shingles", "leader").unionByName(alone, True)
 
 
 def _shared_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -143,7 +143,7 @@ def _with_prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
     occurrences = nodes.select("node", "size", F.explode(unpacked("tokens")).alias("token"))
     frequencies = occurrences.groupBy("token").count().where(F.col("count") > 1)
-    counted = occurrences.join(frequencies, "token").repartition("node")
+    counted = join_back(occurrences, frequencies, "token").repartition("node")
     sets = counted.groupBy("node", "size").agg(F.collect_list(F.struct("token", "count")).alias("entries"))
     return sets.where(100 * F.size("entries").cast("long") >= similarity.percent * F.col("size")).select(
         "node", "size", F.col("entries.token").alias("tokens"), all_prefixes("entries", "size").alias("prefixes")
@@ -172,7 +172,7 @@ def _pivot_pairs(postings: DataFrame) -> DataFrame:
     """Pair each node with the pivots of its most crowded tokens. A pivot has the token earliest, so it is central."""
     candidate = F.struct((F.col("reach") / F.col("size")).alias("slack"), "node", "size", "reach")
     pivots = postings.groupBy("token").agg(F.max(candidate).alias("pivot"), F.count("*").alias("crowd"))
-    met = postings.join(pivots.where(F.col("crowd") > 1), "token")
+    met = join_back(postings, pivots.where(F.col("crowd") > 1), "token")
     met = met.where((F.col("node") != F.col("pivot.node")) & _within_reach("pivot"))
     pairs = met.groupBy(F.col("node").alias("a"), F.col("pivot.node").alias("b")).agg(F.sum("crowd").alias("weight"))
     choice = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("weight"), "b"))
@@ -192,7 +192,8 @@ def _pairs_across_components(postings: DataFrame) -> DataFrame:
         F.ceil(F.sum("nodes") / _BLOCK_NODES).alias("blocks"),
         F.struct(*extent).alias("best"),
     )
-    contested = staged(postings.join(tokens.where(F.col("components") > 1), "token").where(_within_reach("best")))
+    contested = join_back(postings, tokens.where(F.col("components") > 1), "token")
+    contested = staged(contested.where(_within_reach("best")))
     seeking = contested.where(F.col("root") != F.col("largest"))
     seeking = seeking.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")

@@ -35,6 +35,16 @@ def staged(table: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def join_back(table: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join an aggregate by an integer ``key`` to rows, so that the rows of a hot key are split over tasks.
+
+    Adaptive execution splits a key only if both sides come straight from a shuffle, and an aggregate is already in
+    place for its own key. The join therefore goes by the key's bitwise complement.
+    """
+    flipped = per_key.withColumn("flipped_key", F.bitwise_not(key)).drop(key)
+    return table.join(flipped, F.bitwise_not(key) == F.col("flipped_key"), how).drop("flipped_key")
+
+
 def shipped[T](spark: SparkSession, value: T) -> Callable[[], T]:
     """Broadcast an object of bounded size, and return a function that gives a task its Python worker's copy.
 
