@@ -156,9 +156,9 @@ def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     If a pair's first common token is this one, their overlap is at most the tokens from here on. ``reach`` is the
     largest partner for which that is enough.
     """
-    tokens = sets.select("node", "size", F.col("prefixes")[0].alias("prefix"))
-    tokens = tokens.select("node", "size", F.size("prefix").alias("length"), F.posexplode("prefix").alias("at", "token"))
-    percent = similarity.percent
+    prefix, percent = F.col("prefixes")[0], similarity.percent
+    tokens = sets.select("node", "size", F.size(prefix).alias("length"), prefix.alias("prefix"))
+    tokens = tokens.select("node", "size", "length", F.posexplode("prefix").alias("at", "token"))
     remaining = F.col("length") - F.col("at") - 1 + F.ceil(F.col("size") * percent / 100)
     reach = F.floor(remaining * (100 + percent) / percent) - F.col("size")
     return tokens.select("token", "node", "size", reach.alias("reach"))

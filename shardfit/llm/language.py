@@ -97,6 +97,10 @@ class LanguageModel:
         return predict(whole_text())
 
 
+def has_letter() -> Column:
+    return whole_text().rlike(r"\p{L}")
+
+
 def fit_language_model(
     docs: DataFrame,
     kernel: SpectrumKernel = SpectrumKernel(),
@@ -112,7 +116,7 @@ def fit_language_model(
     """
     require_positive(rows_per_language=rows_per_language, landmarks=landmarks, ridge=ridge)
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where(F.col("lang").isNotNull() & has_letter())
     distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
     sizes = dict(distinct_texts.orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:

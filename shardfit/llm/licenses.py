@@ -2,7 +2,7 @@
 
 A multinomial logistic regression on the presence of words and word pairs assigns each paragraph to a licence family or
 to ``unknown``. It learns from the templates in varied wording and from paragraphs of the corpus itself; a held-out part
-of those calibrates its probabilities. A prediction stands only if the paragraph also resembles a template of the family.
+of those calibrates its probabilities. A prediction stands only if the paragraph resembles a template of the family.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shardfit.llm.documents import KEY, attach, key_columns, whole_text
 from shardfit.llm.license_templates import CLOSINGS, NEAR_MISSES, OPENINGS, RESERVATION, TEMPLATES
-from shardfit.llm.staging import constant, require_positive, staged, uniform
+from shardfit.llm.staging import constant, staged, uniform
 
 UNKNOWN = "unknown"
 
@@ -111,22 +111,26 @@ class LicenseClassifier:
 
     def _resemblance(self, family: Column) -> Column:
         index = {gram: feature for feature, gram in enumerate(self.vocabulary)}
-        pairs = [[sorted({index[pair] for pair in _pairs(text)}) for text in texts] for texts in self.templates.values()]
-        own = F.get(constant(pairs, "array<array<array<int>>>"), family - 1)
-        return F.array_max(F.transform(own, lambda wanted: F.size(F.array_intersect(wanted, "features")) / F.size(wanted)))
+        pairs = [[list({index[pair] for pair in _pairs(text)}) for text in texts] for texts in self.templates.values()]
+
+        def share(wanted: Column) -> Column:
+            return F.size(F.array_intersect(wanted, "features")) / F.size(wanted)
+
+        return F.array_max(F.transform(F.get(constant(pairs, "array<array<array<int>>>"), family - 1), share))
 
 
 def fit_license_classifier(
     docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, sample_paragraphs: int = 4000
 ) -> LicenseClassifier:
-    """Train on the templates, each of two words or more, and on at most ``sample_paragraphs`` paragraphs of ``docs``."""
+    """Train on the templates, each of two words or more, and at most ``sample_paragraphs`` paragraphs of ``docs``."""
     texts = list(chain(*templates.values()))
     if not texts or not all(map(_pairs, texts)):
         raise ValueError("there must be templates, each of at least two words")
     phrases = [*texts, *OPENINGS, *CLOSINGS, *NEAR_MISSES]
     vocabulary = sorted({gram for text in phrases for gram in _words(text) + _pairs(text)})
     examples = _notice_examples(docs.sparkSession, templates).union(_ordinary_examples(docs, texts, sample_paragraphs))
-    examples = staged(examples.withColumn("example", F.xxhash64("words")).repartition(1).sortWithinPartitions("example"))
+    # The examples are bounded, and in one sorted partition they give the same model on any cluster.
+    examples = staged(examples.withColumn("example", F.xxhash64("words")).repartition(1).sortWithinPartitions("words"))
     held_out = uniform("example") < 0.2
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
     training = vectorizer.transform(examples.where(~held_out).withColumn("grams", F.concat("words", "pairs")))
@@ -140,7 +144,8 @@ def fit_license_classifier(
 
 def _notice_examples(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
     """Every template and near miss between every opening and closing; some grants follow a reservation of rights."""
-    cores = [{"label": label, "core": text} for label, texts in enumerate([NEAR_MISSES, *templates.values()]) for text in texts]
+    by_class = [NEAR_MISSES, *templates.values()]
+    cores = [{"label": label, "core": text} for label, texts in enumerate(by_class) for text in texts]
     worded = (
         spark.range(1, numPartitions=1)
         .select(F.inline(constant(cores, "array<struct<label: int, core: string>>")))
@@ -165,8 +170,9 @@ def _calibration(raw: LicenseClassifier, held_out: DataFrame) -> tuple[float, fl
     """The temperature, and the shift of the unknown class's logit, that give held-out examples the least log loss."""
     grid = [{"temperature": heat, "shift": shift} for heat, shift in product(_TEMPERATURES, _UNKNOWN_SHIFTS)]
     logits = _computed(raw._features(held_out, ["example", "label"]), "logits", raw._logits())
-    tried = logits.select("label", "logits", F.inline(constant(grid, "array<struct<temperature: double, shift: double>>")))
-    scaled = F.transform("logits", lambda logit, at: (logit + (at == 0).cast("int") * F.col("shift")) / F.col("temperature"))
+    choice = F.inline(constant(grid, "array<struct<temperature: double, shift: double>>"))
+    tried, shift, temperature = logits.select("label", "logits", choice), F.col("shift"), F.col("temperature")
+    scaled = F.transform("logits", lambda logit, at: (logit + (at == 0).cast("int") * shift) / temperature)
     loss = F.avg(_log_sum_exp(F.col("logits")) - F.get("logits", "label")).alias("loss")
     losses = _computed(tried, "logits", scaled).groupBy("temperature", "shift").agg(loss).collect()
     return min(losses, key=lambda row: row.loss, default=(1.0, 0.0))[:2]
@@ -174,7 +180,8 @@ def _calibration(raw: LicenseClassifier, held_out: DataFrame) -> tuple[float, fl
 
 def _paragraphs(texts: DataFrame) -> DataFrame:
     others = [name for name in texts.columns if name != "text"]
-    return _with_grams(texts.select(*others, F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text")))
+    paragraph = F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text")
+    return _with_grams(texts.select(*others, paragraph))
 
 
 def _with_grams(texts: DataFrame) -> DataFrame:
@@ -182,7 +189,8 @@ def _with_grams(texts: DataFrame) -> DataFrame:
     spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
     words = _computed(texts, "words", F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)).drop("text")
     later = F.slice("words", 2, F.size("words"))
-    return _computed(words, "pairs", F.transform(later, lambda word, at: F.concat(F.get("words", at), F.lit(" "), word)))
+    pairs = F.transform(later, lambda word, at: F.concat(F.get("words", at), F.lit(" "), word))
+    return _computed(words, "pairs", pairs)
 
 
 def _computed(table: DataFrame, name: str, value: Column) -> DataFrame:

@@ -17,7 +17,9 @@ from shardfit.llm.tokens import ENCODING_BYTES, Encoding
 
 _KEY_BITS = 60
 _ENCODED = f"{KEY_SCHEMA}, doc_id long, curve_key long, doc_tokens long, ids binary"
-_PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, curve_key long"
+_PIECES = (
+    "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, curve_key long"
+)
 
 
 def pack_documents(
@@ -68,7 +70,7 @@ def assemble_sequences(pieces: DataFrame, length: int = 4096, pad_id: int = 0) -
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
-    """The place on the Hilbert curve of grid points, given as a row of ``bits``-bit numbers per axis (Skilling, 2004)."""
+    """Hilbert curve places of grid points, given as a row of ``bits``-bit numbers per axis (Skilling, 2004)."""
     axes = points.astype(np.int64)
     for bit in range(bits - 1, 0, -1):
         lower = (1 << bit) - 1
@@ -97,7 +99,8 @@ def _project(ids: np.ndarray, offsets: np.ndarray, dimensions: int, seed: int) -
     documents, tokens = np.divmod(entries[runs[:-1]], 1 << 32)
     weights = np.sqrt(np.diff(runs) / sizes[documents])
     signs = scrambled(tokens, seed)
-    return np.array([np.bincount(documents, np.where(signs >> axis & 1, weights, -weights)) for axis in range(dimensions)])
+    signed = (np.where(signs >> axis & 1, weights, -weights) for axis in range(dimensions))
+    return np.array([np.bincount(documents, terms) for terms in signed])
 
 
 def _pieces(batch: pa.RecordBatch, length: int, id_type: np.dtype) -> pa.RecordBatch:

@@ -38,6 +38,7 @@ from shardfit.llm.suffix_sorting import MAX_PREFIX, suffix_array
 from shardfit.operators.lookups import broadcast_if_small
 
 _SEGMENT = np.dtype([("anchor", "<u8"), ("start", "<i4"), ("windows", "<i4")])
+_CUT_OUT = f"{KEY_SCHEMA}, start int, size int, anchor long, text binary"
 _SEGMENT_KEY = ["anchor", "segment_print"]
 _LISTED = np.dtype([("anchor", "<i8"), ("segment_print", "<i8")])
 _INTERVALS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
@@ -107,7 +108,8 @@ def _repeated_windows(strings: DataFrame, anchor_length: int, search: _Search) -
     segments = staged(_candidate_segments(strings, anchor_length, search.min_length))
     distinct = staged(segments.groupBy(*_SEGMENT_KEY, "size", "text").agg(F.count("*").alias("copies")))
     loads = distinct.groupBy("anchor").agg(F.sum("size").alias("load"), F.count("*").alias("variants"))
-    is_hot = (F.col("load") > search.shard_bytes // 2) & (F.col("variants") > 1) & F.lit(anchor_length < search.min_length)
+    can_scatter = (F.col("variants") > 1) & F.lit(anchor_length < search.min_length)
+    is_hot = can_scatter & (F.col("load") > search.shard_bytes // 2)
     total, hot_anchors = loads.agg(F.sum(F.when(~is_hot, F.col("load"))), F.count_if(is_hot)).first()
     if hot_anchors:
         # One phrase in very many contexts would overload its shard. Anchored by whole windows, its segments scatter.
@@ -140,16 +142,18 @@ def _candidate_segments(strings: DataFrame, anchor_length: int, min_length: int)
                 owners, found = all_owners[first : first + count], all_found[first : first + count]
                 sizes = found["windows"] + min_length - 1
                 text = blobs(data.take(spans(offsets[owners] + found["start"], sizes)), offsets_of(sizes))
-                columns = {"start": found["start"], "size": sizes, "anchor": found["anchor"].astype(np.int64), "text": text}
-                yield pa.record_batch({name: batch[name].take(owners) for name in KEY} | columns)
+                keys = [batch[name].take(owners) for name in KEY]
+                columns = [*keys, found["start"], sizes, found["anchor"].astype(np.int64), text]
+                yield pa.record_batch(columns, [*KEY, "start", "size", "anchor", "text"])
 
     entries = Entries(anchored, _SEGMENT, identity=("anchor",), reported=_SEGMENT.names, per_byte=2 / (choices + 1))
     repeats = find_repeats(strings, entries).where(F.length("repeats") > 0)
-    segments = strings.join(repeats, KEY).mapInArrow(cut_out, f"{KEY_SCHEMA}, start int, size int, anchor long, text binary")
-    return segments.withColumn("segment_print", F.xxhash64("text"))
+    return strings.join(repeats, KEY).mapInArrow(cut_out, _CUT_OUT).withColumn("segment_print", F.xxhash64("text"))
 
 
-def _segments(texts: pa.Array, hasher: RollingHash, anchor_length: int, min_length: int) -> tuple[np.ndarray, np.ndarray]:
+def _segments(
+    texts: pa.Array, hasher: RollingHash, anchor_length: int, min_length: int
+) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = unblob(texts, np.uint8)
     anchors = hashes = hasher.of_windows(data, anchor_length)
     covered, choices = 1, min_length - anchor_length + 1
@@ -180,21 +184,31 @@ def _sorted_shards(segments: DataFrame, total_bytes: int, search: _Search) -> Da
     return staged(shards.mapInArrow(sort_shard, "anchor long, segment_print long, first long, stop long"))
 
 
-def _repeats_in_shard(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:
-    text, copies, starts, listed = _spool_shard(batches, search)
+def _mark_repeats(text: np.ndarray, copies: np.ndarray, search: _Search) -> np.ndarray:
+    """Mark the places at which a repeated window starts.
+
+    Suffixes with the same first window form a group in the suffix array. Those whose window leaves its segment do not
+    count. The last one that does is carried from block to block.
+    """
     order, shared = suffix_array(text, 258, search.min_length, search.space)
     repeated = search.space.zeros(len(text), bool)
-    last, last_group, groups = 0, -1, 0
+    places, groups, passed_groups = np.zeros(1, np.int64), np.full(1, -1), 0
     for start, stop in search.space.blocks(0, len(text)):
-        group = groups + np.cumsum(shared[start:stop] < search.min_length)
-        weights = copies.take(order[start:stop])
+        block, all_groups = order[start:stop], passed_groups + np.cumsum(shared[start:stop] < search.min_length)
+        weights, passed_groups = copies.take(block), all_groups[-1]
         whole = np.flatnonzero(weights)
-        groups, windows, group = group[-1], np.append(last, order[start:stop][whole]), np.append(last_group, group[whole])
-        same = group[1:] == group[:-1]
-        repeated[windows[1:][same | (weights[whole] > 1)]] = repeated[windows[:-1][same]] = True
-        last, last_group = windows[-1], group[-1]
+        places, groups = np.append(places[-1], block[whole]), np.append(groups[-1], all_groups[whole])
+        same = groups[1:] == groups[:-1]
+        repeated[places[1:][same | (weights[whole] > 1)]] = repeated[places[:-1][same]] = True
+    return repeated
+
+
+def _repeats_in_shard(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:
+    text, copies, starts, listed = _spool_shard(batches, search)
+    repeated = _mark_repeats(text, copies, search)
     for start, stop in search.space.blocks(0, len(text)):
-        firsts, stops = (start + np.flatnonzero(np.diff(repeated[start:stop], prepend=False, append=False))).reshape(-1, 2).T
+        edges = start + np.flatnonzero(np.diff(repeated[start:stop], prepend=False, append=False))
+        firsts, stops = edges[::2], edges[1::2]
         owners = np.searchsorted(starts, firsts, "right") - 1
         columns = {"first": firsts - starts[owners], "stop": stops - starts[owners]}
         yield pa.record_batch({name: listed[name][owners] for name in _SEGMENT_KEY} | columns)

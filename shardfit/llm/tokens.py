@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from dataclasses import dataclass
 from itertools import batched, chain
 from pathlib import Path
@@ -142,5 +143,5 @@ def _is_wordwise(definition: dict) -> bool:
         and (definition.get("pre_tokenizer") or {}).get("pretokenizers") == _WORDWISE_SPLITTERS
         and bool(definition["model"].get("end_of_word_suffix"))
         and not definition["model"].get("dropout")
-        and all(token["content"][0] == "<" and len(token["content"].split()) == 1 for token in definition["added_tokens"])
+        and all(re.fullmatch(r"<\S+>", token["content"]) for token in definition["added_tokens"])
     )

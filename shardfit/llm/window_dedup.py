@@ -60,7 +60,8 @@ def remove_repeated_windows(docs: DataFrame, width: int = 20, waves: int = 2) ->
     marked = repeats.where(F.length("repeats") > 0).drop("n_entries").withColumnRenamed("repeats", "removed")
     result = cut(whole_text(), "removed")
     added = {name: result[name] for name in ("n_words", "n_removed", "removed")}
-    return attach(docs, marked).withColumns(added | {"kept_text": F.coalesce(result["shortened"].cast("string"), "text")})
+    added["kept_text"] = F.coalesce(result["shortened"].cast("string"), "text")
+    return attach(docs, marked).withColumns(added)
 
 
 def _cut(text: bytes, repeated: np.ndarray, width: int) -> tuple[int, int, list[tuple[int, int]], bytes | None]:
@@ -68,7 +69,8 @@ def _cut(text: bytes, repeated: np.ndarray, width: int) -> tuple[int, int, list[
         return len(text.split()), 0, [], None
     words = [match.span() for match in _WORD.finditer(text)]
     starts, stops = (bounds.tolist() for bounds in merge_intervals(repeated, repeated + width))
-    kept = [(words[first][0], words[stop - 1][1]) for first, stop in zip([0, *stops], [*starts, len(words)]) if first < stop]
+    gaps = zip([0, *stops], [*starts, len(words)])
+    kept = [(words[first][0], words[stop - 1][1]) for first, stop in gaps if first < stop]
     joints = [b"\n" if b"\n" in text[end:begin] else b" " for (_, end), (begin, _) in pairwise(kept)]
     shortened = b"".join(joint + text[begin:end] for joint, (begin, end) in zip([b"", *joints], kept))
     return len(words), sum(stops) - sum(starts), list(zip(starts, stops)), shortened
