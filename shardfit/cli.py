@@ -11,7 +11,8 @@ from pyspark.errors import AnalysisException
 
 from shardfit.model import LinearModel
 from shardfit.session import start_session
-from shardfit.sources.libsvm import libsvm_examples, read_lines
+from shardfit.sources.libsvm import libsvm_examples
+from shardfit.sources.text_files import read_lines
 from shardfit.storage import VersionedTable
 from shardfit.training.fitting import DivergenceError, train
 from shardfit.training.objectives import KINDS

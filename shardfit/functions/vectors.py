@@ -47,6 +47,12 @@ def sparse_vector(indices: Column, vals: Column) -> Column:
     return F.struct(indices.alias("indices"), vals.alias("vals"))
 
 
+def vector_length(vector: Column) -> Column:
+    """The length of a dense or sparse ``pyspark.ml`` vector, zeros included."""
+    parts = F.unwrap_udt(vector)
+    return F.coalesce(parts["size"], F.array_size(parts["values"]))
+
+
 def dot(left: str, right: str, length: int) -> Column:
     """Dot product of two array columns of the given length, summed from left to right."""
     if length <= _UNROLLED_TERMS:

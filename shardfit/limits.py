@@ -1,6 +1,7 @@
 """Size limits that choose between execution plans. Each is a setting of the Spark session.
 
-No limit caps a result: beyond it the same result is computed by a plan that needs less memory in one place.
+No limit caps or changes a result: beyond it the same result is computed by a plan that needs less memory in one place.
+Only ``MODEL_VALUES`` has no such plan, and refuses the fit.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ class Limit:
 # Numbers packed into one cached block of examples.
 BLOCK_VALUES = Limit("spark.shardfit.blockValues", 1 << 18)
 
-# Numbers in the largest shard that one task trains alone. A larger shard is split over tasks.
+# Numbers in a shard that one task always trains alone. A shard of up to eight times this size stays whole too, unless
+# it exceeds a task's even share of the examples. Any other is split over tasks.
 SHARD_VALUES = Limit("spark.shardfit.shardValues", 1 << 21)
 
 # Numbers in one partition of a cached training set.
@@ -36,6 +38,9 @@ PARTITION_VALUES = Limit("spark.shardfit.partitionValues", 1 << 25)
 # Numbers that may be broadcast or collected at once. Larger models and lookup tables are joined instead.
 BROADCAST_VALUES = Limit("spark.shardfit.broadcastValues", 1 << 23)
 
+# Weights that a supplied loss or update rule can be handed in one array, if it needs a whole model at once.
+MODEL_VALUES = Limit("spark.shardfit.modelValues", 1 << 27)
+
 # Models, classes or requests that share one scan of the examples. More are served page by page.
 PAGE_ROWS = Limit("spark.shardfit.pageRows", 128)
 

@@ -3,17 +3,21 @@
 >>> model = LinearSVM(optimizer="local_sgd", shardCol="shard_id", numLocalIterations=3).setRegParam(0.01).fit(table)
 >>> model.transform(other_table)
 
-The features column may hold numeric arrays, ``pyspark.ml`` vectors (kept sparse), or the sparse structs of
-:mod:`shardfit.functions.vectors`.
+The features column may hold numeric arrays, ``pyspark.ml`` vectors, or the sparse structs of
+:mod:`shardfit.functions.vectors`. Arrays and vectors give the model its length: any other length is unsound in
+training and scores null. Vectors that are mostly zeros are kept sparse.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from typing import Any, ClassVar, Self
 
+import numpy as np
 from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import (
@@ -32,12 +36,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from shardfit.functions.vectors import MAX_FEATURES, FeatureSpace, sparse_vector
+from shardfit.functions.vectors import MAX_FEATURES, FeatureSpace, sparse_vector, vector_length
 from shardfit.model import LinearModel
 from shardfit.sources.examples import Examples, NoExamplesError, labeled
-from shardfit.training.fitting import Fit, fit_many, require_finite
+from shardfit.training.fitting import Fit, fit_many, require_finite, starting_weights
 from shardfit.training.layout import training_set
-from shardfit.training.objectives import LOSSES, RULES, Loss, UpdateRule
+from shardfit.training.objectives import LOSSES, RULES, Loss, ModelLoss, UpdateRule
 from shardfit.training.settings import Settings
 
 # The estimator's name for each field of Settings.
@@ -69,6 +73,9 @@ _READING_PARAMS = (
     "handleInvalid",
 )
 
+# Vectors that store at least this share of their positions are cheaper to train on as dense ones.
+_DENSE_SHARE = 1 / 3
+
 
 def _param(name: str, doc: str, converter: Any = None) -> Param:
     return Param(Params._dummy(), name, doc, converter)
@@ -93,7 +100,7 @@ class GradientDescent(
     kind: ClassVar[str] = "logistic"
 
     optimizer = _param("optimizer", "minibatch, local_sgd or tiny_batch", TypeConverters.toString)
-    loss = _param("loss", "logistic, hinge, squared, or a Loss")
+    loss = _param("loss", "logistic, hinge, squared, a Loss or a ModelLoss")
     penalty = _param("penalty", "none, l2, l1, or an UpdateRule")
     numIterations = _param("numIterations", "how often the model is synchronized", TypeConverters.toInt)
     miniBatchFraction = _param("miniBatchFraction", "share of the rows in a draw", TypeConverters.toFloat)
@@ -132,7 +139,7 @@ class GradientDescent(
     def setMiniBatchFraction(self, value: float) -> Self:
         return self._set(miniBatchFraction=value)
 
-    def setLoss(self, value: str | Loss) -> Self:
+    def setLoss(self, value: str | Loss | ModelLoss) -> Self:
         return self._set(loss=value)
 
     def setPenalty(self, value: str | UpdateRule) -> Self:
@@ -172,7 +179,8 @@ class GradientDescent(
         if handling not in ("error", "skip"):
             raise ValueError(f"handleInvalid must be error or skip, got {handling!r}")
         examples = candidates[0]._examples(dataset, fits[0].settings.loss.binary)
-        with training_set(examples, {fit.settings.optimizer for fit in fits}) as data:
+        fits = [_with_full_start(fit, examples.space) for fit in fits]
+        with training_set(examples, {fit.settings.layout for fit in fits}) as data:
             if data.left_out and handling == "error":
                 raise ValueError(f"{data.left_out} rows have an unsound label or vector; see handleInvalid")
             models = [GradientDescentModel(require_finite(fitted)) for fitted in fit_many(data, fits)]
@@ -180,17 +188,14 @@ class GradientDescent(
 
     def _examples(self, dataset: DataFrame, binary: bool) -> Examples:
         """Without ``shardCol`` or ``numShards``, the partitions of the dataset are the shards."""
-        vector, sparse = _vector(dataset, self.getFeaturesCol())
+        space = _space(dataset, self.getFeaturesCol(), self.getOrDefault(self.numFeatures), self.getFitIntercept())
         identity = {"row_id": self.getOrDefault(self.idCol), "shard_id": self.getOrDefault(self.shardCol)}
         table = dataset.select(
             *(dataset[source].cast("long").alias(name) for name, source in identity.items() if source),
             dataset[self.getLabelCol()].alias("label"),
-            vector.alias("features"),
+            _vector(dataset, self.getFeaturesCol(), space).alias("features"),
         )
-        size = self.getOrDefault(self.numFeatures)
-        if size is None:
-            size = MAX_FEATURES if sparse else _usual_length(table)
-        examples = labeled(table, FeatureSpace(size, sparse, self.getFitIntercept()), binary=binary)
+        examples = labeled(table, space, binary=binary)
         shards = self.getOrDefault(self.numShards)
         if shards is None or identity["shard_id"]:
             return examples
@@ -234,10 +239,22 @@ class GradientDescentModel(Model, HasFeaturesCol, HasPredictionCol, DefaultParam
         super().__init__()
         self.fitted = fitted
 
+    @property
+    def numFeatures(self) -> int:
+        return self.fitted.space.size
+
+    @property
+    def coefficients(self) -> np.ndarray:
+        """One weight per position of a feature vector."""
+        return self.fitted.coefficients()[int(self.fitted.space.intercept) :]
+
+    @property
+    def intercept(self) -> float:
+        weights = self.fitted.weight_table()
+        return weights.where("feature_index = 0").first().weight if self.fitted.space.intercept else 0.0
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        vector, sparse = _vector(dataset, self.getFeaturesCol())
-        if sparse != self.fitted.space.sparse:
-            raise ValueError("the features column must have the type that the model was trained on")
+        vector = _vector(dataset, self.getFeaturesCol(), self.fitted.space)
         scored = self.fitted.score(dataset.withColumn("_features", vector), "_features", self.getPredictionCol())
         return scored.drop("_features")
 
@@ -262,22 +279,47 @@ class _ModelReader(DefaultParamsReader):
         return model
 
 
-def _vector(dataset: DataFrame, name: str) -> tuple[Column, bool]:
-    """The features column in this library's form, and whether that is the sparse one."""
+def _space(dataset: DataFrame, name: str, size: int | None, intercept: bool) -> FeatureSpace:
+    """The space of a features column. Unless its ``size`` is given, that is the most common length."""
     column, data_type = dataset[name], dataset.schema[name].dataType
-    if isinstance(data_type, ArrayType):
-        return column.cast("array<double>"), False
     if isinstance(data_type, VectorUDT):
-        parts = F.unwrap_udt(column)
-        every_position = F.transform(parts["values"], lambda _, position: position)
-        return sparse_vector(F.coalesce(parts["indices"], every_position), parts["values"]), True
-    if isinstance(data_type, StructType) and {"indices", "vals"} <= set(data_type.names):
-        return sparse_vector(column["indices"].try_cast("array<int>"), column["vals"].cast("array<double>")), True
-    raise ValueError(f"column {name!r} is {data_type.simpleString()}, not a vector")
+        entries = F.size(F.unwrap_udt(column)["values"])
+        lengths = dataset.select(vector_length(column).alias("length"), entries.alias("n"))
+        usual, stored = lengths.where("length > 0").agg(F.mode("length", deterministic=True), F.avg("n")).first()
+        sparse = usual is not None and stored < _DENSE_SHARE * usual
+    elif isinstance(data_type, ArrayType):
+        mode = F.mode(F.nullif(F.array_size(column), F.lit(0)), deterministic=True)
+        usual, sparse = dataset.agg(mode).first()[0] if size is None else size, False
+    else:
+        usual, sparse = MAX_FEATURES, True
+    if usual is None:
+        raise NoExamplesError
+    return FeatureSpace(usual if size is None else size, sparse, intercept)
 
 
-def _usual_length(table: DataFrame) -> int:
-    length = table.agg(F.mode(F.nullif(F.array_size("features"), F.lit(0)), deterministic=True)).first()[0]
-    if length is None:
-        raise NoExamplesError
-    return length
+def _vector(dataset: DataFrame, name: str, space: FeatureSpace) -> Column:
+    """The features column in the form that ``space`` has. A ``pyspark.ml`` vector of another length becomes null."""
+    column, data_type = dataset[name], dataset.schema[name].dataType
+    if isinstance(data_type, VectorUDT):
+        parts = F.unwrap_udt(column)
+        indices = F.coalesce(parts["indices"], F.transform(parts["values"], lambda _, position: position))
+        dense = F.when(parts["indices"].isNull(), parts["values"]).otherwise(vector_to_array(column))
+        vector = sparse_vector(indices, parts["values"]) if space.sparse else dense
+        return vector if space.size == MAX_FEATURES else F.when(vector_length(column) == space.size, vector)
+    is_struct = isinstance(data_type, StructType) and {"indices", "vals"} <= set(data_type.names)
+    if not is_struct and not isinstance(data_type, ArrayType):
+        raise ValueError(f"column {name!r} is {data_type.simpleString()}, not a vector")
+    if is_struct != space.sparse:
+        raise ValueError("the features column must have the type that the model was trained on")
+    if is_struct:
+        return sparse_vector(column["indices"].try_cast("array<int>"), column["vals"].cast("array<double>"))
+    return column.cast("array<double>")
+
+
+def _with_full_start(fit: Fit, space: FeatureSpace) -> Fit:
+    """Hold sparse vectors of a known length to the rules of dense ones: a model has a weight for every position."""
+    if not space.sparse or space.size == MAX_FEATURES:
+        return fit
+    if fit.start is None:
+        return Fit(fit.settings, np.zeros(space.dimension)) if fit.settings.needs_whole_model else fit
+    return Fit(fit.settings, starting_weights(fit.start, replace(space, sparse=False), fit.settings))

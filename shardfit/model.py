@@ -17,10 +17,11 @@ from pyspark.sql.types import StructType
 
 from shardfit.functions.losses import predicted_class, sigmoid
 from shardfit.functions.vectors import FeatureSpace
+from shardfit.limits import MODEL_VALUES
 from shardfit.operators.lookups import small_table
 from shardfit.operators.scoring import with_margin
 from shardfit.storage import VersionedTable
-from shardfit.training.weights import ArrayWeights, TableWeights, Weights
+from shardfit.training.weights import ArrayWeights, TableWeights, Weights, as_array
 
 
 class Progress(NamedTuple):
@@ -38,7 +39,11 @@ class Progress(NamedTuple):
 
 @dataclass(frozen=True)
 class Summary:
-    """How a fit went."""
+    """How a fit went.
+
+    :param start_penalty: the penalty of the starting weights, which the local optimizers' running losses include.
+    :param start_digest: identifies the starting weights of a fit that can be resumed.
+    """
 
     examples: int
     left_out: int
@@ -46,6 +51,8 @@ class Summary:
     history: tuple[Progress, ...] = ()
     converged: bool = False
     diverged: bool = False
+    start_penalty: float = 0.0
+    start_digest: int = 0
 
     @property
     def iterations(self) -> int:
@@ -73,12 +80,12 @@ class LinearModel:
         return self.weights.to_table(self.spark)
 
     def coefficients(self) -> np.ndarray:
-        """The weights of a dense model as one vector, which is as long as an example."""
-        if self.space.sparse:
-            raise ValueError("a sparse model has no dense vector; use weight_table()")
-        if isinstance(self.weights, ArrayWeights):
-            return self.weights.values
-        return self.weight_table().toArrow().sort_by("feature_index")["weight"].to_numpy()
+        """The weights as one vector, the intercept first. Features that never occurred have weight 0."""
+        if not self.space.sparse:
+            return as_array(self.weights, self.spark).values
+        if self.space.dimension > MODEL_VALUES.of(self.spark):
+            raise ValueError("this sparse model is too wide for one vector; use weight_table()")
+        return as_array(self.weights, self.spark).at(np.arange(self.space.dimension))
 
     def history_table(self) -> DataFrame:
         """``(iteration, loss, objective)``; see :class:`Progress`."""
@@ -89,6 +96,9 @@ class LinearModel:
 
         ``features`` holds vectors as stored, without the intercept's constant. Unsound ones score null.
         """
+        is_vector = isinstance(self.weights, ArrayWeights) and not self.space.sparse
+        if is_vector and len(self.weights.values) != self.space.dimension:
+            raise ValueError("only a model with one weight per feature has a margin")
         scored, margin = with_margin(table, features, self.space, self.weights), F.col("margin")
         if self.kind == "logistic":
             probability = sigmoid(margin)

@@ -57,8 +57,14 @@ def shard_drift(examples: Examples, kind: str, rates: Sequence[float]) -> DataFr
     """
     if not rates:
         raise ValueError("at least one local step is needed")
-    dimension = examples.space.dimension
-    rows = examples.usable().select("shard_id", "label", "features")
+    rows = examples.usable().select("shard_id", "label", "features").persist()
+    try:
+        return written(_drift(rows, examples.space.dimension, kind, rates))
+    finally:
+        rows.unpersist()
+
+
+def _drift(rows: DataFrame, dimension: int, kind: str, rates: Sequence[float]) -> DataFrame:
     zeros = F.array_repeat(F.lit(0.0), dimension)
 
     def with_gradient(supplied: DataFrame) -> DataFrame:

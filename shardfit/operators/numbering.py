@@ -35,18 +35,21 @@ def number_rows(table: DataFrame, group: Sequence[str], order: Sequence[str]) ->
         .sortWithinPartitions(*group, *order)
         .select(*table.columns, F.spark_partition_id().alias("_range"))
     )
-    return number_runs(ranges, {name: F.col(name) for name in group}, [*group, "_range"]).drop("_range")
+    # Sampled range bounds can differ from one job to the next. The checkpoint makes counts and rows see the same ones.
+    marked = checkpointed(ranges.withColumn("_position", F.monotonically_increasing_id()))
+    return number_runs(marked, {name: F.col(name) for name in group}, [*group, "_range"]).drop("_range")
 
 
-def number_runs(table: DataFrame, group: Mapping[str, Column], run: Sequence[str]) -> DataFrame:
-    """Add ``place`` and ``group_rows`` to a table that is stored in order already.
+def number_runs(
+    marked: DataFrame, group: Mapping[str, Column], run: Sequence[str], most_runs: int | None = None
+) -> DataFrame:
+    """Add ``place`` and ``group_rows`` to a table that is in order already, and that every job reads alike.
 
+    :param marked: has a column ``_position`` that counts up by one within each partition.
     :param run: columns that identify a stretch of consecutive rows in one partition, and order the stretches.
     :param group: the group's columns, as expressions of the ``run`` columns.
+    :param most_runs: a known bound on the number of stretches.
     """
-    # Sampled range bounds, and file splits on a cluster that grows or shrinks, can differ from one job to the next.
-    # The checkpoint makes the counts and the rows see the same partitions.
-    marked = checkpointed(table.withColumn("_position", F.monotonically_increasing_id()))
     runs = marked.groupBy(*run).agg(F.count("*").alias("rows"), F.min("_position").alias("first")).withColumns(group)
     shifts = runs.withColumns(
         {
@@ -54,5 +57,5 @@ def number_runs(table: DataFrame, group: Mapping[str, Column], run: Sequence[str
             "group_rows": F.sum("rows").over(Window.partitionBy(*group)),
         }
     ).drop("rows", "first")
-    numbered = marked.join(broadcast_if_small(checkpointed(shifts), _RUN_VALUES), list(run))
+    numbered = marked.join(broadcast_if_small(checkpointed(shifts), _RUN_VALUES, most_runs), list(run))
     return numbered.withColumn("place", F.col("_position") + F.col("_shift")).drop("_position", "_shift")

@@ -5,9 +5,12 @@ from __future__ import annotations
 from dataclasses import replace
 from itertools import pairwise
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardfit.functions.losses import predicted_class
+from shardfit.functions.vectors import all_finite, vector_length
 from shardfit.ml import LogisticRegression
 from shardfit.operators.lookups import small_table
 from shardfit.plans.inputs import DENSE, EMBEDDING, class_points
@@ -97,6 +100,22 @@ def l1_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _estimator_weights(spark, data_dir, "l1")
 
 
+def vector_column_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on a column of ``pyspark.ml`` vectors, and score the held-out vectors that have the model's length."""
+    vector = F.when(all_finite(F.col("features")), array_to_vector(F.col("features")))
+    training, holdout = (
+        read_table(spark, data_dir, name).withColumn("features", vector) for name in ("dense_points", "holdout_points")
+    )
+    length = vector_length(F.col("features"))
+    estimator = LogisticRegression(optimizer=TINY_BATCH, numIterations=50, numLocalIterations=2, fitIntercept=True)
+    estimator.setParams(idCol="row_id", shardCol="shard_id", handleInvalid="skip")
+    model = estimator.fit(training.withColumn("features", F.when(length == DENSE.size, F.col("features"))))
+    status = F.when(length.isNull(), "no_vector").when(length != model.numFeatures, "wrong_length").otherwise("scored")
+    prediction = predicted_class(F.col("margin")).alias("prediction")
+    scored = model.transform(holdout)
+    return scored.select("row_id", length.alias("vector_length"), status.alias("status"), "margin", prediction)
+
+
 def _weights(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return train(class_points(spark, data_dir), settings).weight_table()
 

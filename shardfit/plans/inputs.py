@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from shardfit.functions.vectors import FeatureSpace, sparse_vector
 from shardfit.sources.examples import Examples, from_columns, labeled
+from shardfit.sources.libsvm import libsvm_examples
 from shardfit.sources.models import sound_models, sound_weight_rows
 from shardfit.sources.tables import read_table
+from shardfit.sources.text_files import read_lines
 
 DENSE = FeatureSpace(16, intercept=True)
 SPARSE = FeatureSpace(1 << 20, sparse=True)
@@ -35,6 +37,17 @@ def sparse_points(spark: SparkSession, data_dir: str) -> Examples:
     return labeled(read_table(spark, data_dir, "sparse_points"), SPARSE, binary=True, features=sparse_features())
 
 
+def libsvm_lines(spark: SparkSession, data_dir: str, folder: str | None, *, binary: bool) -> DataFrame:
+    """The lines of a folder of text files or, without one, the table of classification or of regression lines."""
+    if folder is not None:
+        return read_lines(spark, folder)
+    return read_table(spark, data_dir, "libsvm_lines" if binary else "libsvm_regression_lines")
+
+
+def libsvm_points(spark: SparkSession, data_dir: str, folder: str | None, *, binary: bool) -> Examples:
+    return libsvm_examples(libsvm_lines(spark, data_dir, folder, binary=binary), binary=binary)
+
+
 def readings(spark: SparkSession, data_dir: str) -> Examples:
     """Machine readings as examples of their power, in natural units."""
     return from_columns(read_table(spark, data_dir, "machine_readings"), "power_kw", READING_PREDICTORS)

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfit.operators.numbering import number_rows
-from shardfit.sources.examples import Examples
-from shardfit.sources.libsvm import accepted_lines, judge_lines, libsvm_examples, read_lines
+from shardfit.plans.inputs import SPARSE, libsvm_lines, libsvm_points, sparse_features
+from shardfit.sources.examples import labeled
+from shardfit.sources.libsvm import accepted_lines, judge_lines
 from shardfit.sources.tables import read_table
+from shardfit.storage import new_folder
 from shardfit.training.fitting import train
 from shardfit.training.settings import LOCAL_SGD, TINY_BATCH, Settings
 from shardfit.training.solver import solve
+from shardfit.workflows.ingest import export_libsvm
 
 _LOGISTIC = Settings.of("logistic", iterations=20)
 _SVM = Settings.of("svm", iterations=20, step_size=4.0, reg_param=0.01)
@@ -22,7 +25,7 @@ _LASSO = Settings.of("lasso", iterations=20, reg_param=0.05)
 
 def libsvm_scan(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Parse LIBSVM lines into labelled sparse examples, passing over the malformed ones."""
-    return accepted_lines(judge_lines(_lines(spark, data_dir, folder, binary=True)))
+    return accepted_lines(judge_lines(libsvm_lines(spark, data_dir, folder, binary=True)))
 
 
 def logistic_full_batch(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -72,22 +75,21 @@ def lasso_local_sgd(spark: SparkSession, data_dir: str, folder: str | None = Non
 
 def lasso_feature_selection(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Solve the lasso to within 0.1% of its minimum and rank the features that keep a weight by its size."""
-    examples = _examples(spark, data_dir, folder, binary=False)
-    model = solve(examples, replace(_LASSO, iterations=500, tolerance=0.001)).model
-    selected = model.weight_table().where("weight != 0").withColumn("descending_size", -F.abs("weight"))
+    examples = libsvm_points(spark, data_dir, folder, binary=False)
+    solution = solve(examples, replace(_LASSO, iterations=500, tolerance=0.001))
+    selected = solution.reported_weights().withColumn("descending_size", -F.abs("weight"))
     ranked = number_rows(selected, group=[], order=["descending_size", "feature_index"])
     return ranked.select("feature_index", "weight", (F.col("place") + 1).cast("int").alias("importance_rank"))
 
 
-def _lines(spark: SparkSession, data_dir: str, folder: str | None, *, binary: bool) -> DataFrame:
-    if folder is not None:
-        return read_lines(spark, folder)
-    return read_table(spark, data_dir, "libsvm_lines" if binary else "libsvm_regression_lines")
-
-
-def _examples(spark: SparkSession, data_dir: str, folder: str | None, *, binary: bool) -> Examples:
-    return libsvm_examples(_lines(spark, data_dir, folder, binary=binary), binary=binary)
+def libsvm_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the sound sparse points as LIBSVM files, one per shard and in row order, and return them as read back."""
+    output = output or new_folder(spark, "libsvm")
+    points = read_table(spark, data_dir, "sparse_points")
+    export_libsvm(labeled(points, SPARSE, binary=False, features=sparse_features()), output)
+    lines = libsvm_scan(spark, data_dir, output)
+    return lines.selectExpr("file_id AS shard_id", "line_id AS line_number", "raw_label AS label", "indices", "vals")
 
 
 def _weights(spark: SparkSession, data_dir: str, folder: str | None, settings: Settings) -> DataFrame:
-    return train(_examples(spark, data_dir, folder, binary=settings.loss.binary), settings).weight_table()
+    return train(libsvm_points(spark, data_dir, folder, binary=settings.loss.binary), settings).weight_table()

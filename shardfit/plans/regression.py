@@ -8,14 +8,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfit.model import LinearModel, weight_tables
+from shardfit.model import LinearModel
 from shardfit.operators.lookups import small_table
 from shardfit.operators.scaling import Scaler
 from shardfit.plans.inputs import DENSE, READING_PREDICTORS, readings, response_points
 from shardfit.training.fitting import Fit, fit_many, measure, require_finite, train
 from shardfit.training.layout import training_set
 from shardfit.training.objectives import L1, L2, SQUARED, Loss, UpdateRule, soft_threshold
-from shardfit.training.settings import LOCAL_SGD, MINIBATCH, OPTIMIZERS, TINY_BATCH, Settings
+from shardfit.training.settings import LOCAL_SGD, MINIBATCH, TINY_BATCH, Settings
+from shardfit.workflows.comparison import weights_by_optimizer
 
 # A loss and an update rule of the kind that any caller can supply; the optimizers know nothing about these two.
 HUBER = Loss(
@@ -96,7 +97,7 @@ def native_layout_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     scaler = Scaler.of(examples)
     with training_set(scaler.standardize(examples), [LOCAL_SGD]) as data:
         # A shard's steps grow with its size over the even share. Keep those of the largest piece stable.
-        largest = data.blocks.agg(F.max("rows")).first()[0]
+        largest = data.blocks.groupBy("shard_id").agg(F.sum("rows").alias("rows")).agg(F.max("rows")).first()[0]
         step_size = data.scope.examples / data.scope.shards / largest
         fits = [Fit(Settings.of("linear", optimizer=LOCAL_SGD, step_size=step_size, iterations=10, local_steps=10))]
         model = require_finite(fit_many(data, fits)[0])
@@ -106,10 +107,8 @@ def native_layout_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _by_each_optimizer(spark: SparkSession, data_dir: str, kind: Settings) -> DataFrame:
-    fits = [Fit(replace(kind, optimizer=name, step_size=0.5, iterations=10, local_steps=2)) for name in OPTIMIZERS]
-    with training_set(response_points(spark, data_dir)) as data:
-        models = [require_finite(model) for model in fit_many(data, fits)]
-    return weight_tables(spark, [(name,) for name in OPTIMIZERS], models, "optimizer string")
+    settings = replace(kind, step_size=0.5, iterations=10, local_steps=2)
+    return weights_by_optimizer(response_points(spark, data_dir), settings)
 
 
 def _ridge_history(spark: SparkSession, data_dir: str, optimizer: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shardfit.functions.losses import CLASSIFIER_KINDS, REGRESSION_KINDS, predicted_class, sigmoid
 from shardfit.operators import evaluation
-from shardfit.operators.scoring import BAD_FEATURES, NO_MODEL, OK, score_requests, sparse_margins
+from shardfit.operators.scoring import BAD_FEATURES, NO_MODEL, OK, score_requests, with_margin
 from shardfit.plans.inputs import (
     DENSE,
     SPARSE,
@@ -21,7 +21,8 @@ from shardfit.plans.inputs import (
     sparse_model,
 )
 from shardfit.sources.tables import read_table
-from shardfit.storage import VersionedTable, new_folder
+from shardfit.storage import VersionedTable
+from shardfit.training.weights import ArrayWeights, TableWeights
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +46,10 @@ def regression_predict(spark: SparkSession, data_dir: str, output: str | None =
 
 def sparse_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the sound sparse points with the logistic model that is stored as a table."""
-    points = read_table(spark, data_dir, "sparse_points").where(SPARSE.holds(sparse_features()))
-    margins = sparse_margins(points, ["row_id"], sparse_features(), sparse_model(spark, data_dir))
+    points = read_table(spark, data_dir, "sparse_points").select("row_id", sparse_features().alias("features"))
+    stored = sparse_model(spark, data_dir)
+    weights = ArrayWeights.collect(stored) or TableWeights(stored)
+    margins = with_margin(points.where(SPARSE.holds(F.col("features"))), "features", SPARSE, weights).drop("features")
     margin = F.col("margin")
     return margins.withColumns({"probability": sigmoid(margin), "prediction": predicted_class(margin)})
 
@@ -78,12 +81,17 @@ def margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def _answers(
     spark: SparkSession, data_dir: str, kinds: Sequence[str], columns: Sequence[Column | str], output: str | None
 ) -> DataFrame:
-    """Publish the answers to the requests that can be scored, counting the others in the same scan."""
+    """The answers to the requests that can be scored. The others are counted in the scan that computes them.
+
+    Without ``output`` the result is lazy, and the counts are its observed metrics ``unscored_<kind>_requests``. With
+    it, the answers are published there and the counts are logged.
+    """
     requests = read_table(spark, data_dir, "scoring_requests")
-    scored = score_requests(requests, dense_models(spark, data_dir, *kinds), DENSE)
-    status, unscored = F.col("status"), Observation()
+    scored, status = score_requests(requests, dense_models(spark, data_dir, *kinds), DENSE), F.col("status")
+    unscored = Observation() if output else f"unscored_{kinds[0]}_requests"
     observed = scored.observe(unscored, *(F.count_if(status == name).alias(name) for name in (NO_MODEL, BAD_FEATURES)))
-    table = VersionedTable(spark, output or new_folder(spark, "answers"))
-    answers = table.publish(observed.where(status == OK).select("request_id", "model_id", *columns))
-    log.warning("requests that %s models could not score: %s", ", ".join(kinds), unscored.get)
+    answers = observed.where(status == OK).select("request_id", "model_id", *columns)
+    if output:
+        answers = VersionedTable(spark, output).publish(answers)
+        log.warning("requests that %s models could not score: %s", ", ".join(kinds), unscored.get)
     return answers

@@ -41,5 +41,5 @@ def sparse_warm_start_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def sparse_svm_to_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a linear SVM until its objective is provably within 2% of the minimum."""
     settings = Settings.of("svm", step_size=20.0, iterations=500, reg_param=0.001, tolerance=0.02)
-    model = solve(sparse_points(spark, data_dir), settings).model
-    return model.weight_table().where("weight != 0").withColumn("examples", F.lit(model.summary.examples).cast("long"))
+    solution = solve(sparse_points(spark, data_dir), settings)
+    return solution.reported_weights().withColumn("examples", F.lit(solution.model.summary.examples).cast("long"))

@@ -6,7 +6,7 @@ line gets a verdict instead, and keeps its file and its order, because files ser
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardfit.functions.vectors import (
@@ -17,7 +17,6 @@ from shardfit.functions.vectors import (
     is_finite,
     sparse_vector,
 )
-from shardfit.operators.numbering import number_runs
 from shardfit.sources.examples import Examples
 
 EXAMPLE = "example"
@@ -35,23 +34,6 @@ _WELL_FORMED = rf"\A{_NUMBER}(?: ++[0-9]++:{_NUMBER})*+\z"
 _LEADING_NUMBER = rf"\A({_NUMBER})(?: |\z)"
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of text files as ``(line_id, file_id, line_text, path)``.
-
-    ``line_id`` is the line's number in its file, from 1. ``file_id`` is ``N`` for a file named ``N`` or ``N.ext`` and
-    for the parts in a folder ``file_id=N``, which count as one file in the order of their names; for any other file
-    it is a hash of its path. Large files are read by many tasks.
-    """
-    text = spark.read.options(lineSep="\n", recursiveFileLookup=True).text(folder)
-    lines = text.select(
-        F.col("value").alias("line_text"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-    )
-    numbered = number_runs(lines, group={"file_id": _file_id(F.col("path"))}, run=["path", "split"])
-    return numbered.select((F.col("place") + 1).alias("line_id"), "file_id", "line_text", "path")
-
-
 def spread_lines(lines: DataFrame) -> DataFrame:
     """Deal the lines out evenly if so few tasks read them that a large one would keep the cluster waiting.
 
@@ -135,11 +117,13 @@ def libsvm_examples(lines: DataFrame, *, binary: bool) -> Examples:
     return Examples(rows, LIBSVM_SPACE, costly=True)
 
 
-def _class_label() -> Column:
-    return (F.col("raw_label") > 0).cast("double")
+def as_lines(examples: Examples) -> DataFrame:
+    """Spell the usable sparse examples as ``(line_id, file_id, line_text)``. Parsing gives back the same doubles."""
+    vector = F.col("features")
+    pairs = F.zip_with(vector["indices"], vector["vals"], lambda index, value: F.concat_ws(":", index + 1, value))
+    text = F.concat_ws(" ", F.col("label").cast("string"), pairs).alias("line_text")
+    return examples.usable().select(examples.row_id().alias("line_id"), F.col("shard_id").alias("file_id"), text)
 
 
-def _file_id(path: Column) -> Column:
-    from_folder = F.regexp_extract(path, r"/file_id=(-?[0-9]+)/[^/]*\z", 1)
-    from_name = F.regexp_extract(path, r"/(-?[0-9]+)(?:\.[^/]*)?\z", 1)
-    return F.coalesce(from_folder.try_cast("long"), from_name.try_cast("long"), F.xxhash64(path))
+def _class_label() -> Column:
+    return (F.col("raw_label") > 0).cast("double")

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _COMPLETE_ATTEMPT = re.compile(r"/version=(\d+)/(attempt=\w+)/_SUCCESS$")
 
@@ -49,6 +49,15 @@ def written(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def pinned(table: DataFrame) -> DataFrame:
+    """Plan a scan now, so that all later jobs and retries read the same splits. Nothing is computed or stored.
+
+    Otherwise each job cuts the files anew, and differently once the cluster has gained or lost executors.
+    """
+    spark = table.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(table._jdf.rdd(), table._jdf.schema()), spark)
+
+
 class VersionedTable:
     """A Parquet table in a folder, written as numbered versions that appear whole or not at all.
 
@@ -72,12 +81,19 @@ class VersionedTable:
     def commit(self, version: int, rows: DataFrame) -> None:
         """Write ``rows`` as ``version`` unless that version is complete already, so a replay changes nothing."""
         if not self.has(version):
-            self._write(version, rows)
+            self._write(version, rows.write.format("parquet"))
 
     def publish(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the next snapshot and return them as read back."""
-        path = self._write(max(self.versions(), default=0) + 1, rows)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(self.publish_files(rows.write.format("parquet")))
+
+    def publish_files(self, writer: DataFrameWriter) -> str:
+        """Write the next snapshot in any format and return its folder."""
+        return self._write(max(self.versions(), default=0) + 1, writer)
+
+    def newest_folder(self) -> str | None:
+        paths = self._complete()
+        return paths[max(paths)] if paths else None
 
     def read(self, version: int | None = None) -> DataFrame:
         """Read one version, by default the newest."""
@@ -89,9 +105,9 @@ class VersionedTable:
         paths = [path for version, path in self._existing().items() if version >= since]
         return self.spark.read.option("basePath", self.folder).parquet(*paths).drop("attempt")
 
-    def _write(self, version: int, rows: DataFrame) -> str:
+    def _write(self, version: int, writer: DataFrameWriter) -> str:
         path = f"{self.folder}/version={version}/attempt=a{uuid.uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         return path
 
     def _existing(self, version: int | None = None) -> dict[int, str]:

@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shardfit.functions.vectors import FeatureSpace
 from shardfit.operators.scoring import score_requests
 
 _ANSWER = "request_id long, model_id long, status string, margin double, prediction double"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class RequestScoring:
     """Writes one answer per ``request_id`` to a Parquet table, through Spark's exactly-once file sink.
 
     A copy of a request may come arbitrarily late, so there is no watermark: the state holds the id, and only the id,
-    of every answered request. Give a long-running job the RocksDB state store.
+    of every answered request. It lies in RocksDB, so it grows on disk and not on the executors' heap.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -31,7 +35,7 @@ class RequestScoring:
         scored = score_requests(requests, models, space)
         answers = scored.select("request_id", "model_id", "status", "margin", "prediction")
         first_answers = answers.mapInArrow(_drop_nearby_copies, _ANSWER).dropDuplicates(["request_id"])
-        return first_answers.writeStream.format("parquet").options(
+        return _RocksDbWriter(first_answers).format("parquet").options(
             path=f"{self.folder}/answers", checkpointLocation=f"{self.folder}/progress"
         )
 
@@ -39,6 +43,22 @@ class RequestScoring:
         return self.spark.read.schema(_ANSWER).parquet(f"{self.folder}/answers")
 
 
+class _RocksDbWriter(DataStreamWriter):
+    """A query takes its state store from the session as it starts, and keeps it for good. Other queries keep theirs."""
+
+    def __init__(self, table: DataFrame):
+        super().__init__(table)
+        self.settings = table.sparkSession.conf
+
+    def start(self, *args: Any, **options: Any) -> StreamingQuery:
+        before = self.settings.get(_STATE_STORE)
+        self.settings.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return super().start(*args, **options)
+        finally:
+            self.settings.set(_STATE_STORE, before)
+
+
 def _drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stateful deduplication has no map-side step, so a storm of retries would otherwise all reach one task."""
     for batch in batches:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ BLOCK_SCHEMA = pa.schema(
         ("block_id", pa.int64()),
         ("shard_id", pa.int64()),
         ("is_split", pa.bool_()),
-        ("shards", pa.int64()),
+        ("shard_ids", pa.list_(pa.int64())),
         ("rows", pa.int64()),
         ("numbers", pa.int64()),
         ("place", pa.int64()),
@@ -86,7 +86,7 @@ class Block:
             self, shard_sizes=sizes[sizes > 0], keys=self.keys[keep], labels=self.labels[:, keep], matrix=matrix
         )
 
-    def pack(self, block_id: int) -> pa.RecordBatch:
+    def pack(self, block_id: int, shard_ids: np.ndarray | None = None) -> pa.RecordBatch:
         matrix = self.matrix
         buffers = {"shard_sizes": self.shard_sizes, "keys": self.keys, "labels": self.labels}
         buffers["entry_values"] = matrix.values
@@ -97,7 +97,7 @@ class Block:
             "block_id": block_id,
             "shard_id": self.shard_id,
             "is_split": self.is_split,
-            "shards": len(self.shard_sizes),
+            "shard_ids": [self.shard_id] if shard_ids is None else shard_ids,
             "rows": len(self),
             "numbers": matrix.values.size + ROW_OVERHEAD * len(self),
             "place": self.place,
@@ -130,15 +130,48 @@ class Block:
         )
 
 
-def pack_partition(batches: Iterable[pa.RecordBatch], block_values: int, own_shards: bool) -> Iterator[pa.RecordBatch]:
-    """Pack a partition of examples, sorted by shard, into blocks of about ``block_values`` numbers.
+def pack_partition(batches: Iterable[pa.RecordBatch], block_values: int) -> Iterator[pa.RecordBatch]:
+    """Pack a partition of examples, sorted by shard, into blocks of about ``block_values`` numbers."""
+    return _numbered(_cut(batches, block_values))
 
-    :param own_shards: make every block a whole shard of its own, for examples that belong to none.
-    """
-    first_id = TaskContext.get().partitionId() << PARTITION_SHIFT
-    for block_id, rows in enumerate(_cut(batches, block_values), first_id):
-        block = Block.from_examples(rows)
-        yield (replace(block, shard_id=block_id, is_split=False) if own_shards else block).pack(block_id)
+
+def pack_unsorted(batches: Iterable[pa.RecordBatch], block_values: int) -> Iterator[pa.RecordBatch]:
+    """Pack examples as they come. The rows that a shard has in a block then stand in for a whole shard."""
+    as_one = (_with(batch.append_column("own", batch["shard_id"]), shard_id=0, is_split=True) for batch in batches)
+    cut = (rows.drop_columns("shard_id").rename_columns({"own": "shard_id"}) for rows in _cut(as_one, block_values))
+    return _numbered(_with(_sorted_by_shard(rows), is_split=False) for rows in cut)
+
+
+def pack_as_shard(batches: Iterator[pa.RecordBatch], block_values: int, shard_values: int) -> Iterator[pa.RecordBatch]:
+    """Pack a partition as one shard: in one block up to ``shard_values`` numbers, and else split over many."""
+    head, numbers = [], 0
+    while numbers <= shard_values and (batch := next(batches, None)) is not None:
+        head.append(batch)
+        numbers += int(_row_sizes(pa.Table.from_batches([batch])).sum())
+    shard = {"shard_id": TaskContext.get().partitionId(), "is_split": numbers > shard_values}
+    return pack_partition((_with(batch, **shard) for batch in chain(head, batches)), block_values)
+
+
+def _numbered(blocks: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    for block_id, rows in enumerate(blocks, TaskContext.get().partitionId() << PARTITION_SHIFT):
+        yield Block.from_examples(rows).pack(block_id, rows["shard_id"].unique().to_numpy())
+
+
+def _with[Rows: (pa.Table, pa.RecordBatch)](rows: Rows, **constants: int | bool) -> Rows:
+    for name, value in constants.items():
+        rows = rows.set_column(rows.schema.get_field_index(name), name, pa.repeat(value, len(rows)))
+    return rows
+
+
+def _sorted_by_shard(rows: pa.Table) -> pa.Table:
+    shards = rows["shard_id"].to_numpy()
+    return rows if (shards[1:] >= shards[:-1]).all() else rows.take(np.argsort(shards, kind="stable"))
+
+
+def _row_sizes(rows: pa.Table) -> np.ndarray:
+    vectors = rows["features"]
+    lists = vectors.flatten()[0] if pa.types.is_struct(vectors.type) else vectors
+    return np.concatenate([chunk.value_lengths().to_numpy() for chunk in lists.chunks]) + ROW_OVERHEAD
 
 
 def _cut(batches: Iterable[pa.RecordBatch], block_values: int) -> Iterator[pa.Table]:
@@ -157,11 +190,8 @@ def _cut(batches: Iterable[pa.RecordBatch], block_values: int) -> Iterator[pa.Ta
 def _block_starts(rows: pa.Table, block_values: int) -> np.ndarray:
     """Cut when a block is full, but never inside a whole shard, and always around a split one."""
     shards, is_split = rows["shard_id"].to_numpy(), rows["is_split"].to_numpy()
-    vectors = rows["features"]
-    lists = vectors.flatten()[0] if pa.types.is_struct(vectors.type) else vectors
-    sizes = np.concatenate([chunk.value_lengths().to_numpy() for chunk in lists.chunks]) + ROW_OVERHEAD
     opens_shard = np.append(True, shards[1:] != shards[:-1])
     required = opens_shard & (is_split | np.append(True, is_split[:-1]))
     allowed = np.flatnonzero(opens_shard | is_split)
-    is_full = np.diff(run_starts(sizes)[allowed] // block_values, prepend=0) > 0
+    is_full = np.diff(run_starts(_row_sizes(rows))[allowed] // block_values, prepend=0) > 0
     return allowed[is_full | required[allowed]]

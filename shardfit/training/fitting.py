@@ -12,16 +12,18 @@ from typing import NamedTuple, TypeVar
 
 import numpy as np
 
+from shardfit.functions.vectors import FeatureSpace
 from shardfit.limits import BROADCAST_VALUES
 from shardfit.model import LinearModel, Progress, Summary
 from shardfit.sources.examples import Examples
 from shardfit.training.layout import Scope, TrainingSet, training_set
 from shardfit.training.moments import collect_moments, moments_suffice
+from shardfit.training.objectives import ModelLoss
 from shardfit.training.optimizers import ITERATIONS, Problem
 from shardfit.training.seams import places_fit_broadcast
 from shardfit.training.settings import LOCAL_SGD, MINIBATCH, TINY_BATCH, Settings
 from shardfit.training.sweeps import Procedure, run, together
-from shardfit.training.weights import Start, TableWeights, Weights, as_weights, covering
+from shardfit.training.weights import ArrayWeights, Start, TableWeights, Weights, as_array, as_weights, covering
 
 log = logging.getLogger(__name__)
 
@@ -67,11 +69,16 @@ def train(examples: Examples, settings: Settings, start: Start = None) -> Linear
     :raises ValueError: before training, if no example is usable or the starting weights are unsound.
     :raises DivergenceError: if the weights stop being finite.
     """
-    request = Fit(settings, as_weights(start, examples.space))
-    with training_set(examples, [settings.optimizer]) as data:
+    request = Fit(settings, starting_weights(start, examples.space, settings))
+    with training_set(examples, [settings.layout]) as data:
         return require_finite(fit_many(data, [request])[0])
 
 
+def starting_weights(start: Start, space: FeatureSpace, settings: Settings) -> Weights:
+    """Check a fit's starting weights. Only a loss that sees the whole model may have any number of them."""
+    return as_weights(start, space, any_length=isinstance(settings.loss, ModelLoss))
+
+
 def require_finite(model: LinearModel) -> LinearModel:
     if model.summary.diverged:
         raise DivergenceError(
@@ -100,32 +107,35 @@ def run_fits(
 ) -> list[T]:
     """Run a procedure for each fit, as many together as the broadcast limit allows.
 
-    If a single fit exceeds the limit, the fits run one by one with their weights as tables.
+    If a single fit exceeds the limit, the fits run one by one, and that one with its weights as a table, unless a
+    supplied function needs them in one array.
     """
     if not fits:
         return []
-    starts = [fit.resume.weights if fit.resume else as_weights(fit.start, data.space) for fit in fits]
-    largest = max(_broadcast_size(data, fit.settings, start) for fit, start in zip(fits, starts, strict=True))
-    at_once = int(BROADCAST_VALUES.of(data.spark) / max(largest, 1))
-    as_table = at_once == 0
     for fit in fits:
-        _check(data, fit, as_table)
+        _check(data, fit)
+    starts = [
+        fit.resume.weights if fit.resume else starting_weights(fit.start, data.space, fit.settings) for fit in fits
+    ]
+    sizes = [_broadcast_size(data, fit.settings, start) for fit, start in zip(fits, starts, strict=True)]
+    limit = BROADCAST_VALUES.of(data.spark)
+    as_tables = [size > limit and not fit.settings.needs_whole_model for fit, size in zip(fits, sizes, strict=True)]
     has_batches = any(fit.settings.optimizer == TINY_BATCH for fit in fits)
-    joins_blocks = as_table or (has_batches and not places_fit_broadcast(data))
+    joins_blocks = any(as_tables) or (has_batches and not places_fit_broadcast(data))
 
     results: list[T] = []
     with data.keyed_copy() if joins_blocks and not data.keyed else nullcontext(data) as ready:
-        problems = [_problem(ready, fit) for fit in fits]
+        problems = [Problem(ready, fit.settings, fit.scope or data.scope, data.labels.index(fit.label)) for fit in fits]
         collect_moments(ready, [(p.scope.condition, p.target) for p in problems if moments_suffice(ready, p.settings)])
-        for group in batched(zip(problems, starts, fits, strict=True), max(at_once, 1)):
-            runs = [procedure(problem, covering(start, ready, as_table=as_table), fit) for problem, start, fit in group]
-            results += run(ready, together(runs))
+        for group in batched(zip(problems, starts, fits, as_tables, strict=True), max(int(limit / max(*sizes, 1)), 1)):
+            results += run(ready, together([procedure(*_prepared(*member)) for member in group]))
     return results
 
 
 def model_of(problem: Problem, weights: Weights, history: Sequence[Progress], **flags: bool) -> LinearModel:
     data, settings = problem.data, problem.settings
-    summary = Summary(problem.scope.examples, data.left_out, problem.scope.shards, tuple(history), **flags)
+    sizes = problem.scope.examples, data.left_out, problem.scope.shards
+    summary = Summary(*sizes, tuple(history), start_penalty=problem.start_penalty, **flags)
     return LinearModel(data.spark, settings.kind, data.space, weights, settings.describe(), summary)
 
 
@@ -134,28 +144,33 @@ def _broadcast_size(data: TrainingSet, settings: Settings, start: Weights) -> fl
     if data.features is None or isinstance(start, TableWeights):
         return math.inf
     width = len(data.features) + np.count_nonzero(~np.isin(start.features, data.features))
-    copies = max(data.split_shards, 1) if settings.optimizer == LOCAL_SGD else 1
-    wave = BROADCAST_VALUES.of(data.spark) // max(width, 1)
-    return width * (min(copies, wave) if copies <= _MOST_WAVES * wave else copies)
+    if settings.optimizer != LOCAL_SGD or not data.split_shards:
+        return width
+    limit = BROADCAST_VALUES.of(data.spark)
+    cells = data.split_cells if data.space.sparse and not settings.needs_whole_model else width * data.split_shards
+    return max(width, min(cells, limit)) if cells <= _MOST_WAVES * limit else cells
 
 
-def _check(data: TrainingSet, fit: Fit, as_table: bool) -> None:
-    if fit.settings.optimizer not in data.optimizers:
+def _check(data: TrainingSet, fit: Fit) -> None:
+    if not {fit.settings.optimizer, fit.settings.layout} & data.optimizers:
         raise ValueError(f"the training set was not laid out for {fit.settings.optimizer}")
     if fit.label not in data.labels:
         raise ValueError(f"the training set has no label {fit.label!r}")
-    if not fit.settings.rule.elementwise and (data.space.sparse or as_table):
-        raise ValueError(f"rule {fit.settings.rule.name!r} needs dense features and a model that can be broadcast")
-
-
-def _problem(data: TrainingSet, fit: Fit) -> Problem:
-    problem = Problem(data, fit.settings, fit.scope or data.scope, data.labels.index(fit.label))
-    if fit.settings.optimizer == MINIBATCH:
-        return problem
-    start = as_weights(fit.start, data.space)
-    if not fit.settings.rule.elementwise:
-        start = covering(start, data, as_table=False)
-    return replace(problem, start_penalty=start.total(fit.settings.penalty))
+
+
+def _prepared(problem: Problem, start: Weights, fit: Fit, as_table: bool) -> tuple[Problem, Weights, Fit]:
+    """Give the model all its weights, and note the penalty that it started with."""
+    data, settings = problem.data, fit.settings
+    if isinstance(settings.loss, ModelLoss) and not data.space.sparse:
+        start = as_array(start, data.spark)
+        positions = np.arange(start.features.max(initial=-1) + 1 or data.space.dimension, dtype=np.int32)
+        weights = ArrayWeights(positions, start.at(positions))
+    else:
+        weights = covering(start, data, as_table=as_table)
+    if settings.optimizer == MINIBATCH:
+        return problem, weights, fit
+    penalty = fit.resume.summary.start_penalty if fit.resume else weights.total(settings.penalty)
+    return replace(problem, start_penalty=penalty), weights, fit
 
 
 def _descend(problem: Problem, weights: Weights, fit: Fit) -> Procedure[LinearModel]:

@@ -23,7 +23,7 @@ class Tally(NamedTuple):
     :param rows: examples drawn.
     :param loss: their summed loss at the weights that entered the sweep.
     :param running_loss: the sweep's part of the loss that a local optimizer reports.
-    :param shards: shards that took part in a tiny-batch mean.
+    :param shards: shards that took part in a tiny-batch mean; in a gradient sum, the blocks of the first shard.
     """
 
     rows: float = 0.0
@@ -47,10 +47,9 @@ def sum_gradient(
 ) -> tuple[np.ndarray, Tally]:
     """Sum gradient and loss over the drawn rows."""
     block = block.take(draw(block, settings, iteration, step))
-    margins, labels = block.matrix.margins(weights), block.labels[target]
-    loss = settings.loss.value(margins, labels).sum()
-    gradient = block.matrix.gradient(settings.loss.slope(margins, labels))
-    return gradient, Tally(len(block), loss, loss if block.shard_id == first_shard else 0.0)
+    loss, gradient = settings.loss.totals(block.matrix, block.labels[target], weights)
+    is_first = block.shard_id == first_shard
+    return gradient, Tally(len(block), loss, loss if is_first else 0.0, float(is_first))
 
 
 def step_whole_shards(
@@ -84,13 +83,12 @@ def step_whole_shards(
 
 
 def step_tiny_batches(
-    block: Block, weights: np.ndarray, *, settings: Settings, target: int, iteration: int
+    block: Block, weights: np.ndarray, *, settings: Settings, target: int, iteration: int, passed: dict
 ) -> tuple[np.ndarray, Tally]:
     """Let every batch that lies wholly in the block take its local steps. The shares of a shard's batches add to 1."""
-    block = block.take(draw(block, settings, iteration))
+    block, sizes, shares = cut_batches(block, settings, iteration, passed)
     if not len(block):
         return np.zeros_like(weights), Tally()
-    sizes, shares = (_cut_piece if block.is_split else _cut_whole_shards)(block, settings.batch_size)
     batches, labels = block.matrix.grouped(sizes), block.labels[target]
     batch_rows = np.repeat(sizes, sizes)
     margins = block.matrix.margins(weights)
@@ -109,6 +107,23 @@ def step_tiny_batches(
     return batches.fold(local - idle, shares), tally
 
 
+def cut_batches(block: Block, settings: Settings, iteration: int, passed: dict) -> tuple[Block, np.ndarray, np.ndarray]:
+    """The block's drawn rows, and the size and share of each batch. A batch that goes on elsewhere has share 0."""
+    block = block.take(draw(block, settings, iteration))
+    if not block.is_split or not len(block):
+        return block, *_cut_whole_shards(block, settings.batch_size)
+    place = advance(passed, (iteration, block.shard_id), block.place, len(block))
+    sizes, is_whole = cut_run(place, len(block), block.shard_rows, settings.batch_size)
+    return block, sizes, is_whole / -(-block.shard_rows // settings.batch_size)
+
+
+def advance(passed: dict, shard: tuple, piece_place: int, rows: int) -> int:
+    """Count a task through a piece of a shard, whose blocks it meets in order: return the place of the next rows."""
+    place = passed.get((shard, piece_place), piece_place)
+    passed[shard, piece_place] = place + rows
+    return place
+
+
 def cut_run(place: int, rows: int, shard_rows: int, batch_size: int) -> tuple[np.ndarray, np.ndarray]:
     """Cut a shard's rows from ``place`` on: how many of them each batch has, and whether that is the whole batch."""
     starts = np.arange(place - place % batch_size, place + rows, batch_size)
@@ -117,12 +132,6 @@ def cut_run(place: int, rows: int, shard_rows: int, batch_size: int) -> tuple[np
     return sizes, sizes == ends - starts
 
 
-def _cut_piece(block: Block, batch_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The size and the share of each batch in a piece of a split shard. A batch that goes on elsewhere has share 0."""
-    sizes, is_whole = cut_run(block.place, len(block), block.shard_rows, batch_size)
-    return sizes, is_whole / -(-block.shard_rows // batch_size)
-
-
 def _cut_whole_shards(block: Block, batch_size: int) -> tuple[np.ndarray, np.ndarray]:
     """The size of each batch, and its share in its shard's mean."""
     counts = -(-block.shard_sizes // batch_size)

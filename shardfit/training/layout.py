@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -17,9 +18,9 @@ from shardfit.functions.draws import draw_key
 from shardfit.functions.vectors import FeatureSpace
 from shardfit.limits import BLOCK_VALUES, BROADCAST_VALUES, BURST_BYTES, SHARD_VALUES
 from shardfit.sources.examples import Examples, NoExamplesError
-from shardfit.training.blocks import BLOCK_SCHEMA, PARTITION_SHIFT, pack_partition
+from shardfit.training.blocks import BLOCK_SCHEMA, PARTITION_SHIFT, pack_as_shard, pack_partition, pack_unsorted
 from shardfit.training.placement import arrange_shards, partitions_for
-from shardfit.training.settings import MINIBATCH, OPTIMIZERS, TINY_BATCH
+from shardfit.training.settings import MINIBATCH, OPTIMIZERS, SINGLE_LOCAL_STEP, TINY_BATCH
 from shardfit.training.transport import UNMEASURED_BATCH_BYTES, arrow_batches, in_bursts
 
 log = logging.getLogger(__name__)
@@ -37,7 +38,7 @@ _BLOCK_TOTALS = (
     "sum(numbers) AS numbers",
     f"count_if(block_id % {1 << PARTITION_SHIFT} = 0) AS partitions",
     "min(shard_id) AS first_shard",
-    "sum(if(is_split, 0, shards)) AS whole_shards",
+    "sum(if(is_split, 0, size(shard_ids))) AS whole_shards",
     "count_if(is_split) AS split_blocks",
 )
 
@@ -72,6 +73,7 @@ class TrainingSet:
     :param keyed: whether the blocks are partitioned by ``block_id``, so that joining to them does not move them.
     :param moments: the sums of :mod:`shardfit.training.moments`, kept for later fits.
     :param batchings: the blocks of :mod:`shardfit.training.seams`, kept for later iterations.
+    :param work: counts the ``sweeps`` that have run over the set and its keyed copies.
     """
 
     blocks: DataFrame
@@ -84,6 +86,7 @@ class TrainingSet:
     split_shards: int = 0
     split_blocks: int = 0
     keyed: bool = False
+    work: Counter = field(default_factory=Counter, repr=False)
     moments: dict = field(default_factory=dict, init=False, repr=False)
     batchings: dict = field(default_factory=dict, init=False, repr=False)
 
@@ -104,7 +107,9 @@ class TrainingSet:
     @cached_property
     def features(self) -> np.ndarray | None:
         """The sorted features that occur in the examples, or None if they are too many to broadcast."""
-        limit = BROADCAST_VALUES.of(self.spark)
+        return self.features_up_to(BROADCAST_VALUES.of(self.spark))
+
+    def features_up_to(self, limit: int) -> np.ndarray | None:
         if self.space.sparse:
             features = np.sort(self.feature_table().limit(limit + 1).toArrow()["feature_index"].to_numpy())
         else:
@@ -122,6 +127,22 @@ class TrainingSet:
         """The sorted ids of the split shards. Ask only after checking ``split_shards``."""
         return np.sort(self.blocks.where("is_split").select("shard_id").distinct().toArrow()["shard_id"].to_numpy())
 
+    @cached_property
+    def split_cells(self) -> int:
+        """How many weights the local models of all split shards have, if each holds only the features that it uses."""
+        return self._used_by_split_shards().count()
+
+    @cached_property
+    def split_features(self) -> list[np.ndarray]:
+        """The sorted features of each split shard, by ascending id. Ask only after checking ``split_cells``."""
+        used = self._used_by_split_shards().groupBy("shard_id").agg(F.collect_list("feature_index").alias("features"))
+        fetched = used.toArrow()
+        by_shard = dict(zip(fetched["shard_id"].to_pylist(), (row.values for row in fetched["features"]), strict=True))
+        return [np.sort(np.asarray(by_shard.get(shard, []), np.int32)) for shard in self.split_shard_ids.tolist()]
+
+    def _used_by_split_shards(self) -> DataFrame:
+        return self.blocks.where("is_split").select("shard_id", F.explode("columns").alias("feature_index")).distinct()
+
     def keyed_copy(self, partitions: int | None = None) -> TrainingSet:
         """Cache the blocks again, partitioned by ``block_id``."""
         partitions = partitions or self.partitions
@@ -133,17 +154,18 @@ class TrainingSet:
 def training_set(examples: Examples, optimizers: Collection[str] = OPTIMIZERS) -> TrainingSet:
     """Cache the usable examples in the cheapest layout that serves the given optimizers.
 
-    For ``minibatch`` alone, rows are packed where they are read. So are examples without a ``shard_id`` column: each
-    partition is then a shard, in the order read, and one that exceeds the size of a whole shard makes several.
+    For ``minibatch`` and a single linear local step (see ``Settings.layout``), rows are packed where they are read.
+    So are examples without a ``shard_id`` column: each partition of any size is then one shard, in the order read.
 
     :raises NoExamplesError: if no example is usable.
     """
-    spark = examples.rows.sparkSession
     optimizers = frozenset(optimizers) | {MINIBATCH}
     if optimizers == {MINIBATCH}:
-        return _as_read(examples, optimizers, BLOCK_VALUES.of(spark))
+        return _as_read(examples, optimizers)
     if "shard_id" not in examples.rows.columns:
-        return _as_read(examples, optimizers, SHARD_VALUES.of(spark))
+        return _by_partition(examples, optimizers)
+    if optimizers == {MINIBATCH, SINGLE_LOCAL_STEP}:
+        return _as_read(examples, optimizers)
     return _by_shard(examples, optimizers)
 
 
@@ -152,9 +174,8 @@ def parted_training_set(examples: Examples, part: Column) -> tuple[TrainingSet,
 
     Returns the set and the number of examples in each part, in the parts' order; see :meth:`Scope.of`.
     """
-    spark = examples.rows.sparkSession
     rows, observation = _usable_rows(examples.sharded_by(part))
-    blocks = _packed(rows.withColumn("is_split", F.lit(True)).sortWithinPartitions("shard_id"), BLOCK_VALUES.of(spark))
+    blocks = _packed(rows.withColumn("is_split", F.lit(True)).sortWithinPartitions("shard_id"))
     parts = _cache(blocks, examples.space, by=["shard_id"])
     sizes = {row.shard_id: row.examples for row in sorted(parts)}
     totals = {name: sum(row[name] for row in parts) for name in ("examples", "blocks", "numbers", "partitions")}
@@ -162,9 +183,21 @@ def parted_training_set(examples: Examples, part: Column) -> tuple[TrainingSet,
     return _finish(examples, frozenset({MINIBATCH}), blocks, summary, observation.get["left_out"]), sizes
 
 
-def _as_read(examples: Examples, optimizers: frozenset[str], block_values: int) -> TrainingSet:
+def _as_read(examples: Examples, optimizers: frozenset[str]) -> TrainingSet:
+    rows, observation = _usable_rows(examples)
+    has_shards = SINGLE_LOCAL_STEP in optimizers
+    shard = "shard_id" if has_shards else "0L AS shard_id"
+    blocks = _packed(rows.selectExpr(shard, "false AS is_split", *_CONTENT), pack_unsorted)
+    (summary,) = _cache(blocks, examples.space)
+    shards = blocks.select(F.explode("shard_ids")).distinct().count() if has_shards else 1
+    summary = Row(**summary.asDict() | {"whole_shards": shards})
+    return _finish(examples, optimizers, blocks, summary, observation.get["left_out"])
+
+
+def _by_partition(examples: Examples, optimizers: frozenset[str]) -> TrainingSet:
     rows, observation = _usable_rows(examples)
-    blocks = _packed(rows.selectExpr("0L AS shard_id", "true AS is_split", *_CONTENT), block_values, own_shards=True)
+    pack = partial(pack_as_shard, shard_values=SHARD_VALUES.of(rows.sparkSession))
+    blocks = _packed(rows.selectExpr("0L AS shard_id", "false AS is_split", *_CONTENT), pack)
     (summary,) = _cache(blocks, examples.space)
     return _finish(examples, optimizers, blocks, summary, observation.get["left_out"])
 
@@ -175,7 +208,7 @@ def _by_shard(examples: Examples, optimizers: frozenset[str]) -> TrainingSet:
         marked.persist()
     try:
         rows, stored_rows = arrange_shards(marked, examples.space, ordered=TINY_BATCH in optimizers)
-        blocks = _packed(rows, BLOCK_VALUES.of(marked.sparkSession))
+        blocks = _packed(rows)
         (summary,) = _cache(blocks, examples.space)
     finally:
         if examples.costly:
@@ -203,10 +236,10 @@ def _usable_rows(examples: Examples) -> tuple[DataFrame, Observation]:
     return observed.where("usable").drop("usable"), observation
 
 
-def _packed(rows: DataFrame, block_values: int, own_shards: bool = False) -> DataFrame:
-    burst_bytes = BURST_BYTES.of(rows.sparkSession)
+def _packed(rows: DataFrame, pack: Callable = pack_partition) -> DataFrame:
+    block_values, burst_bytes = BLOCK_VALUES.of(rows.sparkSession), BURST_BYTES.of(rows.sparkSession)
     return rows.select("shard_id", "is_split", *_CONTENT).mapInArrow(
-        lambda batches: in_bursts(pack_partition(batches, block_values, own_shards), burst_bytes), BLOCK_COLUMNS
+        lambda batches: in_bursts(pack(iter(batches), block_values), burst_bytes), BLOCK_COLUMNS
     )
 
 

@@ -6,6 +6,8 @@ matrix has cells only for the features that a run uses, so local models cost no
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -40,6 +42,14 @@ class DenseMatrix:
         height, width = self.values.shape
         return pa.ListArray.from_arrays(_offsets(np.full(height, width)), self.values.ravel())
 
+    @property
+    def operand(self) -> np.ndarray:
+        """The matrix as a supplied loss gets it."""
+        return self.values
+
+    def runs(self, sizes: np.ndarray) -> Iterator[DenseMatrix]:
+        return (DenseMatrix(self.values[start : start + size]) for start, size in zip(run_starts(sizes), sizes))
+
     def take(self, keep: np.ndarray) -> DenseMatrix:
         return DenseMatrix(self.values.compress(keep, axis=0))
 
@@ -90,6 +100,9 @@ class LongDenseGroups(DenseGroups):
 class SparseMatrix:
     """Entries ``(row, slot, value)`` ordered by slot, then row. A slot is a position in the sorted ``columns``."""
 
+    # Makes NumPy leave ``array @ matrix`` to this class.
+    __array_ufunc__ = None
+
     def __init__(self, height: int, columns: np.ndarray, rows: np.ndarray, slots: np.ndarray, values: np.ndarray):
         self.height = height
         self.columns = columns
@@ -113,6 +126,22 @@ class SparseMatrix:
         lists = [pa.ListArray.from_arrays(offsets, part[order]) for part in (self.columns[self.slots], self.values)]
         return pa.StructArray.from_arrays(lists, ["indices", "vals"])
 
+    @property
+    def operand(self) -> SparseMatrix:
+        """The matrix as a supplied loss gets it."""
+        return self
+
+    def widened(self, columns: np.ndarray) -> SparseMatrix:
+        """The same entries among more columns."""
+        slots = np.searchsorted(columns, self.columns)[self.slots]
+        return SparseMatrix(self.height, columns, self.rows, slots, self.values)
+
+    def runs(self, sizes: np.ndarray) -> Iterator[SparseMatrix]:
+        runs = np.repeat(np.arange(len(sizes)), sizes)[self.rows]
+        entries = np.split(np.argsort(runs, kind="stable"), np.cumsum(np.bincount(runs, minlength=len(sizes))))
+        for start, size, own in zip(run_starts(sizes), sizes, entries):
+            yield SparseMatrix(size, self.columns, self.rows[own] - start, self.slots[own], self.values[own])
+
     def take(self, keep: np.ndarray) -> SparseMatrix:
         kept = np.flatnonzero(keep[self.rows])
         rows = (np.cumsum(keep) - 1)[self.rows[kept]]
@@ -124,6 +153,8 @@ class SparseMatrix:
     def gradient(self, slopes: np.ndarray) -> np.ndarray:
         return _sums(self.slots, self.values * slopes[self.rows], len(self.columns))
 
+    __matmul__, __rmatmul__ = margins, gradient
+
     def grouped(self, sizes: np.ndarray) -> SparseGroups:
         return SparseGroups(self, sizes)
 

@@ -1,27 +1,39 @@
 """Least squares from one scan.
 
-The squared loss and its gradient over all rows depend on the data only through the sums of ``x·xᵀ``, ``x·y`` and
-``y²``. For narrow dense features one sweep collects these, and any number of full-batch iterations, penalties and
-warm starts then needs no further scan. The iterates are those of a sweep per iteration, up to rounding.
+The squared loss and its gradient over all rows depend on the data ``A = [X, y]`` only through its second moments
+``AᵀA``. For narrow dense features one scan collects these, and any number of full-batch iterations, penalties and warm
+starts then needs no further scan.
+
+The moments are held as the triangular factor ``R`` of a QR decomposition, with ``RᵀR = AᵀA``. Summing the products
+themselves would square the data, and a small loss beside large targets would vanish in their rounding. With the
+factor, residuals are formed before they are squared, so the results are as accurate as those of a sweep.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from shardfit.limits import BROADCAST_VALUES
 from shardfit.training.blocks import Block
 from shardfit.training.layout import TrainingSet
 from shardfit.training.objectives import SQUARED
 from shardfit.training.settings import MINIBATCH, Settings
-from shardfit.training.sweeps import Summation, sum_over_blocks
+from shardfit.training.transport import BLOCK_BATCH_BYTES, arrow_batches
 
 # Up to this many features, a row's products cost less than reading the row once more.
 _WIDEST = 256
 
+# How many tasks' factors are merged in one place.
+_FAN_IN = 32
+
+_FACTORS = "selection long, factor binary"
+
 # The SQL condition that selects the blocks, and the position of the target among the labels.
 Selection = tuple[str, int]
 
@@ -34,22 +46,52 @@ def moments_suffice(data: TrainingSet, settings: Settings) -> bool:
 
 
 def collect_moments(data: TrainingSet, selections: Iterable[Selection]) -> None:
-    """Fill ``data.moments`` with the matrix ``Σ [x, y]·[x, y]ᵀ`` of every selection that it lacks."""
+    """Fill ``data.moments`` with the factor of every selection that it lacks."""
     side = data.space.dimension + 1
     missing = sorted(set(selections) - set(data.moments))
-    for group in batched(missing, max(1, BROADCAST_VALUES.of(data.spark) // side**2)):
-        summations = [Summation(_add_moments, target, side**2, (data.blocks,), where) for where, target in group]
-        for selection, sums in zip(group, sum_over_blocks(data, summations), strict=True):
-            data.moments[selection] = sums.reshape(side, side)
+    for group in batched(missing, max(1, BROADCAST_VALUES.of(data.spark) // (_FAN_IN * side**2))):
+        data.moments.update((group[position], factor) for position, factor in _factors(data, group, side).items())
 
 
-def squared_loss_sums(moments: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
+def squared_loss_sums(factor: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
     """The summed gradient and the summed loss at ``weights``."""
-    residual_weights = np.append(weights, -1.0)
-    products = moments @ residual_weights
-    return products[:-1], abs(float(products @ residual_weights)) / 2.0
+    residuals = factor @ np.append(weights, -1.0)
+    return residuals @ factor[:, :-1], float(residuals @ residuals) / 2.0
+
+
+def _factors(data: TrainingSet, selections: Sequence[Selection], side: int) -> dict[int, np.ndarray]:
+    targets = [target for _, target in selections]
+
+    def rows_of_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            for at, meets in enumerate(batch["meets"].to_pylist()):
+                block = Block.unpack(batch, at)
+                for position in np.flatnonzero(meets).tolist():
+                    yield position, np.column_stack([block.matrix.values, block.labels[targets[position]]])
+
+    def rows_of_factors(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        return ((row["selection"], np.frombuffer(row["factor"]).reshape(-1, side)) for row in rows)
+
+    meets = F.expr(f"array({', '.join(condition for condition, _ in selections)})")
+    factors = data.blocks.withColumn("meets", meets).mapInArrow(lambda rows: _packed(rows_of_blocks(rows)), _FACTORS)
+    tasks = data.partitions
+    while tasks > _FAN_IN:
+        tasks = math.ceil(tasks / _FAN_IN)
+        factors = factors.repartition(tasks).mapInArrow(lambda rows: _packed(rows_of_factors(rows)), _FACTORS)
+    data.work["sweeps"] += 1
+    with arrow_batches(data.spark, BLOCK_BATCH_BYTES):
+        return _merged(rows_of_factors(factors.toArrow().to_batches()))
+
+
+def _merged(parts: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    """A factor stands for the rows that it was made of, so it is simply stacked with further rows or factors."""
+    factors: dict[int, np.ndarray] = {}
+    for position, rows in parts:
+        factors[position] = np.linalg.qr(np.vstack([factors.get(position, rows[:0]), rows]), mode="r")
+    return factors
 
 
-def _add_moments(block: Block, target: int, sums: np.ndarray) -> None:
-    rows = np.column_stack([block.matrix.values, block.labels[target]])
-    sums += (rows.T @ rows).ravel()
+def _packed(parts: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    for position, factor in _merged(parts).items():
+        yield pa.record_batch({"selection": [position], "factor": [factor.tobytes()]})

@@ -8,6 +8,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
+from shardfit.training.matrices import DenseMatrix, SparseMatrix
+
+Totals = tuple[float, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Loss:
@@ -23,6 +27,11 @@ class Loss:
     slope: Callable[[np.ndarray, np.ndarray], np.ndarray] = field(repr=False)
     binary: bool = False
 
+    def totals(self, matrix: DenseMatrix | SparseMatrix, labels: np.ndarray, weights: np.ndarray) -> Totals:
+        """The summed loss and gradient of some rows."""
+        margins = matrix.margins(weights)
+        return self.value(margins, labels).sum(), matrix.gradient(self.slope(margins, labels))
+
     def for_class(self, positive: float) -> Loss:
         """This binary loss for labels of many classes: ``positive`` against the rest."""
         return Loss(
@@ -33,6 +42,33 @@ class Loss:
         )
 
 
+@dataclass(frozen=True)
+class ModelLoss:
+    """Any loss of a row's features, its label and all the weights.
+
+    The model is as long as the starting weights, so it may hold, say, one vector per class.
+
+    :param sums: ``(X, labels, weights) -> (summed loss, summed gradient)`` for one or more rows. Dense features come
+        as an array with a row per example. Sparse ones come as a :class:`~shardfit.training.matrices.SparseMatrix`
+        with a column per weight, which supports ``X @ weights`` and ``slopes @ X`` and shows its entries.
+    :param binary: whether labels are the classes 0 and 1.
+    """
+
+    name: str
+    sums: Callable[[np.ndarray | SparseMatrix, np.ndarray, np.ndarray], Totals] = field(repr=False)
+    binary: bool = False
+
+    def totals(self, matrix: DenseMatrix | SparseMatrix, labels: np.ndarray, weights: np.ndarray) -> Totals:
+        if not len(labels):
+            return 0.0, np.zeros_like(weights)
+        loss, gradient = self.sums(matrix.operand, labels, weights)
+        return loss, np.reshape(gradient, weights.shape)
+
+    def for_class(self, positive: float) -> ModelLoss:
+        """This binary loss for labels of many classes: ``positive`` against the rest."""
+        return ModelLoss(self.name, lambda x, labels, w: self.sums(x, (labels == positive).astype(float), w), True)
+
+
 def _inverse_sqrt(step_size: float, count: int) -> float:
     return step_size / math.sqrt(count)
 
@@ -44,9 +80,9 @@ class UpdateRule:
     :param step: ``(weights, gradient, rate, reg_param) -> new weights``.
     :param penalty: ``(weights, reg_param) -> each weight's part of the penalty``.
     :param rate: ``(step_size, step count) -> rate``; by default ``step_size / sqrt(count)``.
-    :param elementwise: whether each weight is treated alike and on its own. Sparse features and models that are too
-        large to broadcast need this, as no task sees all their weights. Any other rule gets dense arrays whose last
-        axis is a whole model.
+    :param elementwise: whether each weight is treated alike and on its own, so that a task needs only the weights of
+        its rows. Any other rule gets arrays whose last axis is a whole model. For sparse data, that is the features
+        that occur or have a starting weight, in ascending order.
     """
 
     name: str

@@ -14,18 +14,20 @@ With ``n`` examples in ``P`` shards, sample fraction ``f`` and ``K`` local steps
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial, reduce
-from typing import NamedTuple
+from types import ModuleType
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from shardfit.training.kernels import Tally, step_tiny_batches, step_whole_shards, sum_gradient
+from shardfit.training import kernels, whole_models
+from shardfit.training.kernels import Tally, sum_gradient
 from shardfit.training.layout import Scope, TrainingSet
 from shardfit.training.moments import squared_loss_sums
-from shardfit.training.objectives import SQUARED
+from shardfit.training.objectives import SQUARED, ModelLoss
 from shardfit.training.seams import batched_blocks
 from shardfit.training.settings import LOCAL_SGD, MINIBATCH, TINY_BATCH, Settings
 from shardfit.training.sweeps import Procedure, Sweep, together
@@ -60,20 +62,27 @@ class Problem:
     start_penalty: float = 0.0
     _kernels: dict = field(default_factory=dict, init=False, repr=False)
 
+    @property
+    def local_kernels(self) -> ModuleType:
+        """The usual kernels see the weights of a block's columns, which are a whole model if it has one per column."""
+        sees_all = not self.data.space.sparse and not isinstance(self.settings.loss, ModelLoss)
+        return whole_models if self.settings.needs_whole_model and not sees_all else kernels
+
     def sweep(
         self,
         kernel: Callable,
         weights: Weights,
         only: str | None = None,
         sources: tuple[DataFrame, ...] = (),
-        **arguments: float,
+        **arguments: Any,
     ) -> Procedure[tuple[Weights, Tally]]:
         """Sum a kernel over the fit's blocks, or over those of them that meet the condition ``only``."""
         if kernel not in self._kernels:
             self._kernels[kernel] = PickledOnce(partial(kernel, settings=self.settings, target=self.target))
         bound = partial(self._kernels[kernel], **arguments)
         condition = self.scope.condition if only is None else f"({self.scope.condition}) AND {only}"
-        [(vector, tallies)] = yield [Sweep(bound, weights, sources or (self.data.blocks,), condition)]
+        whole_model = self.local_kernels is whole_models
+        [(vector, tallies)] = yield [Sweep(bound, weights, sources or (self.data.blocks,), condition, whole_model)]
         return vector, Tally(*tallies)
 
     def gradient_sum(
@@ -88,11 +97,23 @@ class Problem:
         arguments = {"first_shard": self.scope.first_shard, "iteration": iteration, "step": step}
         return (yield from self.sweep(sum_gradient, weights, only, **arguments))
 
-    def idle_models(self, weights: Weights, iteration: int) -> Iterator[Weights]:
-        """The model after each local step with a zero gradient."""
-        for step in range(1, self.settings.local_steps + 1):
-            weights = weights.apply(partial(self.settings.idle, iteration=iteration, step=step))
-            yield weights
+    def idle_penalties(self, weights: Weights, iteration: int, steps: int) -> float:
+        """The summed penalties of the models after each of the first ``steps`` local steps with a zero gradient."""
+        settings = self.settings
+
+        def penalties(values: np.ndarray) -> np.ndarray:
+            total = 0.0
+            for step in range(1, steps + 1):
+                values = settings.idle(values, iteration, step)
+                total = total + settings.penalty(values)
+            return total
+
+        return weights.total(penalties) if steps else 0.0
+
+    def idle(self, iteration: int, steps: int) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that takes the first ``steps`` local steps with a zero gradient."""
+        settings = self.settings
+        return partial(reduce, lambda values, step: settings.idle(values, iteration, step), range(1, steps + 1))
 
 
 def minibatch(problem: Problem, weights: Weights, iteration: int) -> Procedure[Outcome]:
@@ -116,17 +137,15 @@ def local_sgd(problem: Problem, weights: Weights, iteration: int) -> Procedure[O
     if data.split_shards < shards:
         arguments = {"first_shard": problem.scope.first_shard, "iteration": iteration, "batch": batch}
         whole = "NOT is_split" if data.split_shards else None
-        parts.append(problem.sweep(step_whole_shards, weights, whole, **arguments))
+        parts.append(problem.sweep(problem.local_kernels.step_whole_shards, weights, whole, **arguments))
     if data.split_shards:
         parts.append(_step_split_shards(problem, weights, iteration, batch))
     departures, tallies = zip(*(yield from together(parts)), strict=True)
     tally = reduce(Tally.plus, tallies)
 
-    penalties = problem.start_penalty
-    for step, idle in enumerate(problem.idle_models(weights, iteration), 1):
-        if step < settings.local_steps:
-            penalties += idle.total(settings.penalty)
-    moved = idle.apply(lambda base, *sums: base + sum(sums) / shards, *departures)
+    penalties = problem.start_penalty + problem.idle_penalties(weights, iteration, settings.local_steps - 1)
+    idle = problem.idle(iteration, settings.local_steps)
+    moved = weights.apply(lambda w, *sums: idle(w) + sum(sums) / shards, *departures)
     return Outcome(moved, (tally.running_loss + penalties) / settings.local_steps, tally)
 
 
@@ -135,9 +154,10 @@ def _step_split_shards(
 ) -> Procedure[tuple[Weights, Tally]]:
     """Compute for the split shards what :func:`~shardfit.training.kernels.step_whole_shards` does for whole ones."""
     total, tally = None, Tally()
-    for local, only in weights.per_shard(problem.data):
+    full_width = problem.settings.needs_whole_model or not problem.data.space.sparse
+    for local, only in weights.per_shard(problem.data, full_width):
         departure, wave_tally = yield from _step_wave(problem, weights, local, only, iteration, batch)
-        total = departure if total is None else total.apply(np.add, departure)
+        total = departure if total is None else weights.apply(lambda _, old, new: old + new, total, departure)
         tally = tally.plus(wave_tally)
     return total, tally
 
@@ -146,18 +166,23 @@ def _step_wave(
     problem: Problem, weights: Weights, local: Weights, only: str, iteration: int, batch: float
 ) -> Procedure[tuple[Weights, Tally]]:
     settings = problem.settings
-    entering, running_loss, idle = Tally(), 0.0, weights
-    for step, next_idle in enumerate(problem.idle_models(weights, iteration), 1):
+    entering, running_loss = Tally(), 0.0
+    for step in range(1, settings.local_steps + 1):
         gradients, tally = yield from problem.gradient_sum(local, iteration, step, only)
         running_loss += tally.running_loss / batch
         if step == 1:
             entering = tally
-        else:
-            first = local.of_shard(problem.scope.first_shard)
-            running_loss += first.total(lambda v, base: settings.penalty(v) - settings.penalty(base), idle)
+        elif tally.shards:
+            excess = partial(_excess_penalty, settings, problem.idle(iteration, step - 1))
+            running_loss += local.of_shard(problem.scope.first_shard).total(excess, weights)
         local = local.apply(lambda v, g, step=step: settings.update(v, g / batch, iteration, step), gradients)
-        idle = next_idle
-    return local.apply(np.subtract, idle).sum_over_shards(), entering._replace(running_loss=running_loss)
+    last_idle = problem.idle(iteration, settings.local_steps)
+    departures = local.apply(lambda v, w: v - last_idle(w), weights)
+    return departures.sum_over_shards(), entering._replace(running_loss=running_loss)
+
+
+def _excess_penalty(settings: Settings, idle: Callable, local: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    return settings.penalty(local) - settings.penalty(idle(shared))
 
 
 def tiny_batch(problem: Problem, weights: Weights, iteration: int) -> Procedure[Outcome]:
@@ -168,14 +193,15 @@ def tiny_batch(problem: Problem, weights: Weights, iteration: int) -> Procedure[
     """
     settings = problem.settings
     sources = batched_blocks(problem.data, settings, iteration)
-    departure, tally = yield from problem.sweep(step_tiny_batches, weights, sources=sources, iteration=iteration)
+    kernel = problem.local_kernels.step_tiny_batches
+    # Every task gets its own copy of ``passed``, in which it counts through its blocks.
+    departure, tally = yield from problem.sweep(kernel, weights, sources=sources, iteration=iteration, passed={})
     shards = round(tally.shards)
     if not shards:
         return Outcome(weights, None, tally)
-    penalties = problem.start_penalty
-    for idle in problem.idle_models(weights, iteration):
-        penalties += idle.total(settings.penalty)
-    moved = idle.apply(lambda base, total: base + total / shards, departure)
+    penalties = problem.start_penalty + problem.idle_penalties(weights, iteration, settings.local_steps)
+    idle = problem.idle(iteration, settings.local_steps)
+    moved = weights.apply(lambda w, total: idle(w) + total / shards, departure)
     return Outcome(moved, tally.running_loss / shards + penalties / settings.local_steps, tally)
 
 

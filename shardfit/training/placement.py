@@ -1,7 +1,8 @@
 """Where the rows of each shard go before they are packed for a local optimizer.
 
-A small shard is gathered whole, so that one task can take all its local steps. A large one is split over blocks and
-tasks, however skewed the shards or their row ids are. Rows are shuffled at most once.
+A shard that fits a task is gathered whole, so that one task can take all its local steps. One that is too large, or
+that would keep the other tasks waiting, is split over blocks and tasks, however skewed the shards or their row ids
+are. Rows are shuffled at most once.
 """
 
 from __future__ import annotations
@@ -21,20 +22,25 @@ from shardfit.training.blocks import ROW_OVERHEAD
 # Every partition may hold a piece of this many split shards. More would cut its blocks into crumbs.
 _MOST_PIECES = 256
 
+# A shard within a task's even share of the examples stays whole up to this multiple of the usual limit.
+_EVEN_SHARD_FACTOR = 8
+
 
 def arrange_shards(marked: DataFrame, space: FeatureSpace, ordered: bool) -> tuple[DataFrame, int]:
     """Place the ``usable`` rows, sort them by shard and add ``is_split``. Also returns the number of all rows.
 
     :param ordered: keep each shard in ``row_id`` order, within and across partitions, as tiny batches need.
     """
-    sizes = checkpointed(_shard_sizes(marked, space))
-    stored_rows, numbers, shards, large = sizes.selectExpr(
-        "sum(rows)", "sum(numbers)", "count(*)", "count_if(is_split)"
-    ).first()
+    spark, sizes = marked.sparkSession, checkpointed(_shard_sizes(marked, space))
+    totals = sizes.selectExpr("sum(rows)", "sum(numbers)", "count(*)", "max(numbers)")
+    stored_rows, numbers, shards, largest = totals.first()
     if not stored_rows:
         raise NoExamplesError
 
-    rows, partitions = marked.where("usable"), partitions_for(marked.sparkSession, numbers)
+    rows, partitions, limit = marked.where("usable"), partitions_for(spark, numbers), SHARD_VALUES.of(spark)
+    largest_whole = max(limit, min(_EVEN_SHARD_FACTOR * limit, numbers // partitions))
+    sizes = sizes.withColumn("is_split", F.col("numbers") > largest_whole)
+    large = sizes.where("is_split").count() if largest > largest_whole else 0
     if not large:
         rows = rows.repartition(partitions, "shard_id").withColumn("is_split", F.lit(False))
     elif not ordered and shards <= min(2 * large, _MOST_PIECES):
@@ -58,8 +64,7 @@ def _shard_sizes(marked: DataFrame, space: FeatureSpace) -> DataFrame:
     """Size the shards by all their rows. That is an upper bound, for which dense features need not even be read."""
     width = "greatest(array_size(features.vals), 0)" if space.sparse else space.dimension
     totals = F.expr("count(*) AS rows"), F.expr(f"sum({width} + {ROW_OVERHEAD}) AS numbers")
-    is_split = F.col("numbers") > SHARD_VALUES.of(marked.sparkSession)
-    return marked.groupBy("shard_id").agg(*totals).withColumn("is_split", is_split)
+    return marked.groupBy("shard_id").agg(*totals)
 
 
 def _salt() -> list[Column]:

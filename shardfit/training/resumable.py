@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from shardfit.model import LinearModel
 from shardfit.sources.examples import Examples
 from shardfit.storage import VersionedTable
-from shardfit.training.fitting import Fit, fit_many, require_finite
+from shardfit.training.fitting import Fit, fit_many, require_finite, starting_weights
 from shardfit.training.layout import training_set
 from shardfit.training.settings import Settings
-from shardfit.training.weights import Start
+from shardfit.training.weights import Start, Weights
 
 log = logging.getLogger(__name__)
 
@@ -27,12 +27,16 @@ def train_resumably(
 
     Iteration numbers, rates and draws continue, so the result equals that of a run that never stopped.
 
+    :param start: the starting weights. They need not be given again to carry on.
     :param stop_after: pause once this iteration is saved.
-    :raises ValueError: if the folder holds a fit with other settings or of another number of examples.
+    :raises ValueError: if the folder holds a fit with other settings, starting weights or number of examples.
     """
     spark = examples.rows.sparkSession
     saved = LinearModel.load(spark, folder) if VersionedTable(spark, folder).versions() else None
+    weights = starting_weights(start, examples.space, settings)
+    digest = _digest(spark, weights) if start is not None else saved.summary.start_digest if saved else 0
     if saved is not None:
+        _require_same(folder, {"start": saved.summary.start_digest}, {"start": digest})
         _require_same(folder, saved.settings, settings.describe())
         _require_same(folder, asdict(saved.space), asdict(examples.space))
         log.info("resuming %s after iteration %d", folder, saved.summary.iterations)
@@ -41,15 +45,16 @@ def train_resumably(
         return stop_after is not None and model.summary.iterations >= stop_after
 
     def save(model: LinearModel) -> bool:
-        require_finite(model).save(folder, model.summary.iterations)
+        summary = replace(model.summary, start_digest=digest)
+        replace(require_finite(model), summary=summary).save(folder, summary.iterations)
         return pauses(model)
 
     if saved is not None and pauses(saved):
         return saved
-    with training_set(examples, [settings.optimizer]) as data:
+    with training_set(examples, [settings.layout]) as data:
         if saved is not None:
             _require_same(folder, {"examples": saved.summary.examples}, {"examples": data.scope.examples})
-        return fit_many(data, [Fit(settings, start, resume=saved, after_iteration=save)])[0]
+        return fit_many(data, [Fit(settings, weights, resume=saved, after_iteration=save)])[0]
 
 
 def saved_iterations(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,6 +63,12 @@ def saved_iterations(spark: SparkSession, folder: str) -> DataFrame:
     return weights.select(F.col("version").cast("int").alias("iteration"), "feature_index", "weight")
 
 
+def _digest(spark: SparkSession, weights: Weights) -> int:
+    """A hash of the weights that are not zero, whatever form they were given in."""
+    hashes = F.xxhash64(F.col("feature_index").cast("long"), "weight")
+    return weights.to_table(spark).where("weight != 0").agg(F.bit_xor(hashes)).first()[0] or 0
+
+
 def _require_same(folder: str, saved: Mapping, given: Mapping) -> None:
     changed = [f"{name} was {saved.get(name)}, is {value}" for name, value in given.items() if saved.get(name) != value]
     if changed:

@@ -1,8 +1,9 @@
 """Tiny batches of shards that are split over many blocks.
 
-A block can cut its own batches once it knows how many drawn rows of its shard precede it. That leaves the *seams*,
-batches that straddle two or more blocks. Only their rows are shuffled, fewer than two batches per block, so even a
-fresh sample in every iteration leaves the cached examples where they are.
+A block can cut its own batches once it knows how many drawn rows of its shard precede it. That number is looked up
+only for each *piece*, the run of a shard's blocks in one partition; from there a task counts through its own blocks.
+That leaves the *seams*, batches that straddle two or more blocks. Only their rows are shuffled, fewer than two batches
+per block, so even a fresh sample in every iteration leaves the cached examples where they are.
 """
 
 from __future__ import annotations
@@ -21,21 +22,22 @@ from shardfit.limits import BROADCAST_VALUES
 from shardfit.operators.numbering import sum_before
 from shardfit.storage import checkpointed
 from shardfit.training.blocks import PARTITION_SHIFT, Block
-from shardfit.training.kernels import cut_run, draw
+from shardfit.training.kernels import advance, cut_run, draw
 from shardfit.training.layout import BLOCK_COLUMNS, TrainingSet
 from shardfit.training.matrices import DenseMatrix
 from shardfit.training.settings import Settings
 from shardfit.training.transport import BLOCK_BATCH_BYTES, arrow_batches
 
-# Draws are known in advance, so one scan finds the seams of this many sampled iterations.
+# Draws are known in advance, so one scan finds the seams of up to this many sampled iterations.
 _ITERATIONS_AHEAD = 16
 
+_PIECE = ("shard_id", "piece")
 _PLACE = ("iteration", "place", "shard_rows")
 
 
 def places_fit_broadcast(data: TrainingSet) -> bool:
-    """Whether the places of the split blocks may be broadcast. If not, the training set has to be keyed."""
-    return data.split_blocks * _ITERATIONS_AHEAD * len(_PLACE) <= BROADCAST_VALUES.of(data.spark)
+    """Whether the places of the pieces may be broadcast. If not, the training set has to be keyed."""
+    return _broadcast_iterations(data) > 0
 
 
 def batched_blocks(data: TrainingSet, settings: Settings, iteration: int) -> tuple[DataFrame, ...]:
@@ -45,25 +47,36 @@ def batched_blocks(data: TrainingSet, settings: Settings, iteration: int) -> tup
     sampled = settings.fraction < 1.0
     key, wanted = (settings.batch_size, settings.fraction, settings.seed), iteration if sampled else 1
     if wanted not in data.batchings.get(key, {}):
-        end = min(wanted + _ITERATIONS_AHEAD, settings.iterations + 1) if sampled else wanted + 1
+        ahead = min(_broadcast_iterations(data) or _ITERATIONS_AHEAD, _ITERATIONS_AHEAD)
+        end = min(wanted + ahead, settings.iterations + 1) if sampled else wanted + 1
         data.batchings[key] = _cut_ahead(data, settings, range(wanted, end))
     return data.batchings[key][wanted]
 
 
+def _broadcast_iterations(data: TrainingSet) -> int:
+    """For how many iterations the places of all pieces fit in one broadcast."""
+    pieces = data.split_blocks if data.keyed else min(data.split_blocks, data.partitions + data.split_shards)
+    return BROADCAST_VALUES.of(data.spark) // max(pieces * (len(_PIECE) + len(_PLACE)), 1)
+
+
 def _cut_ahead(data: TrainingSet, settings: Settings, iterations: range) -> dict[int, tuple[DataFrame, ...]]:
     strategy = "broadcast" if places_fit_broadcast(data) else "shuffle_hash"
-    split = data.blocks.where("is_split")
+    # Keyed blocks have lost their order, so each is a piece, and a join by that id alone does not move them.
+    piece = F.col("block_id") if data.keyed else F.shiftright("block_id", PARTITION_SHIFT)
+    key = ["piece"] if data.keyed else list(_PIECE)
+    pieces = data.blocks.withColumn("piece", piece)
+    split = pieces.where("is_split")
     with arrow_batches(data.spark, BLOCK_BATCH_BYTES):
-        places = checkpointed(_block_places(checkpointed(_drawn_counts(split, settings, iterations))))
-        per_block = places.groupBy("block_id").agg(F.collect_list(F.struct(*_PLACE)).alias("places"))
-        placed = split.join(per_block.hint(strategy), "block_id")
+        places = checkpointed(_piece_places(_drawn_counts(split, settings, iterations)).select(*key, *_PLACE))
+        per_piece = places.groupBy(key).agg(F.collect_list(F.struct(*_PLACE)).alias("places"))
+        placed = split.join(per_piece.hint(strategy), key)
         seams = checkpointed(_seam_blocks(placed, data.space.sparse, settings))
 
     def of(table: DataFrame, iteration: int) -> DataFrame:
         return table.where(f"iteration = {iteration}").drop("iteration")
 
     def sources(iteration: int) -> tuple[DataFrame, ...]:
-        blocks = data.blocks.drop(*_PLACE).join(of(places, iteration).hint(strategy), "block_id", "left")
+        blocks = pieces.drop(*_PLACE).join(of(places, iteration).hint(strategy), key, "left").drop("piece")
         # A union would hide that keyed blocks are partitioned already.
         return (blocks, of(seams, iteration)) if data.keyed else (blocks.unionByName(of(seams, iteration)),)
 
@@ -80,37 +93,28 @@ def _drawn_counts(split: DataFrame, settings: Settings, iterations: range) -> Da
         return pa.array(counts, pa.list_(pa.int64()))
 
     counts = F.array("rows") if settings.fraction == 1.0 else count_drawn("keys")
-    drawn = split.select("block_id", "shard_id", F.posexplode(counts).alias("iteration", "drawn"))
+    drawn = split.select(*_PIECE, F.posexplode(counts).alias("iteration", "drawn"))
     return drawn.withColumn("iteration", F.col("iteration") + iterations.start)
 
 
-def _block_places(counts: DataFrame) -> DataFrame:
-    """For each block and iteration, the drawn rows of its shard that precede it and those of the whole shard.
-
-    The running sum has two levels, blocks within a range and ranges within a shard, to keep each window small.
-    """
+def _piece_places(counts: DataFrame) -> DataFrame:
+    """For each piece and iteration, the drawn rows of its shard that precede it and those of the whole shard."""
     shard = ["iteration", "shard_id"]
-    counts = counts.withColumn("range", F.shiftright("block_id", PARTITION_SHIFT))
-    ranges = counts.groupBy(*shard, "range").agg(F.sum("drawn").alias("drawn"))
-    starts = ranges.select(
-        *shard,
-        "range",
-        sum_before("drawn", shard, ["range"]).alias("range_start"),
-        F.sum("drawn").over(Window.partitionBy(*shard)).alias("shard_rows"),
-    )
-    place = F.col("range_start") + sum_before("drawn", [*shard, "range"], ["block_id"])
-    return counts.join(starts, [*shard, "range"]).withColumn("place", place).select("block_id", *_PLACE)
+    pieces = counts.groupBy(*shard, "piece").agg(F.sum("drawn").alias("drawn"))
+    shard_rows = F.sum("drawn").over(Window.partitionBy(*shard))
+    return pieces.withColumns({"place": sum_before("drawn", shard, ["piece"]), "shard_rows": shard_rows})
 
 
 def _seam_blocks(placed: DataFrame, sparse: bool, settings: Settings) -> DataFrame:
     """One small block for every batch that straddles blocks. It takes the id of the block in which it begins."""
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passed: dict = {}
         for batch in batches:
             for at, block_id in enumerate(batch["block_id"].to_pylist()):
                 block = Block.unpack(batch, at)
                 for known in batch["places"][at].as_py():
-                    yield _loose_rows(block, block_id, settings, **known)
+                    yield _loose_rows(block, block_id, settings, passed, **known)
 
     def sew(rows: pa.Table) -> pa.Table:
         iteration, place, shard_rows = (rows[name][0].as_py() for name in _PLACE)
@@ -127,10 +131,11 @@ def _seam_blocks(placed: DataFrame, sparse: bool, settings: Settings) -> DataFra
 
 
 def _loose_rows(
-    block: Block, block_id: int, settings: Settings, iteration: int, place: int, shard_rows: int
+    block: Block, block_id: int, settings: Settings, passed: dict, iteration: int, place: int, shard_rows: int
 ) -> pa.RecordBatch:
     """The block's drawn rows in straddling batches, each with the ``place`` at which its batch begins."""
     chosen = draw(block, settings, iteration)
+    place = advance(passed, (iteration, block.shard_id), place, int(chosen.sum()))
     sizes, is_whole = cut_run(place, chosen.sum(), shard_rows, settings.batch_size)
     is_loose = np.repeat(~is_whole, sizes)
     chosen[np.flatnonzero(chosen)] = is_loose

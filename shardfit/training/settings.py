@@ -10,13 +10,16 @@ from typing import Any
 import numpy as np
 
 from shardfit.functions.draws import DEFAULT_SEED, check_fraction
-from shardfit.training.objectives import KINDS, LOGISTIC, NO_PENALTY, Loss, UpdateRule
+from shardfit.training.objectives import KINDS, L2, LOGISTIC, NO_PENALTY, Loss, ModelLoss, UpdateRule
 
 MINIBATCH = "minibatch"
 LOCAL_SGD = "local_sgd"
 TINY_BATCH = "tiny_batch"
 OPTIMIZERS = (MINIBATCH, LOCAL_SGD, TINY_BATCH)
 
+# The layout for local_sgd with one linear step, which does not need the rows of a shard together.
+SINGLE_LOCAL_STEP = "single_local_step"
+
 HORIZON = "horizon"
 INVERSE_SQRT = "inverse_sqrt"
 SCHEDULES = (HORIZON, INVERSE_SQRT)
@@ -41,7 +44,7 @@ class Settings:
         all iterations run.
     """
 
-    loss: Loss = LOGISTIC
+    loss: Loss | ModelLoss = LOGISTIC
     rule: UpdateRule = NO_PENALTY
     optimizer: str = MINIBATCH
     step_size: float = 1.0
@@ -86,6 +89,20 @@ class Settings:
             return "logistic" if self.loss.name == LOGISTIC.name else "svm"
         return next((kind for kind, parts in KINDS.items() if parts == (self.loss, self.rule)), "linear")
 
+    @property
+    def layout(self) -> str:
+        """What a training set has to be laid out for.
+
+        If a single local step is linear in the gradient, the steps of a shard's scattered pieces add up to its own.
+        """
+        linear = self.rule.step in (NO_PENALTY.step, L2.step)
+        return SINGLE_LOCAL_STEP if self.optimizer == LOCAL_SGD and self.local_steps == 1 and linear else self.optimizer
+
+    @property
+    def needs_whole_model(self) -> bool:
+        """Whether a supplied function has to see all weights at once."""
+        return isinstance(self.loss, ModelLoss) or not self.rule.elementwise
+
     def step_count(self, iteration: int, step: int) -> int:
         """The count that shrinks the rate of a local step; iterations and steps count from 1.
 

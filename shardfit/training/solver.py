@@ -15,6 +15,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from shardfit.model import LinearModel, Progress
 from shardfit.sources.examples import Examples
@@ -44,6 +45,24 @@ class Solution(NamedTuple):
     objective: float
     lower_bound: float
 
+    def describe(self) -> str:
+        reached = f"{self.model.kind} reached objective {self.objective:.6g} in {self.model.summary.iterations} sweeps"
+        return f"{reached}; the minimum is at least {self.lower_bound:.6g}"
+
+    def reported_weights(self) -> DataFrame:
+        """The weights that are not zero. Objective and sweeps are logged, and noted in ``weight``'s metadata."""
+        log.warning(self.describe())
+        facts = {"objective": self.objective, "lower_bound": self.lower_bound, "sweeps": self.model.summary.iterations}
+        return self.model.weight_table().where("weight != 0").withMetadata("weight", facts)
+
+
+class UnsolvedError(ArithmeticError):
+    """The allowed sweeps did not certify the objective. ``solution`` is the best one found, to carry on from."""
+
+    def __init__(self, solution: Solution):
+        super().__init__(f"{solution.describe()}; allow more iterations or a larger tolerance")
+        self.solution = solution
+
 
 @dataclass(frozen=True, eq=False)
 class _Point:
@@ -68,7 +87,9 @@ def solve_many(data: TrainingSet, fits: Sequence[Fit]) -> list[Solution]:
     """Minimize several objectives with shared sweeps.
 
     Each needs a convex loss that is never negative and an L1 or L2 penalty. A fit ends when its objective is within
-    ``settings.tolerance`` times the minimum of that minimum, or after ``settings.iterations`` sweeps.
+    ``settings.tolerance`` times the minimum of that minimum.
+
+    :raises UnsolvedError: if ``settings.iterations`` sweeps do not get a fit that far.
     """
     for fit in fits:
         _check(fit.settings)
@@ -78,6 +99,8 @@ def solve_many(data: TrainingSet, fits: Sequence[Fit]) -> list[Solution]:
 def _check(settings: Settings) -> None:
     if settings.rule not in (L1, L2) or settings.reg_param == 0.0:
         raise ValueError("solving needs an L1 or L2 penalty with a positive reg_param")
+    if not isinstance(settings.loss, Loss):
+        raise ValueError("solving needs a loss of the margin")
     if settings.optimizer != MINIBATCH or settings.fraction != 1.0:
         raise ValueError("solving takes synchronous steps on all rows")
 
@@ -108,12 +131,11 @@ def _minimize(problem: Problem, weights: Weights, fit: Fit) -> Procedure[Solutio
             latest.append(trial.smoothed)
         else:
             rate = min(rate / 2.0, secant_rate)
-    log.log(
-        logging.INFO if converged else logging.WARNING,
-        "%s reached objective %.6g in %d sweeps; the minimum is at least %.6g",
-        *(settings.kind, best.objective, len(history), lower_bound),
-    )
-    return Solution(model_of(problem, best.weights, history, converged=converged), best.objective, lower_bound)
+    solution = Solution(model_of(problem, best.weights, history, converged=converged), best.objective, lower_bound)
+    if not converged:
+        raise UnsolvedError(solution)
+    log.info(solution.describe())
+    return solution
 
 
 def _proximal_step(weights: np.ndarray, gradient: np.ndarray, settings: Settings, rate: float) -> np.ndarray:

@@ -7,7 +7,7 @@ A fit is a *procedure*: a generator that yields the sweeps it needs next and rec
 from __future__ import annotations
 
 from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import islice
 from typing import Any, TypeVar
@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardfit.limits import BURST_BYTES
-from shardfit.storage import checkpointed
+from shardfit.storage import written
 from shardfit.training.blocks import Block
 from shardfit.training.layout import ALL_BLOCKS, TrainingSet
+from shardfit.training.matrices import SparseMatrix
 from shardfit.training.reduction import SLICES, sum_slices, to_slices
 from shardfit.training.transport import BLOCK_BATCH_BYTES, PickledOnce, arrow_batches, in_bursts
-from shardfit.training.weights import ArrayWeights, TableWeights, Weights
+from shardfit.training.weights import LocalArrays, TableWeights, Weights
 
 # How many scalar sums a kernel may return beside its vector.
 TALLIES = 4
@@ -43,12 +44,14 @@ class Sweep:
 
     The kernel gets a block and the weights of the block's columns. It returns a vector over the same columns, summed
     by feature (and by shard, if the weights are per shard), and ``TALLIES`` scalars, summed over all blocks.
+    With ``whole_model`` it gets all weights instead, and a sparse block has a column for each.
     """
 
     kernel: Kernel
     weights: Weights
     sources: tuple[DataFrame, ...]
     condition: str = ALL_BLOCKS
+    whole_model: bool = False
 
 
 Procedure = Generator[list[Sweep], list[Sums], T]
@@ -83,7 +86,7 @@ def together(procedures: Sequence[Procedure[T]]) -> Procedure[list[T]]:
 
 
 def run(data: TrainingSet, procedure: Procedure[T]) -> T:
-    """Run a procedure to its end. Its weights must all be arrays, whose sweeps share jobs, or all be tables."""
+    """Run a procedure to its end. Its weights must all be arrays or all be tables."""
     answers = None
     with np.errstate(all="ignore"):
         while True:
@@ -92,7 +95,8 @@ def run(data: TrainingSet, procedure: Procedure[T]) -> T:
             except StopIteration as finished:
                 return finished.value
             as_tables = isinstance(sweeps[0].weights, TableWeights)
-            answers = [_run_joined(sweep) for sweep in sweeps] if as_tables else _run_broadcast(data, sweeps)
+            answers = _run_joined(sweeps) if as_tables else _run_broadcast(data, sweeps)
+            data.work["sweeps"] += 1
 
 
 def sum_over_blocks(data: TrainingSet, summations: Sequence[Summation]) -> list[np.ndarray]:
@@ -111,30 +115,30 @@ def sum_over_blocks(data: TrainingSet, summations: Sequence[Summation]) -> list[
 
 
 def _run_broadcast(data: TrainingSet, sweeps: Sequence[Sweep]) -> list[Sums]:
-    summations = [
-        Summation(
-            partial(_add_kernel, sweep.kernel),
-            (sweep.weights.features, sweep.weights.values, sweep.weights.shards),
-            TALLIES + sweep.weights.values.size,
-            sweep.sources,
-            sweep.condition,
-        )
-        for sweep in sweeps
+    def summation(sweep: Sweep) -> Summation:
+        weights = sweep.weights
+        models = (weights.shards, weights.bounds) if isinstance(weights, LocalArrays) else (None, None)
+        add = partial(_add_kernel, sweep.kernel, sweep.whole_model)
+        state = (weights.features.ravel(), weights.values.ravel(), *models)
+        return Summation(add, state, TALLIES + weights.values.size, sweep.sources, sweep.condition)
+
+    return [
+        (replace(sweep.weights, values=sums[TALLIES:].reshape(sweep.weights.values.shape)), sums[:TALLIES].tolist())
+        for sweep, sums in zip(sweeps, sum_over_blocks(data, [summation(sweep) for sweep in sweeps]), strict=True)
     ]
-    answers = []
-    for sweep, sums in zip(sweeps, sum_over_blocks(data, summations), strict=True):
-        asked = sweep.weights
-        vector = ArrayWeights(asked.features, sums[TALLIES:].reshape(asked.values.shape), asked.shards)
-        answers.append((vector, sums[:TALLIES].tolist()))
-    return answers
 
 
-def _add_kernel(kernel: Kernel, block: Block, state: tuple, sums: np.ndarray) -> None:
-    features, values, shards = state
-    slots = np.searchsorted(features, block.matrix.columns)
-    if shards is not None:
-        slots += np.searchsorted(shards, block.shard_id) * len(features)
-    vector, tallies = kernel(block, values.ravel()[slots])
+@PickledOnce
+def _add_kernel(kernel: Kernel, whole_model: bool, block: Block, state: tuple, sums: np.ndarray) -> None:
+    features, values, shards, bounds = state
+    start, stop = (0, len(features)) if shards is None else bounds[np.searchsorted(shards, block.shard_id) :][:2]
+    if not whole_model:
+        slots = start + np.searchsorted(features[start:stop], block.matrix.columns)
+    else:
+        slots = slice(start, stop)
+        if isinstance(block.matrix, SparseMatrix):
+            block = replace(block, matrix=block.matrix.widened(features[slots]))
+    vector, tallies = kernel(block, values[slots])
     sums[:TALLIES] += tallies
     sums[TALLIES:][slots] += vector
 
@@ -164,14 +168,28 @@ def _task_sums(source: DataFrame, summations: Sequence[Summation], states: Broad
     return source.mapInArrow(sum_partition, SLICES)
 
 
-def _run_joined(sweep: Sweep) -> Sums:
-    """Run a sweep whose weights are a table. Tallies travel among the sums, under negative feature indices."""
-    keys = sweep.weights.keys
-    partials = reduce(DataFrame.union, (_block_sums(source, sweep) for source in sweep.sources))
-    with arrow_batches(partials.sparkSession, BLOCK_BATCH_BYTES):
-        sums = checkpointed(partials.groupBy(*keys).agg(F.sum("weight").alias("weight")))
-    tallies = dict(sums.where("feature_index < 0").groupBy("feature_index").sum("weight").collect())
-    return TableWeights(sums.where("feature_index >= 0")), [tallies.get(slot, 0.0) for slot in range(-TALLIES, 0)]
+def _run_joined(sweeps: Sequence[Sweep]) -> list[Sums]:
+    """Run sweeps whose weights are tables, with one write that holds each weight beside its sum.
+
+    Tallies travel among the sums, under negative feature indices.
+    """
+    parts = []
+    for position, sweep in enumerate(sweeps):
+        tables = [_block_sums(source, sweep) for source in sweep.sources]
+        if not sweep.weights.by_shard:
+            tables.append(sweep.weights.rows.selectExpr("0L AS shard_id", "feature_index", "weight", "0D AS total"))
+        parts += [table.withColumn("sweep", F.lit(position)) for table in tables]
+    grouped = reduce(DataFrame.union, parts).groupBy("sweep", "shard_id", "feature_index")
+    with arrow_batches(parts[0].sparkSession, BLOCK_BATCH_BYTES):
+        stored = written(grouped.agg(F.max("weight").alias("weight"), F.sum("total").alias("total")))
+    tallies = {(row.sweep, row.feature_index): row.total for row in stored.where("feature_index < 0").collect()}
+    answers = []
+    for position, sweep in enumerate(sweeps):
+        own = stored.where(f"sweep = {position} AND feature_index >= 0")
+        sweep.weights.rest_on(own)
+        vector = TableWeights(own, F.col("total"), sweep.weights.by_shard)
+        answers.append((vector, [tallies.get((position, slot), 0.0) for slot in range(-TALLIES, 0)]))
+    return answers
 
 
 def _block_sums(source: DataFrame, sweep: Sweep) -> DataFrame:
@@ -180,7 +198,7 @@ def _block_sums(source: DataFrame, sweep: Sweep) -> DataFrame:
     Only weights move; the blocks stay in their partitions. A feature joins once per block that uses it, however many
     rows do, so common features make no hot keys.
     """
-    kernel, blocks = sweep.kernel, source.where(sweep.condition)
+    kernel, by_shard, blocks = sweep.kernel, sweep.weights.by_shard, source.where(sweep.condition)
     slices = (
         blocks.select("block_id", "shard_id", F.explode("columns").alias("feature_index"))
         .join(sweep.weights.rows.hint("merge"), sweep.weights.keys)
@@ -190,17 +208,22 @@ def _block_sums(source: DataFrame, sweep: Sweep) -> DataFrame:
 
     def apply_kernel(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, weights in enumerate(batch["weights"]):
-                block = _unpack(batch, at)
+            for at, supplied in enumerate(batch["weights"]):
+                block, weights = _unpack(batch, at), supplied.values.to_numpy() if supplied.is_valid else np.empty(0)
                 with np.errstate(all="ignore"):
-                    vector, tallies = kernel(block, weights.values.to_numpy() if weights.is_valid else np.empty(0))
+                    vector, tallies = kernel(block, weights)
                 features = np.append(np.arange(-TALLIES, 0, dtype=np.int32), block.matrix.columns)
-                shards = np.full(len(features), block.shard_id)
-                yield pa.record_batch([shards, features, np.append(tallies, vector)], names)
+                yield pa.record_batch(
+                    {
+                        "shard_id": np.where(by_shard & (features >= 0), block.shard_id, 0),
+                        "feature_index": features,
+                        "weight": np.append(np.zeros(TALLIES), weights),
+                        "total": np.append(tallies, vector),
+                    }
+                )
 
-    names = ["shard_id", "feature_index", "weight"]
-    supplied = blocks.join(slices.hint("shuffle_hash"), "block_id", "left")
     burst_bytes = BURST_BYTES.of(source.sparkSession)
-    return supplied.mapInArrow(
-        lambda batches: in_bursts(apply_kernel(batches), burst_bytes), "shard_id long, feature_index int, weight double"
+    return blocks.join(slices.hint("shuffle_hash"), "block_id", "left").mapInArrow(
+        lambda batches: in_bursts(apply_kernel(batches), burst_bytes),
+        "shard_id long, feature_index int, weight double, total double",
     )

@@ -10,15 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfit.functions.vectors import FeatureSpace, is_finite
-from shardfit.limits import BROADCAST_VALUES
+from shardfit.functions.vectors import MAX_FEATURES, FeatureSpace, is_finite
+from shardfit.limits import BROADCAST_VALUES, MODEL_VALUES
 from shardfit.storage import written
 from shardfit.training.layout import TrainingSet
 
@@ -27,16 +26,15 @@ Elementwise = Callable[..., np.ndarray]
 
 @dataclass(frozen=True, eq=False)
 class ArrayWeights:
-    """``values[..., k]`` is the weight of ``features[k]``; with ``shards`` there is one row of values per shard."""
+    """``values[k]`` is the weight of ``features[k]``."""
 
     features: np.ndarray
     values: np.ndarray
-    shards: np.ndarray | None = None
 
     @classmethod
-    def collect(cls, table: DataFrame) -> ArrayWeights | None:
-        """Fetch ``(feature_index, weight)`` rows, or return None if they exceed the broadcast limit."""
-        limit = BROADCAST_VALUES.of(table.sparkSession)
+    def collect(cls, table: DataFrame, limit: int | None = None) -> ArrayWeights | None:
+        """Fetch ``(feature_index, weight)`` rows, or None if they exceed the limit, by default of a broadcast."""
+        limit = limit or BROADCAST_VALUES.of(table.sparkSession)
         rows = table.select("feature_index", "weight").limit(limit + 1).toArrow().sort_by("feature_index")
         if len(rows) > limit:
             return None
@@ -54,25 +52,25 @@ class ArrayWeights:
     def largest_magnitude(self) -> float:
         return float(np.abs(self.values).max(initial=0.0))
 
-    def per_shard(self, data: TrainingSet) -> Iterator[tuple[ArrayWeights, str]]:
-        """A copy for each split shard, in waves that can be broadcast, each with the condition for its blocks."""
-        at_once = max(1, BROADCAST_VALUES.of(data.spark) // max(len(self.features), 1))
-        for wave in batched(data.split_shard_ids, at_once):
-            copies = ArrayWeights(self.features, np.tile(self.values, (len(wave), 1)), np.array(wave))
-            yield copies, f"is_split AND shard_id BETWEEN {wave[0]}L AND {wave[-1]}L"
-
-    def of_shard(self, shard: int) -> ArrayWeights:
-        """The local model of one shard; empty if that shard is not split."""
-        chosen = self.shards == shard
-        return ArrayWeights(self.features, self.values[chosen], self.shards[chosen])
-
-    def sum_over_shards(self) -> ArrayWeights:
-        return ArrayWeights(self.features, self.values.sum(axis=0))
+    def per_shard(self, data: TrainingSet, full_width: bool) -> Iterator[tuple[LocalArrays, str]]:
+        """A copy for each split shard, in waves that can be broadcast, each with the condition for its blocks.
+
+        Unless they have to be of ``full_width``, the copies hold only the features that their shard uses.
+        """
+        limit, shards = BROADCAST_VALUES.of(data.spark), data.split_shard_ids
+        used = [self.features] * len(shards) if full_width else data.split_features
+        ends, first = np.cumsum([0, *map(len, used)]), 0
+        while first < len(shards):
+            stop = max(first + 1, int(np.searchsorted(ends, ends[first] + limit, "right")) - 1)
+            features = (np.stack if full_width else np.concatenate)(used[first:stop])
+            copies = LocalArrays(features, self.at(features), shards[first:stop], ends[first : stop + 1] - ends[first])
+            yield copies, f"is_split AND shard_id BETWEEN {shards[first]}L AND {shards[stop - 1]}L"
+            first = stop
 
     def at(self, features: np.ndarray) -> np.ndarray:
         """The weights of the given features, 0 for unknown ones."""
         if not len(self.features):
-            return np.zeros(len(features))
+            return np.zeros(features.shape)
         slots = np.minimum(np.searchsorted(self.features, features), len(self.features) - 1)
         return np.where(self.features[slots] == features, self.values[slots], 0.0)
 
@@ -85,34 +83,76 @@ class ArrayWeights:
 
 
 @dataclass(frozen=True, eq=False)
+class LocalArrays(ArrayWeights):
+    """Local models laid end to end: that of ``shards[k]`` lies between ``bounds[k]`` and ``bounds[k + 1]``.
+
+    Models of full width are the rows of two-dimensional arrays, as a rule over whole models expects.
+    """
+
+    shards: np.ndarray
+    bounds: np.ndarray
+
+    def of_shard(self, shard: int) -> ArrayWeights:
+        """The local model of one shard; empty if that shard is not among these."""
+        chosen = self.shards == shard
+        chosen = chosen if self.values.ndim == 2 else np.repeat(chosen, np.diff(self.bounds))
+        return ArrayWeights(self.features[chosen], self.values[chosen])
+
+    def sum_over_shards(self) -> ArrayWeights:
+        if self.values.ndim == 2:
+            return ArrayWeights(self.features[0], self.values.sum(axis=0))
+        features, slots = np.unique(self.features, return_inverse=True)
+        return ArrayWeights(features, np.bincount(slots, self.values, len(features)))
+
+
 class TableWeights:
-    """Rows of ``(feature_index, weight)``. Local models add ``shard_id`` and cover only their shard's features."""
+    """Weights as an expression over a table with a row per feature, by default its column ``weight``.
 
-    rows: DataFrame
+    Local models are keyed by ``shard_id`` too, and cover only their shard's features. A sweep stores its sums beside
+    the weights that it used, so the step that follows is just an expression: it needs no join and no write of its own.
+    """
+
+    def __init__(self, source: DataFrame, value: Column | None = None, by_shard: bool = False):
+        self.source = source
+        self.value = F.col("weight") if value is None else value
+        self.by_shard = by_shard
+        self._totals: dict[Elementwise, float] = {}
 
     @property
     def keys(self) -> list[str]:
-        return [name for name in self.rows.columns if name != "weight"]
+        """Before their first step, local models all equal the shared one and have no rows of their own."""
+        has_own_rows = self.by_shard and "shard_id" in self.source.columns
+        return ["shard_id", "feature_index"] if has_own_rows else ["feature_index"]
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.source.select(*self.keys, self.value.alias("weight"))
 
-    def apply(self, function: Elementwise, *others: TableWeights) -> TableWeights:
-        """Combine with other vectors weight by weight, taking 0 where they have no row. Cuts the lineage."""
-        return TableWeights(written(self._combined(function, others)))
+    def rest_on(self, stored: DataFrame) -> None:
+        """From now on, read the same numbers from the column ``weight`` of a stored table."""
+        self.source, self.value = stored, F.col("weight")
 
-    def total(self, function: Elementwise, *others: TableWeights) -> float:
+    def apply(self, function: Elementwise, *others: Weights) -> TableWeights:
+        """Combine with other vectors weight by weight, taking 0 where they have no row. A joined model is stored."""
+        combined = self._combined(function, others)
+        return combined if combined.source is self.source or self.by_shard else TableWeights(written(combined.rows))
+
+    def total(self, function: Elementwise, *others: Weights) -> float:
         """The sum of what :meth:`apply` gives."""
-        return self._combined(function, others).agg(F.sum("weight")).first()[0] or 0.0
+        if others or function not in self._totals:
+            self._totals[function] = self._combined(function, others).rows.agg(F.sum("weight")).first()[0] or 0.0
+        return self._totals.pop(function) if others else self._totals[function]
 
     def largest_magnitude(self) -> float:
         return self.rows.agg(F.max(F.abs("weight"))).first()[0] or 0.0
 
-    def per_shard(self, data: TrainingSet) -> Iterator[tuple[TableWeights, str]]:
+    def per_shard(self, data: TrainingSet, full_width: bool) -> Iterator[tuple[TableWeights, str]]:
         """A copy for each split shard, all in one wave, with the condition for their blocks."""
-        used = data.blocks.where("is_split").select("shard_id", F.explode("columns").alias("feature_index"))
-        yield TableWeights(written(used.distinct().join(self.rows, "feature_index"))), "is_split"
+        yield TableWeights(self.rows, by_shard=True), "is_split"
 
     def of_shard(self, shard: int) -> TableWeights:
         """The local model of one shard; empty if that shard is not split."""
-        return TableWeights(self.rows.where(F.col("shard_id") == shard))
+        return TableWeights(self.source.where(F.col("shard_id") == shard), self.value)
 
     def sum_over_shards(self) -> TableWeights:
         return TableWeights(self.rows.groupBy("feature_index").agg(F.sum("weight").alias("weight")))
@@ -120,26 +160,36 @@ class TableWeights:
     def to_table(self, spark: SparkSession) -> DataFrame:
         return self.rows.select("feature_index", (F.col("weight") + 0.0).alias("weight"))
 
-    def _combined(self, function: Elementwise, others: Sequence[TableWeights]) -> DataFrame:
+    def _combined(self, function: Elementwise, others: Sequence[Weights]) -> TableWeights:
         @F.arrow_udf("double")
         def combine(*vectors: pa.Array) -> pa.Array:
             with np.errstate(all="ignore"):
                 return pa.array(np.asarray(function(*(vector.to_numpy() for vector in vectors)), dtype=float))
 
-        joined, operands = self.rows, [F.col("weight")]
-        for position, other in enumerate(others):
-            name = f"other_{position}"
-            joined = joined.join(other.rows.withColumnRenamed("weight", name).hint("merge"), other.keys, "left")
-            operands.append(F.coalesce(name, F.lit(0.0)))
-        return joined.select(*self.keys, combine(*operands).alias("weight"))
+        spark = self.source.sparkSession
+        tables = [other if isinstance(other, TableWeights) else TableWeights(other.to_table(spark)) for other in others]
+        joined, operands = self.source, [self.value]
+        for other in tables:
+            if other.source is self.source:
+                operands.append(other.value)
+            else:
+                name = f"other_{len(joined.columns)}"
+                joined = joined.join(other.rows.withColumnRenamed("weight", name).hint("merge"), other.keys, "left")
+                operands.append(F.coalesce(name, F.lit(0.0)))
+        return TableWeights(joined, combine(*operands), self.by_shard)
 
 
 Weights = ArrayWeights | TableWeights
 Start = Weights | DataFrame | Sequence[float] | np.ndarray | None
 
 
-def as_weights(start: Start, space: FeatureSpace) -> Weights:
-    """Check weights given as a full vector or as ``(feature_index, weight)`` rows. None stands for all zeros."""
+def as_weights(start: Start, space: FeatureSpace, any_length: bool = False) -> Weights:
+    """Check weights given as a full vector or as ``(feature_index, weight)`` rows. None stands for all zeros.
+
+    :param any_length: the model need not have one weight per feature.
+    """
+    if any_length:
+        space = FeatureSpace(MAX_FEATURES, sparse=True)
     if start is None:
         return ArrayWeights(np.empty(0, dtype=np.int32), np.empty(0))
     if isinstance(start, TableWeights):
@@ -160,10 +210,25 @@ def covering(weights: Weights, data: TrainingSet, *, as_table: bool) -> Weights:
     if as_table:
         joined = data.feature_table().join(weights.to_table(data.spark), "feature_index", "full")
         return TableWeights(written(joined.fillna({"weight": 0.0})))
-    features = np.union1d(data.features, weights.features) if len(weights.features) else data.features
+    used = data.features if data.features is not None else _fitting(data.features_up_to(MODEL_VALUES.of(data.spark)))
+    weights = as_array(weights, data.spark)
+    features = np.union1d(used, weights.features) if len(weights.features) else used
     return ArrayWeights(features, weights.at(features))
 
 
+def as_array(weights: Weights, spark: SparkSession) -> ArrayWeights:
+    """The weights in one array, for a function that needs them all at once."""
+    if isinstance(weights, ArrayWeights):
+        return weights
+    return _fitting(ArrayWeights.collect(weights.rows, MODEL_VALUES.of(spark)))
+
+
+def _fitting[T](fetched: T | None) -> T:
+    if fetched is None:
+        raise ValueError(f"the model is needed in one array, but has more weights than {MODEL_VALUES.key} allows")
+    return fetched
+
+
 def _from_table(table: DataFrame, space: FeatureSpace) -> Weights:
     sound = is_finite(F.col("weight")) & F.col("feature_index").between(0, space.dimension - 1)
     rows, sound_features = table.agg(F.count("*"), F.count_distinct(F.when(sound, F.col("feature_index")))).first()

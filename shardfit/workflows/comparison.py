@@ -11,14 +11,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shardfit.model import LinearModel
+from shardfit.model import LinearModel, weight_tables
 from shardfit.operators.lookups import small_table
 from shardfit.sources.examples import Examples
-from shardfit.sources.libsvm import libsvm_examples, read_lines
-from shardfit.training.fitting import Fit, fit_many, measure
+from shardfit.sources.libsvm import libsvm_examples
+from shardfit.sources.text_files import read_lines
+from shardfit.training.fitting import Fit, fit_many, measure, require_finite
 from shardfit.training.layout import TrainingSet, training_set
-from shardfit.training.settings import INVERSE_SQRT, LOCAL_SGD, MINIBATCH, TINY_BATCH, Settings
+from shardfit.training.settings import INVERSE_SQRT, LOCAL_SGD, MINIBATCH, OPTIMIZERS, TINY_BATCH, Settings
 from shardfit.training.solver import solve_many
+from shardfit.training.weights import Start
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +40,14 @@ def final_objectives(examples: Examples, fits: Sequence[Fit]) -> list[tuple[Line
         return [(model, result.objective) for model, result in zip(models, measure(data, fits, models), strict=True)]
 
 
+def weights_by_optimizer(examples: Examples, settings: Settings, start: Start = None) -> DataFrame:
+    """``(optimizer, feature_index, weight)`` of the same fit by all three optimizers, with shared sweeps."""
+    fits = [Fit(replace(settings, optimizer=name), start) for name in OPTIMIZERS]
+    with training_set(examples) as data:
+        models = [require_finite(model) for model in fit_many(data, fits)]
+    return weight_tables(data.spark, [(name,) for name in OPTIMIZERS], models, "optimizer string")
+
+
 def run_benchmark(spark: SparkSession, folder: str, step_size: float, iterations: int) -> Benchmark:
     """Time ten fits on a folder of LIBSVM files, each running alone, and report their final mean losses.
 
@@ -76,8 +86,9 @@ def race_to_target(examples: Examples, candidates: Sequence[Settings], slack: fl
     """Time each optimizer, at the best of its candidates, until its objective is within ``slack`` of the minimum.
 
     The candidates must share one loss and one L1 or L2 penalty, and use all rows. They first run together, to find
-    for each optimizer the one that reaches the target in the fewest sweeps, or else comes closest. These winners are
-    then timed alone. ``sweeps`` counts Spark jobs over the examples and ``data_passes`` gradients per example.
+    for each optimizer the one that reaches the target in the fewest rounds, then data passes, or else comes closest
+    within its iterations. That choice does not depend on the layout. The winners are then timed alone. ``data_passes``
+    counts gradients per example, and ``sweeps`` the Spark jobs over the examples that the timed run took.
     """
     # With this schedule a winner takes the same steps when it is run again for fewer iterations.
     candidates = [replace(candidate, schedule=INVERSE_SQRT) for candidate in candidates]
@@ -86,11 +97,11 @@ def race_to_target(examples: Examples, candidates: Sequence[Settings], slack: fl
         exact = replace(candidates[0], optimizer=MINIBATCH, iterations=200, tolerance=slack / 20)
         target = (1.0 + slack) * solve_many(data, [Fit(exact)])[0].objective
         for winner in _fastest(data, candidates, target):
+            sweeps_before = data.work["sweeps"]
             model, seconds = _timed(data, Fit(winner))
+            work = _data_passes(winner, winner.iterations), data.work["sweeps"] - sweeps_before
             objective = measure(data, [Fit(winner)], [model])[0].objective
-            reuses_gradient = winner.optimizer == TINY_BATCH and not winner.refresh_gradient
             steps = 1 if winner.optimizer == MINIBATCH else winner.local_steps
-            work = (1 if reuses_gradient else steps) * winner.iterations, _sweeps(data, winner, winner.iterations)
             outcome = seconds, objective, target, objective <= target
             rows.append((winner.optimizer, winner.step_size, steps, winner.iterations, *work, *outcome))
     schema = (
@@ -102,19 +113,19 @@ def race_to_target(examples: Examples, candidates: Sequence[Settings], slack: fl
 
 def _fastest(data: TrainingSet, candidates: Sequence[Settings], target: float) -> list[Settings]:
     """Each optimizer's best candidate, cut to the iterations that it needs."""
-    standings: dict[str, tuple[tuple[float, int, float], Settings]] = {}
+    standings: dict[str, tuple[tuple[float, int, int, float], Settings]] = {}
 
     def contender(candidate: Settings) -> Fit:
         def record(model: LinearModel) -> bool:
             # An iteration's objective describes the weights that the iteration before it left.
             done, objective = model.summary.iterations - 1, model.summary.history[-1].objective
             if done and math.isfinite(objective):
-                entry = (max(objective, target), _sweeps(data, candidate, done), objective)
+                entry = (max(objective, target), done, _data_passes(candidate, done), objective)
                 leader = standings.get(candidate.optimizer)
                 if leader is None or entry < leader[0]:
                     standings[candidate.optimizer] = entry, replace(candidate, iterations=done)
             leader = standings.get(candidate.optimizer)
-            return leader is not None and leader[0][:2] < (target, _sweeps(data, candidate, done + 1))
+            return leader is not None and leader[0][:2] < (target, done + 1)
 
         return Fit(replace(candidate, iterations=candidate.iterations + 1), after_iteration=record)
 
@@ -122,10 +133,9 @@ def _fastest(data: TrainingSet, candidates: Sequence[Settings], target: float) -
     return [winner for _, winner in standings.values()]
 
 
-def _sweeps(data: TrainingSet, settings: Settings, iterations: int) -> int:
-    if settings.optimizer != LOCAL_SGD or not data.split_shards:
-        return iterations
-    return iterations * (settings.local_steps + (data.split_shards < data.scope.shards))
+def _data_passes(settings: Settings, iterations: int) -> int:
+    refreshed = settings.optimizer == TINY_BATCH and settings.refresh_gradient
+    return iterations * (settings.local_steps if settings.optimizer == LOCAL_SGD or refreshed else 1)
 
 
 def _timed(data: TrainingSet, fit: Fit) -> tuple[LinearModel, float]:

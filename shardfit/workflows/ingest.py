@@ -1,4 +1,4 @@
-"""Loading raw input into a training table and a quarantine table, accounting for every row.
+"""Loading raw input into a training table and a quarantine table, accounting for every row; and the way back.
 
 Each table is a :class:`~shardfit.storage.VersionedTable` under the output folder. A run publishes a full new version,
 so a rerun leaves no row twice.
@@ -6,20 +6,28 @@ so a rerun leaves no row twice.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfit.sources import libsvm
-from shardfit.sources.examples import rejection_reason
+from shardfit.sources.examples import Examples, rejection_reason
+from shardfit.sources.text_files import TextFolder, write_lines
 from shardfit.storage import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 def ingest_libsvm(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Load a folder of LIBSVM files into the tables ``examples`` and ``quarantine``, parsing each line once.
 
     Returns the table ``report``: per file its ``line_count``, how many lines got each verdict, and its ``dimension``.
+    An empty file has a row of zeros. The table ``files`` gives the name of each ``file_id``.
     """
-    judged = libsvm.judge_lines(libsvm.spread_lines(libsvm.read_lines(spark, folder)))
+    source = TextFolder(spark, folder)
+    files = VersionedTable(spark, f"{output}/files").publish(source.files())
+    judged = libsvm.judge_lines(libsvm.spread_lines(source.lines()))
     verdict = F.col("verdict")
     judged = judged.withColumn("line_text", F.when(verdict.isin(*libsvm.MALFORMED), F.col("line_text"))).persist()
     try:
@@ -31,11 +39,23 @@ def ingest_libsvm(spark: SparkSession, folder: str, output: str) -> DataFrame:
             *(F.count_if(verdict == name).alias(name) for name in (libsvm.SKIPPED, *libsvm.MALFORMED)),
             libsvm.dimension().alias("dimension"),
         )
-        return VersionedTable(spark, f"{output}/report").publish(report)
+        every_file = files.select("file_id").join(report, "file_id", "left").fillna(0)
+        return VersionedTable(spark, f"{output}/report").publish(every_file)
     finally:
         judged.unpersist()
 
 
+def export_libsvm(examples: Examples, folder: str) -> int:
+    """Write sparse examples as a folder of LIBSVM files, one per shard, and return how many rows were left out."""
+    if not examples.space.sparse:
+        raise ValueError("only sparse examples can be exported")
+    examples = examples.requiring(F.col("shard_id").isNotNull() & examples.row_id().isNotNull())
+    write_lines(libsvm.as_lines(examples), folder)
+    left_out = examples.rows.where("NOT usable").count()
+    log.log(logging.WARNING if left_out else logging.INFO, "exported to %s, %d rows left out", folder, left_out)
+    return left_out
+
+
 def validate_points(points: DataFrame, size: int, output: str) -> DataFrame:
     """Split dense rows for a binary classifier into the tables ``examples`` and ``quarantine``; return the latter."""
     spark = points.sparkSession

@@ -33,6 +33,21 @@ LOSSES = {
     ),
 }
 
+
+def softmax_row(x, y, w):
+    """``y`` is the position of the row's class, and ``w`` holds the classes' weights one after another."""
+    shares = np.exp(w.reshape(-1, len(x)) @ x)
+    shares /= shares.sum()
+    return -math.log(shares[int(y)]), np.outer(shares - (np.arange(len(shares)) == y), x).ravel()
+
+
+def normalized_row(x, y, w):
+    return (w @ x - y) ** 2 / (1 + x @ x) / 2, (w @ x - y) / (1 + x @ x) * x
+
+
+# Name -> a function of one row's features, its label and all weights, which gives its loss and gradient.
+ROW_LOSSES = {"softmax": softmax_row, "normalized": normalized_row}
+
 # Name -> (step, penalty).
 PENALTIES = {
     "none": (lambda w, g, eta, reg: w - eta * g, lambda w, reg: 0.0),
@@ -46,6 +61,7 @@ PENALTIES = {
         lambda w, g, eta, reg: w - eta * (g + reg * np.append(0, w[1:])),
         lambda w, reg: reg * (w[1:] @ w[1:]) / 2,
     ),
+    "norm_ball": (lambda w, g, eta, reg: (w - eta * g) / max(1, np.linalg.norm(w - eta * g) / 2), lambda w, reg: 0.0),
     "ball": (lambda w, g, eta, reg: (w - eta * g) / max(1, np.linalg.norm(w - eta * g) / reg), lambda w, reg: 0.0),
 }
 
@@ -93,9 +109,13 @@ class Data:
         return np.bincount(self._slots, coefficients[self._rows] * self._values, len(self.features))
 
     def loss_sum(self, loss, w):
+        if loss in ROW_LOSSES:
+            return float(sum(ROW_LOSSES[loss](x, y, w)[0] for x, y in zip(self.matrix(), self.y, strict=True)))
         return float(LOSSES[loss][0](self.margins(w), self.y).sum())
 
     def gradient_sum(self, loss, w):
+        if loss in ROW_LOSSES:
+            return sum((ROW_LOSSES[loss](x, y, w)[1] for x, y in zip(self.matrix(), self.y, strict=True)), 0 * w)
         return self.combine(LOSSES[loss][1](self.margins(w), self.y))
 
 

@@ -8,7 +8,7 @@ from itertools import pairwise, product
 
 import numpy as np
 
-from shardfit.plans import classification, gradients, libsvm, lifecycle, regression, sparse, tuning
+from shardfit.plans import classification, gradients, libsvm, lifecycle, regression, sparse, supplied, tuning
 from tests.support import stored
 from tests.support.brute_force import KINDS, Data, Descent, sigmoid
 
@@ -36,6 +36,35 @@ def line_weights(folder, kind, optimizer):
     return Descent(stored.lines(folder, binary=kind != "lasso"), **KINDS[kind], **settings).weight_rows()
 
 
+def joint_class_weights(folder):
+    rows = [row for row in stored.table(folder, "embeddings") if stored.sound(row["embedding"], 64)]
+    rows = [(row["vec_id"], row["label"], row["embedding"]) for row in rows if row["label"] is not None]
+    classes = sorted({label for _, label, _ in rows})
+    data = Data([(key, key % 8, classes.index(label), stored.with_constant(x)) for key, label, x in rows])
+    settings = {"step_size": 10, "reg_param": 0.001, "local_steps": 3, "start": np.zeros(65 * len(classes))}
+    fits = {name: Descent(data, "softmax", "l2", name, **settings) for name in OPTIMIZERS}
+    return [(name, classes[k // 65], k % 65, float(w)) for name, fit in fits.items() for k, w in enumerate(fit.w)]
+
+
+def bounded_weights(folder):
+    data, settings = stored.lines(folder, binary=True), {"step_size": 4, "local_steps": 2}
+    fits = {name: Descent(data, "hinge", "norm_ball", name, **settings) for name in OPTIMIZERS}
+    return [row for name, fit in fits.items() for row in fit.weight_rows(name)]
+
+
+def vector_scores(folder):
+    w = Descent(stored.points(folder), optimizer="tiny_batch", iterations=50, local_steps=2).w
+
+    def score(vector):
+        if vector is None or not stored.sound(vector, len(vector)):
+            return None, "no_vector", None, None
+        if len(vector) != 16:
+            return len(vector), "wrong_length", None, None
+        return 16, "scored", float(w @ [1, *vector]), float(w @ [1, *vector] > 0)
+
+    return [(row["row_id"], *score(row["features"])) for row in stored.table(folder, "holdout_points")]
+
+
 def sparse_selection(folder):
     rows = sparse_weights(folder, rule="l1", step_size=50, iterations=20, reg_param=0.0001)
     return [row for row in rows if abs(row[1]) > 1e-12]
@@ -248,6 +277,9 @@ EXPECTED = {
     ),
     classification.convergence_check: convergence,
     classification.one_vs_rest_fit: per_class,
+    classification.vector_column_classifier: vector_scores,
+    supplied.softmax_fit: joint_class_weights,
+    supplied.norm_bounded_fit: bounded_weights,
     classification.unpenalized_fit: class_weights,
     classification.l2_fit: partial(class_weights, rule="l2", reg_param=0.05),
     classification.l1_fit: partial(class_weights, rule="l1", reg_param=0.05),

@@ -102,7 +102,7 @@ def check_native_fit(rows, folder):
     x, y = np.column_stack([np.ones(len(measures)), measures[:, :5]]), measures[:, 5]
     rmse, least = (np.sqrt(np.mean((x @ w - y) ** 2)) for w in ([row[2] for row in rows], np.linalg.lstsq(x, y)[0]))
     assert rmse <= 1.02 * least
-    assert all(row[4] == len(y) and math.isclose(row[5], rmse, rel_tol=1e-6) for row in rows)
+    assert all(row[3:5] == (1, len(y)) and math.isclose(row[5], rmse, rel_tol=1e-6) for row in rows)
 
 
 def check_race(rows, folder):
@@ -111,7 +111,7 @@ def check_race(rows, folder):
     least = data.loss_sum("logistic", best) / len(data) + 0.01 * (best @ best) / 2
     assert sorted(row[0] for row in rows) == ["local_sgd", "minibatch", "tiny_batch"]
     for *_, iterations, data_passes, sweeps, seconds, objective, target, reached in rows:
-        assert 1 <= iterations <= min(data_passes, sweeps) and seconds > 0
+        assert 1 <= iterations == sweeps <= data_passes and seconds > 0
         assert least <= objective and math.isclose(target, 1.02 * least, rel_tol=0.002)
         assert reached == (objective <= target)
     assert any(row[-1] for row in rows)

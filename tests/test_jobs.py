@@ -10,6 +10,7 @@ from shardfit.plans import classification, gradients, libsvm, preparation, scori
 from shardfit.plans.sql import statement
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.expected import EXPECTED
+from tests.support.frames import physical_plan
 from tests.support.quality import QUALITY
 
 STATED_IN_SQL = [
@@ -17,6 +18,7 @@ STATED_IN_SQL = [
     classification.local_sgd_fit,
     classification.tiny_batch_fit,
     libsvm.libsvm_scan,
+    libsvm.libsvm_export,
     preparation.example_validation,
     preparation.labeled_examples,
     preparation.intercept_column,
@@ -63,3 +65,17 @@ def test_job_matches_brute_force(spark, odd_dir, job):
 @pytest.mark.parametrize("job", QUALITY, ids=job_name)
 def test_job_is_good_enough(spark, odd_dir, job):
     QUALITY[job](rows_of(job(spark, odd_dir)), odd_dir)
+
+
+def test_sparse_predictions_need_no_shuffle(spark, odd_dir):
+    assert "Exchange" not in physical_plan(scoring.sparse_predict(spark, odd_dir))
+
+
+def test_predictions_count_the_unscored_and_are_written_only_on_request(spark, odd_dir, tmp_path, caplog):
+    answers = scoring.svm_predict(spark, odd_dir)
+    scored = len(answers.collect())
+    counts = answers._jdf.queryExecution().observedMetrics().apply("unscored_svm_requests")
+    assert scored + counts.get(0) + counts.get(1) == spark.read.parquet(f"{odd_dir}/scoring_requests.parquet").count()
+    assert "scoring_requests" in "".join(answers.inputFiles())
+    assert scoring.svm_predict(spark, odd_dir, f"{tmp_path}/answers").count() == scored
+    assert f"'no_model': {counts.get(0)}" in caplog.text

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import re
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shardfit import FeatureSpace, Fit, Settings, fit_many, labeled, training_set
-from shardfit.limits import BLOCK_VALUES, SHARD_VALUES
+from shardfit import L1, L2, FeatureSpace, Fit, Settings, fit_many, labeled, training_set
+from shardfit.limits import BLOCK_VALUES, BROADCAST_VALUES, SHARD_VALUES
 from shardfit.plans.inputs import class_points
 from shardfit.sources.examples import NoExamplesError
 from shardfit.training.layout import parted_training_set
 from shardfit.training.settings import OPTIMIZERS
 from tests.support import stored
 from tests.support.brute_force import Data
-from tests.support.frames import assert_follows, cached_rdds, physical_plan
+from tests.support.frames import assert_follows, cached_rdds, physical_plan, random_data, to_examples
 
 ROWS = 12_000
 SMALL_BLOCKS = {BLOCK_VALUES.key: 600, SHARD_VALUES.key: 1500}
@@ -71,7 +74,7 @@ def test_large_shards_need_no_shuffle(spark, configure, optimizer):
 
 
 def test_very_many_large_shards_are_not_cut_into_crumbs(spark, configure):
-    configure({SHARD_VALUES.key: 30})
+    configure({SHARD_VALUES.key: 10})
     with training_set(generated(spark, "id % 300"), ["local_sgd"]) as data:
         assert data.split_shards == 300
         assert data.blocks.count() < 320
@@ -94,6 +97,61 @@ def test_partitions_are_the_shards_of_a_table_without_any(spark, optimizer):
         assert_follows(fit_many(cached, [Fit(settings)])[0], data, settings)
 
 
+@pytest.mark.parametrize(("shard_values", "split"), [(1, 3), (200, 2), (10**9, 0)])
+def test_a_partition_is_one_shard_whatever_its_size(spark, configure, shard_values, split):
+    configure({SHARD_VALUES.key: shard_values, BLOCK_VALUES.key: 60, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    uneven = spark.range(0, 800, 1, 4).where("id % 200 < array(170, 0, 9, 61)[int(id DIV 200)]")
+    table = uneven.selectExpr("id % 2 AS label", "array(sin(id), cos(id)) AS features")
+    data = Data([(k, k // 200, k % 2, {0: np.sin(k), 1: np.cos(k)}) for (k,) in uneven.collect()])
+    fits = [Fit(Settings(optimizer=name, iterations=2, local_steps=2)) for name in ("local_sgd", "tiny_batch")]
+    with training_set(labeled(table, FeatureSpace(2), binary=True)) as cached:
+        assert (cached.scope.shards, cached.split_shards) == (3, split)
+        assert cached.blocks.where("is_split AND numbers > 64").isEmpty()
+        for fit, model in zip(fits, fit_many(cached, fits), strict=True):
+            assert_follows(model, data, fit.settings)
+
+
+@pytest.mark.parametrize(("shard", "split", "sweeps"), [("id % 100", 0, 2), ("if(id % 3 = 0, -1, id % 100)", 1, 6)])
+def test_even_shards_above_the_usual_limit_stay_whole_and_a_hot_one_is_split(spark, configure, shard, split, sweeps):
+    configure({BLOCK_VALUES.key: 600, SHARD_VALUES.key: 100})
+    with training_set(generated(spark, shard), ["local_sgd"]) as data:
+        fit_many(data, [Fit(Settings(optimizer="local_sgd", iterations=2, local_steps=3))])
+        assert (data.split_shards, data.work["sweeps"]) == (split, sweeps)
+
+
+@pytest.mark.parametrize("fraction", [1.0, 0.6])
+def test_tiny_batches_over_very_many_blocks_shuffle_and_cache_once(spark, configure, fraction):
+    configure({BLOCK_VALUES.key: 12, SHARD_VALUES.key: 24})
+    data = random_data(sparse=False, shard_sizes={0: 200, 1: 3, 2: 120})
+    copies = []
+    fit = Fit(
+        Settings(optimizer="tiny_batch", iterations=2, batch_size=5, fraction=fraction),
+        after_iteration=lambda model: copies.append(len(cached_rdds(spark))),
+    )
+    examples = to_examples(spark, data, sparse=False)
+    with training_set(examples, ["tiny_batch"]) as cached:
+        limit = 5 * (cached.partitions + cached.split_shards)
+        configure({BROADCAST_VALUES.key: limit})
+        assert 3 * cached.split_blocks > limit and not cached.keyed
+        shuffles = set(re.findall(r"Exchange (\w+partitioning)", physical_plan(cached.blocks.select("rows"))))
+        assert shuffles - set(re.findall(r"Exchange (\w+partitioning)", physical_plan(examples.rows))) == {"rangepartitioning"}
+        assert_follows(fit_many(cached, [fit])[0], data, fit.settings)
+    assert copies == [1, 1]
+
+
+@pytest.mark.parametrize("sparse", [False, True], ids=["dense", "sparse"])
+def test_one_linear_local_step_leaves_the_rows_where_they_are(spark, configure, sparse):
+    configure({BLOCK_VALUES.key: 90})
+    data = random_data(sparse=sparse, shard_sizes={-3: 9, 0: 1, 4: 130, 5: 14})
+    settings = Settings(rule=L2, optimizer="local_sgd", iterations=2, reg_param=0.1, fraction=0.8)
+    with training_set(to_examples(spark, data, sparse=sparse), [settings.layout]) as cached:
+        assert "partitioning(shard_id" not in physical_plan(cached.blocks.select("rows"))
+        assert_follows(fit_many(cached, [Fit(settings)])[0], data, settings)
+        for other in (replace(settings, rule=L1), replace(settings, local_steps=2)):
+            with pytest.raises(ValueError, match="not laid out"):
+                fit_many(cached, [Fit(other)])
+
+
 def test_parts_are_sized(spark):
     data, sizes = parted_training_set(generated(spark), F.expr("nullif(row_id % 3, 2) - 1"))
     with data:

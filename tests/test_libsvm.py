@@ -5,17 +5,20 @@ from __future__ import annotations
 import gzip
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from shardfit import LinearModel
+from shardfit import FeatureSpace, LinearModel, Settings, labeled, libsvm_examples, train
 from shardfit.cli import main
 from shardfit.operators.lookups import small_table
 from shardfit.plans import libsvm as jobs
-from shardfit.sources.libsvm import accepted_lines, judge_lines, read_lines
-from shardfit.storage import VersionedTable
+from shardfit.sources.libsvm import accepted_lines, judge_lines
+from shardfit.sources.text_files import read_lines, write_lines
+from shardfit.storage import VersionedTable, shared_folder
 from shardfit.workflows.comparison import run_benchmark
-from shardfit.workflows.ingest import ingest_libsvm
+from shardfit.workflows.ingest import export_libsvm, ingest_libsvm
 from tests.support import stored
 from tests.support.brute_force import KINDS, Descent, judge_line
 from tests.support.compare import assert_same_rows, rows_of
@@ -98,6 +101,49 @@ def test_lines_are_numbered_across_splits_parts_and_compression(spark, configure
     assert (sizes[-4], sizes[7], sorted(sizes.values())) == (400, 300, [3, 5, 300, 400])
 
 
+def test_every_file_has_an_id_of_its_own_wherever_the_folder_lies(spark, tmp_path):
+    reports = []
+    for folder in (tmp_path / "here (1)", tmp_path / "thère 50%"):
+        for lines, name in enumerate(["7.txt", "a/1.txt", "b/1.txt", "2024.01.svm", "2024.02.svm"]):
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (folder / name).write_text("1 1:1\n" * lines)
+        report = ingest_libsvm(spark, str(folder), f"{tmp_path}/out")
+        reports.append({row.examples: row.file_id for row in report.collect()})
+    assert reports[0] == reports[1] and sorted(reports[0]) == [0, 1, 2, 3, 4] and reports[0][0] == 7
+    examples = libsvm_examples(read_lines(spark, str(folder)), binary=True)
+    assert train(examples, Settings(optimizer="local_sgd", iterations=1)).summary.shards == 4
+
+
+def test_reading_a_folder_makes_no_copy_of_it(spark, tmp_path):
+    rng, shared = random.Random(1), Path(urlparse(shared_folder(spark)).path)
+    (tmp_path / "1.txt").write_text("".join(f"1 1:{rng.random()}\n" for _ in range(10_000)))
+    before = set(shared.rglob("*"))
+    assert jobs.libsvm_scan(spark, "unused", str(tmp_path)).count() == 10_000
+    assert sum(path.stat().st_size for path in set(shared.rglob("*")) - before if path.is_file()) < 5000
+
+
+def test_export_keeps_every_digit_and_no_line_twice(spark, tmp_path):
+    values = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -0.0, 1e23, 2e-3]
+    full, empty, vector = (list(range(6)), values), ([], []), "struct<indices array<int>, vals array<double>>"
+    rows = [(9, -1, 0.25, full), (3, -1, -1.0, empty), (4, None, 1.0, empty), (5, 2, None, None)]
+    table = small_table(spark, rows, f"row_id long, shard_id long, label double, x {vector}")
+    examples = labeled(table, FeatureSpace(6, sparse=True), binary=False, features="x")
+    assert [export_libsvm(examples, str(tmp_path)) for _ in range(2)] == [2, 2]
+    read = jobs.libsvm_scan(spark, "unused", str(tmp_path)).select("file_id", "line_id", "raw_label", "vals")
+    assert sorted(map(tuple, read.collect())) == [(-1, 1, -1.0, []), (-1, 2, 0.25, values)]
+
+
+def test_only_a_large_file_is_written_in_parts(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    columns = "-id AS line_id", "if(id < 600, 0, id % 3 + 1) AS file_id", "string(id) AS line_text"
+    lines = spark.range(900).selectExpr(*columns)
+    write_lines(lines, str(tmp_path), part_characters=500)
+    parts = Counter(path.parent.name for path in tmp_path.rglob("part-*"))
+    assert parts.pop("file_id=0") > 1 and set(parts.values()) == {1}
+    large = read_lines(spark, str(tmp_path)).where("file_id = 0").select("line_id", "line_text")
+    assert_same_rows(large, [(600 - k, str(k)) for k in range(600)])
+
+
 def test_training_from_files_equals_training_from_the_table(spark, odd_dir, text_folder):
     weights = jobs.svm_tiny_batch(spark, "unused", folder=text_folder)
     assert_same_rows(weights, EXPECTED[jobs.svm_tiny_batch](odd_dir))

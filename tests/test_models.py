@@ -9,10 +9,12 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import functions as F
 
-from shardfit import L1, LOGISTIC, FeatureSpace, LinearModel, Settings, solve, train
+from shardfit import L1, L2, LOGISTIC, FeatureSpace, LinearModel, Settings, UnsolvedError, solve, train, train_resumably
 from shardfit.ml import GradientDescent, Lasso, LinearRegression, LinearSVM, LogisticRegression, Ridge
 from shardfit.model import Summary
 from shardfit.operators.lookups import small_table
@@ -77,10 +79,11 @@ def test_solver_sharpens_the_hinge_until_the_gap_closes(spark):
     assert solution.objective == pytest.approx(svm_lower_bound(DATA, 0.05), rel=0.005)
 
 
-def test_solver_says_when_it_ran_out_of_sweeps(spark, caplog):
-    solution = solve(to_examples(spark, DATA, sparse=False), Settings(rule=L1, reg_param=0.01, iterations=2))
-    assert (solution.model.summary.iterations, solution.model.summary.converged) == (2, False)
-    assert "in 2 sweeps" in caplog.text
+def test_solver_refuses_to_return_an_uncertified_model(spark):
+    with pytest.raises(UnsolvedError, match="in 2 sweeps") as failure:
+        solve(to_examples(spark, DATA, sparse=False), Settings(rule=L1, reg_param=0.01, iterations=2))
+    summary = failure.value.solution.model.summary
+    assert (summary.iterations, summary.converged) == (2, False)
     with pytest.raises(ValueError, match="penalty"):
         solve(to_examples(spark, DATA, sparse=False), Settings())
 
@@ -114,6 +117,43 @@ def test_pipeline_with_ml_vectors_survives_saving(spark, table, tmp_path):
     assert [row["class"] for row in scored] == list(data.margins(model.stages[1].fitted.weights.values) > 0)
 
 
+def test_dense_ml_vectors_give_the_model_its_length(spark, table):
+    vectors = table.withColumn("features", array_to_vector("features"))
+    estimator = LogisticRegression(optimizer="tiny_batch", numIterations=2, idCol="row_id", shardCol="shard_id")
+    model = estimator.setParams(fitIntercept=True).fit(vectors)
+    assert not model.fitted.space.sparse
+    extended = Data([(*head, with_constant(x.values())) for *head, x in DATA.examples])
+    assert_follows(model.fitted, extended, estimator.settings())
+    assert (model.numFeatures, [model.intercept, *model.coefficients]) == (4, list(model.fitted.coefficients()))
+
+    asked = [Vectors.dense([0, 2, 0, 0]), Vectors.sparse(4, [1], [2])]
+    asked += [Vectors.dense([1]), Vectors.sparse(9, [1], [2]), None]
+    margins = [row.margin for row in model.transform(spark.createDataFrame(zip(asked), ["features"])).collect()]
+    assert margins == [pytest.approx(model.intercept + 2 * model.coefficients[1])] * 2 + [None] * 3
+    with pytest.raises(ValueError, match="expected 5 weights"):
+        estimator.setInitialWeights([0.0] * 7).fit(vectors)
+
+
+def test_mostly_empty_ml_vectors_stay_sparse_and_keep_their_length(spark):
+    rows = [(float(k % 2), Vectors.sparse(50, [k % 4], [1.0])) for k in range(8)]
+    table = spark.createDataFrame([*rows, (1.0, Vectors.sparse(49, [0], [1.0]))], ["label", "features"]).coalesce(1)
+    model = LogisticRegression(numIterations=1, handleInvalid="skip").fit(table)
+    assert model.fitted.space.sparse and model.fitted.summary.left_out == 1
+    assert list(model.coefficients) == [-0.125, 0.125] * 2 + [0.0] * 46
+    assert [row.prediction for row in model.transform(table).collect()] == [0.0, 1.0] * 4 + [None]
+    with pytest.raises(ValueError, match="expected 50 weights"):
+        LogisticRegression(initialWeights=[1.0, 2.0]).fit(table)
+
+
+def test_resumed_fit_remembers_where_it_started(spark, tmp_path):
+    examples, start = to_examples(spark, DATA, sparse=False), [1.0, -1.0, 0.5, 0.0]
+    settings = Settings(rule=L2, optimizer="local_sgd", iterations=2, reg_param=0.2, local_steps=2)
+    train_resumably(examples, settings, str(tmp_path), start, stop_after=1)
+    with pytest.raises(ValueError, match="start was"):
+        train_resumably(examples, settings, str(tmp_path), [-1.0, 1.0, 0.5, 0.0])
+    assert_follows(train_resumably(examples, settings, str(tmp_path)), DATA, settings, start)
+
+
 def test_estimator_can_be_tuned(table):
     ridge = Ridge(numIterations=20, stepSize=0.3, fitIntercept=True)
     grid = ParamGridBuilder().addGrid(ridge.regParam, [3.0, 0.01]).build()

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shardfit import Settings
+from shardfit.limits import BROADCAST_VALUES
 from shardfit.plans import streams
 from shardfit.plans.sql import statement
 from shardfit.storage import VersionedTable
 from shardfit.streaming.changes import ChangeLog
+from shardfit.streaming.learning import OnlineTraining
 from tests.support import stored
+from tests.support.brute_force import Data
 from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.frames import to_examples
 from tests.support.quality import check_online_weights
 
 
@@ -42,6 +48,9 @@ def run_interrupted(spark, job, source_dir, table, work: Path):
 def test_result_does_not_depend_on_portions_or_stops(spark, odd_dir, tmp_path, job, table):
     result = run_interrupted(spark, job, odd_dir, table, tmp_path)
     assert_same_rows(result, rows_of(run_sql(statement(job.__name__), odd_dir)))
+    # RocksDB saves its versions as archives; the store on the heap would leave delta files.
+    assert not list(tmp_path.rglob("*.delta"))
+    assert bool(list(tmp_path.rglob("*.zip"))) == (job is streams.stream_scoring)
 
 
 def test_every_line_is_ingested_once(spark, odd_dir, tmp_path):
@@ -59,6 +68,20 @@ def test_every_portion_is_learned_once(spark, sample_dir, tmp_path):
     assert len(VersionedTable(spark, f"{tmp_path}/output/model").versions()) == 3
 
 
+def test_online_sparse_model_may_outgrow_the_broadcast_limit(spark, configure, tmp_path):
+    portions = [Data([(k, 0, float(k % 2), {k % width: 1.0}) for k in range(24)]) for width in (3, 12)]
+
+    def learned(folder):
+        online = OnlineTraining(spark, str(folder), Settings(iterations=1), partial(to_examples, spark, sparse=True))
+        for batch_id, portion in enumerate(portions):
+            online.learn(portion, batch_id)
+        return online.model().weight_table()
+
+    expected = rows_of(learned(tmp_path / "broadcast"))
+    configure({BROADCAST_VALUES.key: 5})
+    assert_same_rows(learned(tmp_path / "joined"), expected)
+
+
 def test_change_log_reads_the_same_across_snapshots(spark, tmp_path):
     counts = ChangeLog(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 2)
     for batch_id in (0, 1, 1, 2):
