@@ -133,7 +133,8 @@ def find_repeats(texts: DataFrame, entries: Entries, spare_first: bool = False,
             for batch in portions(batches):
                 yield from _parcels(_twice_at_most(batch), entries, buckets, wave, waves)
 
-        return staged(by_bucket(texts.mapInArrow(deal, _PARCELS), count, _PARCELS))
+        # Where an entry goes depends on its portion, so a task that is run again must meet its rows in the same order.
+        return staged(by_bucket(texts.sortWithinPartitions(KEY).mapInArrow(deal, _PARCELS), count, _PARCELS))
 
     return by_bucket(reduce(DataFrame.union, [count_wave(wave) for wave in range(waves)]), gather, _FINDINGS)
 

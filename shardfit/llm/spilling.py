@@ -11,6 +11,9 @@ from typing import IO
 
 import numpy as np
 
+# What an array costs besides its elements.
+_ARRAY_BYTES = 128
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -76,7 +79,7 @@ class MonotoneQueue:
         filled = np.flatnonzero(edges[1:] > edges[:-1])
         for index, start, stop in zip(filled.tolist(), edges[filled].tolist(), edges[filled + 1].tolist(), strict=True):
             self.held[index].append(items[start:stop].copy())
-        self.held_bytes += items.nbytes
+        self.held_bytes += items.nbytes + _ARRAY_BYTES * len(filled)
         if self.held_bytes > self.space.memory_bytes // 4:
             self._spill()
 
@@ -101,7 +104,7 @@ class MonotoneQueue:
         if self.spilled[index]:
             offset, size = self.spilled[index].popleft()
             return np.frombuffer(os.pread(self.file.fileno(), size, offset), np.int64)
-        self.held_bytes -= self.held[index][0].nbytes
+        self.held_bytes -= self.held[index][0].nbytes + _ARRAY_BYTES
         return self.held[index].popleft()
 
     def _spill(self) -> None:
