@@ -37,6 +37,7 @@ class LeakSearch:
     :param min_overlap: a leak has this share of an item's words, in their order, within a stretch not much longer.
     :param min_overlap_with_answer: the share that suffices if the item's answer stands there too. The answer is the
         ``answer`` column; an item without one is a completion task, whose answer is its last quarter.
+    :param min_quote_words: so many consecutive words of an item are a leak, however long the item is.
     :param min_words: shorter items prove nothing and match nothing.
     :param min_cosine: a candidate's cosine, as a share of the cosine that a verbatim copy would reach in its place.
     :param rank: the dimension of the latent space.
@@ -47,6 +48,7 @@ class LeakSearch:
 
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.45
+    min_quote_words: int = 13
     min_words: int = 4
     min_cosine: float = 0.35
     rank: int = 128
@@ -160,13 +162,19 @@ class _PageIndex:
             return None
         answered = _contains(stretch, answer if len(answer) else words[-max(len(words) // 4, 4) :])
         needed = self.search.min_overlap_with_answer if answered else self.search.min_overlap
-        return (common / len(words), answered) if common / len(words) >= needed else None
+        run = self.search.min_quote_words
+        leaks = common / len(words) >= needed or (common >= run and _runs(words, run) & _runs(stretch, run))
+        return (common / len(words), answered) if leaks else None
 
 
 def _contains(terms: np.ndarray, phrase: np.ndarray) -> bool:
     return phrase.tobytes() in terms.tobytes()
 
 
+def _runs(terms: np.ndarray, length: int) -> set[bytes]:
+    return {terms[start : start + length].tobytes() for start in range(len(terms) - length + 1)}
+
+
 def _searcher(index: Callable[[], _PageIndex], reader: Callable[[], PassageReader]) -> Callable:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = dict.fromkeys([*KEY, "item_id"], pa.int64())

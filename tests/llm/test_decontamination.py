@@ -65,7 +65,7 @@ def test_recall_of_paraphrases_against_brute_force(spark):
 
 def test_odd_rows_answers_and_several_pages(spark):
     question = prose(7000, 40)
-    half = " ".join(question.split()[:20])
+    half = " ".join(question.split()[:10] + question.split()[12:22])
     items = [(1, ITEMS[1]), (2, ITEMS[1]), (None, ITEMS[30]), (3, None), (4, "?!"), (5, "one")]
     items += [(6, question, "Forty-Two")]
     planted = [
@@ -74,6 +74,7 @@ def test_odd_rows_answers_and_several_pages(spark):
         (21, hidden(2, f"{half} so forty two"), True, 6),
         (21, hidden(2, f"{half} so forty two"), True, 6),
         (21, hidden(2, f"{half} so forty one"), False),
+        (23, hidden(4, " ".join(question.split()[8:24])), True, 6),
         (22, hidden(3, " ".join(reversed(question.split()))), False),
     ]
     docs = documents(spark, [*ODD_ROWS, *(row[:2] for row in planted)], clashing=True)
