@@ -4,13 +4,15 @@ If two sets reach the threshold, then under *any* order of all tokens their shor
 rising frequency proposes pairs; those must also share a prefix token under each further order before their sets are
 compared (Rong et al., 2013). No filter can lose a link.
 
-A large group of copies never turns into all its pairs. Equal sets become one node. Each node is then compared with a
-few pivots, which connects dense groups in linear work, and after that only pairs in different components matter.
+Equal sets become one node, so copies are never paired. For grouping, neither are the members of a large group of near
+copies: each node is compared with a few pivots, which connects dense groups in linear work, and after that only pairs
+in different components matter.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +57,28 @@ class Similarity:
         return -(-size * self.percent // 100)
 
 
+class Join(NamedTuple):
+    """All links of a corpus, stated between classes of documents with equal sets.
+
+    :param members: the documents with their ``class_id``, which is null for one that is certain to have no link.
+    :param links: ``class_a``, ``class_b`` and their ``similarity``, once for every linked pair of classes.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
+def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Join:
+    """Find every link; for odd rows see :func:`near_duplicate_groups`.
+
+    ``n`` near copies of one text have about ``n² / 2`` links. Where the groups suffice, that function is far cheaper.
+    """
+    members, nodes, sets = _indexed(docs, similarity)
+    pairs = _pairs_across_components(_postings(sets, similarity).withColumn("root", F.col("node")))
+    classes = members.join(nodes, "set_id").select(*KEY, F.col("node").alias("class_id"))
+    return Join(attach(docs, classes), _verified(pairs, sets, similarity).toDF("class_a", "class_b", "similarity"))
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add ``n_shingles``, the size of the set, and ``component_id``, the smallest ``doc_id`` reachable by links.
 
@@ -74,18 +98,22 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return without(docs, followers, once=True)
 
 
-def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per document key: ``n_shingles``, and the first key of its component, or null if it cannot have a link."""
+def _indexed(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Store each document's ``set_id``, the ``node`` of each ``set_id``, and the tokens and prefixes of the nodes."""
     members = staged(_shared_shingles(keyed_texts(docs), similarity))
     linkable = members.where(F.col("set_id").isNotNull())
     distinct = linkable.select("set_id", F.col("n_shingles").alias("size"), "tokens").dropDuplicates(["set_id"])
     nodes = staged(distinct.withColumn("node", F.monotonically_increasing_id()))
-    sets = staged(_with_prefixes(nodes, similarity))
+    return members.drop("tokens"), nodes.select("set_id", "node"), staged(_with_prefixes(nodes, similarity))
+
+
+def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per document key: ``n_shingles``, and the first key of its component, or null if it cannot have a link."""
+    members, nodes, sets = _indexed(docs, similarity)
     postings = _postings(sets, similarity)
-    dense = connected_components(_verified(_pivot_pairs(postings), sets, similarity))
-    rest = _verified(_pairs_across_components(with_roots(postings, dense)), sets, similarity)
-    roots = with_roots(nodes.select("set_id", "node"), connected_components(dense.union(rest)))
-    placed = linkable.select(*KEY, "n_shingles", "set_id").join(roots, "set_id")
+    dense = connected_components(_verified(_pivot_pairs(postings), sets, similarity).select("a", "b"))
+    rest = _verified(_pairs_across_components(with_roots(postings, dense)), sets, similarity).select("a", "b")
+    placed = members.join(with_roots(nodes, connected_components(dense.union(rest))), "set_id")
     leaders = placed.groupBy("root").agg(F.min(F.struct(*KEY)).alias("leader"))
     alone = members.where(F.col("set_id").isNull()).select(*KEY, "n_shingles")
     return join_back(placed, leaders, "root").select(*KEY, "n_shingles", "leader").unionByName(alone, True)
@@ -216,4 +244,5 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     compared = with_both(filtered.select("a", "b"), F.struct("size", "tokens"))
     overlap = F.size(F.array_intersect("of_a.tokens", "of_b.tokens")).cast("long")
     sizes = F.col("of_a.size") + F.col("of_b.size")
-    return compared.where((100 + similarity.percent) * overlap >= similarity.percent * sizes).select("a", "b")
+    linked = compared.where((100 + similarity.percent) * overlap >= similarity.percent * sizes)
+    return linked.select("a", "b", (overlap / (sizes - overlap)).alias("similarity"))

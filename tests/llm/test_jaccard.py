@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
 from shardfit.llm import jaccard
 from shardfit.llm.components import connected_components
-from shardfit.llm.jaccard import Similarity, near_duplicate_groups
+from shardfit.llm.jaccard import Similarity, jaccard_join, near_duplicate_groups
 from shardfit.operators.lookups import small_table
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, assert_passes_through, bag, documents, edited, prose
@@ -46,6 +46,17 @@ def test_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatc
     assert sum(compared) < 2 * len(texts)
 
 
+def test_join_states_every_link_between_different_sets_once(spark):
+    texts = {k: edited(prose(k % 2, 90), k, k % 5) for k in range(60)} | {60: None, 61: prose(61, 50)}
+    sets = {doc_id: frozenset(brute_force.shingles(text)) for doc_id, text in texts.items()}
+    members, links = jaccard_join(documents(spark, texts.items()))
+    classes = {(row.class_id, sets[row.doc_id]) for row in members.where("class_id IS NOT NULL").collect()}
+    assert len(classes) == len(dict(classes)) == len({shingles for _, shingles in classes})
+    pairs = [(frozenset([a, b]), len(a & b) / len(a | b)) for a, b in combinations(set(sets.values()), 2)]
+    found = [(frozenset([dict(classes)[a], dict(classes)[b]]), similarity) for a, b, similarity in links.collect()]
+    assert bag(found) == bag(pair for pair in pairs if pair[1] >= 0.75) and len(found) > 50
+
+
 def test_odd_rows_and_the_threshold(spark):
     words = prose(30, 60).split()
     planted = [
