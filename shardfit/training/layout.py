@@ -73,6 +73,7 @@ class TrainingSet:
     :param keyed: whether the blocks are partitioned by ``block_id``, so that joining to them does not move them.
     :param moments: the sums of :mod:`shardfit.training.moments`, kept for later fits.
     :param batchings: the blocks of :mod:`shardfit.training.seams`, kept for later iterations.
+    :param plans: the plans of the latest sweeps, kept to be run again.
     :param work: counts the ``sweeps`` that have run over the set and its keyed copies.
     """
 
@@ -89,6 +90,7 @@ class TrainingSet:
     work: Counter = field(default_factory=Counter, repr=False)
     moments: dict = field(default_factory=dict, init=False, repr=False)
     batchings: dict = field(default_factory=dict, init=False, repr=False)
+    plans: dict = field(default_factory=dict, init=False, repr=False)
 
     def __enter__(self) -> TrainingSet:
         return self

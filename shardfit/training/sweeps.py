@@ -9,8 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import islice
-from typing import Any, TypeVar
+from itertools import chain, compress, islice
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +24,30 @@ from shardfit.training.blocks import Block
 from shardfit.training.layout import ALL_BLOCKS, TrainingSet
 from shardfit.training.matrices import SparseMatrix
 from shardfit.training.reduction import SLICES, sum_slices, to_slices
-from shardfit.training.transport import BLOCK_BATCH_BYTES, PickledOnce, arrow_batches, in_bursts
-from shardfit.training.weights import LocalArrays, TableWeights, Weights
+from shardfit.training.transport import (
+    BLOCK_BATCH_BYTES,
+    PickledOnce,
+    arrow_batches,
+    in_bursts,
+    job_arguments,
+    task_arguments,
+)
+from shardfit.training.weights import ArrayWeights, LocalArrays, TableWeights, Weights
 
 # How many scalar sums a kernel may return beside its vector.
 TALLIES = 4
 
+# Up to this many weights travel with each task. That spares a broadcast, and lets the next sweep run the same plan.
+_INLINE_WEIGHTS = 1 << 14
+_KEPT_PLANS = 4
+
 Kernel = Callable[[Block, np.ndarray], tuple[np.ndarray, Sequence[float]]]
 Sums = tuple[Weights, list[float]]
 T = TypeVar("T")
 
+# A table of blocks, and the conditions under which the sweeps of one job read it.
+_Read = tuple[DataFrame, tuple[str, ...]]
+
 _unpack = PickledOnce(Block.unpack)
 _to_slices = PickledOnce(to_slices)
 
@@ -57,17 +71,6 @@ class Sweep:
 Procedure = Generator[list[Sweep], list[Sums], T]
 
 
-@dataclass(frozen=True, eq=False)
-class Summation:
-    """A request for ``size`` sums: ``add(block, state, sums)`` adds a block's part, given the broadcast ``state``."""
-
-    add: Callable[[Block, Any, np.ndarray], None]
-    state: Any
-    size: int
-    sources: tuple[DataFrame, ...]
-    condition: str = ALL_BLOCKS
-
-
 def together(procedures: Sequence[Procedure[T]]) -> Procedure[list[T]]:
     """One procedure that advances several side by side until each has returned."""
     results: dict[int, T] = {}
@@ -99,33 +102,46 @@ def run(data: TrainingSet, procedure: Procedure[T]) -> T:
             data.work["sweeps"] += 1
 
 
-def sum_over_blocks(data: TrainingSet, summations: Sequence[Summation]) -> list[np.ndarray]:
-    """Compute several summations in one job, reading every block that any of them needs once."""
+def _run_broadcast(data: TrainingSet, sweeps: Sequence[Sweep]) -> list[Sums]:
+    """Run sweeps whose weights are arrays in one job, which reads every block that any of them needs once."""
     spark = data.spark
-    bounds = np.cumsum([0, *(summation.size for summation in summations)])
-    states = spark.sparkContext.broadcast([summation.state for summation in summations])
+    bounds = np.cumsum([0, *(TALLIES + sweep.weights.values.size for sweep in sweeps)])
+    readers: dict[DataFrame, dict[str, list[int]]] = {}
+    for position, sweep in enumerate(sweeps):
+        for source in sweep.sources:
+            readers.setdefault(source, {}).setdefault(sweep.condition, []).append(position)
+    adders = [partial(_add_kernel, sweep.kernel, sweep.whole_model) for sweep in sweeps]
+    states = [_state(sweep.weights) for sweep in sweeps]
+    shared = spark.sparkContext.broadcast(states) if bounds[-1] > _INLINE_WEIGHTS else None
+    arguments = bounds, [list(own.values()) for own in readers.values()], adders, None if shared else states
     try:
-        sources = {id(source): source for summation in summations for source in summation.sources}.values()
-        partials = reduce(DataFrame.union, (_task_sums(source, summations, states, bounds) for source in sources))
-        with arrow_batches(spark, BLOCK_BATCH_BYTES):
-            sums = sum_slices(partials, bounds[-1], tasks=data.partitions * len(sources))
+        with job_arguments(spark, arguments), arrow_batches(spark, BLOCK_BATCH_BYTES):
+            partials = _plan(data, tuple((source, tuple(own)) for source, own in readers.items()), shared)
+            sums = sum_slices(partials, bounds[-1], tasks=data.partitions * len(readers))
     finally:
-        states.destroy()
-    return np.split(sums, bounds[1:-1])
+        if shared:
+            shared.destroy()
+    return [
+        (replace(sweep.weights, values=own[TALLIES:].reshape(sweep.weights.values.shape)), own[:TALLIES].tolist())
+        for sweep, own in zip(sweeps, np.split(sums, bounds[1:-1]), strict=True)
+    ]
 
 
-def _run_broadcast(data: TrainingSet, sweeps: Sequence[Sweep]) -> list[Sums]:
-    def summation(sweep: Sweep) -> Summation:
-        weights = sweep.weights
-        models = (weights.shards, weights.bounds) if isinstance(weights, LocalArrays) else (None, None)
-        add = partial(_add_kernel, sweep.kernel, sweep.whole_model)
-        state = (weights.features.ravel(), weights.values.ravel(), *models)
-        return Summation(add, state, TALLIES + weights.values.size, sweep.sources, sweep.condition)
+def _state(weights: ArrayWeights) -> tuple:
+    models = (weights.shards, weights.bounds) if isinstance(weights, LocalArrays) else (None, None)
+    return weights.features.ravel(), weights.values.ravel(), *models
 
-    return [
-        (replace(sweep.weights, values=sums[TALLIES:].reshape(sweep.weights.values.shape)), sums[:TALLIES].tolist())
-        for sweep, sums in zip(sweeps, sum_over_blocks(data, [summation(sweep) for sweep in sweeps]), strict=True)
-    ]
+
+def _plan(data: TrainingSet, reads: tuple[_Read, ...], shared: Broadcast | None) -> DataFrame:
+    """The sums of every task over the given sources and conditions. Planning costs more than a small sweep."""
+    if not shared and reads in data.plans:
+        return data.plans[reads]
+    plan = reduce(DataFrame.union, (_task_sums(*read, position, shared) for position, read in enumerate(reads)))
+    if not shared:
+        if len(data.plans) == _KEPT_PLANS:
+            del data.plans[next(iter(data.plans))]
+        data.plans[reads] = plan
+    return plan
 
 
 @PickledOnce
@@ -143,26 +159,23 @@ def _add_kernel(kernel: Kernel, whole_model: bool, block: Block, state: tuple, s
     sums[TALLIES:][slots] += vector
 
 
-def _task_sums(source: DataFrame, summations: Sequence[Summation], states: Broadcast, bounds: np.ndarray) -> DataFrame:
-    """The sums of each partition of ``source``, for the summations that read it."""
-    members = {k: item for k, item in enumerate(summations) if any(source is other for other in item.sources)}
-    conditions = list(dict.fromkeys(item.condition for item in members.values()))
-    work = [(k, item.add, conditions.index(item.condition)) for k, item in members.items()]
+def _task_sums(source: DataFrame, conditions: tuple[str, ...], position: int, shared: Broadcast | None) -> DataFrame:
+    """The sums of each partition of a job's source at ``position``, for the sweeps that the job's arguments name."""
     if ALL_BLOCKS not in conditions:
         source = source.where(" OR ".join(f"({condition})" for condition in conditions))
     if len(conditions) > 1:
         source = source.withColumn("meets", F.expr(f"array({', '.join(conditions)})"))
 
     def sum_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(bounds[-1])
+        bounds, readers, adders, inline = task_arguments()
+        states, sums = shared.value if shared else inline, np.zeros(bounds[-1])
         with np.errstate(all="ignore"):
             for batch in batches:
                 for at in range(len(batch)):
                     block = _unpack(batch, at)
                     meets = batch["meets"][at].as_py() if len(conditions) > 1 else [True]
-                    for k, add, condition in work:
-                        if meets[condition]:
-                            add(block, states.value[k], sums[bounds[k] : bounds[k + 1]])
+                    for k in chain.from_iterable(compress(readers[position], meets)):
+                        adders[k](block, states[k], sums[bounds[k] : bounds[k + 1]])
         yield _to_slices(sums)
 
     return source.mapInArrow(sum_partition, SLICES)

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import base64
 import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import SparkSession
 
 # Tasks carry the few functions that they run, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules["shardfit"])
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARGUMENTS = "shardfit.arguments"
 
 # Blocks travel about one at a time, so their buffers are reused. In 64 MB batches a sweep takes twice as long.
 BLOCK_BATCH_BYTES = 1 << 20
@@ -24,16 +26,32 @@ BLOCK_BATCH_BYTES = 1 << 20
 UNMEASURED_BATCH_BYTES = 2**31 - 1
 
 
-@contextmanager
-def arrow_batches(spark: SparkSession, max_bytes: int) -> Iterator[None]:
+def arrow_batches(spark: SparkSession, max_bytes: int) -> AbstractContextManager[None]:
     """Set the size of Arrow batches for the jobs that this thread starts, unless the session sets it."""
+    return _job_property(spark, _BATCH_BYTES, str(max_bytes))
+
+
+def job_arguments(spark: SparkSession, value: Any) -> AbstractContextManager[None]:
+    """Hand a small value to the tasks of the jobs that this thread starts; see :func:`task_arguments`.
+
+    The value is no part of a plan, so one plan can run again and again with new ones.
+    """
+    return _job_property(spark, _ARGUMENTS, base64.b64encode(cloudpickle.dumps(value)).decode())
+
+
+def task_arguments() -> Any:
+    return pickle.loads(base64.b64decode(TaskContext.get().getLocalProperty(_ARGUMENTS)))
+
+
+@contextmanager
+def _job_property(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     context = spark.sparkContext
-    before = context.getLocalProperty(_BATCH_BYTES)
-    context.setLocalProperty(_BATCH_BYTES, str(max_bytes))
+    before = context.getLocalProperty(key)
+    context.setLocalProperty(key, value)
     try:
         yield
     finally:
-        context.setLocalProperty(_BATCH_BYTES, before)
+        context.setLocalProperty(key, before)
 
 
 def in_bursts(results: Iterable[pa.RecordBatch], burst_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -133,8 +133,9 @@ def test_tiny_batches_over_very_many_blocks_shuffle_and_cache_once(spark, config
         limit = 5 * (cached.partitions + cached.split_shards)
         configure({BROADCAST_VALUES.key: limit})
         assert 3 * cached.split_blocks > limit and not cached.keyed
-        shuffles = set(re.findall(r"Exchange (\w+partitioning)", physical_plan(cached.blocks.select("rows"))))
-        assert shuffles - set(re.findall(r"Exchange (\w+partitioning)", physical_plan(examples.rows))) == {"rangepartitioning"}
+        plans = physical_plan(cached.blocks.select("rows")), physical_plan(examples.rows)
+        shuffles, of_the_input = (set(re.findall(r"Exchange (\w+partitioning)", plan)) for plan in plans)
+        assert shuffles - of_the_input == {"rangepartitioning"}
         assert_follows(fit_many(cached, [fit])[0], data, fit.settings)
     assert copies == [1, 1]
 
