@@ -25,7 +25,7 @@ from shardfit.llm.components import connected_components, with_roots
 from shardfit.llm.documents import KEY, NULL_RANK, attach, keyed_texts, without
 from shardfit.llm.repeats import Entries, find_repeats
 from shardfit.llm.rolling import RollingHash
-from shardfit.llm.staging import join_back, require_positive, staged
+from shardfit.llm.staging import join_back, require_positive, self_cleaning, staged
 
 _SHINGLE = np.dtype([("hash", "<u8")])
 _TOKENS = pa.list_(pa.int64())
@@ -107,6 +107,7 @@ def _indexed(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
     return members.drop("tokens"), nodes.select("set_id", "node"), staged(_with_prefixes(nodes, similarity))
 
 
+@self_cleaning
 def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per document key: ``n_shingles``, and the first key of its component, or null if it cannot have a link."""
     members, nodes, sets = _indexed(docs, similarity)

@@ -73,8 +73,11 @@ class LanguageModel:
         prediction = self._prediction()
         return docs.withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})
 
-    def keep(self, docs: DataFrame, languages: Sequence[str] | None = None, min_score: float = 0.5) -> DataFrame:
-        """The rows that are in one of ``languages``, by default any known one, with at least ``min_score``."""
+    def keep(self, docs: DataFrame, languages: Sequence[str] | None = None, min_score: float = 0.45) -> DataFrame:
+        """The rows that are in one of ``languages``, by default any known one, with at least ``min_score``.
+
+        The default keeps a text that is torn between two known languages, and rejects one that resembles none.
+        """
         prediction = self._prediction()
         wanted = list(self.languages if languages is None else languages)
         return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))

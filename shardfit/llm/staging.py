@@ -5,13 +5,15 @@ from __future__ import annotations
 import json
 import pickle
 from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfit.storage import written
+from shardfit.storage import new_folder
 from shardfit.training.transport import arrow_batches
 
 # The size of the Arrow batches of a step. Spark's default lets a few batches of long texts fill a worker's memory.
@@ -19,20 +21,44 @@ BATCH_BYTES = 4_000_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The folders that the running self-cleaning function has staged.
+_staged_folders: ContextVar[list[str]] = ContextVar("staged_folders")
+
 
 def staged(table: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder and read it back, so that no lost executor can undo the step.
 
     Spark is asked to release the step's shuffle files at once; a job then needs the disk of its largest step only.
     """
-    settings = table.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    spark = table.sparkSession
+    folder, before = new_folder(spark, "step"), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        with arrow_batches(table.sparkSession, BATCH_BYTES):
-            return written(table)
+        with arrow_batches(spark, BATCH_BYTES):
+            table.write.parquet(folder)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    _staged_folders.get([]).append(folder)
+    return spark.read.schema(table.schema).parquet(folder)
+
+
+def self_cleaning[**P](steps: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function stage its result, and then remove the tables that it staged itself on the way there."""
+
+    @wraps(steps)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        folders: list[str] = []
+        outer = _staged_folders.set(folders)
+        try:
+            result = steps(*args, **kwargs)
+        finally:
+            _staged_folders.reset(outer)
+        spark, stored = result.sparkSession, staged(result)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, folders):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        return stored
+
+    return run
 
 
 def join_back(table: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -33,7 +33,7 @@ from shardfit.llm.documents import KEY, KEY_SCHEMA, attach, key_columns, whole_t
 from shardfit.llm.repeats import Entries, find_repeats
 from shardfit.llm.rolling import RollingHash
 from shardfit.llm.spilling import Spool, Workspace
-from shardfit.llm.staging import require_positive, staged
+from shardfit.llm.staging import require_positive, self_cleaning, staged
 from shardfit.llm.suffix_sorting import MAX_PREFIX, suffix_array
 from shardfit.operators.lookups import broadcast_if_small
 
@@ -87,9 +87,7 @@ def remove_repeated_strings(
 
     data = whole_text().cast("binary")
     search = _Search(min_length, shard_bytes, Workspace(memory_bytes))
-    anchor_length = max(min_length // 4, min(min_length, 16))
-    runs = _repeated_windows(docs.select(*key_columns(), data.alias("text")), anchor_length, search)
-    marked = staged(runs.groupBy(KEY).agg(F.sort_array(F.collect_set(F.struct("first", "stop"))).alias("removed")))
+    marked = _repeats_by_document(docs.select(*key_columns(), data.alias("text")), search)
     result = cut(F.when(F.col("removed").isNotNull(), data), "removed")
     kept = F.coalesce(result["shortened"], data)
     return attach(docs, marked).withColumns(
@@ -103,6 +101,13 @@ def remove_repeated_strings(
     )
 
 
+@self_cleaning
+def _repeats_by_document(strings: DataFrame, search: _Search) -> DataFrame:
+    anchor_length = max(search.min_length // 4, min(search.min_length, 16))
+    runs = _repeated_windows(strings, anchor_length, search)
+    return runs.groupBy(KEY).agg(F.sort_array(F.collect_set(F.struct("first", "stop"))).alias("removed"))
+
+
 def _repeated_windows(strings: DataFrame, anchor_length: int, search: _Search) -> DataFrame:
     """Rows of a key and a half-open range ``first``, ``stop`` of places at which a repeated window starts."""
     segments = staged(_candidate_segments(strings, anchor_length, search.min_length))
