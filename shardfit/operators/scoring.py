@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shardfit.functions.losses import CLASSIFIER_KINDS, predicted_class
 from shardfit.functions.vectors import FeatureSpace, dot, sparse_vector
+from shardfit.limits import BROADCAST_VALUES
 from shardfit.operators.lookups import broadcast_if_small, by_pages
 from shardfit.storage import checkpointed
 from shardfit.training.weights import ArrayWeights, TableWeights, Weights
@@ -70,11 +71,11 @@ def sparse_margins(table: DataFrame, keys: Sequence[str], features: Column, weig
 
 
 def with_margin(table: DataFrame, features: str, space: FeatureSpace, weights: Weights) -> DataFrame:
-    """Add one model's ``margin``, null where the vector is unsound. Only weights held as a table need a shuffle."""
+    """Add one model's ``margin``, null where the vector is unsound. Only a model too large to broadcast is joined."""
     stored = F.col(f"`{features}`")
     vectors = table.withColumn("_vector", F.when(space.holds(stored), space.expand(stored)))
-    if isinstance(weights, TableWeights):
-        return _with_joined_margin(vectors, space, weights.rows).drop("_vector")
+    if isinstance(weights, TableWeights) or len(weights.values) > BROADCAST_VALUES.of(table.sparkSession):
+        return _with_joined_margin(vectors, space, weights.to_table(table.sparkSession)).drop("_vector")
     if space.sparse:
         return vectors.withColumn("margin", _sparse_dot(table.sparkSession, weights, F.col("_vector"))).drop("_vector")
     values = weights.at(np.arange(space.dimension)).tolist()

@@ -20,6 +20,7 @@ from shardfit.operators.batching import assign_batches, profile_shards
 from shardfit.operators.gradients import gradient_sums
 from shardfit.operators.lookups import small_table
 from shardfit.operators.sampling import draw_sample, iteration_samples, local_step_samples
+from shardfit.operators.scoring import score_requests
 from shardfit.plans import gradients, lifecycle, preparation, scoring
 from shardfit.plans.sql import statement
 from tests.support.compare import assert_same_rows, rows_of, run_sql
@@ -155,3 +156,14 @@ def test_only_numeric_columns_become_features(spark, features, message):
 def test_dot_product_of_any_length(spark, length):
     table = spark.range(1).select(F.sequence(F.lit(1), F.lit(length)).cast("array<double>").alias("x"))
     assert table.select(dot("x", "x", length)).first()[0] == sum(k * k for k in range(1, length + 1))
+
+
+def test_requests_for_a_hot_model_are_split_beyond_the_broadcast_limit(spark, configure):
+    adaptive = {"skewJoin.skewedPartitionThresholdInBytes": "1k", "advisoryPartitionSizeInBytes": "8k"}
+    configure({f"spark.sql.adaptive.{key}": value for key, value in adaptive.items()})
+    configure(NO_BROADCAST | {"spark.sql.shuffle.partitions": 40})
+    columns = "if(id % 3 = 0, 0, id % 1000) AS model_id", "array(sin(id)) AS features"
+    models = spark.range(1000).selectExpr("id AS model_id", "'linear' AS model_kind", "array(1.0D) AS weights")
+    scored = score_requests(spark.range(0, 30_000, 1, 4).selectExpr(*columns), models, FeatureSpace(1))
+    assert len(scored.collect()) == 30_000
+    assert "skew=true" in physical_plan(scored)

@@ -18,6 +18,6 @@ def test_examples_run(spark, odd_dir, tmp_path):
 
     points = read_table(spark, odd_dir, "dense_points")
     given = {"spark": spark, "points": points, "text_folder": str(text_folder), "output": str(tmp_path)}
-    made = runpy.run_path(str(script), given)
+    made = runpy.run_path(str(script), given, run_name="__main__")
     assert made["scored"].count() == made["predictions"].count() == points.count()
     assert made["objectives"] == sorted(made["objectives"], reverse=True)
