@@ -137,12 +137,12 @@ def scrambled(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
-def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable ``argsort`` of keys from 0 to 2**31, through NumPy's much faster sort of plain values."""
+def sort_with_indices(keys: np.ndarray, indices: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Sort keys from 0 to 2**31 stably, with their indices. As one number per pair, that is far faster than argsort."""
     tagged = keys.astype(np.int64) << 32
-    tagged |= np.arange(len(keys))
+    tagged |= np.arange(len(keys)) if indices is None else indices
     tagged.sort()
-    return tagged & 0xFFFFFFFF
+    return tagged >> 32, tagged & 0xFFFFFFFF
 
 
 def possible_repeats(hashes: np.ndarray, least: int = 2) -> np.ndarray:

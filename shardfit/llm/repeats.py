@@ -31,8 +31,8 @@ from shardfit.llm.arrays import (
     run_offsets,
     run_starts,
     scrambled,
+    sort_with_indices,
     spans,
-    stable_order,
     unblob,
 )
 from shardfit.llm.documents import KEY, KEY_SCHEMA
@@ -119,9 +119,8 @@ def find_repeats(texts: DataFrame, entries: Entries, spare_first: bool = False,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _count_bucket(batches, entries, spare_first):
             found = replace(found, records=repack_fields(found.records[list(entries.reported)]))
-            destinations = (scrambled(found.doc_rank ^ found.doc_print) % (buckets * waves)).astype(np.int64)
-            order = stable_order(destinations)
-            yield found.take(order).parcels(destinations[order], settled=True)
+            destinations, order = sort_with_indices(scrambled(found.doc_rank ^ found.doc_print) % (buckets * waves))
+            yield found.take(order).parcels(destinations, settled=True)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = _gathered(batches, entries.report)
@@ -161,8 +160,8 @@ def _parcels(batch: pa.RecordBatch, entries: Entries, buckets: int, wave: int, w
     anywhere = np.full(len(batch), (keys[0][0] ^ keys[1][0]) % buckets)
     yield _Lists(*keys, totals, sizes, records.take(settled)).parcels(anywhere, settled=True)
     slots[common[places >= 2]] = buckets
-    sent = stable_order(slots)[: np.count_nonzero(slots < buckets)]
-    owners, slots = owners.take(sent), slots.take(sent)
+    slots, sent = (column[: np.count_nonzero(slots < buckets)] for column in sort_with_indices(slots))
+    owners = owners.take(sent)
     offsets = run_offsets(slots, owners)
     yield _Lists.of(keys, owners, records.take(sent), offsets).parcels(slots[offsets[:-1]], settled=False)
 

@@ -7,6 +7,7 @@ import tempfile
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 from typing import IO
 
 import numpy as np
@@ -83,20 +84,19 @@ class MonotoneQueue:
         if self.held_bytes > self.space.memory_bytes // 4:
             self._spill()
 
-    def drain(self) -> Iterator[tuple[np.ndarray, int]]:
-        """Pop blocks until none is left, including what is pushed meanwhile.
+    def drain(self) -> Iterator[tuple[np.ndarray, range]]:
+        """Pop blocks, each with its range of keys, until none is left, including what is pushed meanwhile.
 
-        A block with limit 0 has one key. Any other is a whole range of keys below the limit, still in order of
-        arrival; nothing may be pushed below the limit afterwards.
+        A single key comes in bounded blocks. A range of several comes whole and still in order of arrival, and nothing
+        may be pushed into it afterwards.
         """
-        for index, (low, high) in enumerate(zip(self.bounds[:-1].tolist(), self.bounds[1:].tolist(), strict=True)):
-            limit = 0 if high - low == 1 else high
+        for index, keys in enumerate(starmap(range, pairwise(self.bounds.tolist()))):
             while self.spilled[index] or self.held[index]:
                 parts, count = [], 0
-                while (self.spilled[index] or self.held[index]) and (limit or count < self.space.block):
+                while (self.spilled[index] or self.held[index]) and (len(keys) > 1 or count < self.space.block):
                     parts.append(self._pop(index))
                     count += len(parts[-1])
-                yield np.concatenate(parts), limit
+                yield np.concatenate(parts), keys
         if self.file is not None:
             self.file.close()
 

@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from shardfit.llm.arrays import offsets_of, run_starts, spans, stable_order
+from shardfit.llm.arrays import offsets_of, run_starts, sort_with_indices, spans
 from shardfit.llm.spilling import MonotoneQueue, Workspace
 
 MAX_PREFIX = (1 << 16) - 2
@@ -82,22 +82,22 @@ class _Level:
         space, valleys = self.space, self.valleys
         blocks = [valleys[start:stop] for start, stop in space.blocks(0, len(valleys))]
         order, _ = self.induce(((block, np.zeros(len(block), np.uint16)) for block in blocks), 0)
-        # Valleys are never neighbours, so half a position is a slot: first for the length, then for the name.
+        # Valleys are never neighbours, so half a position is a slot. It first holds the stretch's length and the
+        # position's last bit, and then the negated name.
         slots = space.zeros(len(self.text) // 2 + 1, self.index_type)
         for start, stop in space.blocks(0, len(valleys) - 1):
-            slots[valleys[start:stop] >> 1] = np.diff(valleys[start : stop + 1]) + 1
+            slots[valleys[start:stop] >> 1] = (np.diff(valleys[start : stop + 1]) + 1) << 1 | valleys[start:stop] & 1
         name, last, last_length = 0, len(self.text) - 1, 0
         for start, stop in space.blocks(1, len(order)):
-            positions = order[start:stop].astype(np.int64)
-            positions = positions[(self.keys.take(positions) & 1) > (self.keys.take(positions - 1) & 1)]
-            lengths = np.append(last_length, slots.take(positions >> 1))
-            positions = np.append(last, positions)
+            found = slots.take(order[start:stop] >> 1)
+            chosen = np.flatnonzero((found > 0) & ((found ^ order[start:stop]) & 1 == 0))
+            positions, lengths = np.append(last, order[start:stop][chosen]), np.append(last_length, found[chosen] >> 1)
             names = name + offsets_of(~self._equal_neighbours(positions, lengths))
-            slots[positions[1:] >> 1] = names[1:]
+            slots[positions[1:] >> 1] = -names[1:]
             name, last, last_length = names[-1], positions[-1], lengths[-1]
         reduced = space.zeros(len(valleys), self.index_type)
         for start, stop in space.blocks(0, len(valleys)):
-            reduced[start:stop] = slots.take(valleys[start:stop] >> 1)
+            reduced[start:stop] = -slots.take(valleys[start:stop] >> 1)
         return reduced, int(name) + 1
 
     def induce(self, valleys: Iterable[Block], cap: int) -> Block:
@@ -105,14 +105,14 @@ class _Level:
         size = len(self.text)
         order, shared = self.space.zeros(size, self.index_type), self.space.zeros(size + 1, np.uint16)
         count = 0
-        for positions, common in _Scan(self, False, cap).run(valleys):
-            large = np.flatnonzero(self.keys.take(positions) & 1 == 0)
+        for keys, positions, common in _Scan(self, False, cap).run(valleys):
+            large = np.flatnonzero(keys & 1 == 0)
             order[count : count + len(large)], shared[count : count + len(large)] = positions[large], common[large]
             count += len(large)
         backwards = reversed(self.space.blocks(0, count))
         seeds = ((order[start:stop][::-1], shared[start + 1 : stop + 1][::-1]) for start, stop in backwards)
         free = size
-        for positions, common in _Scan(self, True, cap).run(seeds):
+        for _, positions, common in _Scan(self, True, cap).run(seeds):
             first = free - len(positions)
             order[first:free], shared[first + 1 : free + 1] = positions[::-1], common[::-1]
             free = first
@@ -138,23 +138,27 @@ class _Scan:
         # Per key: the shortest common prefix among the suffixes that left the queue since that key last entered.
         self.least_since = level.space.zeros(level.key_count if cap else 0, np.uint16)
 
-    def run(self, seeds: Iterable[Block]) -> Iterator[Block]:
-        """Yield the seeds and all that they induce in order, each with the prefix shared with the one before."""
+    def run(self, seeds: Iterable[Block]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Yield the seeds and all that they induce in order: keys, positions, prefixes shared with the one before."""
         for positions, common in seeds:
             keys = self._keys(positions)
-            order = stable_order(keys)
-            self._push(keys[order], positions[order], common[order])
-        last = len(self.level.text) - 2 + self.descending
-        for items, limit in self.queue.drain():
-            positions, common = items >> 16, items.astype(np.uint16)
+            if (keys[1:] < keys[:-1]).any():
+                keys, order = sort_with_indices(keys)
+                positions, common = positions[order], common[order]
+            self._push(keys, positions, common)
+        # Nothing precedes the first suffix, so any that starts with another symbol can stand in.
+        last_key, last = -1, len(self.level.text) - 2 + self.descending
+        for items, key_range in self.queue.drain():
+            keys, positions, common = np.full(len(items), key_range.start), items >> 16, items.astype(np.uint16)
             inner = sources = np.zeros(0, np.int64)
+            limit = key_range.stop if len(key_range) > 1 else 0
             if limit:
-                positions, common, inner, sources = self._close_range(positions, common, limit)
-            if self.cap:
-                self._complete_prefixes(np.append(last, positions), common, inner, sources)
+                keys, positions, common, inner, sources = self._close_range(positions, common, limit)
+            if self.cap and (limit or last_key != key_range.start):
+                self._complete_prefixes(np.append(last_key, keys), np.append(last, positions), common, inner, sources)
             self._push_predecessors(positions, common, limit)
-            last = positions[-1]
-            yield positions, common
+            last_key, last = keys[-1], positions[-1]
+            yield keys, positions, common
 
     def _keys(self, positions: np.ndarray) -> np.ndarray:
         keys = self.level.keys.take(positions)
@@ -166,7 +170,7 @@ class _Scan:
     def _close_range(self, positions: np.ndarray, common: np.ndarray, limit: int) -> tuple[np.ndarray, ...]:
         """Sort a range of several keys together with the suffixes that it induces within itself.
 
-        Also returns the places of those inner suffixes, and the places of the suffixes that induce them.
+        Returns keys, positions and prefixes, the places of those inner suffixes, and of the suffixes that induce them.
         """
         queued, waves, parents, total = len(positions), [positions], [], len(positions)
         while len(waves[-1]):
@@ -177,7 +181,7 @@ class _Scan:
             total += len(inducing)
         positions, parent = np.concatenate(waves), np.concatenate(parents)
         keys = self._keys(positions)
-        order = stable_order(keys)
+        sorted_keys, order = sort_with_indices(keys)
         place = np.empty(total, np.int64)
         place[order] = np.arange(total)
         inner = np.flatnonzero(order >= queued)
@@ -186,11 +190,12 @@ class _Scan:
         while not np.array_equal(ranked := queued + np.argsort(inner_keys + place[parent]), order[inner]):
             order[inner], place[ranked] = ranked, inner
         common = np.append(common, np.full(total - queued, self.cap, np.uint16))
-        return positions[order], common[order], inner, place[parent[ranked - queued]]
+        return sorted_keys, positions[order], common[order], inner, place[parent[ranked - queued]]
 
-    def _complete_prefixes(self, chain: np.ndarray, common: np.ndarray, inner: np.ndarray, sources: np.ndarray) -> None:
-        """Fill in what no tuple could carry. ``chain`` is the block's positions after the one before the block."""
-        keys = self._keys(chain)
+    def _complete_prefixes(
+        self, keys: np.ndarray, chain: np.ndarray, common: np.ndarray, inner: np.ndarray, sources: np.ndarray
+    ) -> None:
+        """Fill in what no tuple could carry. The keys, and the positions in ``chain``, begin one before the block."""
         new_key = keys[1:] != keys[:-1]
         firsts = np.flatnonzero(new_key)
         common[firsts] = _common_prefix(self.level.text, chain[firsts], chain[firsts + 1], 0 * firsts, self.cap)
@@ -209,8 +214,7 @@ class _Scan:
         before = positions - 1
         keys = self._keys(before)
         sources = np.flatnonzero((keys >= limit) & (keys & 1 == 0) & (positions > 0))
-        sources = sources.take(stable_order(keys.take(sources)))
-        keys = keys.take(sources)
+        keys, sources = sort_with_indices(keys.take(sources), sources)
         if not self.cap:
             return self._push(keys, before.take(sources), 0)
         firsts = np.flatnonzero(run_starts(keys))
