@@ -68,9 +68,10 @@ def test_models_are_retrained_page_by_page(spark, configure, odd_dir, caplog):
 
 
 def test_unchecked_weights_are_not_broadcast(spark, configure, odd_dir):
-    assert "BroadcastHashJoin" in physical_plan(scoring.sparse_predict(spark, odd_dir))
+    assert "Join" not in physical_plan(scoring.sparse_predict(spark, odd_dir))
     configure(NO_BROADCAST)
-    assert "Broadcast" not in physical_plan(scoring.sparse_predict(spark, odd_dir))
+    plan = physical_plan(scoring.sparse_predict(spark, odd_dir))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan and "Python" not in plan
 
 
 @pytest.mark.parametrize("job", [gradients.hinge_gradient, scoring.holdout_classification_report])
