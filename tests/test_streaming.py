@@ -48,9 +48,9 @@ def run_interrupted(spark, job, source_dir, table, work: Path):
 def test_result_does_not_depend_on_portions_or_stops(spark, odd_dir, tmp_path, job, table):
     result = run_interrupted(spark, job, odd_dir, table, tmp_path)
     assert_same_rows(result, rows_of(run_sql(statement(job.__name__), odd_dir)))
-    # RocksDB saves its versions as archives; the store on the heap would leave delta files.
-    assert not list(tmp_path.rglob("*.delta"))
-    assert bool(list(tmp_path.rglob("*.zip"))) == (job is streams.stream_scoring)
+    # RocksDB, which only scoring asks for, saves archives. The store on the heap leaves delta files.
+    stores = {path.suffix for path in tmp_path.rglob("*")} & {".zip", ".delta"}
+    assert stores == {".zip" if job is streams.stream_scoring else ".delta"}
 
 
 def test_every_line_is_ingested_once(spark, odd_dir, tmp_path):
