@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from shardfit.llm.documents import whole_text
 from shardfit.llm.staging import require_positive
 
 _SYMBOLS = b"#*$%&|<>"
+_NORMAL_QUARTILE_RANGE = 1.349
 
 _COLUMNS = {
     "n_words": "long",
@@ -85,6 +86,23 @@ def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataF
     return docs.where(_verdict(rules)["kept"])
 
 
+def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules(), spreads: float = 5.0) -> QualityRules:
+    """Narrow the bands to a corpus of one kind, from all its documents that ``rules`` keeps.
+
+    Lengths are classed by half octaves. A class's band reaches ``spreads`` robust standard deviations from its median
+    ratio, and further if the class is small. Remove near duplicates first, or a large group of them sets its class's
+    band. Without any such document the rules stay as they are.
+    """
+    judged = docs.select(F.octet_length(whole_text()).alias("size"), F.inline(F.array(_verdict(rules))))
+    quartiles = F.percentile_approx("compression_ratio", [0.25, 0.5, 0.75])
+    classes = judged.where(F.col("kept") & (F.col("size") > 0)).groupBy(F.floor(2 * F.log2("size")))
+    bands = []
+    for _, size, count, (lower, median, upper) in classes.agg(F.avg("size"), F.count("*"), quartiles).collect():
+        reach, (low, high) = spreads * (upper - lower) / _NORMAL_QUARTILE_RANGE + 0.5 / count, rules.band(size)
+        bands.append((round(size), max(float(low), median - reach), min(float(high), median + reach)))
+    return replace(rules, bands=tuple(sorted(bands))) if bands else rules
+
+
 def _verdict(rules: QualityRules) -> Column:
     require_positive(chunk_bytes=rules.chunk_bytes, bands=len(rules.bands))
 

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from shardfit.llm.quality import QualityRules, judge_quality, keep_quality
+from shardfit.llm.quality import QualityRules, fit_bands, judge_quality, keep_quality
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 from tests.support.frames import physical_plan
@@ -53,6 +53,14 @@ def test_limits_depend_on_the_length():
         assert rules.band(size) == pytest.approx(band)
 
 
+def test_fitted_bands_catch_what_the_general_ones_pass(spark, no_docs):
+    decorated = [(-k, prose(k, 150).replace(" ", " || ")) for k in range(1, 6)]
+    docs = documents(spark, [*((k, prose(k, 150 + k)) for k in range(200)), *decorated])
+    assert keep_quality(docs).count() == 205
+    assert sorted(row.doc_id for row in keep_quality(docs, fit_bands(docs)).collect()) == list(range(200))
+    assert fit_bands(no_docs) == QualityRules()
+
+
 def test_one_scan_without_a_shuffle(spark):
     plan = physical_plan(judge_quality(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")))
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
