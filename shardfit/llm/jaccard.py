@@ -41,15 +41,17 @@ _BLOCK_NODES = 256
 class Similarity:
     """Texts link if their sets of ``width``-word shingles have a Jaccard similarity of at least ``percent``.
 
-    ``orders`` is the number of token orders that filter pairs. It affects the work, never the result.
+    ``orders`` is the number of token orders that filter pairs, and shingles are counted in ``waves`` (see
+    :mod:`~shardfit.llm.repeats`). Both affect the work, never the result.
     """
 
     width: int = 5
     percent: int = 75
     orders: int = 3
+    waves: int = 2
 
     def __post_init__(self) -> None:
-        require_positive(width=self.width, percent=self.percent, orders=self.orders)
+        require_positive(width=self.width, percent=self.percent, orders=self.orders, waves=self.waves)
         if self.percent > 100:
             raise ValueError(f"percent must be at most 100, got {self.percent}")
 
@@ -138,7 +140,8 @@ def _shared_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
         again = again[~run_starts(hashes[again], owners[again])]
         return np.delete(owners, again), np.delete(hashes, again).view(_SHINGLE)
 
-    repeats = find_repeats(texts, Entries(shingles, _SHINGLE, identity=("hash",), reported=("hash",), per_byte=1 / 6))
+    entries = Entries(shingles, _SHINGLE, identity=("hash",), reported=("hash",), per_byte=1 / 6)
+    repeats = find_repeats(texts, entries, waves=similarity.waves)
     size, shared = F.col("n_entries"), F.length("repeats") / _SHINGLE.itemsize
     linkable = (size > 0) & (100 * shared >= similarity.percent * size)
     # A set with a token of its own equals no other, so its document's key names it.
