@@ -29,6 +29,9 @@ _LEAKS = f"{KEY_SCHEMA}, item_id long, overlap double, answer_found boolean, cos
 # Words in common that chance does not explain. A shorter item has to occur verbatim.
 _EVIDENCE_WORDS = 8
 
+# Passages in one matrix product with a page's queries.
+_SCORED_PASSAGES = 2048
+
 
 @dataclass(frozen=True)
 class LeakSearch:
@@ -139,18 +142,26 @@ class _PageIndex:
 
     def leaks(self, passages: Passages) -> Iterator[tuple[int, int | None, float, bool, float]]:
         """Yield the text's index, the item's id, the overlap, whether the answer is there, and the cosine."""
-        shares = project(self.columns.take(passages.slots), self.term_vectors) @ self.probes
-        found, queries = np.divmod(np.flatnonzero(shares >= self.search.min_cosine), shares.shape[1])
-        cosines = shares[found, queries] * self.query_norms[queries] / self.space.norms(passages.slots[found])
-        begins = passages.starts[found] - self.queries.starts[queries]
-        places = np.column_stack([passages.owners[found], self.queries.owners[queries], begins])
-        candidates = {tuple(places[at].tolist()): min(float(cosines[at]), 1.0) for at in np.argsort(cosines)}
         best: dict[tuple[int, int], tuple[float, bool, float]] = {}
-        for (text, item, begin), cosine in candidates.items():
+        for (text, item, begin), cosine in self._candidates(passages).items():
             if verdict := self._verify(passages.terms_of(text), item, begin):
                 best[text, item] = max(best.get((text, item), ()), (*verdict, cosine))
         return ((text, self.items[item].item_id, *verdict) for (text, item), verdict in best.items())
 
+    def _candidates(self, passages: Passages) -> dict[tuple[int, int, int], float]:
+        """The best cosine of each text, item, and place at which the item would begin in the text."""
+        candidates: dict[tuple[int, int, int], float] = {}
+        for first in range(0, len(passages.slots), _SCORED_PASSAGES):
+            slots = passages.slots[first : first + _SCORED_PASSAGES]
+            shares = project(self.columns.take(slots), self.term_vectors) @ self.probes
+            rows, queries = np.divmod(np.flatnonzero(shares >= self.search.min_cosine), shares.shape[1])
+            cosines = np.minimum(shares[rows, queries] * self.query_norms[queries] / self.space.norms(slots[rows]), 1)
+            begins = passages.starts[first + rows] - self.queries.starts[queries]
+            places = np.column_stack([passages.owners[first + rows], self.queries.owners[queries], begins])
+            for place, cosine in zip(map(tuple, places.tolist()), cosines.tolist(), strict=True):
+                candidates[place] = max(candidates.get(place, 0.0), cosine)
+        return candidates
+
     def _verify(self, terms: np.ndarray, item: int, begin: int) -> tuple[float, bool] | None:
         """Compare an item with the stretch of a document in which it would begin at ``begin``."""
         words = self.queries.terms_of(item)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shardfit.llm.arrays import byte_sizes, cuts
+from shardfit.llm.arrays import byte_sizes, cuts, offsets_of
 from shardfit.llm.documents import whole_text
 from shardfit.llm.staging import constant, require_positive, staged, uniform
 from shardfit.llm.sums import sum_over_tasks
@@ -46,14 +46,20 @@ class SpectrumKernel:
             raw = texts.slice(*part).cast(pa.large_binary()).to_pylist()
             padded = [f" {text.decode(errors='replace').lower()} " for text in raw]
             characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-            row_starts = np.repeat(np.arange(len(padded)) << self.slot_bits, [len(text) for text in padded])
-            present = np.zeros(len(padded) << self.slot_bits, np.uint8)
-            hashes = np.ones(len(characters) + 1, np.uint32)
-            for last in range(self.max_length):
-                hashes = ((hashes ^ (hashes >> 15))[:-1] + characters[last:]) * _MULTIPLIER
-                within_text = row_starts[last:] == row_starts[: len(hashes)]
-                present[(row_starts[last:] + (hashes >> (32 - self.slot_bits)))[within_text]] = 1
-            yield present.reshape(len(padded), -1)
+            offsets = offsets_of(np.fromiter(map(len, padded), np.int64))
+            present = np.zeros((len(padded), 1 << self.slot_bits), np.uint8)
+            for start in range(0, len(characters), _BLOCK_BYTES):
+                stop = start + _BLOCK_BYTES + self.max_length - 1
+                self._mark(present.ravel(), characters[start:stop], np.diff(np.clip(offsets, start, stop)))
+            yield present
+
+    def _mark(self, present: np.ndarray, characters: np.ndarray, lengths: np.ndarray) -> None:
+        row_starts = np.repeat(np.arange(len(lengths)) << self.slot_bits, lengths)
+        hashes = np.ones(len(characters) + 1, np.uint32)
+        for last in range(self.max_length):
+            hashes = ((hashes ^ (hashes >> 15))[:-1] + characters[last:]) * _MULTIPLIER
+            within_text = row_starts[last:] == row_starts[: len(hashes)]
+            present[(row_starts[last:] + (hashes >> (32 - self.slot_bits)))[within_text]] = 1
 
 
 @dataclass(frozen=True)

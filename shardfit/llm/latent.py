@@ -57,7 +57,7 @@ def inverse_frequencies(texts: DataFrame, reader: Callable[[], PassageReader]) -
         counts[0] = passages
         return counts
 
-    counts = sum_over_tasks(texts, count, (SLOTS,))
+    counts = sum_over_tasks(texts, count, (SLOTS,), tasks=texts.rdd.getNumPartitions())
     idf = 1 + np.log((counts[0] + 1) / (counts + 1))
     idf[0] = 0
     return idf.astype(np.float32), int(counts[0])

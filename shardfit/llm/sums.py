@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shardfit.llm.arrays import blobs, unblob
 
 _SLICE_VALUES = 1 << 14
+_FAN_IN = 256
 _SLICES = "first long, total binary"
 
 
 def sum_over_tasks(
-    table: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...]
+    table: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...], tasks: int = 1
 ) -> np.ndarray:
-    """Sum the arrays that ``partial`` makes of the partitions. They are shuffled in slices, without those of zeros."""
+    """Sum the arrays that ``partial`` makes of the partitions. They are shuffled in slices, without those of zeros.
+
+    :param tasks: the number of partitions, if it may be large. Several reducers then share each slice, as in a tree.
+    """
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = partial(batches).ravel()
@@ -29,8 +35,11 @@ def sum_over_tasks(
         parts = (unblob(batch["total"], np.float64)[0].reshape(len(batch), -1).sum(axis=0) for batch in batches)
         yield _slice(key[0].as_py(), sum(parts))
 
-    total = np.zeros(shape)
-    for first, data in table.mapInArrow(slices, _SLICES).groupBy("first").applyInArrow(add, _SLICES).collect():
+    total, parts = np.zeros(shape), table.mapInArrow(slices, _SLICES)
+    if tasks > _FAN_IN:
+        branches = parts.withColumn("branch", F.spark_partition_id() % math.isqrt(tasks))
+        parts = branches.groupBy("first", "branch").applyInArrow(add, _SLICES)
+    for first, data in parts.groupBy("first").applyInArrow(add, _SLICES).collect():
         total.ravel()[first : first + _SLICE_VALUES] = np.frombuffer(data)
     return total
 

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shardfit.llm import language
 from shardfit.llm.language import SpectrumKernel, _solve, fit_language_model
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, assert_passes_through, bag, documents, prose
 
@@ -20,7 +21,9 @@ def model(spark):
     return fit_language_model(docs, rows_per_language=40, landmarks=32)
 
 
-def test_products_of_presence_rows_count_the_shared_ngrams():
+@pytest.mark.parametrize("block_bytes", [5, 1 << 17])
+def test_products_of_presence_rows_count_the_shared_ngrams(monkeypatch, block_bytes):
+    monkeypatch.setattr(language, "_BLOCK_BYTES", block_bytes)
     texts = ["Abracadabra", "cadaver", "", "日本語 abra"]
     padded = [f" {text.lower()} " for text in texts]
     spectra = [{text[at : at + n] for n in (1, 2, 3) for at in range(len(text) - n + 1)} for text in padded]

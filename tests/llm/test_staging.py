@@ -1,13 +1,16 @@
-"""Intermediate tables, and what a job leaves behind."""
+"""Intermediate tables, joins to aggregates, and sums over tasks."""
 
 from __future__ import annotations
 
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shardfit.llm.staging import join_back, self_cleaning, staged
+from shardfit.llm.sums import sum_over_tasks
 from tests.support.frames import physical_plan
 
 
@@ -36,3 +39,9 @@ def test_hot_key_is_split_when_its_aggregate_is_joined_back(spark, configure):
     joined = join_back(table, table.groupBy("key").count(), "key").agg(F.max("count"), F.bit_xor("value"))
     assert joined.collect()[0][0] == 10_000
     assert "skew=true" in physical_plan(joined)
+
+
+@pytest.mark.parametrize("tasks", [4, 10**4])
+def test_arrays_of_all_tasks_are_added_up(spark, tasks):
+    array = np.maximum(np.arange(-20_000, 20_000), 0).reshape(200, 200)
+    assert np.array_equal(sum_over_tasks(spark.range(0, 4, 1, 4), lambda rows: array, array.shape, tasks), 4 * array)

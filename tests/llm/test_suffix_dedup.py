@@ -44,7 +44,7 @@ def test_suffixes_and_common_prefixes(unit, repeats, cap, memory):
     assert shared.tolist() == [min(len(os.path.commonprefix(pair)), cap) for pair in zip([[], *suffixes], suffixes)]
 
 
-def test_text_far_larger_than_memory_is_sorted_alike():
+def test_sorting_stays_within_a_budget_smaller_than_its_arrays():
     rng = np.random.default_rng(0)
     text = np.append(np.tile(rng.integers(1, 5, 100_000), 3), 0).astype(np.uint16)
     expected = suffix_array(text, 5, 200, Workspace())
