@@ -12,7 +12,6 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 
 from shardfit.training.matrices import DenseMatrix, SparseMatrix, run_starts
 
@@ -148,12 +147,14 @@ def pack_as_shard(batches: Iterator[pa.RecordBatch], block_values: int, shard_va
     while numbers <= shard_values and (batch := next(batches, None)) is not None:
         head.append(batch)
         numbers += int(_row_sizes(pa.Table.from_batches([batch])).sum())
-    shard = {"shard_id": TaskContext.get().partitionId(), "is_split": numbers > shard_values}
-    return pack_partition((_with(batch, **shard) for batch in chain(head, batches)), block_values)
+    is_split = numbers > shard_values
+    return pack_partition((_with(batch, is_split=is_split) for batch in chain(head, batches)), block_values)
 
 
 def _numbered(blocks: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
-    for block_id, rows in enumerate(blocks, TaskContext.get().partitionId() << PARTITION_SHIFT):
+    """The rows name their ``partition``, as the task that rebuilds it within a union has another number."""
+    for position, rows in enumerate(blocks):
+        block_id = (rows["partition"][0].as_py() << PARTITION_SHIFT) + position
         yield Block.from_examples(rows).pack(block_id, rows["shard_id"].unique().to_numpy())
 
 

@@ -199,7 +199,7 @@ def _as_read(examples: Examples, optimizers: frozenset[str]) -> TrainingSet:
 def _by_partition(examples: Examples, optimizers: frozenset[str]) -> TrainingSet:
     rows, observation = _usable_rows(examples)
     pack = partial(pack_as_shard, shard_values=SHARD_VALUES.of(rows.sparkSession))
-    blocks = _packed(rows.selectExpr("0L AS shard_id", "false AS is_split", *_CONTENT), pack)
+    blocks = _packed(rows.selectExpr("bigint(spark_partition_id()) AS shard_id", "false AS is_split", *_CONTENT), pack)
     (summary,) = _cache(blocks, examples.space)
     return _finish(examples, optimizers, blocks, summary, observation.get["left_out"])
 
@@ -240,7 +240,7 @@ def _usable_rows(examples: Examples) -> tuple[DataFrame, Observation]:
 
 def _packed(rows: DataFrame, pack: Callable = pack_partition) -> DataFrame:
     block_values, burst_bytes = BLOCK_VALUES.of(rows.sparkSession), BURST_BYTES.of(rows.sparkSession)
-    return rows.select("shard_id", "is_split", *_CONTENT).mapInArrow(
+    return rows.select(F.spark_partition_id().alias("partition"), "shard_id", "is_split", *_CONTENT).mapInArrow(
         lambda batches: in_bursts(pack(iter(batches), block_values), burst_bytes), BLOCK_COLUMNS
     )
 

@@ -7,6 +7,7 @@ A fit is a *procedure*: a generator that yields the sweeps it needs next and rec
 from __future__ import annotations
 
 from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import chain, compress, islice
@@ -14,7 +15,6 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +37,10 @@ from shardfit.training.weights import ArrayWeights, LocalArrays, TableWeights, W
 # How many scalar sums a kernel may return beside its vector.
 TALLIES = 4
 
-# Up to this many weights travel with each task. That spares a broadcast, and lets the next sweep run the same plan.
+# In a job of up to this many weights and tasks, planning and broadcasting take longer than the work. The weights then
+# travel with each task instead, so that the next sweep can run the same plan.
 _INLINE_WEIGHTS = 1 << 14
+_INLINE_TASKS = 128
 _KEPT_PLANS = 4
 
 Kernel = Callable[[Block, np.ndarray], tuple[np.ndarray, Sequence[float]]]
@@ -112,15 +114,18 @@ def _run_broadcast(data: TrainingSet, sweeps: Sequence[Sweep]) -> list[Sums]:
             readers.setdefault(source, {}).setdefault(sweep.condition, []).append(position)
     adders = [partial(_add_kernel, sweep.kernel, sweep.whole_model) for sweep in sweeps]
     states = [_state(sweep.weights) for sweep in sweeps]
-    shared = spark.sparkContext.broadcast(states) if bounds[-1] > _INLINE_WEIGHTS else None
-    arguments = bounds, [list(own.values()) for own in readers.values()], adders, None if shared else states
-    try:
-        with job_arguments(spark, arguments), arrow_batches(spark, BLOCK_BATCH_BYTES):
-            partials = _plan(data, tuple((source, tuple(own)) for source, own in readers.items()), shared)
-            sums = sum_slices(partials, bounds[-1], tasks=data.partitions * len(readers))
-    finally:
-        if shared:
-            shared.destroy()
+    orders = bounds, [list(own.values()) for own in readers.values()], adders
+    reads, tasks = tuple((source, tuple(own)) for source, own in readers.items()), data.partitions * len(readers)
+    with ExitStack() as job:
+        job.enter_context(arrow_batches(spark, BLOCK_BATCH_BYTES))
+        if bounds[-1] <= _INLINE_WEIGHTS and tasks <= _INLINE_TASKS:
+            job.enter_context(job_arguments(spark, (*orders, states)))
+            partials = _kept_plan(data, reads)
+        else:
+            shared = spark.sparkContext.broadcast(states)
+            job.callback(shared.destroy)
+            partials = _plan(reads, lambda: (*orders, shared.value))
+        sums = sum_slices(partials, bounds[-1], tasks)
     return [
         (replace(sweep.weights, values=own[TALLIES:].reshape(sweep.weights.values.shape)), own[:TALLIES].tolist())
         for sweep, own in zip(sweeps, np.split(sums, bounds[1:-1]), strict=True)
@@ -132,16 +137,17 @@ def _state(weights: ArrayWeights) -> tuple:
     return weights.features.ravel(), weights.values.ravel(), *models
 
 
-def _plan(data: TrainingSet, reads: tuple[_Read, ...], shared: Broadcast | None) -> DataFrame:
-    """The sums of every task over the given sources and conditions. Planning costs more than a small sweep."""
-    if not shared and reads in data.plans:
-        return data.plans[reads]
-    plan = reduce(DataFrame.union, (_task_sums(*read, position, shared) for position, read in enumerate(reads)))
-    if not shared:
+def _plan(reads: tuple[_Read, ...], arguments: Callable[[], tuple]) -> DataFrame:
+    """The sums of every task over the given sources and conditions."""
+    return reduce(DataFrame.union, (_task_sums(*read, position, arguments) for position, read in enumerate(reads)))
+
+
+def _kept_plan(data: TrainingSet, reads: tuple[_Read, ...]) -> DataFrame:
+    if reads not in data.plans:
         if len(data.plans) == _KEPT_PLANS:
             del data.plans[next(iter(data.plans))]
-        data.plans[reads] = plan
-    return plan
+        data.plans[reads] = _plan(reads, task_arguments)
+    return data.plans[reads]
 
 
 @PickledOnce
@@ -159,7 +165,7 @@ def _add_kernel(kernel: Kernel, whole_model: bool, block: Block, state: tuple, s
     sums[TALLIES:][slots] += vector
 
 
-def _task_sums(source: DataFrame, conditions: tuple[str, ...], position: int, shared: Broadcast | None) -> DataFrame:
+def _task_sums(source: DataFrame, conditions: tuple[str, ...], position: int, arguments: Callable) -> DataFrame:
     """The sums of each partition of a job's source at ``position``, for the sweeps that the job's arguments name."""
     if ALL_BLOCKS not in conditions:
         source = source.where(" OR ".join(f"({condition})" for condition in conditions))
@@ -167,8 +173,8 @@ def _task_sums(source: DataFrame, conditions: tuple[str, ...], position: int, sh
         source = source.withColumn("meets", F.expr(f"array({', '.join(conditions)})"))
 
     def sum_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounds, readers, adders, inline = task_arguments()
-        states, sums = shared.value if shared else inline, np.zeros(bounds[-1])
+        bounds, readers, adders, states = arguments()
+        sums = np.zeros(bounds[-1])
         with np.errstate(all="ignore"):
             for batch in batches:
                 for at in range(len(batch)):

@@ -153,6 +153,16 @@ def test_one_linear_local_step_leaves_the_rows_where_they_are(spark, configure,
                 fit_many(cached, [Fit(other)])
 
 
+def test_blocks_that_are_rebuilt_within_a_union_keep_their_ids(spark):
+    table = spark.range(0, 30, 1, 3).selectExpr("1.0 AS label", "array(1.0D) AS features")
+    with training_set(labeled(table, FeatureSpace(1), binary=True)) as data:
+        ids = data.blocks.select("block_id", "shard_id")
+        before = ids.collect()
+        for rdd in cached_rdds(spark):
+            spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(rdd.id(), True)
+        assert spark.range(0, 2, 1, 2).select("id", "id").union(ids).collect()[2:] == before
+
+
 def test_parts_are_sized(spark):
     data, sizes = parted_training_set(generated(spark), F.expr("nullif(row_id % 3, 2) - 1"))
     with data:
