@@ -42,6 +42,8 @@ def portions(
         yield from full
         pending = [last]
     yield from pending
+    # The worker goes on to other tasks, and Arrow's allocator would keep this one's peak.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
