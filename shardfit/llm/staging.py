@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from functools import wraps
 from typing import Any
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,16 +76,24 @@ def shipped[T](spark: SparkSession, value: T) -> Callable[[], T]:
 
     A reused worker keeps the copy, with whatever it has cached. Executors need not have the object's class.
     """
-    parcel = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+    return _Shipped(spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)}), {"value": value})
 
-    def local_copy() -> T:
-        state = parcel.value
+
+class _Shipped:
+    """The sender is given its original: unpickling there would replace the methods of the object's real class."""
+
+    def __init__(self, parcel: Broadcast, original: dict | None = None):
+        self.parcel, self.original = parcel, original
+
+    def __reduce__(self) -> tuple:
+        return _Shipped, (self.parcel,)
+
+    def __call__(self) -> Any:
+        state = self.original or self.parcel.value
         if "pickled" in state:
             state["value"] = pickle.loads(state.pop("pickled"))
         return state["value"]
 
-    return local_copy
-
 
 def constant(value: Any, data_type: str) -> Column:
     """A nested literal of bounded size. As JSON it reaches the JVM in one call, where it is parsed once."""

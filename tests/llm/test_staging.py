@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shardfit.llm.staging import join_back, self_cleaning, staged
+from shardfit.llm.rolling import RollingHash
+from shardfit.llm.staging import join_back, self_cleaning, shipped, staged
 from shardfit.llm.sums import sum_over_tasks
 from tests.support.frames import physical_plan
 
@@ -31,6 +32,11 @@ def test_only_the_own_intermediate_tables_are_removed(spark):
     assert (exists(given.inputFiles()), exists(own_files)) == ([True], [False])
 
 
+def test_using_a_shipped_object_leaves_its_class_alone(spark):
+    hasher, method = RollingHash(), RollingHash.of_windows
+    assert shipped(spark, hasher)() is hasher and RollingHash.of_windows is method
+
+
 def test_hot_key_is_split_when_its_aggregate_is_joined_back(spark, configure):
     adaptive = {"skewJoin.skewedPartitionThresholdInBytes": "1k", "advisoryPartitionSizeInBytes": "1k"}
     configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 40})
