@@ -69,6 +69,16 @@ class Join(NamedTuple):
     members: DataFrame
     links: DataFrame
 
+    def with_link_counts(self) -> DataFrame:
+        """The members with ``n_links``, the number of other rows that each links with, its repeats included."""
+        sizes = staged(self.members.select("class_id").dropna().groupBy("class_id").count())
+        ends = self.links.selectExpr("stack(2, class_a, class_b, class_b, class_a) AS (class_id, partner)")
+        reached = sizes.union(join_back(ends, sizes, "class_id").select("partner", "count"))
+        counts = reached.groupBy("class_id").agg((F.sum("count") - 1).alias("n_links"))
+        boxed = self.members.drop("n_links").select("class_id", F.struct("*").alias("row"))
+        n_links = F.coalesce("n_links", F.lit(0)).alias("n_links")
+        return join_back(boxed, counts, "class_id", "left").select("row.*", n_links)
+
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Join:
     """Find every link; for odd rows see :func:`near_duplicate_groups`.

@@ -57,6 +57,16 @@ def test_join_states_every_link_between_different_sets_once(spark):
     assert bag(found) == bag(pair for pair in pairs if pair[1] >= 0.75) and len(found) > 50
 
 
+def test_links_are_counted_per_row(spark):
+    rows = [*(row[:2] for row in ODD_ROWS), *((100 + k, edited(prose(8, 90), k, k % 4)) for k in range(30))]
+    sets = [brute_force.shingles(text) for _, text in rows]
+    counts = [sum(b is not a and 100 * len(a & b) >= 75 * len(a | b) > 0 for b in sets) for a in sets]
+    docs = documents(spark, rows, clashing=True)
+    result = jaccard_join(docs).with_link_counts()
+    assert bag(result.select("doc_id", "text", "n_links").collect()) == bag((*row, n) for row, n in zip(rows, counts))
+    assert_passes_through(result, docs, "class_id", "n_links")
+
+
 def test_odd_rows_and_the_threshold(spark):
     words = prose(30, 60).split()
     planted = [
