@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,8 @@ class LeakSearch:
     :param rank: the dimension of the latent space.
     :param sample_passages: the space is fitted to all of the benchmark and to about this many passages of the corpus.
         Every passage is searched nonetheless.
-    :param page_bytes: the benchmark is searched in pages of this much text, with one scan of the corpus for each.
+    :param page_bytes: the benchmark is indexed in pages of this much text, each with a latent space of its own.
+    :param pages_per_scan: so many pages share one scan of the corpus. Each takes some 10 MB in every worker.
     """
 
     min_overlap: float = 0.6
@@ -57,6 +59,7 @@ class LeakSearch:
     rank: int = 128
     sample_passages: int = 1 << 14
     page_bytes: int = 1 << 18
+    pages_per_scan: int = 16
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -65,17 +68,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Case, punctuation and layout are ignored.
     """
     require_positive(rank=search.rank, min_words=search.min_words, page_bytes=search.page_bytes)
+    require_positive(pages_per_scan=search.pages_per_scan)
     spark, texts = docs.sparkSession, keyed_texts(docs)
     reader = shipped(spark, PassageReader())
     idf, passages = inverse_frequencies(texts.select("text"), reader)
     sample = staged(texts.where(uniform(*KEY) < search.sample_passages / max(passages, 1)).select("text"))
     folder = new_folder(spark, "leaks")
     small_table(spark, [], _LEAKS).write.parquet(folder)
-    for page in _pages(benchmark, search.page_bytes):
-        index = _PageIndex(page, reader(), idf, search)
-        if len(index.queries.slots):
+    pages = (_PageIndex(page, reader(), idf, search) for page in _pages(benchmark, search.page_bytes))
+    for indexes in batched((index for index in pages if len(index.queries.slots)), search.pages_per_scan):
+        for index in indexes:
             index.fit(sample, min(passages, search.sample_passages), reader)
-            texts.mapInArrow(_searcher(shipped(spark, index), reader), _LEAKS).write.mode("append").parquet(folder)
+        texts.mapInArrow(_searcher(shipped(spark, indexes), reader), _LEAKS).write.mode("append").parquet(folder)
     return spark.read.schema(_LEAKS).parquet(folder)
 
 
@@ -186,14 +190,15 @@ def _runs(terms: np.ndarray, length: int) -> set[bytes]:
     return {terms[start : start + length].tobytes() for start in range(len(terms) - length + 1)}
 
 
-def _searcher(index: Callable[[], _PageIndex], reader: Callable[[], PassageReader]) -> Callable:
+def _searcher(indexes: Callable[[], Sequence[_PageIndex]], reader: Callable[[], PassageReader]) -> Callable:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = dict.fromkeys([*KEY, "item_id"], pa.int64())
         row_type = pa.struct(types | {"overlap": pa.float64(), "answer_found": pa.bool_(), "cosine": pa.float64()})
         for whole in batches:
             rows = []
             for batch in portions([whole], READ_BYTES):
-                for text, *leak in index().leaks(reader().read(batch["text"])):
+                passages = reader().read(batch["text"])
+                for text, *leak in chain.from_iterable(index.leaks(passages) for index in indexes()):
                     rows.append((*(batch[name][text].as_py() for name in KEY), *leak))
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 

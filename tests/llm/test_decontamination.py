@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shardfit.llm import decontamination
 from shardfit.llm.decontamination import LeakSearch, common_subsequence, mark_contamination
 from shardfit.llm.latent import TermSpace, inverse_frequencies, right_singular_vectors
 from shardfit.llm.passages import PassageReader
@@ -85,6 +86,17 @@ def test_odd_rows_answers_and_several_pages(spark):
     assert_passes_through(result, docs, "contaminated", "item_ids", "overlap")
 
 
+@pytest.mark.parametrize(("pages_per_scan", "expected_scans"), [(2, [2, 1]), (16, [3])])
+def test_pages_share_scans_of_the_corpus(spark, monkeypatch, pages_per_scan, expected_scans):
+    scans, searcher = [], decontamination._searcher
+    monkeypatch.setattr(decontamination, "_searcher", lambda *args: scans.append(len(args[0]())) or searcher(*args))
+    docs = documents(spark, [(k, hidden(k, ITEMS[k])) for k in range(4)])
+    search = LeakSearch(page_bytes=200, pages_per_scan=pages_per_scan)
+    result = mark_contamination(docs, benchmark(spark, enumerate(ITEMS[:3])), search)
+    assert {row.doc_id: row.item_ids for row in result.collect()} == {0: [0], 1: [1], 2: [2], 3: []}
+    assert scans == expected_scans
+
+
 def test_empty_tables(spark, no_docs, odd_docs):
     assert mark_contamination(no_docs, benchmark(spark, [(1, ITEMS[1])])).collect() == []
     assert not any(row.contaminated for row in mark_contamination(odd_docs, benchmark(spark, [])).collect())
