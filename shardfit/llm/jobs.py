@@ -11,7 +11,7 @@ from shardfit.llm.jaccard import near_duplicate_groups
 from shardfit.llm.language import fit_language_model
 from shardfit.llm.licenses import fit_license_classifier
 from shardfit.llm.packing import pack_documents
-from shardfit.llm.quality import judge_quality
+from shardfit.llm.quality import judge_by_own_bands
 from shardfit.llm.sharding import assign_shards
 from shardfit.llm.suffix_dedup import remove_repeated_strings
 from shardfit.llm.token_files import read_token_files, write_token_files
@@ -61,8 +61,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's words and repeats, and keep it if it compresses like prose."""
-    return judge_quality(read_documents(spark, data_dir))
+    """Count each document's words and repeats, and keep it if it compresses like the corpus's texts of its length."""
+    return judge_by_own_bands(read_documents(spark, data_dir))
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

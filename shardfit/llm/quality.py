@@ -8,16 +8,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardfit.llm.arrays import PORTION_BYTES, Words, byte_sizes, cuts
 from shardfit.llm.documents import whole_text
-from shardfit.llm.staging import require_positive
+from shardfit.llm.staging import constant, require_positive, staged
 
 _SYMBOLS = b"#*$%&|<>"
 _NORMAL_QUARTILE_RANGE = 1.349
 
+# Fitted bands class a text by its bytes per character, 1 to 4, and by its size, which is below 2**31.
+_CLASSES_PER_OCTAVE = 16
+_CLASSES_PER_WIDTH = 32 * _CLASSES_PER_OCTAVE
+_CLASSES = 4 * _CLASSES_PER_WIDTH
+
 _COLUMNS = {
     "n_words": "long",
     "word_chars": "long",
@@ -44,6 +50,8 @@ class QualityRules:
         ratio of the whole text averages away.
     :param max_odd_chunk_share: the share of chunks that may lie outside their band.
     :param max_repeat_percent: the share of words that may lie in three-word runs that occur more than once.
+    :param fitted: rows of (length class, lowest ratio, highest ratio) from :func:`fit_bands`, which the ratio of a
+        whole text must meet as well.
     """
 
     bands: tuple[tuple[int, float, float], ...] = (
@@ -60,6 +68,7 @@ class QualityRules:
     max_odd_chunk_share: float = 0.3
     min_words: int = 50
     max_repeat_percent: int = 50
+    fitted: tuple[tuple[int, float, float], ...] = ()
 
     def band(self, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         lengths, lows, highs = zip(*sorted(self.bands), strict=True)
@@ -78,29 +87,80 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     A null or empty text has zero counts, a null ratio, and is too short. A value exactly on a limit passes. Rows are
     judged alone and whole, so null ids, repeated rows and other columns do not matter; an empty table stays empty.
     """
-    return docs.select("doc_id", _verdict(rules).alias("verdict")).select("doc_id", "verdict.*")
+    return _narrowed(_measured(docs, rules), rules)
 
 
 def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with their columns unchanged."""
-    return docs.where(_verdict(rules)["kept"])
+    verdict = _verdict(rules)
+    return docs.where(verdict["kept"] & _fitted_reason(_length_class(), verdict["compression_ratio"], rules).isNull())
+
 
+def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules(), spreads: float = 3.5) -> QualityRules:
+    """Narrow the bands to a corpus that is mostly prose, from all its documents that meet the other rules.
 
-def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules(), spreads: float = 5.0) -> QualityRules:
-    """Narrow the bands to a corpus of one kind, from all its documents that ``rules`` keeps.
+    Lengths are classed by sixteenths of an octave, apart for scripts of 1, 2, 3 and 4 bytes per character. A class's
+    band reaches ``spreads`` robust standard deviations below its median ratio, and further if texts are few. It reaches
+    twice as far above, because a few names, numbers or foreign words make sound prose compress worse.
 
-    Lengths are classed by half octaves. A class's band reaches ``spreads`` robust standard deviations from its median
-    ratio, and further if the class is small. Remove near duplicates first, or a large group of them sets its class's
-    band. Without any such document the rules stay as they are.
+    Centre, spread and count are medians over the classes within half an octave. Copies of a text have about one length,
+    so they are outvoted however many they are. A length at which most classes are empty keeps the general band.
     """
-    judged = docs.select(F.octet_length(whole_text()).alias("size"), F.inline(F.array(_verdict(rules))))
-    quartiles = F.percentile_approx("compression_ratio", [0.25, 0.5, 0.75])
-    classes = judged.where(F.col("kept") & (F.col("size") > 0)).groupBy(F.floor(2 * F.log2("size")))
-    bands = []
-    for _, size, count, (lower, median, upper) in classes.agg(F.avg("size"), F.count("*"), quartiles).collect():
-        reach, (low, high) = spreads * (upper - lower) / _NORMAL_QUARTILE_RANGE + 0.5 / count, rules.band(size)
-        bands.append((round(size), max(float(low), median - reach), min(float(high), median + reach)))
-    return replace(rules, bands=tuple(sorted(bands))) if bands else rules
+    return _fitted(_measured(docs, rules), rules, spreads)
+
+
+def judge_by_own_bands(docs: DataFrame, rules: QualityRules = QualityRules(), spreads: float = 3.5) -> DataFrame:
+    """Like :func:`judge_quality` with :func:`fit_bands` of the same documents, but the texts are read only once."""
+    measured = staged(_measured(docs, rules))
+    return _narrowed(measured, _fitted(measured, rules, spreads))
+
+
+def _length_class() -> Column:
+    size, characters = (F.greatest(length(whole_text()), F.lit(1)) for length in (F.octet_length, F.length))
+    width = F.round(size / characters)
+    return ((width - 1) * _CLASSES_PER_WIDTH + F.floor(_CLASSES_PER_OCTAVE * F.log2(size))).cast("int")
+
+
+def _measured(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each row's ``length_class``, and its verdict by all rules but the fitted bands."""
+    judged = docs.select("doc_id", _length_class().alias("length_class"), _verdict(rules).alias("verdict"))
+    return judged.select("doc_id", "length_class", "verdict.*")
+
+
+def _fitted(measured: DataFrame, rules: QualityRules, spreads: float) -> QualityRules:
+    require_positive(spreads=spreads)
+    # Rounded ratios take few values, so that exact quartiles need only a small histogram per class.
+    quartiles = F.percentile(F.round("compression_ratio", 3), [0.25, 0.5, 0.75])
+    classes = measured.where(F.col("kept") & F.col("compression_ratio").isNotNull()).groupBy("length_class")
+    centres, deviations, counts = np.full(_CLASSES, np.nan), np.full(_CLASSES, np.inf), np.zeros(_CLASSES)
+    for at, count, (lower, median, upper) in classes.agg(F.count("*"), quartiles).collect():
+        centres[at], counts[at] = median, count
+        if count > 1:
+            # The quartiles of a few values lie closer together than those of their distribution.
+            deviations[at] = (upper - lower) / _NORMAL_QUARTILE_RANGE * (count + 1) / (count - 1)
+
+    def around(values: np.ndarray) -> np.ndarray:
+        return sliding_window_view(np.pad(values, _CLASSES_PER_OCTAVE // 2, "edge"), _CLASSES_PER_OCTAVE + 1)
+
+    evidence = (np.median(around(counts), axis=1) - 1) * _CLASSES_PER_OCTAVE
+    known = np.flatnonzero(evidence > 0)
+    centre = np.nanmedian(around(centres)[known], axis=1)
+    reach = spreads * np.median(around(deviations)[known], axis=1) + 0.5 / evidence[known]
+    lows, highs = centre - reach, centre + 2 * reach
+    return replace(rules, fitted=tuple(zip(known.tolist(), lows.tolist(), highs.tolist(), strict=True)))
+
+
+def _fitted_reason(length_class: Column, ratio: Column, rules: QualityRules) -> Column:
+    """The side on which a ratio misses the fitted band of its class; null if it does not, or there is no such band."""
+    bands = {at: {"low": low, "high": high} for at, low, high in rules.fitted}
+    by_class = [bands.get(at) for at in range(max(bands, default=0) + 1)]
+    band = F.get(constant(by_class, "array<struct<low: double, high: double>>"), length_class)
+    return F.when(ratio < band["low"], "repetitive").when(ratio > band["high"], "incompressible")
+
+
+def _narrowed(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    reason = F.coalesce("reason", _fitted_reason(F.col("length_class"), F.col("compression_ratio"), rules))
+    return measured.withColumns({"kept": reason.isNull(), "reason": reason}).drop("length_class")
 
 
 def _verdict(rules: QualityRules) -> Column:

@@ -7,9 +7,9 @@ import random
 
 import pytest
 
-from shardfit.llm.quality import QualityRules, fit_bands, judge_quality, keep_quality
+from shardfit.llm.quality import QualityRules, fit_bands, judge_by_own_bands, judge_quality, keep_quality
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_ROWS, bag, documents, prose
+from tests.llm.corpora import ODD_ROWS, bag, documents, edited, prose
 from tests.support.frames import physical_plan
 
 
@@ -18,10 +18,11 @@ def noise(seed, words):
     return " ".join(base64.b85encode(rng.randbytes(12)).decode() for _ in range(words))
 
 
-def test_counts_of_odd_rows(spark):
+@pytest.mark.parametrize("judge", [judge_quality, judge_by_own_bands])
+def test_counts_of_odd_rows(spark, judge):
     rng = random.Random(2)
     rows = [*ODD_ROWS, *((k, "".join(rng.choices("aé# \n\n\r", k=rng.randrange(200)))) for k in range(20, 80))]
-    result = judge_quality(documents(spark, rows, clashing=True)).collect()
+    result = judge(documents(spark, rows, clashing=True)).collect()
     assert bag(row[:6] for row in result) == bag((row[0], *brute_force.quality_counts(row[1])) for row in rows)
     for row in result:
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
@@ -61,10 +62,21 @@ def test_fitted_bands_catch_what_the_general_ones_pass(spark, no_docs):
     assert fit_bands(no_docs) == QualityRules()
 
 
+def test_neither_many_copies_nor_another_script_upset_the_fitted_bands(spark):
+    # The junk is made up for the test. Its near copies are over a third of the rows.
+    junk = [(-k, edited(prose(1, 150), k, k % 3).replace(" ", " || ")) for k in range(1, 250)]
+    clean = [(k, prose(k, 130 + k * 2 // 3, "aa" if k % 20 else "dd")) for k in range(400)]
+    docs = documents(spark, [*clean, *junk])
+    result = judge_by_own_bands(docs).collect()
+    assert {row.reason for row in result if row.doc_id < 0} == {"repetitive"}
+    assert sorted(row.doc_id for row in result if row.kept) == list(range(400))
+    assert bag(result) == bag(judge_quality(docs, fit_bands(docs)).collect())
+
+
 def test_one_scan_without_a_shuffle(spark):
     plan = physical_plan(judge_quality(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")))
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 
 
 def test_empty_table(no_docs):
-    assert judge_quality(no_docs).collect() == []
+    assert judge_quality(no_docs).collect() == judge_by_own_bands(no_docs).collect() == []
