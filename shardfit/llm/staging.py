@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from typing import Any
@@ -13,7 +14,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardfit.storage import new_folder
+from shardfit.storage import VersionedTable, new_folder
 from shardfit.training.transport import arrow_batches
 
 # The size of the Arrow batches of a step. Spark's default lets a few batches of long texts fill a worker's memory.
@@ -26,20 +27,35 @@ _staged_folders: ContextVar[list[str]] = ContextVar("staged_folders")
 
 
 def staged(table: DataFrame) -> DataFrame:
-    """Write a step's result to the shared folder and read it back, so that no lost executor can undo the step.
-
-    Spark is asked to release the step's shuffle files at once; a job then needs the disk of its largest step only.
-    """
+    """Write a step's result to the shared folder and read it back, so that no lost executor can undo the step."""
     spark = table.sparkSession
-    folder, before = new_folder(spark, "step"), spark.conf.get(_SHUFFLE_CLEANUP)
+    folder = new_folder(spark, "step")
+    with _step_settings(spark):
+        table.write.parquet(folder)
+    _staged_folders.get([]).append(folder)
+    return spark.read.schema(table.schema).parquet(folder)
+
+
+def staged_once(spark: SparkSession, folder: str, step: Callable[[], DataFrame]) -> DataFrame:
+    """Read the step's result from ``folder``, running the step only if no complete result lies there yet."""
+    result = VersionedTable(spark, folder)
+    if not result.versions():
+        table = step()
+        with _step_settings(spark):
+            result.publish(table)
+    return result.read()
+
+
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Small Arrow batches, and shuffle files released at once, so that a job needs only its largest step's disk."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         with arrow_batches(spark, BATCH_BYTES):
-            table.write.parquet(folder)
+            yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
-    _staged_folders.get([]).append(folder)
-    return spark.read.schema(table.schema).parquet(folder)
 
 
 def self_cleaning[**P](steps: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
