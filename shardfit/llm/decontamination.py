@@ -2,7 +2,9 @@
 
 Documents and benchmark items are cut into overlapping passages and weighted by TF-IDF over the whole corpus. A
 randomised SVD gives a latent space, in which every passage of the corpus is compared with the benchmark's by cosine.
-Each candidate is then checked word by word, so retrieval decides only what is found, never what is accused.
+A short quote, or a paraphrase that keeps only light words, can have any cosine, so the places that hold the words which
+a leak cannot lack are candidates as well. Each candidate is then checked word by word. The result is that of checking
+every item at every stride of every document.
 """
 
 from __future__ import annotations
@@ -17,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from shardfit.llm.anchors import AnchorIndex, run_hashes
 from shardfit.llm.arrays import portions
 from shardfit.llm.documents import KEY, KEY_SCHEMA, attach, keyed_texts, whole_text, without
 from shardfit.llm.latent import READ_BYTES, TermSpace, inverse_frequencies, project, right_singular_vectors
-from shardfit.llm.passages import STRIDE, PassageReader, Passages
+from shardfit.llm.passages import STRIDE, PassageReader, Passages, slots_of
 from shardfit.llm.staging import require_positive, shipped, staged, uniform
 from shardfit.operators.lookups import small_table
 from shardfit.storage import new_folder
@@ -30,6 +33,9 @@ _LEAKS = f"{KEY_SCHEMA}, item_id long, overlap double, answer_found boolean, cos
 # Words in common that chance does not explain. A shorter item has to occur verbatim.
 _EVIDENCE_WORDS = 8
 
+# An answer of so many words is rare enough to be looked up by itself.
+_ANSWER_RUN = 4
+
 # Passages in one matrix product with a page's queries.
 _SCORED_PASSAGES = 2048
 
@@ -43,12 +49,13 @@ class LeakSearch:
         ``answer`` column; an item without one is a completion task, whose answer is its last quarter.
     :param min_quote_words: so many consecutive words of an item are a leak, however long the item is.
     :param min_words: shorter items prove nothing and match nothing.
-    :param min_cosine: a candidate's cosine, as a share of the cosine that a verbatim copy would reach in its place.
+    :param min_cosine: the cosine that makes a passage a candidate, as a share of the cosine that a verbatim copy would
+        reach in its place. Leaks below it are found by their anchors.
     :param rank: the dimension of the latent space.
     :param sample_passages: the space is fitted to all of the benchmark and to about this many passages of the corpus.
         Every passage is searched nonetheless.
     :param page_bytes: the benchmark is indexed in pages of this much text, each with a latent space of its own.
-    :param pages_per_scan: so many pages share one scan of the corpus. Each takes some 10 MB in every worker.
+    :param pages_per_scan: so many pages share one scan of the corpus. Each takes some 15 MB in every worker.
     """
 
     min_overlap: float = 0.6
@@ -68,7 +75,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Case, punctuation and layout are ignored.
     """
     require_positive(rank=search.rank, min_words=search.min_words, page_bytes=search.page_bytes)
-    require_positive(pages_per_scan=search.pages_per_scan)
+    require_positive(pages_per_scan=search.pages_per_scan, min_quote_words=search.min_quote_words)
     spark, texts = docs.sparkSession, keyed_texts(docs)
     reader = shipped(spark, PassageReader())
     idf, passages = inverse_frequencies(texts.select("text"), reader)
@@ -118,7 +125,7 @@ def common_subsequence(pattern: Sequence[int], text: Sequence[int]) -> int:
 
 
 class _PageIndex:
-    """A page of benchmark items, with their passages as queries in a latent space."""
+    """A page of benchmark items, with their passages as queries in a latent space, and with their anchors."""
 
     def __init__(self, items: list[Row], reader: PassageReader, idf: np.ndarray, search: LeakSearch):
         self.items, self.search = items, search
@@ -129,6 +136,15 @@ class _PageIndex:
         self.columns = self.space.columns()
         self.query_norms = self.space.norms(self.queries.slots)
         self.term_vectors = self.probes = np.zeros((0, 0), np.float32)
+        lengths = np.diff(self.queries.offsets)
+        slacks = 2 * STRIDE + lengths // 4 + np.diff(self.answers.offsets)
+        # How far the stretch that is compared with an item reaches before and after the item's beginning.
+        self.reaches = np.column_stack([slacks, lengths + slacks]).tolist()
+        kinds = (1, self._rare_words), (_ANSWER_RUN, self._answer_run), (search.min_quote_words, self._quotes)
+        self.anchors = [
+            AnchorIndex(length, list(map(anchors_of, range(len(items)))), lengths + 2 * slacks)
+            for length, anchors_of in kinds
+        ]
 
     def fit(self, sample: DataFrame, sample_passages: int, reader: Callable[[], PassageReader]) -> None:
         """Find the latent space of the page and the corpus's sample, which weigh the same in it."""
@@ -147,8 +163,10 @@ class _PageIndex:
     def leaks(self, passages: Passages) -> Iterator[tuple[int, int | None, float, bool, float]]:
         """Yield the text's index, the item's id, the overlap, whether the answer is there, and the cosine."""
         best: dict[tuple[int, int], tuple[float, bool, float]] = {}
-        for (text, item, begin), cosine in self._candidates(passages).items():
+        candidates = dict.fromkeys(self._anchored(passages)) | self._candidates(passages)
+        for (text, item, begin), cosine in candidates.items():
             if verdict := self._verify(passages.terms_of(text), item, begin):
+                cosine = self._cosine(passages, text, item, begin) if cosine is None else cosine
                 best[text, item] = max(best.get((text, item), ()), (*verdict, cosine))
         return ((text, self.items[item].item_id, *verdict) for (text, item), verdict in best.items())
 
@@ -166,16 +184,60 @@ class _PageIndex:
                 candidates[place] = max(candidates.get(place, 0.0), cosine)
         return candidates
 
+    def _cosine(self, passages: Passages, text: int, item: int, begin: int) -> float:
+        """The best cosine of the passages that face each other if the item begins at ``begin``, and at least 0."""
+        rows = np.arange(*np.searchsorted(passages.owners, [text, text + 1]))
+        queries = np.arange(*np.searchsorted(self.queries.owners, [item, item + 1]))
+        facing = (begin + self.queries.starts[queries]) // STRIDE
+        inside = (facing >= 0) & (facing < len(rows))
+        slots, queries = passages.slots[rows[facing[inside]]], queries[inside]
+        shares = np.einsum("ijk,ki->i", self.term_vectors[self.columns[slots]], self.probes[:, queries])
+        return min(float((shares * self.query_norms[queries] / self.space.norms(slots)).max(initial=0)), 1.0)
+
+    def _anchored(self, passages: Passages) -> Iterator[tuple[int, int, int]]:
+        """Every text, item, and stride at which the item's stretch holds enough of its anchors."""
+        for text, item, start, stop in chain.from_iterable(index.clusters(passages) for index in self.anchors):
+            before, after = self.reaches[item]
+            for begin in range(math.ceil((stop - after) / STRIDE) * STRIDE, start + before + 1, STRIDE):
+                yield text, item, begin
+
+    def _rare_words(self, item: int) -> tuple[np.ndarray, int]:
+        """A leak that may lack m of an item's words has k of its m + k rarest. The choice of k only affects speed."""
+        words, share = self.queries.terms_of(item), self.search.min_overlap
+        if len(self._answer(item)) < _ANSWER_RUN:
+            share = min(share, self.search.min_overlap_with_answer)
+        counts = range(min(_EVIDENCE_WORDS, len(words)), len(words) + 1) if len(words) >= self.search.min_words else ()
+        least = next((common for common in counts if common / len(words) >= share), None)
+        if least is None:
+            return words[:0], 1
+        needed = min(least, 3 + least // 6)
+        rarest = np.argsort(-self.space.idf[slots_of(words)], kind="stable")
+        return words[rarest[: len(words) - least + needed]], needed
+
+    def _answer_run(self, item: int) -> tuple[np.ndarray, int]:
+        """A leak that counts because of its answer has all runs of the answer, and so the rarest."""
+        answer = self._answer(item)
+        if len(answer) < _ANSWER_RUN:
+            return answer[:0], 1
+        rarity = np.convolve(self.space.idf[slots_of(answer)], np.ones(_ANSWER_RUN), "valid")
+        return run_hashes(answer, _ANSWER_RUN)[[rarity.argmax()]], 1
+
+    def _quotes(self, item: int) -> tuple[np.ndarray, int]:
+        return run_hashes(self.queries.terms_of(item), self.search.min_quote_words), 1
+
+    def _answer(self, item: int) -> np.ndarray:
+        words, answer = self.queries.terms_of(item), self.answers.terms_of(item)
+        return answer if len(answer) else words[-max(len(words) // 4, 4) :]
+
     def _verify(self, terms: np.ndarray, item: int, begin: int) -> tuple[float, bool] | None:
         """Compare an item with the stretch of a document in which it would begin at ``begin``."""
         words = self.queries.terms_of(item)
-        answer = self.answers.terms_of(item)
-        slack = 2 * STRIDE + len(words) // 4 + len(answer)
-        stretch = terms[max(begin - slack, 0) : max(begin + len(words) + slack, 0)]
+        before, after = self.reaches[item]
+        stretch = terms[max(begin - before, 0) : max(begin + after, 0)]
         common = common_subsequence(words.tolist(), stretch.tolist())
         if len(words) < self.search.min_words or not (common >= _EVIDENCE_WORDS or _contains(stretch, words)):
             return None
-        answered = _contains(stretch, answer if len(answer) else words[-max(len(words) // 4, 4) :])
+        answered = _contains(stretch, self._answer(item))
         needed = self.search.min_overlap_with_answer if answered else self.search.min_overlap
         run = self.search.min_quote_words
         leaks = common / len(words) >= needed or (common >= run and _runs(words, run) & _runs(stretch, run))

@@ -17,6 +17,11 @@ SLOTS = 1 << SLOT_BITS
 STRIDE = 16
 
 
+def slots_of(terms: np.ndarray) -> np.ndarray:
+    """The slot of each 64-bit hash. Slot 0 is kept for padding."""
+    return np.maximum(terms >> (64 - SLOT_BITS), 1).view(np.int64)
+
+
 @dataclass(frozen=True)
 class Passages:
     """The terms of text ``i`` are ``terms[offsets[i]:offsets[i + 1]]``, as 64-bit hashes.
@@ -53,7 +58,7 @@ class PassageReader:
         per_text = np.maximum(-(-counts // STRIDE) - 1, counts > 0)
         first_strides = offsets_of(per_text + 1)
         strides = np.zeros((first_strides[-1], STRIDE), np.int32)
-        strides.ravel()[spans(STRIDE * first_strides[:-1], counts)] = np.maximum(terms >> (64 - SLOT_BITS), 1)
+        strides.ravel()[spans(STRIDE * first_strides[:-1], counts)] = slots_of(terms)
         owners, rows = np.repeat(np.arange(len(counts)), per_text), spans(first_strides[:-1], per_text)
         slots = np.hstack([strides.take(rows, axis=0), strides.take(rows + 1, axis=0)])
         slots.sort(axis=1)

@@ -9,12 +9,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from shardfit.llm import decontamination
+from shardfit.llm import anchors, decontamination
 from shardfit.llm.decontamination import LeakSearch, common_subsequence, mark_contamination
 from shardfit.llm.latent import TermSpace, inverse_frequencies, right_singular_vectors
-from shardfit.llm.passages import PassageReader
+from shardfit.llm.passages import SLOTS, STRIDE, PassageReader
 from shardfit.llm.staging import shipped
 from shardfit.operators.lookups import small_table
 from tests.llm import brute_force
@@ -64,6 +65,53 @@ def test_recall_of_paraphrases_against_brute_force(spark):
     assert np.mean([bool(found[doc_id]) for doc_id in leaks]) >= 0.98
 
 
+def test_the_lightest_leaks_are_all_found(spark):
+    items = [prose(2000 + k, 60).split() for k in range(60)]
+
+    def thinned(words, kept):
+        """Only the shortest words stay, which are the most common ones."""
+        places = sorted(range(len(words)), key=lambda place: len(words[place]))[:kept]
+        return [word if place in places else "other" for place, word in enumerate(words)]
+
+    planted = []
+    for k, words in enumerate(items):
+        for missing, item_ids in ((0, [k]), (1, [])):
+            planted.append((words[k % 30 :][: 13 - missing], item_ids))
+            planted.append((thinned(words[:-1], 36 - missing), item_ids))
+            answered = [*thinned(words, 27 - missing), "yes"] if k % 2 else thinned(words[:45], 12 - missing)
+            planted.append((answered if k % 2 or missing else [*answered, *words[45:]], item_ids))
+    rows = [
+        (k, f"{prose(k, 40 + k % 23, 'dd')} {' '.join(words)} {prose(-k, 40, 'dd')}")
+        for k, (words, _) in enumerate(planted)
+    ]
+    table = benchmark(spark, [(k, " ".join(words), "yes" if k % 2 else None) for k, words in enumerate(items)])
+    found = {row.doc_id: row.item_ids for row in mark_contamination(documents(spark, rows), table).collect()}
+    assert found == {k: item_ids for k, (_, item_ids) in enumerate(planted)}
+
+
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(0.8, 0.3, min_quote_words=5, min_words=2)])
+def test_anchors_cover_every_stretch_that_leaks(monkeypatch, search):
+    monkeypatch.setattr(anchors, "_BLOCK_TERMS", 100)
+    sizes = [0, 2, 3, 4, 7, 8, 9, 12, 13, 14, 20, 20, 33, 40, 40, 150]
+    items = [Row(text=prose(k, size), answer=prose(-k, (0, 1, 0, 6)[k % 4])) for k, size in enumerate(sizes)]
+    texts = [
+        f"{prose(99 + k, 9 * k)} {edited(item.text, k, size * k // 12)} {item.answer}"
+        for item, size in zip(items, sizes, strict=True)
+        for k in range(9)
+    ]
+    reader = PassageReader()
+    index = decontamination._PageIndex(items, reader, np.random.default_rng(0).random(SLOTS), search)
+    passages = reader.read(pa.array(texts))
+    leaking = {
+        (text, item, begin)
+        for text in range(len(texts))
+        for item in range(len(items))
+        for begin in range(-16 * STRIDE, 20 * STRIDE, STRIDE)
+        if index._verify(passages.terms_of(text), item, begin)
+    }
+    assert len(leaking) > 100 and leaking <= set(index._anchored(passages))
+
+
 def test_odd_rows_answers_and_several_pages(spark):
     question = prose(7000, 40)
     half = " ".join(question.split()[:10] + question.split()[12:22])
