@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -12,7 +13,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardfit.llm.arrays import PORTION_BYTES, Words, byte_sizes, cuts
+from shardfit.llm.arrays import PORTION_BYTES, Words, byte_sizes, cuts, lists, offsets_of
 from shardfit.llm.documents import whole_text
 from shardfit.llm.staging import constant, require_positive, staged
 
@@ -24,6 +25,9 @@ _CLASSES_PER_OCTAVE = 16
 _CLASSES_PER_WIDTH = 32 * _CLASSES_PER_OCTAVE
 _CLASSES = 4 * _CLASSES_PER_WIDTH
 
+# What a band gains in reach for each octave between its length and the lengths that it is inferred from.
+_REACH_PER_OCTAVE = 0.005
+
 _COLUMNS = {
     "n_words": "long",
     "word_chars": "long",
@@ -37,6 +41,7 @@ _COLUMNS = {
     "n_chunks": "long",
     "n_repetitive_chunks": "long",
     "n_incompressible_chunks": "long",
+    "chunk_ratios": "array<double>",
 }
 
 
@@ -52,6 +57,8 @@ class QualityRules:
     :param max_repeat_percent: the share of words that may lie in three-word runs that occur more than once.
     :param fitted: rows of (length class, lowest ratio, highest ratio) from :func:`fit_bands`, which the ratio of a
         whole text must meet as well.
+    :param fitted_chunks: rows of (bytes per character, lowest ratio, highest ratio) from :func:`fit_bands`, which
+        narrow the band of chunks.
     """
 
     bands: tuple[tuple[int, float, float], ...] = (
@@ -69,6 +76,7 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     fitted: tuple[tuple[int, float, float], ...] = ()
+    fitted_chunks: tuple[tuple[int, float, float], ...] = ()
 
     def band(self, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         lengths, lows, highs = zip(*sorted(self.bands), strict=True)
@@ -92,8 +100,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with their columns unchanged."""
-    verdict = _verdict(rules)
-    return docs.where(verdict["kept"] & _fitted_reason(_length_class(), verdict["compression_ratio"], rules).isNull())
+    return docs.where(_fitted_verdict(_length_class(), _verdict(rules).getField, rules)["kept"])
 
 
 def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules(), spreads: float = 3.5) -> QualityRules:
@@ -104,7 +111,11 @@ def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules(), spreads: fl
     twice as far above, because a few names, numbers or foreign words make sound prose compress worse.
 
     Centre, spread and count are medians over the classes within half an octave. Copies of a text have about one length,
-    so they are outvoted however many they are. A length at which most classes are empty keeps the general band.
+    so they are outvoted however many they are. A length at which most classes are empty gets its band from a
+    smooth curve through all classes of its script.
+
+    Chunks have one length, so each script has one band for them, fitted to all its chunks with a vote per class. Only a
+    script with texts in fewer than three classes keeps the general bands: nothing in it could be outvoted.
     """
     return _fitted(_measured(docs, rules), rules, spreads)
 
@@ -129,25 +140,80 @@ def _measured(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _fitted(measured: DataFrame, rules: QualityRules, spreads: float) -> QualityRules:
     require_positive(spreads=spreads)
+    sound = measured.where(F.col("kept") & F.col("compression_ratio").isNotNull())
+    ratios = sound.select("length_class", F.posexplode(F.concat(F.array("compression_ratio"), "chunk_ratios")))
+    classes = ratios.groupBy((F.col("pos") > 0).alias("of_chunks"), "length_class")
     # Rounded ratios take few values, so that exact quartiles need only a small histogram per class.
-    quartiles = F.percentile(F.round("compression_ratio", 3), [0.25, 0.5, 0.75])
-    classes = measured.where(F.col("kept") & F.col("compression_ratio").isNotNull()).groupBy("length_class")
-    centres, deviations, counts = np.full(_CLASSES, np.nan), np.full(_CLASSES, np.inf), np.zeros(_CLASSES)
-    for at, count, (lower, median, upper) in classes.agg(F.count("*"), quartiles).collect():
+    quartiles = F.percentile(F.round("col", 3), [0.25, 0.5, 0.75])
+    centres, deviations, counts = (np.full((2, _CLASSES), empty) for empty in (np.nan, np.inf, 0.0))
+    for of_chunks, length_class, count, (lower, median, upper) in classes.agg(F.count("*"), quartiles).collect():
+        at = int(of_chunks), length_class
         centres[at], counts[at] = median, count
         if count > 1:
             # The quartiles of a few values lie closer together than those of their distribution.
             deviations[at] = (upper - lower) / _NORMAL_QUARTILE_RANGE * (count + 1) / (count - 1)
 
+    def band(key: int, centre: float, reach: float) -> tuple[int, float, float]:
+        return key, float(centre - reach), float(centre + 2 * reach)
+
+    texts, chunks = [], []
+    for width, first in enumerate(range(0, _CLASSES, _CLASSES_PER_WIDTH), 1):
+        script = slice(first, first + _CLASSES_PER_WIDTH)
+        if np.count_nonzero(counts[0, script]) > 2:
+            fits = _text_fits(centres[0, script], deviations[0, script], counts[0, script], spreads)
+            texts += [band(at, *fit) for at, fit in enumerate(fits, first)]
+        if np.count_nonzero(counts[1, script] > 1) > 2:
+            chunks.append(band(width, *_chunk_fit(centres[1, script], deviations[1, script], spreads)))
+    return replace(rules, fitted=tuple(texts), fitted_chunks=tuple(chunks))
+
+
+def _text_fits(centres: np.ndarray, deviations: np.ndarray, counts: np.ndarray, spreads: float) -> np.ndarray:
+    """A row with the centre and the reach for every length class of one script."""
+
     def around(values: np.ndarray) -> np.ndarray:
         return sliding_window_view(np.pad(values, _CLASSES_PER_OCTAVE // 2, "edge"), _CLASSES_PER_OCTAVE + 1)
 
     evidence = (np.median(around(counts), axis=1) - 1) * _CLASSES_PER_OCTAVE
     known = np.flatnonzero(evidence > 0)
-    centre = np.nanmedian(around(centres)[known], axis=1)
-    reach = spreads * np.median(around(deviations)[known], axis=1) + 0.5 / evidence[known]
-    lows, highs = centre - reach, centre + 2 * reach
-    return replace(rules, fitted=tuple(zip(known.tolist(), lows.tolist(), highs.tolist(), strict=True)))
+    deviation = np.median(around(deviations), axis=1)
+    centre, reach = _curve_fits(centres, np.where(evidence > 0, deviation, np.nan), spreads)
+    centre[known] = np.nanmedian(around(centres)[known], axis=1)
+    reach[known] = spreads * deviation[known] + 0.5 / evidence[known]
+    return np.column_stack([centre, reach])
+
+
+def _curve_fits(centres: np.ndarray, deviations: np.ndarray, spreads: float) -> tuple[np.ndarray, np.ndarray]:
+    """Centres and reaches along ``a + b / sqrt(size)``, fitted by repeated medians so that junk cannot bend it."""
+    classes, filled = np.arange(len(centres)), np.flatnonzero(np.isfinite(centres))
+    shortness = 2 ** (-classes / _CLASSES_PER_OCTAVE / 2)
+    x, y = shortness[filled], centres[filled]
+    slope = np.median([np.median(np.delete(y - y[at], at) / np.delete(x - x[at], at)) for at in range(len(x))])
+    curve = np.median(y - slope * x) + slope * shortness
+
+    def nearest(among: np.ndarray) -> np.ndarray:
+        return among[np.argsort(abs(classes[:, None] - among), kind="stable")[:, : 2 * _CLASSES_PER_OCTAVE]]
+
+    near, dense = nearest(filled), np.flatnonzero(np.isfinite(deviations))
+    deviation = _robust_deviation((centres - curve)[near])
+    if len(dense):
+        deviation = np.maximum(deviation, np.median(deviations[nearest(dense)], axis=1))
+    # Shorter texts vary more, and the slope's error grows with the distance from the texts that it rests on.
+    deviation *= np.maximum(shortness / np.median(shortness[near], axis=1), 1)
+    deviation *= np.sqrt(1 + (shortness - x.mean()) ** 2 / (len(x) * x.var()))
+    octaves = abs(classes - near[:, 2]) / _CLASSES_PER_OCTAVE
+    return curve, spreads * deviation + _REACH_PER_OCTAVE * octaves + 0.5 / (len(x) - 2)
+
+
+def _chunk_fit(centres: np.ndarray, deviations: np.ndarray, spreads: float) -> tuple[float, float]:
+    """The centre and the reach for the chunks of one script, from those of its length classes."""
+    centres = centres[np.isfinite(centres)]
+    centre = np.median(centres)
+    deviation = max(np.median(deviations[np.isfinite(deviations)]), _robust_deviation(centres - centre))
+    return centre, spreads * deviation + 0.5 / (len(centres) - 1) ** 2
+
+
+def _robust_deviation(residuals: np.ndarray) -> np.ndarray:
+    return 2 * np.median(abs(residuals), axis=-1) / _NORMAL_QUARTILE_RANGE
 
 
 def _fitted_reason(length_class: Column, ratio: Column, rules: QualityRules) -> Column:
@@ -158,9 +224,25 @@ def _fitted_reason(length_class: Column, ratio: Column, rules: QualityRules) ->
     return F.when(ratio < band["low"], "repetitive").when(ratio > band["high"], "incompressible")
 
 
+def _fitted_verdict(length_class: Column, field: Callable[[str], Column], rules: QualityRules) -> dict[str, Column]:
+    """The fields of a verdict that the fitted bands change."""
+
+    def outside(width: int, low: float, high: float) -> tuple[Column, Column]:
+        own, ratios = F.floor(length_class / _CLASSES_PER_WIDTH) == width - 1, field("chunk_ratios")
+        sides = F.filter(ratios, lambda ratio: ratio < low), F.filter(ratios, lambda ratio: ratio > high)
+        return F.when(own, F.size(sides[0])), F.when(own, F.size(sides[1]))
+
+    below, above = field("n_repetitive_chunks"), field("n_incompressible_chunks")
+    for band in rules.fitted_chunks:
+        below, above = map(F.greatest, (below, above), outside(*band))
+    odd_chunks = F.when(below + above > rules.max_odd_chunk_share * field("n_chunks"), "odd_chunks")
+    reason = F.coalesce(field("reason"), _fitted_reason(length_class, field("compression_ratio"), rules), odd_chunks)
+    return {"kept": reason.isNull(), "reason": reason, "n_repetitive_chunks": below, "n_incompressible_chunks": above}
+
+
 def _narrowed(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    reason = F.coalesce("reason", _fitted_reason(F.col("length_class"), F.col("compression_ratio"), rules))
-    return measured.withColumns({"kept": reason.isNull(), "reason": reason}).drop("length_class")
+    narrowed = measured.withColumns(_fitted_verdict(F.col("length_class"), F.col, rules))
+    return narrowed.drop("length_class", "chunk_ratios")
 
 
 def _verdict(rules: QualityRules) -> Column:
@@ -218,16 +300,17 @@ def _compression(texts: list[bytes], rules: QualityRules) -> dict[str, np.ndarra
     size = rules.chunk_bytes
     low, high = map(float, rules.band(size))
 
-    def chunk_counts(text: bytes) -> tuple[int, int, int]:
+    def chunk_ratios(text: bytes) -> list[float]:
         # The last chunk ends where the text does, so every byte lies in a chunk of full size.
         starts = [*range(0, len(text) - size, size), len(text) - size] if len(text) >= size else []
-        ratios = [len(compress(text[start : start + size])) / size for start in starts]
-        return len(ratios), sum(ratio < low for ratio in ratios), sum(ratio > high for ratio in ratios)
+        return [len(compress(text[start : start + size])) / size for start in starts]
 
-    chunks, repetitive, incompressible = np.array([chunk_counts(text) for text in texts]).T
+    by_text = [chunk_ratios(text) for text in texts]
+    ratios, offsets = np.concatenate(by_text), offsets_of(np.fromiter(map(len, by_text), np.int64))
     return {
         "compression_ratio": np.array([len(compress(text)) / len(text) if text else np.nan for text in texts]),
-        "n_chunks": chunks,
-        "n_repetitive_chunks": repetitive,
-        "n_incompressible_chunks": incompressible,
+        "n_chunks": np.diff(offsets),
+        "n_repetitive_chunks": np.diff(offsets_of(ratios < low)[offsets]),
+        "n_incompressible_chunks": np.diff(offsets_of(ratios > high)[offsets]),
+        "chunk_ratios": lists(ratios, offsets),
     }

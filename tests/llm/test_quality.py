@@ -73,6 +73,19 @@ def test_neither_many_copies_nor_another_script_upset_the_fitted_bands(spark):
     assert bag(result) == bag(judge_quality(docs, fit_bands(docs)).collect())
 
 
+def test_fitted_bands_reach_lengths_with_few_texts(spark):
+    # The junk is made up for the test. The last text hides it from the ratio of the whole.
+    junk = [(-k, prose(k, words).replace(" ", "## ")) for k, words in ((1, 5000), (2, 20_000))]
+    junk.append((-3, f"{prose(3, 4000)} {prose(4, 1800).replace(' ', '## ')}"))
+    clean = [(k, prose(k, words)) for k, words in enumerate([*range(100, 500, 2), 3000, 9000, 40_000])]
+    docs = documents(spark, [*clean, *junk])
+    assert keep_quality(docs).count() == len(clean) + len(junk)
+    rejected = {row.doc_id: row for row in judge_by_own_bands(docs).collect() if not row.kept}
+    assert {k: row.reason for k, row in rejected.items()} == {-1: "repetitive", -2: "repetitive", -3: "odd_chunks"}
+    assert all(row.n_repetitive_chunks > 0.3 * row.n_chunks for row in rejected.values())
+    assert sorted(row.doc_id for row in keep_quality(docs, fit_bands(docs)).collect()) == list(range(len(clean)))
+
+
 def test_one_scan_without_a_shuffle(spark):
     plan = physical_plan(judge_quality(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")))
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
