@@ -18,7 +18,7 @@ from shardfit.storage import checkpointed
 _RUN_VALUES = 32
 
 
-def sum_before(value: str, group: Sequence[str], order: Sequence[str]) -> Column:
+def sum_before(value: str, group: Sequence[str], order: Sequence[Column | str]) -> Column:
     """Window: the sum of ``value`` over the earlier rows of the group."""
     so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(value).over(so_far) - F.col(value)
@@ -41,7 +41,11 @@ def number_rows(table: DataFrame, group: Sequence[str], order: Sequence[str]) ->
 
 
 def number_runs(
-    marked: DataFrame, group: Mapping[str, Column], run: Sequence[str], most_runs: int | None = None
+    marked: DataFrame,
+    group: Mapping[str, Column],
+    run: Sequence[str],
+    most_runs: int | None = None,
+    order: Sequence[Column] = (),
 ) -> DataFrame:
     """Add ``place`` and ``group_rows`` to a table that is in order already, and that every job reads alike.
 
@@ -49,11 +53,12 @@ def number_runs(
     :param run: columns that identify a stretch of consecutive rows in one partition, and order the stretches.
     :param group: the group's columns, as expressions of the ``run`` columns.
     :param most_runs: a known bound on the number of stretches.
+    :param order: expressions of the ``run`` columns that order the stretches before those columns do.
     """
     runs = marked.groupBy(*run).agg(F.count("*").alias("rows"), F.min("_position").alias("first")).withColumns(group)
     shifts = runs.withColumns(
         {
-            "_shift": sum_before("rows", list(group), run) - F.col("first"),
+            "_shift": sum_before("rows", list(group), [*order, *run]) - F.col("first"),
             "group_rows": F.sum("rows").over(Window.partitionBy(*group)),
         }
     ).drop("rows", "first")

@@ -26,8 +26,10 @@ class TextFolder:
     """The text files anywhere below a folder. Of a folder written by :func:`write_lines`, the newest version.
 
     Every file has a ``file_id`` of its own. It is ``N`` for a file named ``N`` or ``N.ext``, and for the parts in a
-    folder ``file_id=N``, which count as one file in the order of their names. A file without such a number, or whose
-    number another file claims too, gets a hash of its path below the folder.
+    folder ``file_id=N``, which count as one file. A file without such a number, or whose number another file claims
+    too, gets a hash of its path below the folder.
+
+    Parts follow their names, with the numbers in them compared by value: ``part-99999`` precedes ``part-100000``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -58,7 +60,8 @@ class TextFolder:
             )
         )
         most_runs = len(self._paths) + 2 * splits.rdd.getNumPartitions()
-        numbered = number_runs(splits, {"file_id": self._file_id()}, ["path", "split"], most_runs)
+        order = [_with_aligned_numbers(F.substring_index("path", "/", -1))]
+        numbered = number_runs(splits, {"file_id": self._file_id()}, ["path", "split"], most_runs, order)
         return numbered.select((F.col("place") + 1).alias("line_id"), "file_id", "line_text", "path")
 
     def _name(self) -> Column:
@@ -80,6 +83,12 @@ class TextFolder:
         return [number for number, names in claimants.items() if len(names) > 1 and -(2**63) <= number < 2**63]
 
 
+def _with_aligned_numbers(name: Column) -> Column:
+    """A name from a URI, unescaped and with all numbers padded to 20 digits, so that they sort by value."""
+    unescaped = F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+    return F.regexp_replace(F.regexp_replace(unescaped, "[0-9]+", "0" * 19 + "$0"), "0*([0-9]{20,})", "$1")
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of text files as ``(line_id, file_id, line_text, path)``; see :class:`TextFolder`."""
     return TextFolder(spark, folder).lines()

@@ -133,6 +133,20 @@ def test_export_keeps_every_digit_and_no_line_twice(spark, tmp_path):
     assert sorted(map(tuple, read.collect())) == [(-1, 1, -1.0, []), (-1, 2, 0.25, values)]
 
 
+def test_parts_follow_their_numbers(spark, tmp_path):
+    parts = {
+        1: ["part-00009-b-c000", "part-99999-b-c999.txt", "part-99999-b-c1000.txt", "part-100000-a-c000.txt"],
+        2: ["piece 2", "piece 003", "piece 10", "piece 10+1"],
+        3: ["xaa", "xab", "xba"],
+    }
+    for file_id, names in parts.items():
+        (tmp_path / f"file_id={file_id}").mkdir()
+        for place, name in enumerate(names):
+            (tmp_path / f"file_id={file_id}" / name).write_text(f"{2 * place + 1}\n{2 * place + 2}\n")
+    expected = [(k, file_id, str(k)) for file_id, names in parts.items() for k in range(1, 2 * len(names) + 1)]
+    assert_same_rows(read_lines(spark, str(tmp_path)).drop("path"), expected)
+
+
 def test_only_a_large_file_is_written_in_parts(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     columns = "-id AS line_id", "if(id < 600, 0, id % 3 + 1) AS file_id", "string(id) AS line_text"
