@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shardfit.functions.losses import CLASSIFIER_KINDS, REGRESSION_KINDS, predicted_class, sigmoid
-from shardfit.operators import evaluation
+from shardfit.operators import evaluation, thresholds
 from shardfit.operators.scoring import BAD_FEATURES, NO_MODEL, OK, score_requests, with_margin
 from shardfit.plans.inputs import (
     DENSE,
@@ -21,7 +21,7 @@ from shardfit.plans.inputs import (
     sparse_model,
 )
 from shardfit.sources.tables import read_table
-from shardfit.storage import VersionedTable
+from shardfit.storage import VersionedTable, new_folder
 from shardfit.training.weights import ArrayWeights, TableWeights
 
 log = logging.getLogger(__name__)
@@ -78,6 +78,19 @@ def margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.margin_percentiles(points, DENSE, models, percents=(1, 5, 25, 50, 75, 95, 99))
 
 
+def decision_threshold_tuning(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save every stored classifier's threshold of best F1 score, and compare it with 0 on held-out rows.
+
+    The thresholds are published in ``output``, by default a new folder, and the comparison reads them from there.
+    """
+    models = dense_models(spark, data_dir, *CLASSIFIER_KINDS)
+    table = VersionedTable(spark, output or new_folder(spark, "thresholds"))
+    saved = table.publish(thresholds.best_thresholds(class_points(spark, data_dir), models))
+    effects = thresholds.threshold_effects(class_points(spark, data_dir, "holdout_points"), models, saved)
+    held_out = effects.toDF("model_id", "holdout_f1", "default_holdout_f1")
+    return saved.withColumnRenamed("f_score", "train_f1").join(held_out, "model_id", "left")
+
+
 def _answers(
     spark: SparkSession, data_dir: str, kinds: Sequence[str], columns: Sequence[Column | str], output: str | None
 ) -> DataFrame:

@@ -39,6 +39,7 @@ STATED_IN_SQL = [
     scoring.holdout_classification_report,
     scoring.holdout_regression_report,
     scoring.holdout_auc,
+    scoring.decision_threshold_tuning,
     streams.stream_libsvm_ingest,
     streams.stream_scoring,
     streams.stream_loss_monitor,
