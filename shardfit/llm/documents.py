@@ -11,6 +11,8 @@ Rules for odd rows, which every operator follows:
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,12 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """Lower-case A to Z and nothing else. For ASCII text, ``lower`` does that far faster than ``translate``."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
 def key_columns() -> list[Column]:
     """Two numbers that identify and order documents. They depend on the row alone, so a retried task agrees."""
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_RANK))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+import re
+from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
 
@@ -94,3 +96,73 @@ def common_subsequence(left: list, right: list) -> int:
         for at, other in enumerate(right):
             row.append(above[at] + 1 if item == other else max(above[at + 1], row[-1]))
     return row[-1]
+
+
+def ascii_lower(text: str) -> str:
+    return text.encode().lower().decode()
+
+
+def latin_runs(text: str | None) -> list[str]:
+    return re.findall("[A-Za-z\u00c0-\u00ff]+", ascii_lower(text or ""))
+
+
+def near_words(vocabulary: set[str]) -> dict[str, set[str]]:
+    """Try every replacement and deletion on every word."""
+    alphabet, near = ["", *set("".join(vocabulary))], {word: set() for word in vocabulary}
+    for word in vocabulary:
+        edits = {word[:at] + symbol + word[at + 1 :] for at in range(len(word)) for symbol in alphabet}
+        for other in (edits & vocabulary) - {word}:
+            near[word].add(other)
+            near[other].add(word)
+    return near
+
+
+def spelling_groups(occurrences: list[str], min_length: int = 6, min_count: int = 5, dominance: int = 5) -> list[tuple]:
+    """Per word: itself, its form and root, its count, the number of near words and the form's count."""
+    n = {word: count for word, count in Counter(occurrences).items() if len(word) >= min_length and count >= min_count}
+    near = near_words(set(n))
+    best = {word: min(near[word], key=lambda other: (-n[other], other)) for word in n if near[word]}
+    form = {word: other for word, other in best.items() if n[other] >= dominance * n[word]}
+
+    def root(word: str) -> str:
+        return root(form[word]) if word in form else word
+
+    return [(word, form.get(word), root(word), n[word], len(near[word]), n.get(form.get(word))) for word in n]
+
+
+def url_rule(url: str | None, rules: list[tuple[str, str, str]]) -> tuple[str, str, str | None, str | None]:
+    """The host and path, and the winning rule with its verdict."""
+    host, slash, path = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
+    host, path = ascii_lower(host), slash + path
+    fitting = [
+        (len(domain + prefix), len(domain), verdict, domain + prefix)
+        for domain, prefix, verdict in rules
+        if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+    ]
+    *_, verdict, rule = max(fitting, default=(None, None))
+    return host, path, rule, verdict
+
+
+def markov_scores(accepted: set[str], rejected: set[str], texts: list[str], order: int) -> list[float]:
+    """The mean log-likelihood ratio per character under Witten-Bell models of equal weight."""
+
+    def steps(text: str) -> list[tuple[list[str], str]]:
+        padded = "\x02" * order + text + "\x03"
+        return [([padded[at - k : at] for k in range(order + 1)], padded[at]) for at in range(order, len(padded))]
+
+    def mean_log_likelihoods(examples: set[str]) -> list[float]:
+        successors, means = defaultdict(Counter), []
+        for contexts, symbol in (step for example in examples for step in steps(example)):
+            for context in contexts:
+                successors[context][symbol] += min(len(accepted), len(rejected)) / len(examples)
+        for text in texts:
+            total = 0.0
+            for contexts, symbol in steps(text):
+                chance = 1 / 256
+                for seen in filter(None, map(successors.get, contexts)):
+                    chance = (seen[symbol] + 8 * len(seen) * chance) / (seen.total() + 8 * len(seen))
+                total += math.log(chance)
+            means.append(total / (len(text) + 1))
+        return means
+
+    return [bad - good for good, bad in zip(mean_log_likelihoods(accepted), mean_log_likelihoods(rejected))]
