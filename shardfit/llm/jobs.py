@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs: each applies one operator to the whole ``documents`` table of a folder and reports on it."""
+"""Ready-made corpus jobs: each applies one operator to a whole table of a folder, mostly ``documents``."""
 
 from __future__ import annotations
 
@@ -15,7 +15,9 @@ from shardfit.llm.quality import judge_by_own_bands
 from shardfit.llm.sharding import assign_shards
 from shardfit.llm.suffix_dedup import remove_repeated_strings
 from shardfit.llm.token_files import read_token_files, write_token_files
+from shardfit.llm.urls import judge_urls, url_rules
 from shardfit.llm.window_dedup import remove_repeated_windows
+from shardfit.sources.tables import table_path
 from shardfit.storage import new_folder
 
 
@@ -104,6 +106,13 @@ def hilbert_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_report(pack_documents(read_documents(spark, data_dir)))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every URL of ``pages`` by five rules, or else by what a model learns from their decisions."""
+    rules = url_rules(spark, allow=["org/", "com/fr/"], block=["example.org/es/", "example.org/en/1", "com/de/"])
+    judged = judge_urls(spark.read.parquet(table_path(data_dir, "pages")).select("page_id", "url"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score", "probability")
+
+
 def piece_report(pieces: DataFrame) -> DataFrame:
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")

@@ -112,3 +112,14 @@ def test_benchmark_contamination(spark, sample_dir, texts):
     assert {row.doc_id: row.item_ids for row in jobs.benchmark_contamination(spark, sample_dir).collect()} == {
         doc_id: sorted(item["item_id"] for item in items if item["text"] in text) for doc_id, text in texts.items()
     }
+
+
+def test_url_verdicts(spark, sample_dir):
+    rules = [("org", "/", "allow"), ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+    rules += [("example.org", "/es/", "block"), ("example.org", "/en/1", "block")]
+    columns = "page_id bigint, host string, path string, rule string, verdict string"
+    rows = rows_of(jobs.url_verdicts(spark, sample_dir), columns)
+    assert bag((*row[:4], row.rule and row.verdict) for row in rows) == bag(
+        (page["page_id"], *brute_force.url_rule(page["url"], rules)) for page in stored.table(sample_dir, "pages")
+    )
+    assert all(row.verdict == ("block" if row.probability > 0.5 else "allow") for row in rows if not row.rule)
