@@ -1,68 +1,33 @@
-"""An inverted index of anchors: terms, or runs of terms, of which every match of an item must hold a few."""
+"""An exact index of runs of terms, with which verbatim quotes are found for certain."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
 import numpy as np
 
-from shardfit.llm.arrays import run_offsets, sort_with_indices, spans
-from shardfit.llm.passages import SLOTS, Passages, slots_of
-
-# Terms looked up at once, so that the hits in a very long text need not all be held.
-_BLOCK_TERMS = 1 << 15
-
-
-def run_hashes(terms: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every run of ``length`` terms. That of a single term is the term itself."""
-    count = max(len(terms) - length + 1, 0)
-    hashes = terms[:count].copy()
-    for shift in range(1, length):
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
-        hashes += terms[shift : shift + count]
-    return hashes
+from shardfit.llm.arrays import run_offsets, run_starts, spans
+from shardfit.llm.passages import SLOTS, slots_of
+from shardfit.llm.rolling import RollingHash
 
 
 class AnchorIndex:
-    """Finds every place where enough of an item's anchors stand close together.
-
-    :param length: the number of terms in an anchor.
-    :param anchors: for each item, the :func:`run_hashes` of its anchors, and how many occurrences a match needs.
-    :param widths: for each item, the number of terms within which they must lie.
-    """
-
-    def __init__(self, length: int, anchors: Sequence[tuple[np.ndarray, int]], widths: np.ndarray):
-        self.length, self.widths = length, widths
-        self.needed = np.array([needed for _, needed in anchors])
-        distinct = [np.unique(hashes) for hashes, _ in anchors]
-        hashes = np.concatenate(distinct)
-        order = np.argsort(hashes)
-        self.items = np.repeat(np.arange(len(distinct)), list(map(len, distinct)))[order]
-        self.offsets = run_offsets(hashes[order])
+    """The runs of ``length`` terms that begin at ``starts``. Of equal runs with one owner, the first stands for all."""
+
+    def __init__(self, terms: np.ndarray, length: int, starts: np.ndarray, owners: np.ndarray):
+        self.length, self.hasher = length, RollingHash()
+        hashes = RollingHash().of_ranges(terms, starts, starts + length)
+        order = np.lexsort((starts, hashes))
+        order = order[run_starts(hashes[order], owners[order])]
+        self.starts, self.offsets = starts[order], run_offsets(hashes[order])
         self.hashes = hashes[order[self.offsets[:-1]]]
         self.occupied = np.zeros(SLOTS, bool)
         self.occupied[slots_of(hashes)] = True
 
-    def clusters(self, passages: Passages) -> Iterator[list[int]]:
-        """Yield the text's index, the item's, and the start and stop of each cluster among the text's terms."""
-        for block in range(0, len(passages.terms), _BLOCK_TERMS):
-            items, places = self._hits(passages.terms[block : block + _BLOCK_TERMS + self.widths.max()])
-            last = np.arange(len(items)) + self.needed[items] - 1
-            first = np.flatnonzero((last < len(items)) & (places < _BLOCK_TERMS))
-            last, item = last[first], items[first]
-            starts, stops = block + places[first], block + places[last] + self.length
-            close = (items[last] == item) & (stops - starts <= self.widths[item])
-            item, starts, stops = item[close], starts[close], stops[close]
-            texts = np.searchsorted(passages.offsets, starts, "right") - 1
-            found = np.column_stack([texts, item, starts - passages.offsets[texts], stops - passages.offsets[texts]])
-            yield from found[stops <= passages.offsets[texts + 1]].tolist()
-
-    def _hits(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The item and the place of every occurrence of an anchor, sorted by both."""
-        hashes = run_hashes(terms, self.length)
+    def hits(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every occurrence of an anchor: its place in the text, and its start among the indexed terms."""
+        hashes = self.hasher.of_windows(text, self.length) if len(self.hashes) else self.hashes
         places = np.flatnonzero(self.occupied.take(slots_of(hashes)))
-        entries = np.searchsorted(self.hashes, hashes[places])
-        known = self.hashes.take(entries, mode="clip") == hashes[places]
+        entries = np.minimum(np.searchsorted(self.hashes, hashes[places]), len(self.hashes) - 1)
+        known = self.hashes[entries] == hashes[places]
         places, entries = places[known], entries[known]
         counts = self.offsets[entries + 1] - self.offsets[entries]
-        return sort_with_indices(self.items[spans(self.offsets[entries], counts)], np.repeat(places, counts))
+        return np.repeat(places, counts), self.starts[spans(self.offsets[entries], counts)]

@@ -1,17 +1,17 @@
 """Benchmark decontamination by latent semantic retrieval.
 
-Documents and benchmark items are cut into overlapping passages and weighted by TF-IDF over the whole corpus. A
-randomised SVD gives a latent space, in which every passage of the corpus is compared with the benchmark's by cosine.
-A short quote, or a paraphrase that keeps only light words, can have any cosine, so the places that hold the words which
-a leak cannot lack are candidates as well. Each candidate is then checked word by word. The result is that of checking
-every item at every stride of every document.
+Documents and benchmark items are cut into short overlapping passages and weighted by TF-IDF over the whole corpus. A
+randomised SVD gives a latent space, in which every passage of the corpus is looked up by cosine in a vector index of
+the benchmark's. The candidates are then checked for the longest common subsequence and for the answer; the rules are
+those of :class:`~shardfit.llm.leaks.LeakSearch`. Paraphrases are found by this retrieval alone. Verbatim quotes are
+also looked up by their hashes, so that none is missed.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 from itertools import batched, chain
 
 import numpy as np
@@ -19,86 +19,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shardfit.llm.anchors import AnchorIndex, run_hashes
 from shardfit.llm.arrays import portions
 from shardfit.llm.documents import KEY, KEY_SCHEMA, attach, keyed_texts, whole_text, without
-from shardfit.llm.latent import READ_BYTES, TermSpace, inverse_frequencies, project, right_singular_vectors
-from shardfit.llm.passages import STRIDE, PassageReader, Passages, slots_of
-from shardfit.llm.staging import require_positive, shipped, staged, uniform
+from shardfit.llm.latent import inverse_frequencies, right_singular_vectors
+from shardfit.llm.leaks import BenchmarkPage, LeakSearch
+from shardfit.llm.passages import PassageReader
+from shardfit.llm.staging import BATCH_BYTES, shipped, staged, uniform
 from shardfit.operators.lookups import small_table
 from shardfit.storage import new_folder
+from shardfit.training.transport import arrow_batches
 
-_LEAKS = f"{KEY_SCHEMA}, item_id long, overlap double, answer_found boolean, cosine double"
-
-# Words in common that chance does not explain. A shorter item has to occur verbatim.
-_EVIDENCE_WORDS = 8
-
-# An answer of so many words is rare enough to be looked up by itself.
-_ANSWER_RUN = 4
-
-# Passages in one matrix product with a page's queries.
-_SCORED_PASSAGES = 2048
+log = logging.getLogger(__name__)
 
+_LEAKS = f"{KEY_SCHEMA}, item_id long, overlap double, answer_found boolean, cosine double"
 
-@dataclass(frozen=True)
-class LeakSearch:
-    """How leaks are found and judged.
-
-    :param min_overlap: a leak has this share of an item's words, in their order, within a stretch not much longer.
-    :param min_overlap_with_answer: the share that suffices if the item's answer stands there too. The answer is the
-        ``answer`` column; an item without one is a completion task, whose answer is its last quarter.
-    :param min_quote_words: so many consecutive words of an item are a leak, however long the item is.
-    :param min_words: shorter items prove nothing and match nothing.
-    :param min_cosine: the cosine that makes a passage a candidate, as a share of the cosine that a verbatim copy would
-        reach in its place. Leaks below it are found by their anchors.
-    :param rank: the dimension of the latent space.
-    :param sample_passages: the space is fitted to all of the benchmark and to about this many passages of the corpus.
-        Every passage is searched nonetheless.
-    :param page_bytes: the benchmark is indexed in pages of this much text, each with a latent space of its own.
-    :param pages_per_scan: so many pages share one scan of the corpus. Each takes some 15 MB in every worker.
-    """
+# Text searched at once: about one block of passages.
+_SEARCHED_BYTES = 3 << 19
 
-    min_overlap: float = 0.6
-    min_overlap_with_answer: float = 0.45
-    min_quote_words: int = 13
-    min_words: int = 4
-    min_cosine: float = 0.35
-    rank: int = 128
-    sample_passages: int = 1 << 14
-    page_bytes: int = 1 << 18
-    pages_per_scan: int = 16
+# The length of a benchmark passage in the decomposed matrix, where the corpus's passages have at most 1.
+_BENCHMARK_WEIGHT = 0.5
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """A row per document key and leaked ``item_id``, with the ``overlap``, ``answer_found`` and latent ``cosine``.
 
-    ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Case, punctuation and layout are ignored.
+    ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Case, punctuation and layout are ignored. The
+    cosine is null for a quote that only its hash has found. The number of :func:`unsearchable_items` is logged.
     """
-    require_positive(rank=search.rank, min_words=search.min_words, page_bytes=search.page_bytes)
-    require_positive(pages_per_scan=search.pages_per_scan, min_quote_words=search.min_quote_words)
     spark, texts = docs.sparkSession, keyed_texts(docs)
-    reader = shipped(spark, PassageReader())
-    idf, passages = inverse_frequencies(texts.select("text"), reader)
-    sample = staged(texts.where(uniform(*KEY) < search.sample_passages / max(passages, 1)).select("text"))
-    folder = new_folder(spark, "leaks")
+    reader, folder = shipped(spark, PassageReader()), new_folder(spark, "leaks")
     small_table(spark, [], _LEAKS).write.parquet(folder)
-    pages = (_PageIndex(page, reader(), idf, search) for page in _pages(benchmark, search.page_bytes))
-    for indexes in batched((index for index in pages if len(index.queries.slots)), search.pages_per_scan):
-        for index in indexes:
-            index.fit(sample, min(passages, search.sample_passages), reader)
-        texts.mapInArrow(_searcher(shipped(spark, indexes), reader), _LEAKS).write.mode("append").parquet(folder)
+    with arrow_batches(spark, BATCH_BYTES):
+        for pages in batched(_indexed_pages(texts, benchmark, reader, search), search.pages_per_scan):
+            texts.mapInArrow(_searcher(shipped(spark, pages), reader), _LEAKS).write.mode("append").parquet(folder)
     return spark.read.schema(_LEAKS).parquet(folder)
 
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """Add ``contaminated``, the ascending ``item_ids`` that leak into the document, and their largest ``overlap``.
+    """Add ``contaminated``, the ascending ``item_ids`` that leak, and their largest ``overlap`` and ``cosine``.
 
     A null or wordless document is clean, and such an item matches nothing. An overlap exactly on its limit counts.
     Equal items are all listed, null item ids left out of the list, and repeated rows get the same result. Other
     columns pass through; an empty table stays empty, and an empty benchmark leaves everything clean.
     """
-    found = [F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("overlap").alias("overlap")]
-    return attach(docs, find_leaks(docs, benchmark, search).groupBy(KEY).agg(*found)).withColumns(
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    found = find_leaks(docs, benchmark, search).groupBy(KEY)
+    return attach(docs, found.agg(item_ids, *(F.max(name).alias(name) for name in ("overlap", "cosine")))).withColumns(
         {
             "contaminated": F.col("overlap").isNotNull(),
             "item_ids": F.coalesce("item_ids", F.array().cast("array<long>")),
@@ -112,156 +78,47 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     return without(docs, find_leaks(docs, benchmark, search))
 
 
-def common_subsequence(pattern: Sequence[int], text: Sequence[int]) -> int:
-    """The length of the longest common subsequence, with a bit per word of the pattern (Crochemore et al., 2001)."""
-    places: dict[int, int] = {}
-    for place, word in enumerate(pattern):
-        places[word] = places.get(word, 0) | 1 << place
-    unmatched = everything = (1 << len(pattern)) - 1
-    for bits in filter(None, map(places.get, text)):
-        matched = unmatched & bits
-        unmatched = ((unmatched + matched) | (unmatched - matched)) & everything
-    return len(pattern) - unmatched.bit_count()
-
-
-class _PageIndex:
-    """A page of benchmark items, with their passages as queries in a latent space, and with their anchors."""
-
-    def __init__(self, items: list[Row], reader: PassageReader, idf: np.ndarray, search: LeakSearch):
-        self.items, self.search = items, search
-        self.queries = reader.read(pa.array([item.text for item in items]))
-        self.answers = reader.read(pa.array([item.answer for item in items]))
-        # Other terms add to a passage's length but never to its product with a query, so they need no column.
-        self.space = TermSpace(idf, np.setdiff1d(self.queries.slots, [0]))
-        self.columns = self.space.columns()
-        self.query_norms = self.space.norms(self.queries.slots)
-        self.term_vectors = self.probes = np.zeros((0, 0), np.float32)
-        lengths = np.diff(self.queries.offsets)
-        slacks = 2 * STRIDE + lengths // 4 + np.diff(self.answers.offsets)
-        # How far the stretch that is compared with an item reaches before and after the item's beginning.
-        self.reaches = np.column_stack([slacks, lengths + slacks]).tolist()
-        kinds = (1, self._rare_words), (_ANSWER_RUN, self._answer_run), (search.min_quote_words, self._quotes)
-        self.anchors = [
-            AnchorIndex(length, list(map(anchors_of, range(len(items)))), lengths + 2 * slacks)
-            for length, anchors_of in kinds
-        ]
-
-    def fit(self, sample: DataFrame, sample_passages: int, reader: Callable[[], PassageReader]) -> None:
-        """Find the latent space of the page and the corpus's sample, which weigh the same in it."""
-        spark = sample.sparkSession
-        weight = min(1.0, math.sqrt(len(self.queries.slots) / max(sample_passages, 1)))
-        own = small_table(spark, [(item.text, 1.0) for item in self.items], "text string, weight double")
-        tasks = min(spark.sparkContext.defaultParallelism, sample_passages // 2048 + 1)
-        texts = sample.withColumn("weight", F.lit(weight)).union(own).repartition(tasks)
-        directions = right_singular_vectors(texts, reader, self.space, self.search.rank)
-        weights = np.append(0, self.space.idf[self.space.vocabulary])
-        self.term_vectors = np.ascontiguousarray(weights[:, None] * directions, np.float32)
-        latent = project(self.columns[self.queries.slots], self.term_vectors)
-        # Scaled so that a passage which contains the query scores 1, whatever share of the query the space retains.
-        self.probes = (latent / np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-12)).T.copy()
+def unsearchable_items(benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+    """The rows of a benchmark that have too few words to be searched for, so that no document is checked for them."""
+    reader = shipped(benchmark.sparkSession, PassageReader())
 
-    def leaks(self, passages: Passages) -> Iterator[tuple[int, int | None, float, bool, float]]:
-        """Yield the text's index, the item's id, the overlap, whether the answer is there, and the cosine."""
-        best: dict[tuple[int, int], tuple[float, bool, float]] = {}
-        candidates = dict.fromkeys(self._anchored(passages)) | self._candidates(passages)
-        for (text, item, begin), cosine in candidates.items():
-            if verdict := self._verify(passages.terms_of(text), item, begin):
-                cosine = self._cosine(passages, text, item, begin) if cosine is None else cosine
-                best[text, item] = max(best.get((text, item), ()), (*verdict, cosine))
-        return ((text, self.items[item].item_id, *verdict) for (text, item), verdict in best.items())
+    @F.arrow_udf("long")
+    def words(texts: pa.Array) -> pa.Array:
+        return pa.array(np.diff(reader().terms(texts)[1]))
 
-    def _candidates(self, passages: Passages) -> dict[tuple[int, int, int], float]:
-        """The best cosine of each text, item, and place at which the item would begin in the text."""
-        candidates: dict[tuple[int, int, int], float] = {}
-        for first in range(0, len(passages.slots), _SCORED_PASSAGES):
-            slots = passages.slots[first : first + _SCORED_PASSAGES]
-            shares = project(self.columns.take(slots), self.term_vectors) @ self.probes
-            rows, queries = np.divmod(np.flatnonzero(shares >= self.search.min_cosine), shares.shape[1])
-            cosines = np.minimum(shares[rows, queries] * self.query_norms[queries] / self.space.norms(slots[rows]), 1)
-            begins = passages.starts[first + rows] - self.queries.starts[queries]
-            places = np.column_stack([passages.owners[first + rows], self.queries.owners[queries], begins])
-            for place, cosine in zip(map(tuple, places.tolist()), cosines.tolist(), strict=True):
-                candidates[place] = max(candidates.get(place, 0.0), cosine)
-        return candidates
+    return benchmark.where(words(whole_text()) < search.min_words)
 
-    def _cosine(self, passages: Passages, text: int, item: int, begin: int) -> float:
-        """The best cosine of the passages that face each other if the item begins at ``begin``, and at least 0."""
-        rows = np.arange(*np.searchsorted(passages.owners, [text, text + 1]))
-        queries = np.arange(*np.searchsorted(self.queries.owners, [item, item + 1]))
-        facing = (begin + self.queries.starts[queries]) // STRIDE
-        inside = (facing >= 0) & (facing < len(rows))
-        slots, queries = passages.slots[rows[facing[inside]]], queries[inside]
-        shares = np.einsum("ijk,ki->i", self.term_vectors[self.columns[slots]], self.probes[:, queries])
-        return min(float((shares * self.query_norms[queries] / self.space.norms(slots)).max(initial=0)), 1.0)
 
-    def _anchored(self, passages: Passages) -> Iterator[tuple[int, int, int]]:
-        """Every text, item, and stride at which the item's stretch holds enough of its anchors."""
-        for text, item, start, stop in chain.from_iterable(index.clusters(passages) for index in self.anchors):
-            before, after = self.reaches[item]
-            for begin in range(math.ceil((stop - after) / STRIDE) * STRIDE, start + before + 1, STRIDE):
-                yield text, item, begin
-
-    def _rare_words(self, item: int) -> tuple[np.ndarray, int]:
-        """A leak that may lack m of an item's words has k of its m + k rarest. The choice of k only affects speed."""
-        words, share = self.queries.terms_of(item), self.search.min_overlap
-        if len(self._answer(item)) < _ANSWER_RUN:
-            share = min(share, self.search.min_overlap_with_answer)
-        counts = range(min(_EVIDENCE_WORDS, len(words)), len(words) + 1) if len(words) >= self.search.min_words else ()
-        least = next((common for common in counts if common / len(words) >= share), None)
-        if least is None:
-            return words[:0], 1
-        needed = min(least, 3 + least // 6)
-        rarest = np.argsort(-self.space.idf[slots_of(words)], kind="stable")
-        return words[rarest[: len(words) - least + needed]], needed
-
-    def _answer_run(self, item: int) -> tuple[np.ndarray, int]:
-        """A leak that counts because of its answer has all runs of the answer, and so the rarest."""
-        answer = self._answer(item)
-        if len(answer) < _ANSWER_RUN:
-            return answer[:0], 1
-        rarity = np.convolve(self.space.idf[slots_of(answer)], np.ones(_ANSWER_RUN), "valid")
-        return run_hashes(answer, _ANSWER_RUN)[[rarity.argmax()]], 1
-
-    def _quotes(self, item: int) -> tuple[np.ndarray, int]:
-        return run_hashes(self.queries.terms_of(item), self.search.min_quote_words), 1
-
-    def _answer(self, item: int) -> np.ndarray:
-        words, answer = self.queries.terms_of(item), self.answers.terms_of(item)
-        return answer if len(answer) else words[-max(len(words) // 4, 4) :]
-
-    def _verify(self, terms: np.ndarray, item: int, begin: int) -> tuple[float, bool] | None:
-        """Compare an item with the stretch of a document in which it would begin at ``begin``."""
-        words = self.queries.terms_of(item)
-        before, after = self.reaches[item]
-        stretch = terms[max(begin - before, 0) : max(begin + after, 0)]
-        common = common_subsequence(words.tolist(), stretch.tolist())
-        if len(words) < self.search.min_words or not (common >= _EVIDENCE_WORDS or _contains(stretch, words)):
-            return None
-        answered = _contains(stretch, self._answer(item))
-        needed = self.search.min_overlap_with_answer if answered else self.search.min_overlap
-        run = self.search.min_quote_words
-        leaks = common / len(words) >= needed or (common >= run and _runs(words, run) & _runs(stretch, run))
-        return (common / len(words), answered) if leaks else None
-
-
-def _contains(terms: np.ndarray, phrase: np.ndarray) -> bool:
-    return phrase.tobytes() in terms.tobytes()
-
-
-def _runs(terms: np.ndarray, length: int) -> set[bytes]:
-    return {terms[start : start + length].tobytes() for start in range(len(terms) - length + 1)}
+def _indexed_pages(
+    texts: DataFrame, benchmark: DataFrame, reader: Callable[[], PassageReader], search: LeakSearch
+) -> Iterator[BenchmarkPage]:
+    """Give each page the latent space of its own passages and of a sample of the corpus that weighs about as much."""
+    spark, unsearchable = texts.sparkSession, 0
+    idf, passages = inverse_frequencies(texts.select("text"), reader)
+    sampled = max(min(passages, search.sample_passages), 1)
+    sample = staged(texts.where(uniform(*KEY) < search.sample_passages / max(passages, 1)).select("text"))
+    for items in _pages(benchmark, search.page_bytes):
+        page = BenchmarkPage(items, reader(), idf, search)
+        unsearchable += page.unsearchable
+        if own_passages := len(page.texts.slots):
+            own = [(item.text, _BENCHMARK_WEIGHT) for item in page.items]
+            rows = sample.withColumn("weight", F.lit(min(1.0, math.sqrt(own_passages / sampled))))
+            rows = rows.union(small_table(spark, own, "text string, weight double"))
+            tasks = min(spark.sparkContext.defaultParallelism, (sampled + own_passages) // 4096 + 1)
+            page.index_probes(right_singular_vectors(rows.repartition(tasks), reader, page.space, search.rank), idf)
+            yield page
+    if unsearchable:
+        log.warning("%d benchmark items have under %d words and were not searched for", unsearchable, search.min_words)
 
 
-def _searcher(indexes: Callable[[], Sequence[_PageIndex]], reader: Callable[[], PassageReader]) -> Callable:
+def _searcher(pages: Callable[[], Sequence[BenchmarkPage]], reader: Callable[[], PassageReader]) -> Callable:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = dict.fromkeys([*KEY, "item_id"], pa.int64())
         row_type = pa.struct(types | {"overlap": pa.float64(), "answer_found": pa.bool_(), "cosine": pa.float64()})
-        for whole in batches:
-            rows = []
-            for batch in portions([whole], READ_BYTES):
-                passages = reader().read(batch["text"])
-                for text, *leak in chain.from_iterable(index.leaks(passages) for index in indexes()):
-                    rows.append((*(batch[name][text].as_py() for name in KEY), *leak))
+        for batch in portions(batches, _SEARCHED_BYTES):
+            passages = reader().read(batch["text"])
+            leaks = chain.from_iterable(page.leaks(passages) for page in pages())
+            rows = [(*(batch[name][text].as_py() for name in KEY), *leak) for text, *leak in leaks]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     return search

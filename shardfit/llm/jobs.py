@@ -52,7 +52,7 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document which items of ``benchmark`` it quotes or paraphrases."""
     marked = mark_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
-    return marked.select("doc_id", "contaminated", "item_ids", "overlap")
+    return marked.select("doc_id", "contaminated", "item_ids", "overlap", "cosine")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

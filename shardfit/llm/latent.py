@@ -9,24 +9,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shardfit.llm.arrays import portions
-from shardfit.llm.passages import SLOTS, PassageReader
+from shardfit.llm.arrays import portions, run_offsets, sort_with_indices
+from shardfit.llm.passages import READ_BYTES, SLOTS, PassageReader
 from shardfit.llm.staging import shipped
 from shardfit.llm.sums import sum_over_tasks
 
-# Text read at once, little enough for its arrays to stay in the processor's cache.
-READ_BYTES = 1 << 17
-
 _OVERSAMPLING = 16
-_POWER_STEPS = 2
-_DENSE_ROWS = 128
+_POWER_STEPS = 3
+
+# Passages projected at once, few enough for their sums to stay in the processor's cache.
+_PROJECTED_ROWS = 64
+
+# Passages whose products are added to their terms' rows at once.
+_SCATTERED_ROWS = 512
 
 
 @dataclass(frozen=True)
 class TermSpace:
     """TF-IDF vectors of passages. A term counts once per passage; only the slots in ``vocabulary`` get a column."""
 
-    idf: np.ndarray
+    weights: np.ndarray
     vocabulary: np.ndarray
 
     @property
@@ -39,9 +41,12 @@ class TermSpace:
         columns[self.vocabulary] = np.arange(1, self.width)
         return columns
 
+    def column_weights(self) -> np.ndarray:
+        return np.append(np.float32(0), self.weights[self.vocabulary])
+
     def norms(self, slots: np.ndarray) -> np.ndarray:
         """The lengths of the vectors over all terms, inside the vocabulary or not."""
-        weights = self.idf.take(slots)
+        weights = self.weights.take(slots)
         return np.sqrt(np.einsum("ij,ij->i", weights, weights))
 
 
@@ -78,10 +83,7 @@ def right_singular_vectors(
         shipped_thin = shipped(spark, thin.astype(np.float32))
 
         def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            total = np.zeros_like(shipped_thin())
-            for rows in _dense_rows(batches, reader(), shipped_space()):
-                total += rows.T @ (rows @ shipped_thin())
-            return total
+            return _gram_product(batches, reader(), shipped_space(), shipped_thin())
 
         return sum_over_tasks(texts, partial, thin.shape)
 
@@ -94,25 +96,28 @@ def right_singular_vectors(
 
 def project(columns: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
     """Add up the vectors of each passage's terms."""
-    columns = np.sort(columns, axis=1)[:, ::-1]
-    filled = np.count_nonzero(columns, axis=1)
-    order = np.argsort(-filled)
-    sums = np.zeros((len(columns), term_vectors.shape[1]), np.float32)
-    # With the fullest passages first, the n-th terms of all passages form one gapless run.
-    for terms in columns[order].T[: filled.max(initial=0)]:
-        count = np.count_nonzero(terms)
-        sums[:count] += term_vectors.take(terms[:count], axis=0)
-    return sums[np.argsort(order)]
-
-
-def _dense_rows(batches: Iterator[pa.RecordBatch], reader: PassageReader, space: TermSpace) -> Iterator[np.ndarray]:
-    columns = space.columns()
+    sums = np.empty((len(columns), term_vectors.shape[1]), np.float32)
+    ones = np.ones(columns.shape[1], np.float32)
+    for first in range(0, len(columns), _PROJECTED_ROWS):
+        rows = slice(first, first + _PROJECTED_ROWS)
+        np.matmul(ones, term_vectors.take(columns[rows], axis=0), out=sums[rows])
+    return sums
+
+
+def _gram_product(
+    batches: Iterator[pa.RecordBatch], reader: PassageReader, space: TermSpace, thin: np.ndarray
+) -> np.ndarray:
+    """AᵀA times ``thin`` for the rows of one task, in time proportional to their terms."""
+    column_of, weights = space.columns(), space.column_weights()[:, None]
+    weighted, total = weights * thin, np.zeros_like(thin)
     for batch in portions(batches, READ_BYTES):
         passages = reader.read(batch["text"])
-        scales = batch["weight"].to_numpy()[passages.owners] / space.norms(passages.slots)
-        for first in range(0, len(scales), _DENSE_ROWS):
-            slots = passages.slots[first : first + _DENSE_ROWS]
-            rows = np.zeros((len(slots), space.width), np.float32)
-            np.put_along_axis(rows, columns[slots], space.idf[slots] * scales[first : first + _DENSE_ROWS, None], 1)
-            rows[:, 0] = 0
-            yield rows
+        scales = (batch["weight"].to_numpy()[passages.owners] / space.norms(passages.slots)).astype(np.float32)
+        for first in range(0, len(scales), _SCATTERED_ROWS):
+            rows = slice(first, first + _SCATTERED_ROWS)
+            columns = column_of.take(passages.slots[rows])
+            products = project(columns, weighted) * scales[rows, None] ** 2
+            used, entries = sort_with_indices(columns.ravel())
+            firsts = run_offsets(used)[:-1]
+            total[used[firsts]] += np.add.reduceat(products.take(entries // columns.shape[1], axis=0), firsts)
+    return weights * total

@@ -7,14 +7,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from shardfit.llm.arrays import offsets_of, scrambled, spans
+from shardfit.llm.arrays import byte_sizes, cuts, offsets_of, scrambled, spans
 from shardfit.llm.rolling import RollingHash
 
 SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
 
 # A passage has two strides of terms, so it overlaps half of the next.
-STRIDE = 16
+STRIDE = 8
+PASSAGE_TERMS = 2 * STRIDE
+
+# Text read at once, little enough for its arrays to stay in the processor's cache.
+READ_BYTES = 1 << 17
+
+# The code points of kana and of Han characters, which are written without spaces.
+_UNSPACED = ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x323AF))
 
 
 def slots_of(terms: np.ndarray) -> np.ndarray:
@@ -22,6 +29,13 @@ def slots_of(terms: np.ndarray) -> np.ndarray:
     return np.maximum(terms >> (64 - SLOT_BITS), 1).view(np.int64)
 
 
+def distinct_in_rows(slots: np.ndarray) -> np.ndarray:
+    """Sort each row, and replace its repeats by padding."""
+    slots = np.sort(slots, axis=1)
+    slots[:, 1:] *= slots[:, 1:] != slots[:, :-1]
+    return slots
+
+
 @dataclass(frozen=True)
 class Passages:
     """The terms of text ``i`` are ``terms[offsets[i]:offsets[i + 1]]``, as 64-bit hashes.
@@ -41,19 +55,34 @@ class Passages:
 
 
 class PassageReader:
-    """Terms are runs of letters and digits, in lower case; so punctuation and layout do not matter."""
+    """Terms are runs of letters and digits, in lower case; so punctuation and layout do not matter.
+
+    Scripts without spaces yield character n-grams: each Han character and kana is a term, and Thai and its relatives
+    are cut at their vowel and tone marks.
+    """
 
     def __init__(self) -> None:
         self.hasher = RollingHash()
         self.folded = np.arange(0x110000, dtype=np.uint32)
         self.folded[: 1 << 16] = [ord(char.lower()[0]) if char.isalnum() else 0 for char in map(chr, range(1 << 16))]
+        self.unspaced = np.zeros(len(self.folded), bool)
+        for first, last in _UNSPACED:
+            self.unspaced[first : last + 1] = True
+
+    def terms(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all terms, and the offsets of the texts among them."""
+        terms, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for part in cuts(byte_sizes(texts) + 1, READ_BYTES):
+            decoded = [text.decode(errors="replace") for text in texts.slice(*part).cast(pa.large_binary()).to_pylist()]
+            characters = self.folded.take(np.frombuffer(" ".join(decoded).encode("utf-32-le"), np.uint32))
+            edges = self._edges(characters)
+            terms.append(scrambled(self.hasher.of_ranges(characters, edges[::2], edges[1::2])))
+            bounds = offsets_of(np.fromiter(map(len, decoded), np.int64) + 1)
+            counts.append(np.diff(np.searchsorted(edges[::2], bounds)))
+        return np.concatenate(terms), offsets_of(np.concatenate(counts))
 
     def read(self, texts: pa.Array) -> Passages:
-        decoded = [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
-        characters = self.folded.take(np.frombuffer(" ".join(decoded).encode("utf-32-le"), np.uint32))
-        edges = np.flatnonzero(np.diff(characters != 0, prepend=False, append=False))
-        terms = scrambled(self.hasher.of_ranges(characters, edges[::2], edges[1::2]))
-        offsets = np.searchsorted(edges[::2], offsets_of(np.fromiter(map(len, decoded), np.int64) + 1))
+        terms, offsets = self.terms(texts)
         counts = np.diff(offsets)
         per_text = np.maximum(-(-counts // STRIDE) - 1, counts > 0)
         first_strides = offsets_of(per_text + 1)
@@ -61,6 +90,14 @@ class PassageReader:
         strides.ravel()[spans(STRIDE * first_strides[:-1], counts)] = slots_of(terms)
         owners, rows = np.repeat(np.arange(len(counts)), per_text), spans(first_strides[:-1], per_text)
         slots = np.hstack([strides.take(rows, axis=0), strides.take(rows + 1, axis=0)])
-        slots.sort(axis=1)
-        slots[:, 1:] *= slots[:, 1:] != slots[:, :-1]
-        return Passages(terms, offsets, owners, STRIDE * (rows - first_strides[owners]), slots)
+        return Passages(terms, offsets, owners, STRIDE * (rows - first_strides[owners]), distinct_in_rows(slots))
+
+    def _edges(self, characters: np.ndarray) -> np.ndarray:
+        """The start and the stop of each term, one after another."""
+        inside = characters != 0
+        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+        if characters.max(initial=0) < _UNSPACED[0][0]:
+            return edges
+        alone = self.unspaced.take(characters)
+        seams = np.flatnonzero(inside[:-1] & inside[1:] & (alone[:-1] | alone[1:])) + 1
+        return np.sort(np.concatenate([edges, seams, seams]))

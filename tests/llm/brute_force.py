@@ -166,3 +166,43 @@ def markov_scores(accepted: set[str], rejected: set[str], texts: list[str], orde
         return means
 
     return [bad - good for good, bad in zip(mean_log_likelihoods(accepted), mean_log_likelihoods(rejected))]
+
+
+def heaviest_subsequence(left: list, weights: list[float], right: list) -> float:
+    row = [0.0] * (len(right) + 1)
+    for item, weight in zip(left, weights):
+        above, row = row, [0.0]
+        for at, other in enumerate(right):
+            row.append(max(above[at] + weight * (item == other), above[at + 1], row[-1]))
+    return row[-1]
+
+
+def terms(text: str | None) -> list[str]:
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+def term_weights(texts: list[str]) -> dict[str, float]:
+    """The logarithm of each term's inverse frequency among passages of 16 terms that begin at every eighth."""
+    split = list(filter(None, map(terms, texts)))
+    passages = [set(text[at : at + 16]) for text in split for at in range(0, max(len(text) - 8, 1), 8)]
+    counts, most = Counter(term for passage in passages for term in passage), math.log(len(passages) + 1)
+    return defaultdict(lambda: most, {term: most - math.log(count + 1) for term, count in counts.items()})
+
+
+def leak_kind(text: list[str], item: list[str], answer: list[str], weights: dict[str, float], rules) -> str | None:
+    """Compare an item with every stretch of a text, and say whether it is a ``quote``, a ``paraphrase`` or neither."""
+    if len(item) < rules.min_words:
+        return None
+    width = min(len(item), rules.min_quote_words)
+    if set(windows(item, width)) & set(windows(text, width)):
+        return "quote"
+    answer, slack = answer or item[-max(len(item) // 4, 4) :], 16 + len(item) // 4
+    own, wanted = [weights[term] for term in item], Counter(item)
+    for begin in range(-(len(item) + slack) // 8 * 8, len(text) + slack, 8):
+        stretch, wider = (text[max(begin - k, 0) : max(begin + len(item) + k, 0)] for k in (slack, slack + len(answer)))
+        share = rules.min_overlap_with_answer if tuple(answer) in windows(wider, len(answer)) else rules.min_overlap
+        least = max(8, share * len(item) - 1e-9)
+        if (wanted & Counter(stretch)).total() >= least and common_subsequence(item, stretch) >= least:
+            if heaviest_subsequence(item, own, stretch) >= min(share * sum(own), rules.min_evidence):
+                return "paraphrase"
+    return None

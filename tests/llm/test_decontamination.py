@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
@@ -9,14 +10,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from shardfit.llm import anchors, decontamination
-from shardfit.llm.decontamination import LeakSearch, common_subsequence, mark_contamination
+from shardfit.llm import decontamination
+from shardfit.llm.cells import CellIndex, unit_rows
+from shardfit.llm.decontamination import LeakSearch, find_leaks, mark_contamination, unsearchable_items
 from shardfit.llm.latent import TermSpace, inverse_frequencies, right_singular_vectors
-from shardfit.llm.passages import SLOTS, STRIDE, PassageReader
+from shardfit.llm.passages import SLOTS, PassageReader
 from shardfit.llm.staging import shipped
+from shardfit.llm.subsequences import Patterns, common_subsequence, heaviest_subsequence
 from shardfit.operators.lookups import small_table
 from tests.llm import brute_force
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_passes_through, bag, documents, edited, prose
@@ -38,6 +40,44 @@ def test_longest_common_subsequence(pattern, text):
     assert common_subsequence(pattern, text) == brute_force.common_subsequence(pattern, text)
 
 
+@settings(deadline=None, derandomize=True)
+@given(st.lists(st.integers(0, 4), max_size=30), st.lists(st.integers(0, 5), max_size=30))
+def test_heaviest_common_subsequence(pattern, text):
+    found = heaviest_subsequence(np.array(pattern), np.array(pattern), np.array(text))
+    assert found == brute_force.heaviest_subsequence(pattern, pattern, text)
+
+
+@pytest.mark.parametrize("collide", [False, True])
+def test_bulk_comparison_is_exact_but_for_collisions_and_never_too_small(collide):
+    rng = np.random.default_rng(0)
+    alphabet = rng.integers(SLOTS // 64, size=4) if collide else np.arange(4) * SLOTS // 4
+    slots, text, lengths = rng.choice(alphabet, 64), rng.choice(alphabet, 200), np.array([1, 5, 20, 63, 64])
+    chosen, (starts, stops) = rng.integers(5, size=60), np.sort(rng.integers(201, size=(2, 60)), axis=0)
+    found = Patterns(slots, 0 * lengths, lengths).bounds(text, chosen, starts, stops)
+    for length, start, stop, (common, triples) in zip(lengths[chosen], starts, stops, found.T.tolist(), strict=True):
+        pattern, stretch = slots[:length].tolist(), text[start:stop].tolist()
+        exact = brute_force.common_subsequence(pattern, stretch)
+        shared = (run in brute_force.windows(stretch, 3) for run in brute_force.windows(pattern, 3))
+        bits = sum(4 << at for at, is_shared in enumerate(shared) if is_shared)
+        assert (common >= exact and triples & bits == bits) if collide else (common, triples) == (exact, bits)
+
+
+def test_vector_index_keeps_its_recall_while_it_compares_a_falling_share():
+    rng, work = np.random.default_rng(0), []
+
+    def near(points):
+        return unit_rows(points + 0.08 * rng.standard_normal(points.shape, np.float32))
+
+    for size in (1000, 16_000):
+        vectors = unit_rows(rng.standard_normal((size, 64), np.float32))
+        index, queries = CellIndex(vectors, near(vectors), recall=0.95), near(vectors[:1000])
+        rows, members, cosines = index.search(queries, np.full(size, 0.7, np.float32))
+        exact = queries @ vectors.T
+        assert cosines == pytest.approx(exact[rows, members], abs=1e-5) and len(rows) >= 0.9 * (exact >= 0.7).sum()
+        work.append(len(index.centres) + np.mean(list(map(len, index.members))))
+    assert work[1] < 10 * work[0] and work[1] < 16_000 / 10
+
+
 def test_randomised_svd_captures_what_the_exact_one_does(spark):
     texts = [prose(k, 50, lang) for k in range(12) for lang in ("aa", "bb", "dd")]
     table, reader = documents(spark, enumerate(texts)).select("text"), shipped(spark, PassageReader())
@@ -90,26 +130,41 @@ def test_the_lightest_leaks_are_all_found(spark):
 
 
 @pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(0.8, 0.3, min_quote_words=5, min_words=2)])
-def test_anchors_cover_every_stretch_that_leaks(monkeypatch, search):
-    monkeypatch.setattr(anchors, "_BLOCK_TERMS", 100)
-    sizes = [0, 2, 3, 4, 7, 8, 9, 12, 13, 14, 20, 20, 33, 40, 40, 150]
-    items = [Row(text=prose(k, size), answer=prose(-k, (0, 1, 0, 6)[k % 4])) for k, size in enumerate(sizes)]
+def test_agrees_with_an_exhaustive_search(spark, search):
+    sizes = [0, 2, 3, 4, 7, 8, 9, 12, 13, 14, 20, 20, 33, 40, 40, 64, 65, 150]
+    items = [(k, prose(k, size), prose(-k, (0, 1, 0, 6)[k % 4])) for k, size in enumerate(sizes)]
     texts = [
-        f"{prose(99 + k, 9 * k)} {edited(item.text, k, size * k // 12)} {item.answer}"
-        for item, size in zip(items, sizes, strict=True)
+        f"{prose(99 + k, 9 * k)} {edited(text, k, size * k // 12)} {answer}"
+        for (_, text, answer), size in zip(items, sizes, strict=True)
         for k in range(9)
     ]
-    reader = PassageReader()
-    index = decontamination._PageIndex(items, reader, np.random.default_rng(0).random(SLOTS), search)
-    passages = reader.read(pa.array(texts))
-    leaking = {
-        (text, item, begin)
-        for text in range(len(texts))
-        for item in range(len(items))
-        for begin in range(-16 * STRIDE, 20 * STRIDE, STRIDE)
-        if index._verify(passages.terms_of(text), item, begin)
+    weights = brute_force.term_weights(texts)
+    kinds = {
+        (doc_id, item[0]): brute_force.leak_kind(*map(brute_force.terms, (text, *item[1:])), weights, search)
+        for doc_id, text in enumerate(texts)
+        for item in items
     }
-    assert len(leaking) > 100 and leaking <= set(index._anchored(passages))
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, items), search)
+    found = bag([kinds[row.doc_rank, row.item_id]] for row in leaks.collect())
+    expected = bag(zip(kinds.values()))
+    assert found[None,] == 0 and found["quote",] == expected["quote",] > 20
+    assert found["paraphrase",] >= 0.95 * expected["paraphrase",] > 10
+
+
+def test_retrieval_alone_finds_the_leaks_and_needs_its_latent_space(spark, monkeypatch):
+    quotes = {k: " ".join(ITEMS[k].split()[k % 3 :][:13]) for k in range(0, 300, 2)}
+    paraphrases = {k: edited(ITEMS[k], k, len(ITEMS[k].split()) * 4 // 10) for k in range(1, 300, 2)}
+    docs = documents(spark, [(k, hidden(k, text)) for k, text in (quotes | paraphrases).items()])
+
+    def cosines():
+        found = mark_contamination(docs, benchmark(spark, enumerate(ITEMS)), LeakSearch(exact_quotes=False)).collect()
+        return {row.doc_id: row.cosine for row in found if row.item_ids == [row.doc_id]}
+
+    found = cosines()
+    assert all(len(found.keys() & planted) >= 0.95 * len(planted) for planted in (quotes, paraphrases))
+    assert 0.3 <= min(found.values()) <= max(found.values()) <= 1
+    monkeypatch.setattr(decontamination, "right_singular_vectors", lambda *args: np.zeros((args[2].width, 8)))
+    assert cosines() == {}
 
 
 def test_odd_rows_answers_and_several_pages(spark):
@@ -131,7 +186,27 @@ def test_odd_rows_answers_and_several_pages(spark):
     assert bag((row.doc_id, row.contaminated, *row.item_ids) for row in result.collect()) == bag(
         [*((row[0], False) for row in ODD_ROWS), *((row[0], *row[2:]) for row in planted)]
     )
-    assert_passes_through(result, docs, "contaminated", "item_ids", "overlap")
+    assert_passes_through(result, docs, "contaminated", "item_ids", "overlap", "cosine")
+
+
+def test_scripts_without_spaces_are_searched_and_short_items_reported(spark, caplog):
+    items = ["小明有三个苹果，吃了一个，还剩几个？", "ふじさんのたかさは何メートルですか", "แม่น้ำสายใดยาวที่สุดในโลกนี้", "Is it?", None]
+    texts = [items[0], "Q7小明 有 三个 苹果 吃了 两个 还剩 几个呢", f"では{items[1]}ね", f"{prose(1, 30)} {items[2]}"]
+    texts += ["小红买了五本书，送给朋友两本。", "Is it?"]
+    table = benchmark(spark, enumerate(items))
+    found = sorted(mark_contamination(documents(spark, enumerate(texts)), table).collect())
+    assert [row.item_ids for row in found] == [[0], [0], [1], [2], [], []]
+    assert "2 benchmark items" in caplog.text
+    assert sorted(row.item_id for row in unsearchable_items(table).collect()) == [3, 4]
+
+
+def test_common_words_alone_are_no_evidence(spark):
+    rng, common = random.Random(0), "the of a and to".split()
+    skeleton, rare = rng.choices(common, k=12), prose(1, 8, "bb").split()
+    texts = [" ".join(skeleton), " ".join(skeleton[:5] + rare[:7])]
+    texts += [" ".join(rng.choices(common, k=200)) for _ in range(20)]
+    found = mark_contamination(documents(spark, enumerate(texts)), benchmark(spark, [(7, " ".join(skeleton + rare))]))
+    assert [(row.doc_id, row.overlap) for row in found.collect() if row.contaminated] == [(1, 0.6)]
 
 
 @pytest.mark.parametrize(("pages_per_scan", "expected_scans"), [(2, [2, 1]), (16, [3])])
