@@ -16,6 +16,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardfit.llm.staging import staged
 from shardfit.sources.tables import table_path
 
 KEY = ["doc_rank", "doc_print"]
@@ -59,9 +60,20 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, findings: DataFrame, once: bool = False) -> DataFrame:
-    """The documents whose key is not in ``findings``, unchanged. With ``once``, one row of each key stays."""
-    boxed = _boxed(docs).dropDuplicates(KEY) if once else _boxed(docs)
-    return boxed.join(findings.select(KEY), KEY, "left_anti").select("row.*")
+    """The documents whose key is not in ``findings``, unchanged.
+
+    With ``once``, only the row with the smallest hash of all its columns stays of those that share a key. Such keys
+    are found first, so no other text is shuffled for it.
+    """
+    boxed, gone = _boxed(docs), findings.select(KEY)
+    if once:
+        repeated = boxed.groupBy(KEY).count().where(F.col("count") > 1).select(KEY)
+        repeated = staged(repeated.join(gone, KEY, "left_anti"))
+        if not repeated.isEmpty():
+            chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+            single = boxed.join(repeated, KEY, "left_semi").groupBy(KEY).agg(chosen)
+            return without(docs, gone.union(repeated)).union(single.select("row.*"))
+    return boxed.join(gone, KEY, "left_anti").select("row.*")
 
 
 def _boxed(docs: DataFrame) -> DataFrame:

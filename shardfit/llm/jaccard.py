@@ -2,7 +2,8 @@
 
 If two sets reach the threshold, then under *any* order of all tokens their short prefixes share a token. The order by
 rising frequency proposes pairs; those must also share a prefix token under each further order before their sets are
-compared (Rong et al., 2013). No filter can lose a link.
+compared (Rong et al., 2013). The join that proposes pairs already tests fixed-size signatures of those prefixes and two
+bounds on the overlap, so a pair that fails them is never shuffled. No filter can lose a link.
 
 Equal sets become one node, so copies are never paired. For grouping, neither are the members of a large group of near
 copies: each node is compared with a few pivots, which connects dense groups in linear work, and after that only pairs
@@ -12,6 +13,7 @@ in different components matter.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -30,11 +32,17 @@ from shardfit.llm.staging import join_back, require_positive, self_cleaning, sta
 _SHINGLE = np.dtype([("hash", "<u8")])
 _TOKENS = pa.list_(pa.int64())
 
+# What the candidate join knows of a set; see :func:`_filters`.
+_SIGNATURES = ("shared", "prefix_bits", "token_bits", "part_sizes")
+_PREFIX_WORDS = 16
+_TOKEN_WORDS = 16
+_PARTS = 32
+
 # Pivots that a node is tried with before the exhaustive search.
 _PIVOTS = 2
 
 # The nodes under one token are paired in blocks of about this many, which go to different tasks.
-_BLOCK_NODES = 256
+_BLOCK_NODES = 1024
 
 
 @dataclass(frozen=True)
@@ -86,7 +94,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Join
     ``n`` near copies of one text have about ``n² / 2`` links. Where the groups suffice, that function is far cheaper.
     """
     members, nodes, sets = _indexed(docs, similarity)
-    pairs = _pairs_across_components(_postings(sets, similarity).withColumn("root", F.col("node")))
+    pairs = _pairs_across_components(_postings(sets, similarity).withColumn("root", F.col("node")), sets, similarity)
     classes = members.join(nodes, "set_id").select(*KEY, F.col("node").alias("class_id"))
     return Join(attach(docs, classes), _verified(pairs, sets, similarity).toDF("class_a", "class_b", "similarity"))
 
@@ -105,18 +113,21 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep the first row of each group of :func:`near_duplicate_groups`. Rows equal in id and text count as one."""
+    """Keep the first row of each group of :func:`near_duplicate_groups`.
+
+    Rows equal in id and text count as one, and a hash of their other columns chooses among them.
+    """
     followers = _leaders(docs, similarity).where(F.col("leader") != F.struct(*KEY))
     return without(docs, followers, once=True)
 
 
 def _indexed(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Store each document's ``set_id``, the ``node`` of each ``set_id``, and the tokens and prefixes of the nodes."""
+    """Store each document's ``set_id``, the ``node`` of each ``set_id``, and the tokens and filters of the nodes."""
     members = staged(_shared_shingles(keyed_texts(docs), similarity))
     linkable = members.where(F.col("set_id").isNotNull())
     distinct = linkable.select("set_id", F.col("n_shingles").alias("size"), "tokens").dropDuplicates(["set_id"])
     nodes = staged(distinct.withColumn("node", F.monotonically_increasing_id()))
-    return members.drop("tokens"), nodes.select("set_id", "node"), staged(_with_prefixes(nodes, similarity))
+    return members.drop("tokens"), nodes.select("set_id", "node"), staged(_with_filters(nodes, similarity))
 
 
 @self_cleaning
@@ -125,7 +136,8 @@ def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members, nodes, sets = _indexed(docs, similarity)
     postings = _postings(sets, similarity)
     dense = connected_components(_verified(_pivot_pairs(postings), sets, similarity).select("a", "b"))
-    rest = _verified(_pairs_across_components(with_roots(postings, dense)), sets, similarity).select("a", "b")
+    across = _pairs_across_components(with_roots(postings, dense), sets, similarity)
+    rest = _verified(across, sets, similarity).select("a", "b")
     placed = members.join(with_roots(nodes, connected_components(dense.union(rest))), "set_id")
     leaders = placed.groupBy("root").agg(F.min(F.struct(*KEY)).alias("leader"))
     alone = members.where(F.col("set_id").isNull()).select(*KEY, "n_shingles")
@@ -160,36 +172,74 @@ def _shared_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return repeats.withColumns(columns).select(*KEY, *columns)
 
 
-def _with_prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each node its prefix under every order.
+def _with_filters(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each node its prefix under every order, and its signatures.
 
-    Tokens of a single node come first in all orders and match nothing, so they only shorten the prefixes. Order ``k``
-    sorts the rest by frequency, in classes that get coarser with ``k``, and then by a hash of its own.
+    Tokens of a single node come first in all orders and match nothing, so they only shorten the prefixes. The others
+    get their frequency and their ``company``, a hash of the set of nodes that hold them.
     """
 
-    def prefixes(tokens: np.ndarray, frequencies: np.ndarray, size: int) -> list[np.ndarray]:
-        magnitudes = np.frexp(frequencies)[1]
-        classes = [frequencies, *(magnitudes // (2 * order) for order in range(1, similarity.orders))]
-        length = len(tokens) - similarity.least_overlap(size) + 1
-        return [tokens[np.lexsort((scrambled(tokens, order), rank))[:length]] for order, rank in enumerate(classes)]
-
-    @F.arrow_udf("array<array<long>>")
-    def all_prefixes(entries: pa.Array, sizes: pa.Array) -> pa.Array:
+    @F.arrow_udf("prefixes array<array<long>>, prefix_bits array<long>, token_bits array<long>, part_sizes array<int>")
+    def filters(entries: pa.Array, sizes: pa.Array) -> pa.Array:
         rows = zip(entries, sizes.to_pylist(), strict=True)
-        found = [prefixes(*(field.to_numpy() for field in row.values.flatten()), size) for row, size in rows]
-        return pa.array(found, pa.list_(_TOKENS))
+        found = [_filters(*map(np.asarray, row.values.flatten()), size, similarity) for row, size in rows]
+        columns = map(pa.array, zip(*found, strict=True), (pa.list_(_TOKENS), _TOKENS, _TOKENS, pa.list_(pa.int32())))
+        return pa.StructArray.from_arrays(list(columns), ["prefixes", *_SIGNATURES[1:]])
 
     @F.arrow_udf("array<long>")
     def unpacked(tokens: pa.Array) -> pa.Array:
         return lists(*unblob(tokens, np.int64))
 
     occurrences = nodes.select("node", "size", F.explode(unpacked("tokens")).alias("token"))
-    frequencies = occurrences.groupBy("token").count().where(F.col("count") > 1)
-    counted = join_back(occurrences, frequencies, "token").repartition("node")
-    sets = counted.groupBy("node", "size").agg(F.collect_list(F.struct("token", "count")).alias("entries"))
-    return sets.where(100 * F.size("entries").cast("long") >= similarity.percent * F.col("size")).select(
-        "node", "size", F.col("entries.token").alias("tokens"), all_prefixes("entries", "size").alias("prefixes")
-    )
+    frequencies = occurrences.groupBy("token").agg(F.count("*").alias("count"), _company().alias("company"))
+    counted = join_back(occurrences, frequencies.where(F.col("count") > 1), "token").repartition("node")
+    sets = counted.groupBy("node", "size").agg(F.collect_list(F.struct("token", "count", "company")).alias("entries"))
+    shared = F.size("entries").cast("long").alias("shared")
+    sets = sets.where(100 * shared >= similarity.percent * F.col("size")).withColumn("of", filters("entries", "size"))
+    return sets.select("node", "size", shared, F.col("entries.token").alias("tokens"), "of.*")
+
+
+def _company() -> Column:
+    return F.bit_xor(F.xxhash64("node"))
+
+
+def _filters(
+    tokens: np.ndarray, frequencies: np.ndarray, companies: np.ndarray, size: int, similarity: Similarity
+) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """A set's prefixes, a bitmap of each further prefix, the parity bitmap of its tokens, and the sizes of its parts.
+
+    Each further order is an independent shuffle. All orders keep a company, such as the shingles of a shared paragraph,
+    together: scattered, it would reach into every prefix, and the order would filter nothing.
+    """
+    length = len(tokens) - similarity.least_overlap(size) + 1
+    ranks = [frequencies, *(scrambled(companies, order) for order in range(1, similarity.orders))]
+    firsts = np.array([np.lexsort((tokens, companies, rank))[:length] for rank in ranks])
+    prefix_bits = np.zeros((len(firsts) - 1, 64 * _PREFIX_WORDS), bool)
+    np.put_along_axis(prefix_bits, companies[firsts[1:]] % (64 * _PREFIX_WORDS), True, axis=1)
+    parities = np.bincount(scrambled(tokens).view(np.int64) % (64 * _TOKEN_WORDS), minlength=64 * _TOKEN_WORDS) & 1
+    parts = np.bincount((companies >> 32) % _PARTS, minlength=_PARTS).astype(np.int32)
+    return list(tokens[firsts]), np.packbits(prefix_bits).view(np.int64), np.packbits(parities).view(np.int64), parts
+
+
+def _share_all_prefixes(similarity: Similarity) -> Column:
+    """False only if, under some further order, the prefixes of a node and of the ``other`` have no common token."""
+    tests = [f"prefix_bits[{k}] & other_prefix_bits[{k}] != 0" for k in range((similarity.orders - 1) * _PREFIX_WORDS)]
+    return F.expr(" AND ".join(f"({' OR '.join(order)})" for order in batched(tests, _PREFIX_WORDS)) or "true")
+
+
+def _can_overlap_enough(similarity: Similarity) -> Column:
+    """Two upper bounds on the overlap with the ``other`` node.
+
+    Each differing parity bit stands for a token that only one set has (Sandes et al., 2020), which tells sets of up to
+    some 1,500 tokens apart. And no part holds more common tokens than its smaller side; parts keep companies whole, so
+    that bound stays sharp for long texts that are assembled from shared blocks.
+    """
+    flips = F.expr(" + ".join(f"bit_count(token_bits[{k}] ^ other_token_bits[{k}])" for k in range(_TOKEN_WORDS)))
+    smaller = F.zip_with("part_sizes", "other_part_sizes", lambda own, other: F.least(own, other))
+    by_parts = F.aggregate(smaller, F.lit(0).cast("long"), lambda total, size: total + size)
+    by_bits = (F.col("shared") + F.col("other_shared") - flips) / 2
+    needed = similarity.percent * (F.col("size") + F.col("other.size"))
+    return ((100 + similarity.percent) * by_bits >= needed) & ((100 + similarity.percent) * by_parts >= needed)
 
 
 def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -221,27 +271,36 @@ def _pivot_pairs(postings: DataFrame) -> DataFrame:
     return pairs.withColumn("choice", choice).where(F.col("choice") <= _PIVOTS).select("a", "b")
 
 
-def _pairs_across_components(postings: DataFrame) -> DataFrame:
-    """All pairs that share a prefix token, are within each other's reach, and are not yet known to be connected.
+def _pairs_across_components(postings: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """All pairs that share a prefix token, pass the tests of their signatures, and are not known to be connected.
 
     Only nodes outside a token's largest component look for partners, so that component is never paired with itself.
+    Tokens that lie in the prefixes of the same nodes would propose the same pairs, so they are joined as one.
     """
     extent = [F.min("size").alias("size"), F.max("reach").alias("reach")]
-    components = postings.groupBy("token", "root").agg(F.count("*").alias("nodes"), *extent)
+    members = [F.count("*").alias("nodes"), _company().alias("company")]
+    components = postings.groupBy("token", "root").agg(*members, *extent)
     tokens = components.groupBy("token").agg(
         F.count("*").alias("components"),
+        F.bit_xor("company").alias("company"),
         F.max_by("root", F.struct("nodes", "root")).alias("largest"),
         F.ceil(F.sum("nodes") / _BLOCK_NODES).alias("blocks"),
         F.struct(*extent).alias("best"),
     )
-    contested = join_back(postings, tokens.where(F.col("components") > 1), "token")
-    contested = staged(contested.where(_within_reach("best")))
+    contested = join_back(postings, tokens.where(F.col("components") > 1), "token").where(_within_reach("best"))
+    merged = contested.repartition("node").groupBy("node", "root", "size", "company", "largest", "blocks")
+    contested = staged(merged.agg(F.max("reach").alias("reach")).join(sets.select("node", *_SIGNATURES), "node"))
     seeking = contested.where(F.col("root") != F.col("largest"))
     seeking = seeking.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
-    others = contested.select("token", block, F.struct("node", "root", "size", "reach").alias("other"))
+    others = contested.select(
+        "company",
+        F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"),
+        F.struct("node", "root", "size", "reach").alias("other"),
+        *(F.col(name).alias(f"other_{name}") for name in _SIGNATURES),
+    )
     once = (F.col("other.root") == F.col("largest")) | (F.col("other.root") < F.col("root"))
-    met = seeking.join(others, ["token", "block"]).where(once & _within_reach("other"))
+    met = seeking.join(others, ["company", "block"]).where(once & _within_reach("other"))
+    met = met.where(_share_all_prefixes(similarity) & _can_overlap_enough(similarity))
     return met.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
 
 

@@ -6,10 +6,11 @@ import random
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from shardfit.llm import jaccard
 from shardfit.llm.components import connected_components
-from shardfit.llm.jaccard import Similarity, jaccard_join, near_duplicate_groups
+from shardfit.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join, near_duplicate_groups
 from shardfit.operators.lookups import small_table
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, assert_passes_through, bag, documents, edited, prose
@@ -20,6 +21,16 @@ def groups_of(spark, texts, similarity=Similarity()):
     return {row.doc_id: (row.n_shingles, row.component_id) for row in result}
 
 
+def templated(count, block_words):
+    """Texts of 14 blocks with 4 variants each. Every tenth differs from the one before in a single block."""
+    rng, blocks = random.Random(0), [[prose(4 * at + k, block_words) for k in range(4)] for at in range(14)]
+    picks = []
+    for doc_id in range(count):
+        fresh = [rng.choice(variants) for variants in blocks]
+        picks.append([*picks[-1][:-1], fresh[-1]] if doc_id % 10 == 9 else fresh)
+    return dict(enumerate(map(" ".join, picks)))
+
+
 def test_components_of_a_path_a_star_and_loops(spark):
     path = random.Random(0).sample(range(24), 24)
     links = [*pairwise(path), *((200, leaf) for leaf in range(100, 140)), (300, 300), (301, 302), (302, 301)]
@@ -46,6 +57,32 @@ def test_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatc
     assert sum(compared) < 2 * len(texts)
 
 
+@pytest.mark.parametrize(("count", "block_words"), [(400, 40), (120, 400)])
+def test_few_pairs_of_templated_texts_leave_the_candidate_join(spark, monkeypatch, count, block_words):
+    compared, verify = [], jaccard._verified
+    monkeypatch.setattr(jaccard, "_verified", lambda *args: compared.append(args[0].count()) or verify(*args))
+    monkeypatch.setattr(jaccard, "_BLOCK_NODES", 16)
+    texts = templated(count, block_words)
+    assert groups_of(spark, texts) == brute_force.jaccard_groups(texts)
+    assert compared[-1] < 0.002 * count * (count - 1) / 2
+
+
+def test_further_orders_remove_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_can_overlap_enough", lambda similarity: F.lit(True))
+    *_, sets = jaccard._indexed(documents(spark, templated(200, 40).items()), Similarity())
+    postings = jaccard._postings(sets, Similarity()).withColumn("root", F.col("node"))
+    pairs = [jaccard._pairs_across_components(postings, sets, Similarity(orders=k)).count() for k in (1, 2, 3)]
+    assert all(fewer < 0.85 * more for more, fewer in pairwise(pairs))
+
+
+def test_kept_row_of_a_repeated_key_does_not_depend_on_the_order(spark):
+    rows = [(1, prose(1, 30), "aa", source) for source in ("a", None, "c", "d")] + [(2, prose(1, 30))] * 2 + [(3, "x")]
+    tables = (documents(spark, order, partitions=1) for order in (rows, rows[::-1]))
+    kept = [drop_near_duplicates(table.withColumn("tags", F.create_map("lang", "n_chars"))) for table in tables]
+    one, other = (sorted(table.select("doc_id", "source").collect()) for table in kept)
+    assert one == other and [row.doc_id for row in one] == [1, 3]
+
+
 def test_join_states_every_link_between_different_sets_once(spark):
     texts = {k: edited(prose(k % 2, 90), k, k % 5) for k in range(60)} | {60: None, 61: prose(61, 50)}
     sets = {doc_id: frozenset(brute_force.shingles(text)) for doc_id, text in texts.items()}
