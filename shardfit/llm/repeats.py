@@ -5,8 +5,12 @@ therefore travel in parcels: one row holds all entries of a few megabytes of tex
 Spark shuffles the parcels, and each bucket is counted in a task. The repeated entries go back the same way, in
 parcels for buckets of documents.
 
-A hash that is very common cannot swell its bucket. Two of its occurrences per portion of text prove it repeated and
-include its first; all further ones are settled where they are found.
+Among any occurrences of a hash, the two earliest prove it repeated and include its first; the others are settled where
+they meet. That is done in each portion of text, and again whenever a bucket's arrivals fill its memory, so a very
+common hash cannot swell a bucket however large the corpus is.
+
+With very many buckets, a parcel would hold a single entry and a bucket would hear from every portion. The parcels then
+go by relays: a salted group gathers those for a range of buckets, settles what it can, and deals the rest out.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +43,10 @@ from shardfit.llm.documents import KEY, KEY_SCHEMA
 from shardfit.llm.staging import shuffle_partitions, staged
 
 _BUCKET_BYTES = 16 << 20
+
+# The most groups to which one portion or relay sends parcels.
+_FAN_OUT = 1 << 13
+
 _PARCELS = "bucket int, settled boolean, doc_rank binary, doc_print binary, totals binary, sizes binary, records binary"
 _FINDINGS = f"{KEY_SCHEMA}, n_entries long, repeats binary"
 
@@ -89,6 +97,15 @@ class _Lists:
     def keys(self) -> list[np.ndarray]:
         return [self.doc_rank, self.doc_print]
 
+    @property
+    def owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
+
+    def chosen(self, indices: np.ndarray) -> _Lists:
+        """The records at some ascending indices."""
+        owners = self.owners.take(indices)
+        return _Lists.of(self.keys, owners, self.records.take(indices), run_offsets(owners))
+
     def take(self, order: np.ndarray) -> _Lists:
         records = self.records.take(spans(offsets_of(self.sizes)[order], self.sizes[order]))
         return _Lists(self.doc_rank[order], self.doc_print[order], self.totals[order], self.sizes[order], records)
@@ -107,11 +124,14 @@ def find_repeats(texts: DataFrame, entries: Entries, spare_first: bool = False,
     :param texts: document keys and a ``text`` that is never null.
     :param spare_first: do not report the earliest occurrence of an entry.
     :param waves: count this many shares of the hashes one after another; each rereads the texts and needs only its
-        share of the shuffle space.
+        share of the shuffle space. Each level of relays needs that space again, and so adds as many waves.
     """
     partitions = shuffle_partitions(texts.sparkSession)
     size = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * entries.per_byte * entries.record.itemsize
+    waves *= len(_range_widths(size / (_BUCKET_BYTES * waves)))
     buckets = partitions * max(1, math.ceil(size / (_BUCKET_BYTES * partitions * waves)))
+    widest, *narrower = _range_widths(buckets)
+    buckets += -buckets % widest
 
     def by_bucket(parcels: DataFrame, function: Callable, schema: str) -> DataFrame:
         return parcels.repartitionById(partitions, "bucket").groupBy("bucket").applyInArrow(function, schema)
@@ -130,14 +150,28 @@ def find_repeats(texts: DataFrame, entries: Entries, spare_first: bool = False,
     def count_wave(wave: int) -> DataFrame:
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in portions(batches):
-                yield from _parcels(_twice_at_most(batch), entries, buckets, wave, waves)
+                yield from _parcels(_twice_at_most(batch), entries, buckets, wave, waves, widest)
+
+        def relayed(parcels: DataFrame, width: int) -> DataFrame:
+            def relay(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                bucket_of = partial(_buckets, entries, buckets, wave, waves)
+                yield from _relay(batches, entries, bucket_of, key[0].as_py(), width)
+
+            return by_bucket(parcels, relay, _PARCELS)
 
         # Where an entry goes depends on its portion, so a task that is run again must meet its rows in the same order.
-        return staged(by_bucket(texts.sortWithinPartitions(KEY).mapInArrow(deal, _PARCELS), count, _PARCELS))
+        dealt = texts.sortWithinPartitions(KEY).mapInArrow(deal, _PARCELS)
+        return staged(by_bucket(reduce(relayed, narrower, dealt), count, _PARCELS))
 
     return by_bucket(reduce(DataFrame.union, [count_wave(wave) for wave in range(waves)]), gather, _FINDINGS)
 
 
+def _range_widths(buckets: float) -> list[int]:
+    """For each shuffle on the way to a bucket, the number of neighbouring buckets whose parcels travel together."""
+    levels = max(math.ceil(math.log(max(buckets, 1), _FAN_OUT)), 1)
+    return [math.ceil(buckets ** (1 / levels)) ** level for level in reversed(range(levels))]
+
+
 def _twice_at_most(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Two of many identical rows prove as much as all."""
     keys = [batch[name].to_numpy() for name in KEY]
@@ -146,37 +180,85 @@ def _twice_at_most(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.take(np.delete(np.arange(len(batch)), surplus)) if len(surplus) else batch
 
 
-def _parcels(batch: pa.RecordBatch, entries: Entries, buckets: int, wave: int, waves: int) -> Iterator[pa.RecordBatch]:
+def _buckets(entries: Entries, buckets: int, wave: int, waves: int, records: np.ndarray) -> np.ndarray:
+    """The bucket of each record. That of another wave's record lies outside ``range(buckets)``."""
+    return ((scrambled(records[entries.identity[0]]) >> 32) * (buckets * waves) >> 32).view(np.int64) - wave * buckets
+
+
+def _parcels(
+    batch: pa.RecordBatch, entries: Entries, buckets: int, wave: int, waves: int, width: int = 1
+) -> Iterator[pa.RecordBatch]:
     keys = [batch[name].to_numpy() for name in KEY]
     owners, records = entries.extract(batch["text"])
     totals = np.diff(np.searchsorted(owners, np.arange(len(batch) + 1))).astype(np.int32)
-    slots = ((scrambled(records[entries.identity[0]]) >> 32) * (buckets * waves) >> 32).view(np.int64) - wave * buckets
+    slots = _buckets(entries, buckets, wave, waves, records)
     if waves > 1:
         chosen = np.flatnonzero((slots >= 0) & (slots < buckets))
         owners, records, slots = owners.take(chosen), records.take(chosen), slots.take(chosen)
-    common, places, _, later = _groups(records, owners, keys, entries, 3)
-    settled = np.sort(common[(places >= 2) & later])
+    settled, sent = _thinned(records, owners, keys, entries)
     sizes = np.bincount(owners[settled], minlength=len(batch)).astype(np.int32)
-    anywhere = np.full(len(batch), (keys[0][0] ^ keys[1][0]) % buckets)
-    yield _Lists(*keys, totals, sizes, records.take(settled)).parcels(anywhere, settled=True)
-    slots[common[places >= 2]] = buckets
-    slots, sent = (column[: np.count_nonzero(slots < buckets)] for column in sort_with_indices(slots))
+    sender = (keys[0][0] ^ keys[1][0]) % buckets
+    yield _Lists(*keys, totals, sizes, records.take(settled)).parcels(np.full(len(batch), sender), settled=True)
+    yield _addressed(keys, owners, records, sent, _salted(slots.take(sent), sender, width))
+
+
+def _salted(buckets: np.ndarray, sender: int, width: int) -> np.ndarray:
+    """A range of ``width`` buckets has as many relays, and the sender's number decides which of them it uses."""
+    return buckets // width * width + sender % width
+
+
+def _addressed(
+    keys: list[np.ndarray], owners: np.ndarray, records: np.ndarray, sent: np.ndarray, destinations: np.ndarray
+) -> pa.RecordBatch:
+    destinations, sent = sort_with_indices(destinations, sent)
     owners = owners.take(sent)
-    offsets = run_offsets(slots, owners)
-    yield _Lists.of(keys, owners, records.take(sent), offsets).parcels(slots[offsets[:-1]], settled=False)
+    offsets = run_offsets(destinations, owners)
+    return _Lists.of(keys, owners, records.take(sent), offsets).parcels(destinations[offsets[:-1]], settled=False)
 
 
-def _count_bucket(batches: Iterator[pa.RecordBatch], entries: Entries, spare_first: bool) -> Iterator[_Lists]:
-    unsettled = []
+def _thinned(
+    records: np.ndarray, owners: np.ndarray, keys: list[np.ndarray], entries: Entries
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending indices of the entries that are settled as repeats, and of the two earliest of every kind."""
+    common, places, _, later = _groups(records, owners, keys, entries, 3)
+    return np.sort(common[(places >= 2) & later]), np.delete(np.arange(len(records)), common[places >= 2])
+
+
+def _received(batches: Iterator[pa.RecordBatch], entries: Entries) -> Iterator[tuple[bool, _Lists]]:
+    """Yield lists with whether they are settled. The unsettled come last and together, thinned on the way."""
+    held, limit = [], 4 * _BUCKET_BYTES
     for batch in batches:
-        yield _Lists.opened(batch.filter(batch["settled"]), entries.record)
-        unsettled.append(batch.filter(pc.invert(batch["settled"])))
-    lists = _Lists.opened(pa.concat_batches(unsettled), entries.record)
-    unsettled.clear()
-    owners = np.repeat(np.arange(len(lists.sizes), dtype=np.int32), lists.sizes)
-    common, _, counts, later = _groups(lists.records, owners, lists.keys, entries, 2)
-    repeated = np.sort(common[later if spare_first else counts > 1])
-    yield _Lists.of(lists.keys, owners[repeated], lists.records.take(repeated), run_offsets(owners[repeated]))
+        yield True, _Lists.opened(batch.filter(batch["settled"]), entries.record)
+        held.append(batch.filter(pc.invert(batch["settled"])))
+        if sum(parcels.nbytes for parcels in held) > limit:
+            lists = _Lists.opened(pa.concat_batches(held), entries.record)
+            settled, kept = map(lists.chosen, _thinned(lists.records, lists.owners, lists.keys, entries))
+            yield True, settled
+            held = [kept.parcels(0 * kept.sizes, settled=False).cast(batch.schema)]
+            limit = max(limit, 2 * held[0].nbytes)
+    lists = _Lists.opened(pa.concat_batches(held), entries.record)
+    held.clear()
+    yield False, lists
+
+
+def _relay(
+    batches: Iterator[pa.RecordBatch], entries: Entries, bucket_of: Callable, number: int, width: int
+) -> Iterator[pa.RecordBatch]:
+    for is_settled, lists in _received(batches, entries):
+        if not is_settled:
+            settled, sent = _thinned(lists.records, lists.owners, lists.keys, entries)
+            destinations = _salted(bucket_of(lists.records).take(sent), number, width)
+            yield _addressed(lists.keys, lists.owners, lists.records, sent, destinations)
+            lists = lists.chosen(settled)
+        yield lists.parcels(np.full(len(lists.sizes), number), settled=True)
+
+
+def _count_bucket(batches: Iterator[pa.RecordBatch], entries: Entries, spare_first: bool) -> Iterator[_Lists]:
+    for is_settled, lists in _received(batches, entries):
+        if not is_settled:
+            common, _, counts, later = _groups(lists.records, lists.owners, lists.keys, entries, 2)
+            lists = lists.chosen(np.sort(common[later if spare_first else counts > 1]))
+        yield lists
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], record: np.dtype) -> _Lists:

@@ -30,6 +30,35 @@ def test_a_very_common_hash_reaches_its_bucket_only_twice_per_portion():
     assert [len(parcels["records"][0].as_py()) // 8 for parcels in (settled, sent)] == [498, 2]
 
 
+def test_memory_of_a_hot_bucket_stays_flat_as_the_corpus_grows(monkeypatch):
+    record, held, group = np.dtype([("hash", "<u8")]), [], repeats._groups
+    entries = repeats.Entries(lambda texts: (np.arange(2), np.ones(2, record)), record, ("hash",), ("hash",), 1.0)
+    monkeypatch.setattr(repeats, "_BUCKET_BYTES", 500)
+    monkeypatch.setattr(repeats, "_groups", lambda records, *rest: held.append(len(records)) or group(records, *rest))
+
+    def most_held(documents):
+        pairs = np.random.default_rng(0).permutation(documents).reshape(-1, 2)
+        batches = (pa.record_batch({"doc_rank": pair, "doc_print": pair, "text": ["x"] * 2}) for pair in pairs)
+        arriving = (parcel for batch in batches for parcel in repeats._parcels(batch, entries, 1, wave=0, waves=1))
+        found = repeats._count_bucket(arriving, entries, spare_first=True)
+        assert sorted(np.concatenate([part.doc_rank[part.owners] for part in found])) == list(range(1, documents))
+        return max(held)
+
+    assert most_held(200) == most_held(2000) < 60
+
+
+@pytest.mark.parametrize("fan_out", [3, 6])
+def test_relays_give_the_same_result(spark, monkeypatch, fan_out):
+    routes, widths_of = [], repeats._range_widths
+    monkeypatch.setattr(repeats, "_BUCKET_BYTES", 2000)
+    monkeypatch.setattr(repeats, "_FAN_OUT", fan_out)
+    monkeypatch.setattr(repeats, "_range_widths", lambda buckets: routes.append(widths_of(buckets)) or routes[-1])
+    texts = {k: f"{prose(k % 70, 30)} one hot window {prose(-k, 10)}" for k in range(100)}
+    result = remove_repeated_windows(documents(spark, texts.items(), partitions=7), width=3, waves=1).collect()
+    found = {row.doc_id: (brute_force.words(row.kept_text), list(map(tuple, row.removed))) for row in result}
+    assert found == brute_force.repeated_words(texts, 3) and len(routes[-1]) == (3 if fan_out == 3 else 2)
+
+
 def test_reports_on_one_document_are_merged_on_the_way(monkeypatch):
     monkeypatch.setattr(repeats, "_BUCKET_BYTES", 10)
     record, one = np.dtype([("start", "<i4")]), np.zeros(2, np.int64)
