@@ -9,24 +9,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardfit.llm.arrays import PORTION_BYTES, Words, byte_sizes, cuts, lists, offsets_of
+from shardfit.llm.arrays import PORTION_BYTES, Words, byte_sizes, cuts, lists, offsets_of, spans, string_hashes
+from shardfit.llm.bands import CLASSES_PER_OCTAVE, LENGTH_CLASSES, RATIO_STEPS, Votes, class_sizes
 from shardfit.llm.documents import whole_text
+from shardfit.llm.rolling import RollingHash
 from shardfit.llm.staging import constant, require_positive, staged
 
 _SYMBOLS = b"#*$%&|<>"
-_NORMAL_QUARTILE_RANGE = 1.349
+_FAMILY_WORDS = 5
 
-# Fitted bands class a text by its bytes per character, 1 to 4, and by its size, which is below 2**31.
-_CLASSES_PER_OCTAVE = 16
-_CLASSES_PER_WIDTH = 32 * _CLASSES_PER_OCTAVE
-_CLASSES = 4 * _CLASSES_PER_WIDTH
-
-# What a band gains in reach for each octave between its length and the lengths that it is inferred from.
-_REACH_PER_OCTAVE = 0.005
+# A vote in whole numbers, so that a text's chunks can share one and sums do not depend on their order.
+_VOTE = 1 << 24
 
 _COLUMNS = {
     "n_words": "long",
@@ -42,6 +38,7 @@ _COLUMNS = {
     "n_repetitive_chunks": "long",
     "n_incompressible_chunks": "long",
     "chunk_ratios": "array<double>",
+    "family": "long",
 }
 
 
@@ -106,16 +103,11 @@ def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataF
 def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules(), spreads: float = 3.5) -> QualityRules:
     """Narrow the bands to a corpus that is mostly prose, from all its documents that meet the other rules.
 
-    Lengths are classed by sixteenths of an octave, apart for scripts of 1, 2, 3 and 4 bytes per character. A class's
-    band reaches ``spreads`` robust standard deviations below its median ratio, and further if texts are few. It reaches
-    twice as far above, because a few names, numbers or foreign words make sound prose compress worse.
-
-    Centre, spread and count are medians over the classes within half an octave. Copies of a text have about one length,
-    so they are outvoted however many they are. A length at which most classes are empty gets its band from a
-    smooth curve through all classes of its script.
-
-    Chunks have one length, so each script has one band for them, fitted to all its chunks with a vote per class. Only a
-    script with texts in fewer than three classes keeps the general bands: nothing in it could be outvoted.
+    Each group of copies and near copies has one vote, however large it is. Scripts of 1, 2, 3 and 4 bytes per character
+    are fitted apart, each with a band for every length and one for chunks; see :mod:`~shardfit.llm.bands`. A band
+    reaches ``spreads`` robust standard deviations below the usual ratio. It reaches twice as far above, because a few
+    names, numbers or foreign words make sound prose compress worse. The fewer the votes, the closer it stays to the
+    general band.
     """
     return _fitted(_measured(docs, rules), rules, spreads)
 
@@ -127,9 +119,10 @@ def judge_by_own_bands(docs: DataFrame, rules: QualityRules = QualityRules(), sp
 
 
 def _length_class() -> Column:
+    """Classes a text by its bytes per character, 1 to 4, and then by its size."""
     size, characters = (F.greatest(length(whole_text()), F.lit(1)) for length in (F.octet_length, F.length))
     width = F.round(size / characters)
-    return ((width - 1) * _CLASSES_PER_WIDTH + F.floor(_CLASSES_PER_OCTAVE * F.log2(size))).cast("int")
+    return ((width - 1) * LENGTH_CLASSES + F.floor(CLASSES_PER_OCTAVE * F.log2(size))).cast("int")
 
 
 def _measured(docs: DataFrame, rules: QualityRules) -> DataFrame:
@@ -140,80 +133,32 @@ def _measured(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _fitted(measured: DataFrame, rules: QualityRules, spreads: float) -> QualityRules:
     require_positive(spreads=spreads)
-    sound = measured.where(F.col("kept") & F.col("compression_ratio").isNotNull())
-    ratios = sound.select("length_class", F.posexplode(F.concat(F.array("compression_ratio"), "chunk_ratios")))
-    classes = ratios.groupBy((F.col("pos") > 0).alias("of_chunks"), "length_class")
-    # Rounded ratios take few values, so that exact quartiles need only a small histogram per class.
-    quartiles = F.percentile(F.round("col", 3), [0.25, 0.5, 0.75])
-    centres, deviations, counts = (np.full((2, _CLASSES), empty) for empty in (np.nan, np.inf, 0.0))
-    for of_chunks, length_class, count, (lower, median, upper) in classes.agg(F.count("*"), quartiles).collect():
-        at = int(of_chunks), length_class
-        centres[at], counts[at] = median, count
-        if count > 1:
-            # The quartiles of a few values lie closer together than those of their distribution.
-            deviations[at] = (upper - lower) / _NORMAL_QUARTILE_RANGE * (count + 1) / (count - 1)
-
-    def band(key: int, centre: float, reach: float) -> tuple[int, float, float]:
-        return key, float(centre - reach), float(centre + 2 * reach)
-
+    of_chunks, classes, steps, votes = _histogram(measured)
+    scripts, classes = np.divmod(classes, LENGTH_CLASSES)
     texts, chunks = [], []
-    for width, first in enumerate(range(0, _CLASSES, _CLASSES_PER_WIDTH), 1):
-        script = slice(first, first + _CLASSES_PER_WIDTH)
-        if np.count_nonzero(counts[0, script]) > 2:
-            fits = _text_fits(centres[0, script], deviations[0, script], counts[0, script], spreads)
-            texts += [band(at, *fit) for at, fit in enumerate(fits, first)]
-        if np.count_nonzero(counts[1, script] > 1) > 2:
-            chunks.append(band(width, *_chunk_fit(centres[1, script], deviations[1, script], spreads)))
+    for script in np.unique(scripts).tolist():
+        for_texts, for_chunks = (
+            Votes(classes[own], steps[own] / RATIO_STEPS, votes[own] / _VOTE)
+            for own in ((scripts == script) & (of_chunks == kind) for kind in (False, True))
+        )
+        limits = for_texts.bands_by_length(spreads, rules.band(class_sizes())).T.tolist()
+        texts += [(at, *band) for at, band in enumerate(limits, script * LENGTH_CLASSES)]
+        if len(for_chunks.weights):
+            chunks.append((script + 1, *for_chunks.band(spreads, rules.band(rules.chunk_bytes)).tolist()))
     return replace(rules, fitted=tuple(texts), fitted_chunks=tuple(chunks))
 
 
-def _text_fits(centres: np.ndarray, deviations: np.ndarray, counts: np.ndarray, spreads: float) -> np.ndarray:
-    """A row with the centre and the reach for every length class of one script."""
-
-    def around(values: np.ndarray) -> np.ndarray:
-        return sliding_window_view(np.pad(values, _CLASSES_PER_OCTAVE // 2, "edge"), _CLASSES_PER_OCTAVE + 1)
-
-    evidence = (np.median(around(counts), axis=1) - 1) * _CLASSES_PER_OCTAVE
-    known = np.flatnonzero(evidence > 0)
-    deviation = np.median(around(deviations), axis=1)
-    centre, reach = _curve_fits(centres, np.where(evidence > 0, deviation, np.nan), spreads)
-    centre[known] = np.nanmedian(around(centres)[known], axis=1)
-    reach[known] = spreads * deviation[known] + 0.5 / evidence[known]
-    return np.column_stack([centre, reach])
-
-
-def _curve_fits(centres: np.ndarray, deviations: np.ndarray, spreads: float) -> tuple[np.ndarray, np.ndarray]:
-    """Centres and reaches along ``a + b / sqrt(size)``, fitted by repeated medians so that junk cannot bend it."""
-    classes, filled = np.arange(len(centres)), np.flatnonzero(np.isfinite(centres))
-    shortness = 2 ** (-classes / _CLASSES_PER_OCTAVE / 2)
-    x, y = shortness[filled], centres[filled]
-    slope = np.median([np.median(np.delete(y - y[at], at) / np.delete(x - x[at], at)) for at in range(len(x))])
-    curve = np.median(y - slope * x) + slope * shortness
-
-    def nearest(among: np.ndarray) -> np.ndarray:
-        return among[np.argsort(abs(classes[:, None] - among), kind="stable")[:, : 2 * _CLASSES_PER_OCTAVE]]
-
-    near, dense = nearest(filled), np.flatnonzero(np.isfinite(deviations))
-    deviation = _robust_deviation((centres - curve)[near])
-    if len(dense):
-        deviation = np.maximum(deviation, np.median(deviations[nearest(dense)], axis=1))
-    # Shorter texts vary more, and the slope's error grows with the distance from the texts that it rests on.
-    deviation *= np.maximum(shortness / np.median(shortness[near], axis=1), 1)
-    deviation *= np.sqrt(1 + (shortness - x.mean()) ** 2 / (len(x) * x.var()))
-    octaves = abs(classes - near[:, 2]) / _CLASSES_PER_OCTAVE
-    return curve, spreads * deviation + _REACH_PER_OCTAVE * octaves + 0.5 / (len(x) - 2)
-
-
-def _chunk_fit(centres: np.ndarray, deviations: np.ndarray, spreads: float) -> tuple[float, float]:
-    """The centre and the reach for the chunks of one script, from those of its length classes."""
-    centres = centres[np.isfinite(centres)]
-    centre = np.median(centres)
-    deviation = max(np.median(deviations[np.isfinite(deviations)]), _robust_deviation(centres - centre))
-    return centre, spreads * deviation + 0.5 / (len(centres) - 1) ** 2
-
-
-def _robust_deviation(residuals: np.ndarray) -> np.ndarray:
-    return 2 * np.median(abs(residuals), axis=-1) / _NORMAL_QUARTILE_RANGE
+def _histogram(measured: DataFrame) -> np.ndarray:
+    """Fetch the votes for texts and for chunks by class and rounded ratio. Its size does not grow with the corpus."""
+    sound = measured.where(F.col("kept") & F.col("compression_ratio").isNotNull())
+    ballot = F.struct("length_class", F.concat(F.array("compression_ratio"), "chunk_ratios").alias("ratios"))
+    ballots = sound.groupBy("family").agg(F.min_by(ballot, F.xxhash64(ballot)).alias("ballot")).select("ballot.*")
+    entries = ballots.select("length_class", (F.size("ratios") - 1).alias("chunks"), F.posexplode("ratios"))
+    of_chunks, length_class = F.col("pos") > 0, F.col("length_class")
+    voting_class = F.when(of_chunks, length_class - length_class % LENGTH_CLASSES).otherwise(length_class)
+    cells = entries.groupBy(of_chunks, voting_class, F.rint(F.col("col") * RATIO_STEPS))
+    votes = F.sum(F.when(of_chunks, F.ceil(_VOTE / F.col("chunks"))).otherwise(_VOTE))
+    return np.array(sorted(cells.agg(votes).collect()), np.int64).reshape(-1, 4).T
 
 
 def _fitted_reason(length_class: Column, ratio: Column, rules: QualityRules) -> Column:
@@ -228,7 +173,7 @@ def _fitted_verdict(length_class: Column, field: Callable[[str], Column], rules:
     """The fields of a verdict that the fitted bands change."""
 
     def outside(width: int, low: float, high: float) -> tuple[Column, Column]:
-        own, ratios = F.floor(length_class / _CLASSES_PER_WIDTH) == width - 1, field("chunk_ratios")
+        own, ratios = F.floor(length_class / LENGTH_CLASSES) == width - 1, field("chunk_ratios")
         sides = F.filter(ratios, lambda ratio: ratio < low), F.filter(ratios, lambda ratio: ratio > high)
         return F.when(own, F.size(sides[0])), F.when(own, F.size(sides[1]))
 
@@ -242,7 +187,7 @@ def _fitted_verdict(length_class: Column, field: Callable[[str], Column], rules:
 
 def _narrowed(measured: DataFrame, rules: QualityRules) -> DataFrame:
     narrowed = measured.withColumns(_fitted_verdict(F.col("length_class"), F.col, rules))
-    return narrowed.drop("length_class", "chunk_ratios")
+    return narrowed.drop("length_class", "chunk_ratios", "family")
 
 
 def _verdict(rules: QualityRules) -> Column:
@@ -258,7 +203,8 @@ def _verdict(rules: QualityRules) -> Column:
 
 def _judge(texts: pa.Array, rules: QualityRules) -> pa.StructArray:
     raw = texts.cast(pa.large_binary()).to_pylist()
-    found = _word_counts(Words.of(texts)) | _compression(raw, rules)
+    words = Words.of(texts)
+    found = _word_counts(words) | _compression(raw, rules) | {"family": _families(words)}
     found["n_symbols"] = np.array([len(text) - len(text.translate(None, _SYMBOLS)) for text in raw])
     found["n_dup_lines"] = np.array([_repeated_lines(text) for text in raw])
     low, high = rules.band(byte_sizes(texts))
@@ -290,6 +236,15 @@ def _word_counts(words: Words) -> dict[str, np.ndarray]:
     }
 
 
+def _families(words: Words) -> np.ndarray:
+    """The smallest hash among each text's runs of words, which its copies share and its near copies nearly always."""
+    runs = np.maximum(words.counts - _FAMILY_WORDS + 1, 1)
+    starts = spans(words.offsets[:-1], runs)
+    stops = np.minimum(starts + _FAMILY_WORDS, np.repeat(words.offsets[1:], runs))
+    values = np.pad(string_hashes(words.vocabulary)[0].take(words.codes), (0, 1))
+    return np.minimum.reduceat(RollingHash().of_ranges(values, starts, stops).view(np.int64), offsets_of(runs)[:-1])
+
+
 def _repeated_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))

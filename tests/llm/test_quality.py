@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import base64
+import math
 import random
 
 import pytest
+import zstandard
 
 from shardfit.llm.quality import QualityRules, fit_bands, judge_by_own_bands, judge_quality, keep_quality
 from tests.llm import brute_force
@@ -86,6 +88,57 @@ def test_fitted_bands_reach_lengths_with_few_texts(spark):
     assert sorted(row.doc_id for row in keep_quality(docs, fit_bands(docs)).collect()) == list(range(len(clean)))
 
 
+@pytest.mark.parametrize("spread", [0, 100, 300, 1500])
+def test_the_same_junk_goes_among_equal_and_varied_lengths(spark, spread):
+    # The junk is made up for the test.
+    rng = random.Random(0)
+    junk = [(-k, prose(-k, 600).replace(" ", "## ")[:2000]) for k in range(1, 21)]
+    clean = [(k, prose(k, 600)[: 2000 + rng.randint(-spread, spread)]) for k in range(600)]
+    result = judge_by_own_bands(documents(spark, clean + junk)).collect()
+    assert {row.reason for row in result if row.doc_id < 0} == {"repetitive"}
+    assert sum(row.kept for row in result) >= 597
+
+
+def test_bands_narrow_steadily_as_distinct_texts_are_added(spark):
+    def width(seeds):
+        ((_, low, high),) = fit_bands(documents(spark, [(k, prose(k, 400)) for k in seeds])).fitted_chunks
+        return high - low
+
+    widths = [width(range(count)) for count in (1, 4, 16, 64)]
+    assert widths == sorted(widths, reverse=True) and width([0] * 64) == widths[0]
+
+
+def test_ratios_and_verdicts_agree_with_a_plain_version(spark):
+    # The junk is made up for the test.
+    texts = [f"{prose(k, 60 + 9 * k)} {noise(k, k % 7 * (k % 5 == 0) * 9)}" for k in range(120)]
+    texts += [prose(k, 500).replace(" ", "## ", 25 * k) for k in range(20)]
+    docs = documents(spark, enumerate(texts))
+    rules = fit_bands(docs)
+
+    def ratio(data):
+        return len(zstandard.ZstdCompressor(level=3, write_content_size=False).compress(data)) / len(data)
+
+    def inside(data, fitted):
+        return all(low <= ratio(data) <= high for low, high in (rules.band(len(data)), fitted[1:]))
+
+    expected = []
+    for data in map(str.encode, texts):
+        chunks = [data[min(at, len(data) - 1024) :][:1024] for at in range(0, len(data), 1024) if len(data) >= 1024]
+        odd = sum(not inside(chunk, rules.fitted_chunks[0]) for chunk in chunks)
+        whole = inside(data, rules.fitted[math.floor(16 * math.log2(len(data)))])
+        expected.append((ratio(data), whole and odd <= 0.3 * len(chunks)))
+    assert [(row.compression_ratio, row.kept) for row in sorted(judge_by_own_bands(docs).collect())] == expected
+    assert 10 < sum(not kept for _, kept in expected) < 45
+
+
+def test_a_ratio_exactly_on_its_limits_passes(spark):
+    docs = documents(spark, [(1, prose(1, 80))])
+    ratio = judge_quality(docs).first().compression_ratio
+    limits = [(ratio, ratio), (math.nextafter(ratio, 1), 1.0), (0.0, math.nextafter(ratio, 0))]
+    reasons = [judge_quality(docs, QualityRules(bands=((1, *band),))).first().reason for band in limits]
+    assert reasons == [None, "repetitive", "incompressible"]
+
+
 def test_one_scan_without_a_shuffle(spark):
     plan = physical_plan(judge_quality(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")))
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
