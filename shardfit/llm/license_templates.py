@@ -1,33 +1,52 @@
 """Names and standard notices of licence families, and ordinary sentences around them to train on."""
 
+
+def _as_license(name: str) -> tuple[str, ...]:
+    """The phrases in which a short name stands for a licence, and not for a school, a server or an operating system."""
+    return f"{name} License", f"License: {name}", f"licensed under {name}", f"licensed under the {name}"
+
+
+def _gnu(name: str, *versions: str) -> tuple[str, ...]:
+    return *_as_license(name), f"GNU {name}", f"the {name}", *(f"{name} v{version}" for version in versions)
+
+
 # Per family: the usual names of its licences and passages of their published notices.
 TEMPLATES = {
     "mit": (
-        "MIT License",
+        *_as_license("MIT"),
         "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files",
     ),
     "apache": (
-        "Apache License",
+        *_as_license("Apache"),
+        "Apache v2",
+        "Apache Software License",
         "Apache License, Version 2.0",
         "Apache 2.0 License",
         "SPDX-License-Identifier: Apache-2.0",
         "apache.org/licenses/LICENSE-2.0",
     ),
     "bsd": (
-        "BSD License",
+        *_as_license("BSD"),
+        "2-clause BSD",
+        "3-clause BSD",
         "BSD 2-Clause",
         "BSD 3-Clause",
         "BSD-style license",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
-    "gpl": ("GNU General Public License", "GNU GPL", "GPL-2.0", "GPL-3.0", "GPL License"),
-    "lgpl": ("GNU Lesser General Public License", "GNU Library General Public License", "LGPL-2.1", "LGPL-3.0"),
-    "agpl": ("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0"),
-    "mpl": ("Mozilla Public License", "MPL-2.0", "mozilla.org/MPL"),
-    "cc-by": ("CC BY 3.0", "CC BY 4.0", "Creative Commons Attribution", "creativecommons.org/licenses/by"),
+    "gpl": ("GNU General Public License", *_gnu("GPL", "2", "3")),
+    "lgpl": ("GNU Lesser General Public License", "GNU Library General Public License", *_gnu("LGPL", "2", "2.1", "3")),
+    "agpl": ("GNU Affero General Public License", *_gnu("AGPL", "3")),
+    "mpl": ("Mozilla Public License", "MPL-1.1", "MPL v2", "mozilla.org/MPL", "MPL License", "License: MPL", "under MPL"),
+    "cc-by": (
+        *_as_license("CC BY"),
+        *(f"CC BY {version}" for version in ("1.0", "2.0", "2.5", "3.0", "4.0")),
+        "Creative Commons Attribution",
+        "creativecommons.org/licenses/by",
+    ),
     "cc-by-sa": ("CC BY-SA", "Creative Commons Attribution-ShareAlike", "creativecommons.org/licenses/by-sa"),
     "cc-by-nc": (
         "CC BY-NC",
@@ -38,7 +57,10 @@ TEMPLATES = {
     ),
     "cc-by-nd": ("CC BY-ND", "Creative Commons Attribution-NoDerivatives", "creativecommons.org/licenses/by-nd"),
     "public-domain": (
-        "CC0 1.0",
+        "CC0",
+        "CC0 1.0 Universal",
+        "placed in the public domain",
+        "released into the public domain",
         "dedicated to the public domain",
         "This is free and unencumbered software released into the public domain",
     ),
@@ -62,9 +84,10 @@ OPENINGS = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the",
 )
 CLOSINGS = ("", "version 2", "version 3 or later", "4.0 International", "See the LICENSE file for details.")
+CONJUNCTIONS = ("and", "or", "and the", "or, at your option, the", "with parts under")
 
 # A reservation of rights often comes before a licence that grants some; the grant then decides.
-RESERVATION = ("proprietary", "All rights reserved.")
+RESERVATION = "proprietary"
 
 # Made-up sentences that sound like notices but name none of the families.
 NEAR_MISSES = (
@@ -80,4 +103,8 @@ NEAR_MISSES = (
     "sent by mail with a cc to the office in NC",
     "a public domain name",
     "permission is granted free of charge",
+    "the MIT campus and an Apache helicopter",
+    "a port of Apache 2.4 to the BSD kernel",
+    "er kommt mit dem Zug",
+    "a proprietary format for confidential files",
 )

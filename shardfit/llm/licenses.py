@@ -1,45 +1,62 @@
 """Licence scans by a trained paragraph classifier, in DataFrame operations only.
 
-A multinomial logistic regression on the presence of words and word pairs assigns each paragraph to a licence family or
-to ``unknown``. It learns from the templates in varied wording and from paragraphs of the corpus itself; a held-out part
-of those calibrates its probabilities. A prediction stands only if the paragraph resembles a template of the family.
+Every paragraph is scored in windows, which are its sentences or overlapping parts of long ones. A sparse logistic
+regression on hashed words and word pairs gives a window one output for each licence family against the rest, and one
+for ``unknown``. It learns from notices in varied wording that are planted into sentences of the corpus itself, and a
+held-out part of those calibrates it. A prediction stands only if the window resembles a template of the family.
 """
 
 from __future__ import annotations
 
-import re
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import chain, pairwise, product
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardfit.functions.losses import sigmoid
+from shardfit.llm.calibration import Calibration
 from shardfit.llm.documents import KEY, attach, key_columns, whole_text
-from shardfit.llm.license_templates import CLOSINGS, NEAR_MISSES, OPENINGS, RESERVATION, TEMPLATES
-from shardfit.llm.staging import constant, staged, uniform
+from shardfit.llm.license_templates import CLOSINGS, CONJUNCTIONS, NEAR_MISSES, OPENINGS, RESERVATION, TEMPLATES
+from shardfit.llm.staging import constant, require_positive, staged, uniform
 
 UNKNOWN = "unknown"
 
 # A line break after the end of a sentence, or a blank line. Other line breaks merely wrap a paragraph.
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)|[ \t\r]*\n)"
+_SENTENCE_BREAK = r"[.!?]\s"
 
-_TEMPERATURES = (0.35, 0.5, 0.7, 1.0, 1.4, 2.0)
-_UNKNOWN_SHIFTS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
+# The endings of "licence" and "licensed" are dropped, as are the ways to say "version" before a number.
+_SPELLINGS = r"(licen)[cs][a-z]*|v(?:ersion\s+|\.?\s?)(?=[0-9])"
+
+# Version 2.0 begins with the same word as version 2, and 2.1 does not.
+_WORD = r"\p{L}+|[0-9]+(?:\.[1-9][0-9]*)?"
+
+# A window has at most two steps of words.
+_WINDOW_STEP = 24
+
+_EXAMPLES_PER_PHRASE = 24
+
+type Templates = Mapping[str, Sequence[str]]
+
+# Per family and template, the hashes of its word pairs.
+type TemplatePairs = list[list[list[int]]]
 
 
 @dataclass(frozen=True)
 class LicenseClassifier:
-    """``weights`` has a row per n-gram of ``vocabulary`` and a column per class; class 0 is ``unknown``.
+    """``weights`` maps the hash of an n-gram to a weight per class; class 0 is ``unknown``. Other n-grams weigh 0.
 
-    :param min_resemblance: the share of a template's word pairs that a paragraph needs to confirm its family.
+    :param min_resemblance: the share of a template's word pairs that a window needs to confirm its family.
     """
 
-    templates: Mapping[str, Sequence[str]]
-    vocabulary: list[str]
-    weights: list[list[float]]
+    templates: Templates
+    template_pairs: TemplatePairs
+    weights: Mapping[int, list[float]]
     intercepts: list[float]
     min_probability: float = 0.5
     min_resemblance: float = 0.75
@@ -49,33 +66,36 @@ class LicenseClassifier:
         return [UNKNOWN, *self.templates]
 
     def notices(self, docs: DataFrame) -> DataFrame:
-        """A row per paragraph that is put in a family.
+        """A row per paragraph and family that is likely in it, or that is the likeliest where ``unknown`` is not.
 
         It has the document's key and ``doc_id``, the ``paragraph`` number, ``family``, ``probability``,
-        ``resemblance`` to the nearest template of that family, and whether both suffice: ``confirmed``.
+        ``resemblance`` to the nearest template of that family, and whether both suffice: ``confirmed``. The figures are
+        those of the paragraph's best window. A reservation of rights yields to a licence in the same paragraph.
         """
-        paragraphs = _paragraphs(docs.select(*key_columns(), "doc_id", whole_text().alias("text")))
-        # A paragraph without any word pair of a template could not be confirmed, whatever its class.
-        template_pairs = sorted({pair for texts in self.templates.values() for text in texts for pair in _pairs(text)})
-        possible = paragraphs.where(F.exists("pairs", lambda pair: pair.isin(template_pairs)))
-        logits = _computed(self._features(possible, [*KEY, "doc_id", "paragraph"]), "logits", self._logits())
-        best = (F.array_position("logits", F.array_max("logits")) - 1).cast("int")
-        top = _computed(logits, "best", best).where(F.col("best") > 0)
-        found = top.select(
-            *KEY,
-            "doc_id",
-            "paragraph",
-            F.get(constant(self.classes, "array<string>"), "best").alias("family"),
-            F.exp(F.array_max("logits") - _log_sum_exp(F.col("logits"))).alias("probability"),
-            self._resemblance(F.col("best")).alias("resemblance"),
+        texts = docs.select(*key_columns(), "doc_id", whole_text().alias("text"))
+        windows = _computed(_with_grams(_windows(texts)), "logits", self._logits())
+        least, logit = math.log(self.min_probability / (1 - self.min_probability)), F.col("logit")
+        by_family = F.slice("logits", 2, len(self.templates))
+        bar = F.when(-F.col("logits")[0] >= least, F.least(F.array_max(by_family), F.lit(least))).otherwise(least)
+        likely = windows.where(F.array_max(by_family) >= bar).select("*", F.posexplode(by_family).alias("at", "logit"))
+        resemblance = _resemblance(F.get(_pairs_constant(self.template_pairs), "at"))
+        finding = F.struct(
+            ((logit >= least) & (F.col("resemblance") >= self.min_resemblance)).alias("confirmed"),
+            sigmoid(logit).alias("probability"),
+            "resemblance",
+            F.get(constant(list(self.templates), "array<string>"), "at").alias("family"),
         )
-        confirmed = (F.col("probability") >= self.min_probability) & (F.col("resemblance") >= self.min_resemblance)
-        return found.withColumn("confirmed", confirmed)
+        paragraph = [*KEY, "doc_id", "paragraph"]
+        best = likely.where(logit >= bar).withColumn("resemblance", resemblance).groupBy(*paragraph, "at")
+        found = best.agg(F.max(finding).alias("best")).groupBy(paragraph).agg(F.collect_list("best").alias("all"))
+        granted = F.exists("all", lambda notice: notice["confirmed"] & (notice["family"] != RESERVATION))
+        standing = F.filter("all", lambda notice: (notice["family"] != RESERVATION) | ~granted)
+        return found.select(*paragraph, F.inline(standing))
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """Add the sorted confirmed ``licenses``, the likeliest as ``license`` with its ``probability``, and counts.
 
-        ``n_notices`` counts the confirmed paragraphs, and ``n_unconfirmed`` those worth a look by hand. A document
+        ``n_notices`` counts the confirmed :meth:`notices`, and ``n_unconfirmed`` those worth a look by hand. A document
         without a confirmed notice, such as a null or empty one, is ``unknown`` with a null probability. Equally likely
         families tie to the last in alphabetical order. Rows with null or repeated ids are judged by their own text.
         Other columns pass through, and an empty table stays empty.
@@ -93,119 +113,156 @@ class LicenseClassifier:
         none = {"license": F.lit(UNKNOWN), "licenses": F.array(), "n_notices": F.lit(0), "n_unconfirmed": F.lit(0)}
         return attach(docs, staged(found)).withColumns({name: F.coalesce(name, value) for name, value in none.items()})
 
-    def _features(self, paragraphs: DataFrame, key: list[str]) -> DataFrame:
-        """Each paragraph's sparse vector: the ascending indices of the vocabulary's n-grams that it contains."""
-        entries = F.posexplode(constant(self.vocabulary, "array<string>")).alias("feature", "gram")
-        vocabulary = paragraphs.sparkSession.range(1, numPartitions=1).select(entries)
-        grams = paragraphs.select(*key, F.explode(F.concat("words", "pairs")).alias("gram"))
-        known = grams.join(F.broadcast(vocabulary), "gram")
-        return known.groupBy(key).agg(F.sort_array(F.collect_set("feature")).alias("features"))
-
     def _logits(self) -> Column:
-        weights = constant(self.weights, "array<array<double>>")
-
-        def add(logits: Column, feature: Column) -> Column:
-            return F.zip_with(logits, F.get(weights, feature), lambda logit, weight: logit + weight)
-
-        return F.aggregate("features", constant(self.intercepts, "array<double>"), add)
+        """Sum the weights of ``grams``. The model is a hash table within the plan, so nothing is joined or moved."""
+        buckets: list[list[dict] | None] = [None] * (16 * len(self.weights) + 1)
+        for gram, weights in self.weights.items():
+            buckets[gram % len(buckets)] = [*(buckets[gram % len(buckets)] or []), {"gram": gram, "weights": weights}]
+        table = constant(buckets, "array<array<struct<gram: long, weights: array<double>>>>")
 
-    def _resemblance(self, family: Column) -> Column:
-        index = {gram: feature for feature, gram in enumerate(self.vocabulary)}
-        pairs = [[list({index[pair] for pair in _pairs(text)}) for text in texts] for texts in self.templates.values()]
+        def bucket(gram: Column) -> Column:
+            return F.get(table, F.pmod(gram, F.lit(len(buckets))).cast("int"))
 
-        def share(wanted: Column) -> Column:
-            return F.size(F.array_intersect(wanted, "features")) / F.size(wanted)
+        def add(logits: Column, gram: Column) -> Column:
+            weights = F.filter(bucket(gram), lambda entry: entry["gram"] == gram)[0]["weights"]
+            return F.zip_with(logits, weights, lambda logit, weight: logit + weight)
 
-        return F.array_max(F.transform(F.get(constant(pairs, "array<array<array<int>>>"), family - 1), share))
+        known = F.array_distinct(F.filter("grams", lambda gram: F.array_contains(bucket(gram)["gram"], gram)))
+        return F.aggregate(known, constant(self.intercepts, "array<double>"), add)
 
 
 def fit_license_classifier(
-    docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, sample_paragraphs: int = 4000
+    docs: DataFrame, templates: Templates = TEMPLATES, sample_paragraphs: int = 2000
 ) -> LicenseClassifier:
-    """Train on the templates, each of two words or more, and at most ``sample_paragraphs`` paragraphs of ``docs``."""
-    texts = list(chain(*templates.values()))
-    if not texts or not all(map(_pairs, texts)):
-        raise ValueError("there must be templates, each of at least two words")
-    phrases = [*texts, *OPENINGS, *CLOSINGS, *NEAR_MISSES]
-    vocabulary = sorted({gram for text in phrases for gram in _words(text) + _pairs(text)})
-    examples = _notice_examples(docs.sparkSession, templates).union(_ordinary_examples(docs, texts, sample_paragraphs))
-    # The examples are bounded, and in one sorted partition they give the same model on any cluster.
-    examples = staged(examples.withColumn("example", F.xxhash64("words")).repartition(1).sortWithinPartitions("words"))
-    held_out = uniform("example") < 0.2
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
-    training = vectorizer.transform(examples.where(~held_out).withColumn("grams", F.concat("words", "pairs")))
-    fitted = LogisticRegression(family="multinomial", regParam=0.002, maxIter=25).fit(training)
-    weights, intercepts = fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray().copy()
-    raw = LicenseClassifier(templates, vocabulary, weights.tolist(), intercepts.tolist())
-    temperature, shift = _calibration(raw, examples.where(held_out))
-    intercepts[0] += shift
-    return replace(raw, weights=(weights / temperature).tolist(), intercepts=(intercepts / temperature).tolist())
-
-
-def _notice_examples(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Every template and near miss between every opening and closing; some grants follow a reservation of rights."""
-    by_class = [NEAR_MISSES, *templates.values()]
-    cores = [{"label": label, "core": text} for label, texts in enumerate(by_class) for text in texts]
-    worded = (
-        spark.range(1, numPartitions=1)
-        .select(F.inline(constant(cores, "array<struct<label: int, core: string>>")))
-        .withColumn("opening", F.explode(constant(OPENINGS, "array<string>")))
-        .withColumn("closing", F.explode(constant(CLOSINGS, "array<string>")))
+    """Train on the templates, each of two words or more, and on at most ``sample_paragraphs`` windows of ``docs``."""
+    require_positive(sample_paragraphs=sample_paragraphs)
+    pairs = _template_pairs(docs.sparkSession, templates)
+    if not pairs or not all(family and all(family) for family in pairs):
+        raise ValueError("every family must have templates, each of at least two words")
+    examples, held_out = _examples(docs, templates, pairs, sample_paragraphs), uniform("grams") < 0.2
+    raw = LicenseClassifier(templates, pairs, *_one_versus_rest(examples.where(~held_out), len(templates) + 1))
+    outputs = staged(examples.where(held_out).select("labels", F.posexplode(raw._logits()).alias("class", "logit")))
+    is_unknown, truth = F.col("class") == 0, F.array_contains("labels", F.col("class"))
+    unknown, known = (Calibration.of(outputs.where(part), F.col("logit"), truth) for part in (is_unknown, ~is_unknown))
+    curves = [unknown, *[known] * len(templates)]
+    return replace(
+        raw,
+        weights={gram: [curve.slope * value for curve, value in zip(curves, own)] for gram, own in raw.weights.items()},
+        intercepts=[curve.slope * value + curve.shift for curve, value in zip(curves, raw.intercepts)],
     )
-    reserving_family, reservation = RESERVATION
-    grants = [label for label, family in enumerate(templates, 1) if family != reserving_family]
-    reserved = F.when(F.col("label").isin(grants) & (uniform("core", "opening", "closing") < 0.2), reservation)
-    return _with_grams(worded.select("label", F.concat_ws(" ", reserved, "opening", "core", "closing").alias("text")))
 
 
-def _ordinary_examples(docs: DataFrame, templates: list[str], bound: int) -> DataFrame:
-    """Paragraphs of the corpus, drawn by a hash, as examples of ``unknown``; but none that quotes a template."""
-    drawn = docs.select(whole_text().alias("text")).where(uniform("text") < bound / 4 / max(docs.count(), 1))
-    sample = _paragraphs(drawn).orderBy(F.xxhash64("words", F.lit("sample"))).limit(bound)
-    quotes = F.array_join("words", " ").rlike("|".join(" ".join(_words(text)) for text in templates))
-    return sample.where(~quotes).select(F.lit(0).alias("label"), "words", "pairs")
+def _one_versus_rest(examples: DataFrame, classes: int) -> tuple[dict[int, list[float]], list[float]]:
+    """The weights and intercepts of all classes from one binary fit, in which each class has features of its own."""
+    stacked = examples.withColumn("class", F.explode(F.sequence(F.lit(0), F.lit(classes - 1))))
+    names = F.array_append(F.array_distinct("grams").cast("array<string>"), "intercept")
+    stacked = stacked.select(
+        F.array_contains("labels", F.col("class")).cast("double").alias("label"),
+        F.transform(names, lambda name: F.concat_ws(" ", name, "class")).alias("names"),
+    )
+    vectorizer = CountVectorizer(inputCol="names", outputCol="vector", minDF=6, vocabSize=1 << 30).fit(stacked)
+    training = vectorizer.transform(stacked).select("label", F.col("vector").alias("features", metadata={"sparse": 1}))
+    trainer = LogisticRegression(regParam=2e-6, elasticNetParam=0.9, standardization=False, maxIter=60)
+    fitted, weights = trainer.fit(training), defaultdict(lambda: [0.0] * classes)
+    for feature, weight in zip(vectorizer.vocabulary, fitted.coefficients.toArray().tolist(), strict=True):
+        if weight:
+            name, own_class = feature.split()
+            weights[name][int(own_class)] = weight
+    intercepts = [fitted.intercept + weight for weight in weights["intercept"]]
+    return {int(name): own for name, own in weights.items() if name != "intercept"}, intercepts
 
 
-def _calibration(raw: LicenseClassifier, held_out: DataFrame) -> tuple[float, float]:
-    """The temperature, and the shift of the unknown class's logit, that give held-out examples the least log loss."""
-    grid = [{"temperature": heat, "shift": shift} for heat, shift in product(_TEMPERATURES, _UNKNOWN_SHIFTS)]
-    logits = _computed(raw._features(held_out, ["example", "label"]), "logits", raw._logits())
-    choice = F.inline(constant(grid, "array<struct<temperature: double, shift: double>>"))
-    tried, shift, temperature = logits.select("label", "logits", choice), F.col("shift"), F.col("temperature")
-    scaled = F.transform("logits", lambda logit, at: (logit + (at == 0).cast("int") * shift) / temperature)
-    loss = F.avg(_log_sum_exp(F.col("logits")) - F.get("logits", "label")).alias("loss")
-    losses = _computed(tried, "logits", scaled).groupBy("temperature", "shift").agg(loss).collect()
-    return min(losses, key=lambda row: row.loss, default=(1.0, 0.0))[:2]
+def _examples(docs: DataFrame, templates: Templates, pairs: TemplatePairs, bound: int, seed: int = 0) -> DataFrame:
+    """The ``labels`` and ``grams`` of ordinary windows, and of notices that stand alone or are planted into one."""
+    ordinary = staged(_ordinary_windows(docs, pairs, bound).withColumn("host", F.monotonically_increasing_id()))
+    hosts = F.pmod(F.xxhash64("id", F.lit("host")), F.lit(ordinary.count() * 3 // 2 + 1))
+    hosted = _made_up_notices(docs.sparkSession, templates, seed).withColumn("host", hosts)
+    hosted = hosted.join(ordinary.withColumnRenamed("words", "around"), "host", "left")
+    cut = F.pmod(F.xxhash64("id", F.lit("cut")), F.array_size("around") + 1).cast("int")
+    planted = F.concat(F.slice("around", 1, cut), "words", F.slice("around", cut + 1, 2 * _WINDOW_STEP))
+    examples = hosted.select("labels", F.coalesce(planted, "words").alias("words"))
+    examples = _with_grams(examples.union(ordinary.select(F.array(F.lit(0)), "words")))
+    # The examples are bounded, and in a fixed layout they give the same model on any cluster.
+    return staged(examples.repartition(4, "grams").sortWithinPartitions("grams", "labels"))
 
 
-def _paragraphs(texts: DataFrame) -> DataFrame:
-    others = [name for name in texts.columns if name != "text"]
-    paragraph = F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text")
-    return _with_grams(texts.select(*others, paragraph))
+def _made_up_notices(spark: SparkSession, templates: Templates, seed: int) -> DataFrame:
+    """Every template and near miss between drawn openings and closings. One in five names a second licence."""
+    by_class = [NEAR_MISSES * 2, *templates.values()]
+    phrases = [{"label": label, "text": text} for label, texts in enumerate(by_class) for text in texts]
+    count, schema = _EXAMPLES_PER_PHRASE * len(phrases), "array<struct<label: int, text: string>>"
 
+    def drawn(name: str, choices: Sequence, data_type: str = "array<string>", share: float = 1.0) -> Column:
+        """Null in all but a ``share`` of the rows."""
+        return F.get(constant(choices, data_type), (uniform("id", F.lit(name)) * len(choices) / share).cast("int"))
 
-def _with_grams(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``words`` and word ``pairs``, as :func:`_words` and :func:`_pairs` define them."""
-    spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    words = _computed(texts, "words", F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)).drop("text")
-    later = F.slice("words", 2, F.size("words"))
-    pairs = F.transform(later, lambda word, at: F.concat(F.get("words", at), F.lit(" "), word))
-    return _computed(words, "pairs", pairs)
+    first = F.get(constant(phrases, schema), (F.col("id") % len(phrases)).cast("int"))
+    second = drawn("second", phrases, schema, share=0.2)
+    continued = F.concat(drawn("conjunction", CONJUNCTIONS), F.lit(" "), second["text"])
+    parts = drawn("opening", OPENINGS, share=0.6), first["text"], continued, drawn("closing", CLOSINGS, share=0.5)
+    families = F.array_remove(F.array_compact(F.array(first["label"], second["label"])), 0)
+    labels = F.when(F.size(families) > 0, families).otherwise(F.array(F.lit(0))).alias("labels")
+    numbers = spark.range(seed * count, (seed + 1) * count, numPartitions=1)
+    return numbers.select("id", labels, _words(_plain(F.concat_ws(" ", *parts))).alias("words"))
 
 
-def _computed(table: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is evaluated once per row. A plain one may be inlined into filters and lambdas that use it."""
-    return table.withColumn(name, F.explode(F.array(value)))
+def _ordinary_windows(docs: DataFrame, pairs: TemplatePairs, bound: int) -> DataFrame:
+    """The ``words`` of windows of the corpus, drawn by a hash, in one partition; but none that resembles a template."""
+    drawn = docs.select(whole_text().alias("text")).where(uniform("text") < bound / 8 / max(docs.count(), 1))
+    sample = _windows(drawn).select("words").distinct().orderBy(F.xxhash64("words")).limit(bound)
+    resembles = F.exists(_pairs_constant(pairs), lambda family: _resemblance(family) >= 0.75)
+    return _computed(sample, "grams", _grams()).where(~resembles).select("words")
+
+
+def _template_pairs(spark: SparkSession, templates: Templates) -> TemplatePairs:
+    def pairs(texts: Column) -> Column:
+        return F.transform(texts, lambda text: F.array_distinct(_pairs(_words(_plain(text)))))
+
+    by_family = constant([list(texts) for texts in templates.values()], "array<array<string>>")
+    return spark.range(1, numPartitions=1).select(F.transform(by_family, pairs)).first()[0]
+
 
+def _pairs_constant(pairs: TemplatePairs) -> Column:
+    return constant(pairs, "array<array<array<long>>>")
 
-def _log_sum_exp(logits: Column) -> Column:
-    top = F.array_max(logits)
-    return top + F.log(F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - top)))
 
+def _resemblance(templates: Column) -> Column:
+    return F.array_max(F.transform(templates, lambda pairs: F.size(F.array_intersect(pairs, "grams")) / F.size(pairs)))
 
-def _words(text: str) -> list[str]:
-    return re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
 
+def _windows(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by a row per window, with the number of its ``paragraph`` and its ``words``."""
+    others = texts.drop("text").columns
+    paragraphs = texts.select(*others, F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text"))
+    sentences = F.transform(F.split(_plain(F.col("text")), _SENTENCE_BREAK), _words)
 
-def _pairs(text: str) -> list[str]:
-    return [" ".join(pair) for pair in pairwise(_words(text))]
+    def parts(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _WINDOW_STEP, F.lit(1)), F.lit(_WINDOW_STEP))
+        return F.transform(starts, lambda start: F.slice(words, start, 2 * _WINDOW_STEP))
+
+    return paragraphs.select(*others, "paragraph", F.explode(F.flatten(F.transform(sentences, parts))).alias("words"))
+
+
+def _plain(text: Column) -> Column:
+    return F.regexp_replace(F.lower(text), _SPELLINGS, "$1 ")
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def _pairs(words: Column) -> Column:
+    return F.transform(F.slice(words, 2, F.size(words)), lambda word, at: F.xxhash64(F.get(words, at), word))
+
+
+def _grams() -> Column:
+    return F.concat(F.transform("words", lambda word: F.xxhash64(word)), _pairs(F.col("words")))
+
+
+def _with_grams(windows: DataFrame) -> DataFrame:
+    return _computed(windows, "grams", _grams()).drop("words")
+
+
+def _computed(table: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is evaluated once per row. A plain one may be inlined into filters and lambdas that use it."""
+    return table.withColumn(name, F.explode(F.array(value)))

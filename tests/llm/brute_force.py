@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
+
+import xxhash
 
 
 def words(text: str | None) -> list[bytes]:
@@ -206,3 +208,25 @@ def leak_kind(text: list[str], item: list[str], answer: list[str], weights: dict
             if heaviest_subsequence(item, own, stretch) >= min(share * sum(own), rules.min_evidence):
                 return "paraphrase"
     return None
+
+
+def spark_hash(*values: str | int | None, salt: int | None = None) -> int:
+    """Spark's ``xxhash64`` of an optional 32-bit salt, and then of strings, longs and nulls."""
+    digest = 42 if salt is None else xxhash.xxh64_intdigest(salt.to_bytes(4, "little", signed=True), 42)
+    for value in values:
+        if value is not None:
+            data = value.encode() if isinstance(value, str) else value.to_bytes(8, "little", signed=True)
+            digest = xxhash.xxh64_intdigest(data, digest)
+    return (digest + 2**63) % 2**64 - 2**63
+
+
+def hashed_windows(text: str) -> list[tuple[int, set[int]]]:
+    """Per window of up to 48 words of a sentence: its paragraph, and the hashes of its words and word pairs."""
+    found = []
+    for number, paragraph in enumerate(re.split(r"(?<=[.!?])\n|\n *\n", text)):
+        plain = re.sub(r"(version\s+|v\.?\s?)(?=[0-9])", " ", re.sub("licen[cs][a-z]*", "licen ", paragraph.lower()))
+        for sentence in re.split(r"[.!?]\s", plain):
+            tokens = re.findall(r"[^\W\d_]+|[0-9]+(?:\.[1-9][0-9]*)?", sentence)
+            for window in (tokens[at : at + 48] for at in range(0, max(len(tokens) - 24, 1), 24)):
+                found.append((number, {spark_hash(*gram) for gram in [*zip(window), *pairwise(window)]}))
+    return found

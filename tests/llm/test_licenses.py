@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import random
+from dataclasses import replace
+from itertools import product
+
+import numpy as np
 import pytest
 
+from shardfit.llm import licenses
 from shardfit.llm.licenses import fit_license_classifier
+from tests.llm import brute_force
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_passes_through, bag, documents, prose
 from tests.support.frames import physical_plan
 
@@ -29,6 +36,34 @@ NOTICES = [
     ("unknown", "He runs Apache on a BSD box at MIT."),
 ]
 
+TERSE_NOTICES = [
+    (["mit"], "License: MIT"),
+    (["gpl"], "Licensed under GPLv3."),
+    (["gpl"], "Licensed under the GPL, version 2."),
+    (["cc-by"], "Released under CC BY 2.0."),
+    (["apache"], "Licensed under Apache 2.0."),
+    (["apache", "mit"], "dual licensed under the MIT License and the Apache License, Version 2.0"),
+    (["gpl", "lgpl"], "The tools are GPLv2, the library LGPLv2.1."),
+    (["proprietary"], "All rights reserved."),
+    ([], "We upgraded to Apache 2.2 last week."),
+]
+
+NAMES = {
+    "mit": ["the MIT licence", "MIT-licensed terms"],
+    "apache": ["Apache-2.0", "the Apache Licence v. 2.0"],
+    "bsd": ["the new BSD licence", "BSD-3-Clause"],
+    "gpl": ["GPL-2.0-or-later", "the GNU General Public Licence (version 3)"],
+    "lgpl": ["LGPLv3+", "the GNU Lesser General Public Licence"],
+    "agpl": ["AGPL-3.0-only", "the Affero General Public License"],
+    "mpl": ["MPL 2.0", "the Mozilla Public Licence, v. 2.0"],
+    "cc-by": ["CC-BY-2.5", "a Creative Commons Attribution 3.0 Unported licence"],
+    "cc-by-sa": ["CC-BY-SA-4.0", "Creative Commons Attribution ShareAlike"],
+    "cc-by-nc": ["CC BY-NC-ND 2.0", "Creative Commons Attribution-NonCommercial-ShareAlike"],
+    "public-domain": ["CC0-1.0"],
+}
+
+WORDINGS = ["everything here falls under {}", "({} applies)", "feel free to remix as {} permits", "we chose {} for it"]
+
 
 @pytest.fixture(scope="module")
 def classifier(odd_docs):
@@ -42,6 +77,57 @@ def test_held_out_notices_get_their_family(spark, classifier):
     assert all(row.probability is None if row.license == "unknown" else 0.5 <= row.probability <= 1 for row in result)
 
 
+@pytest.mark.parametrize("punctuation", [".", ""], ids=["sentences", "one endless sentence"])
+def test_terse_and_dual_notices_are_found_inside_long_paragraphs(spark, classifier, punctuation):
+    def paragraph(seed):
+        return " ".join(prose(seed, 70 + 7 * seed).replace(".", punctuation).split())
+
+    rows = [(k, f"{paragraph(k)} {notice} {paragraph(k + 1)}") for k, (_, notice) in enumerate(TERSE_NOTICES)]
+    result = sorted(classifier.scan(documents(spark, rows)).collect())
+    assert [row.licenses for row in result] == [families for families, _ in TERSE_NOTICES]
+
+
+def test_recall_of_held_out_wordings_within_prose(spark, classifier):
+    cases = [([family], text.format(name)) for family in NAMES for name, text in product(NAMES[family], WORDINGS)]
+    cases += [([], text.format("the house rules")) for text in WORDINGS * 20]
+    rows = [(k, f"{prose(k, 60, 'bb')} {notice} {prose(-k, 60)}") for k, (_, notice) in enumerate(cases)]
+    found = list(zip(cases, sorted(classifier.scan(documents(spark, rows)).collect()), strict=True))
+    assert np.mean([row.licenses == families for (families, _), row in found if families]) >= 0.95
+    assert not any(row.n_notices + row.n_unconfirmed for (families, _), row in found if not families)
+
+
+def test_probabilities_are_calibrated_on_fresh_examples(spark, classifier):
+    docs = documents(spark, [(k, prose(500 + k, 100)) for k in range(150)])
+    examples = licenses._examples(docs, classifier.templates, classifier.template_pairs, 1000, seed=1)
+    rows = examples.select("labels", classifier._logits()).collect()
+    truth = np.array([np.isin(range(len(logits)), labels) for labels, logits in rows])
+    chances = 1 / (1 + np.exp(-np.array([logits for _, logits in rows])))
+    for classes in (slice(0, 1), slice(1, None)):
+        expected_errors = np.minimum(chances, 1 - chances)[:, classes].sum()
+        errors = ((chances > 0.5) != truth)[:, classes].sum()
+        assert abs(errors - expected_errors) < 3 * np.sqrt(errors + expected_errors) and errors < 0.02 * len(rows)
+
+
+def test_scoring_agrees_with_a_plain_version(spark, classifier):
+    rng, notices = random.Random(0), [notice for _, notice in NOTICES + TERSE_NOTICES]
+    texts = [f"{prose(k, 30)} {rng.choice(notices)} {prose(-k, 90).replace('.', '')}" for k in range(40)]
+    expected = {}
+    for doc_id, text in enumerate(texts):
+        for paragraph, grams in brute_force.hashed_windows(text):
+            logits = np.sum([classifier.intercepts, *filter(None, map(classifier.weights.get, grams))], axis=0)
+            for family, chance in zip(classifier.classes[1:], 1 / (1 + np.exp(-logits[1:])), strict=True):
+                expected[doc_id, paragraph, family] = max(chance, expected.get((doc_id, paragraph, family), 0))
+    everything = replace(classifier, min_probability=1e-300, min_resemblance=2.0)
+    found = everything.notices(documents(spark, enumerate(texts))).collect()
+    assert {(row.doc_id, row.paragraph, row.family): row.probability for row in found} == pytest.approx(expected)
+
+
+def test_equally_likely_families_tie_to_the_last(spark, classifier):
+    certain = replace(classifier, weights={}, intercepts=[-9.0] + [9.0] * len(classifier.templates))
+    row = certain.scan(documents(spark, [(1, "MIT License, Apache License")])).first()
+    assert (row.license, row.licenses) == ("mit", ["apache", "mit"])
+
+
 def test_odd_rows_and_several_notices(spark, classifier):
     twice = f"Released under the MIT License.\n{LONG_TEXT}\n\nAll rights reserved.\nAll rights reserved."
     docs = documents(spark, [*ODD_ROWS, (None, twice), (10, "GPL-3.0"), (10, "GPL-3.0")], clashing=True)
