@@ -4,12 +4,16 @@ The blended-spectrum presence kernel of two texts is the number of character n-g
 that both contain, scaled so that a text has similarity 1 with itself. N-grams are hashed into a fixed number of
 slots, which turns a block of kernel values into a matrix product. The Nyström method expresses each language's
 one-versus-rest function through a few landmark texts, so training solves one small system.
+
+A function's output is near 1 for a text of its language and near 0 for one that resembles no landmark. The largest
+output therefore tells known languages from unknown ones, however few the model has learned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +27,22 @@ from shardfit.llm.staging import constant, require_positive, staged, uniform
 from shardfit.llm.sums import sum_over_tasks
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
 
+_PREDICTION = "struct<lang_pred: string, score: double, output: double>"
 _BLOCK_BYTES = 1 << 17
 _BLOCK_TEXTS = 128
+_PIECE_BYTES = 1 << 13
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 # Regression outputs lie near 0 and 1. At this sharpness a clear case scores over 0.99 and a tie of two 0.5.
 _SHARPNESS = 10.0
 
+# Every so-manyth sampled text is held out to see what outputs unseen texts of the known languages get.
+_HELD_OUT_STEP = 5
+
+# A text is in a known language if its output reaches this share of what nine in ten held-out examples reach.
+_KNOWN_SHARE = 0.5
+
 
 @dataclass(frozen=True)
 class SpectrumKernel:
@@ -64,11 +75,15 @@ class SpectrumKernel:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row per slot and a column per language: the landmarks times their dual coefficients."""
+    """``weights`` has a row per slot and a column per language: the landmarks times their dual coefficients.
+
+    A text whose largest regression output is below ``min_output`` is in none of the languages.
+    """
 
     kernel: SpectrumKernel
     languages: tuple[str, ...]
     weights: np.ndarray
+    min_output: float = _KNOWN_SHARE
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and its ``score`` from 0 to 1, which depend on the whole ``text`` and on nothing else.
@@ -82,26 +97,41 @@ class LanguageModel:
     def keep(self, docs: DataFrame, languages: Sequence[str] | None = None, min_score: float = 0.45) -> DataFrame:
         """The rows that are in one of ``languages``, by default any known one, with at least ``min_score``.
 
-        The default keeps a text that is torn between two known languages, and rejects one that resembles none.
+        The default keeps a text that is torn between two known languages. One that resembles none always goes, and a
+        value exactly on a limit stays.
         """
-        prediction = self._prediction()
+        prediction = self._prediction(by_pieces=True)
         wanted = list(self.languages if languages is None else languages)
-        return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))
-
-    def _prediction(self) -> Column:
+        certain = (prediction["score"] >= min_score) & (prediction["output"] >= self.min_output)
+        return docs.where(prediction["lang_pred"].isin(wanted) & certain)
+
+    def outputs(self, texts: pa.Array) -> np.ndarray:
+        """The regression outputs, with a row per text and a column per language."""
+        # A column of ones counts each text's n-grams in the same product.
+        weights = np.column_stack([self.weights, np.ones(len(self.weights), np.float32)])
+        sums = np.vstack([block.astype(np.float32) @ weights for block in self.kernel.presence(texts)])
+        return (sums[:, :-1] / np.sqrt(sums[:, -1:])).astype(np.float64)
+
+    def _output_by_pieces(self, text: bytes) -> float:
+        """A long text in any script fills most slots by chance, so it gets the mean largest output of its pieces."""
+        edges = np.linspace(0, len(text), len(text) // _PIECE_BYTES + 2).astype(np.int64)
+        return self.outputs(pa.array([text[start:stop] for start, stop in pairwise(edges)])).max(axis=1).mean()
+
+    def _prediction(self, by_pieces: bool = False) -> Column:
         if not self.languages:
-            return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+            return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(0.0)).cast(_PREDICTION)
 
-        @F.arrow_udf("lang_pred string, score double")
+        @F.arrow_udf(_PREDICTION)
         def predict(texts: pa.Array) -> pa.Array:
-            # A column of ones counts each text's n-grams in the same product.
-            weights = np.column_stack([self.weights, np.ones(len(self.weights), np.float32)])
-            sums = np.vstack([block.astype(np.float32) @ weights for block in self.kernel.presence(texts)])
-            outputs = (sums[:, :-1] / np.sqrt(sums[:, -1:])).astype(np.float64)
-            scores = 1 / np.exp(_SHARPNESS * (outputs - outputs.max(axis=1, keepdims=True))).sum(axis=1)
+            outputs = self.outputs(texts)
+            largest = outputs.max(axis=1)
+            scores = 1 / np.exp(_SHARPNESS * (outputs - largest[:, None])).sum(axis=1)
+            for row in np.flatnonzero(by_pieces & (byte_sizes(texts) > _PIECE_BYTES)):
+                largest[row] = self._output_by_pieces(texts[row].as_buffer().to_pybytes())
             lettered = pc.match_substring_regex(texts, r"\pL")
             names = pc.if_else(lettered, pa.array(self.languages).take(outputs.argmax(axis=1)), UNDETERMINED)
-            return pa.StructArray.from_arrays([names, pc.if_else(lettered, scores, 0.0)], ["lang_pred", "score"])
+            values = (pc.if_else(lettered, value, 0.0) for value in (scores, largest))
+            return pa.StructArray.from_arrays([names, *values], ["lang_pred", "score", "output"])
 
         return predict(whole_text())
 
@@ -116,42 +146,56 @@ def fit_language_model(
     rows_per_language: int = 2000,
     landmarks: int = 384,
     ridge: float = 0.03,
+    landmarks_per_language: int = 4,
+    max_languages: int = 512,
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a letter in their ``text``.
 
     :param rows_per_language: the bound on the training sample. A hash of the text draws it; copies count once.
         Each text also lends a short excerpt as an example, so that the model works on a few words too.
     :param landmarks: the number of training texts that span the model, shared evenly among the languages.
+    :param landmarks_per_language: the fewest that a language gets, however many languages there are.
+    :param max_languages: more values of ``lang`` are refused, since a task holds four bytes per landmark and slot.
     """
     require_positive(rows_per_language=rows_per_language, landmarks=landmarks, ridge=ridge)
+    require_positive(landmarks_per_language=landmarks_per_language, max_languages=max_languages)
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & has_letter())
     distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
-    sizes = dict(distinct_texts.orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    sizes = dict(distinct_texts.orderBy("lang").take(max_languages + 1))
+    if len(sizes) > max_languages:
+        raise ValueError(f"lang has more values than max_languages, which is {max_languages}")
     if not sizes:
         return LanguageModel(kernel, (), np.zeros((1 << kernel.slot_bits, 0), np.float32))
     sample = staged(_sample(labelled, sizes, rows_per_language))
-    packed = _packed_presence(sample.where(F.col("place") <= max(landmarks // len(sizes), 1)), kernel)
+    place, held_out = F.col("place"), F.col("place") % _HELD_OUT_STEP == 0
+    is_landmark = place - F.floor(place / _HELD_OUT_STEP) <= max(landmarks // len(sizes), landmarks_per_language)
+    packed = _packed_presence(sample.where(is_landmark & ~held_out), kernel)
     languages, size = tuple(sizes), len(packed)
+    shape = 2, size, size + len(languages)
 
     def normal_equations(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        sums = np.zeros((size, size + len(languages)))
-        basis = _unit_rows(np.unpackbits(packed, axis=1))
+        sums, basis = np.zeros(shape), _unit_rows(np.unpackbits(packed, axis=1))
         for batch in batches:
             values = np.vstack([_unit_rows(block) @ basis.T for block in kernel.presence(batch["text"])])
             targets = np.eye(len(languages))[pc.index_in(batch["lang"], pa.array(languages)).to_numpy()]
-            sums += values.T.astype(np.float64) @ np.hstack([values, targets])
+            for part, total in enumerate(sums):
+                rows = np.hstack([values, targets])[np.asarray(batch["held_out"]) == part]
+                total += rows[:, :size].T @ rows
         return sums
 
-    excerpt = F.substring("text", (F.length("text") / 2).cast("int"), (8 + F.col("place") % 56).cast("int"))
-    examples = sample.select("lang", F.explode(F.array("text", excerpt)).alias("text"))
+    def solved(sums: np.ndarray) -> LanguageModel:
+        basis = _unit_rows(np.unpackbits(packed, axis=1))
+        dual = _solve(basis @ basis.T, sums[:, :size], sums[:, size:], ridge)
+        return LanguageModel(kernel, languages, basis.T @ dual.astype(np.float32))
+
+    excerpt = F.substring("text", (F.length("text") / 2).cast("int"), (8 + place % 56).cast("int"))
+    examples = sample.select("lang", held_out.alias("held_out"), F.explode(F.array("text", excerpt)).alias("text"))
     tasks = min(docs.sparkSession.sparkContext.defaultParallelism, sum(sizes.values()) // 256 + 1)
-    sums = sum_over_tasks(examples.repartition(tasks), normal_equations, (size, size + len(languages)))
-    basis = _unit_rows(np.unpackbits(packed, axis=1))
-    dual = _solve(basis @ basis.T, sums[:, :size], sums[:, size:], ridge)
-    return LanguageModel(kernel, languages, basis.T @ dual.astype(np.float32))
+    seen, unseen = sum_over_tasks(examples.repartition(tasks), normal_equations, shape)
+    tried = examples.where(F.col("held_out") & has_letter()).select(solved(seen)._prediction(True).alias("prediction"))
+    usual = tried.agg(F.percentile("prediction.output", 0.1)).first()[0]
+    return replace(solved(seen + unseen), min_output=_KNOWN_SHARE * (1.0 if usual is None else usual))
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], rows: int) -> DataFrame:

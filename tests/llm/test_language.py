@@ -5,9 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from shardfit.llm import language
-from shardfit.llm.language import SpectrumKernel, _solve, fit_language_model
+from shardfit.llm import jobs, language
+from shardfit.llm.language import LanguageModel, SpectrumKernel, _solve, fit_language_model
+from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, assert_passes_through, bag, documents, prose
 
 
@@ -66,6 +68,66 @@ def test_filter_rejects_unwanted_and_unknown_languages(spark, model):
     assert [row.doc_id for row in model.keep(docs, ["aa", "cc", "dd"]).collect()] == [1]
 
 
+@pytest.mark.parametrize("count", [1, 2, 4])
+def test_unknown_scripts_go_however_few_languages_are_known(spark, count):
+    known = list(SYLLABLES)[:count]
+    model = fit_language_model(documents(spark, [row for row in labelled(range(30), 60) if row[2] in known]))
+    han = "".join(map(chr, 0x4E00 + np.random.default_rng(0).zipf(1.3, 100_000) % 3000))
+    foreign = ["日本語のテキストです" * 5, "Αυτό είναι ένα απλό ελληνικό κείμενο.", "qzx wvk jjq", han]
+    familiar = [prose(99, words, lang) for lang in known for words in (8, 20_000)]
+    familiar.append(f"{prose(98, 40, known[0])} {prose(97, 40, known[-1])}")
+    kept = model.keep(documents(spark, enumerate(familiar + foreign)))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(familiar)))
+
+
+def test_whole_fit_agrees_with_a_plain_one(spark):
+    docs = documents(spark, labelled(range(12), 6))
+    fitted = fit_language_model(docs, SpectrumKernel(3, 20), landmarks=16, ridge=0.1)
+    drawn = docs.orderBy(F.shiftrightunsigned(F.xxhash64("text"), 11)).collect()
+    by_language = [[row.text for row in drawn if row.lang == lang] for lang in SYLLABLES]
+    examples = [
+        (example, column)
+        for column, texts in enumerate(by_language)
+        for place, text in enumerate(texts, 1)
+        for example in (text, text[len(text) // 2 - 1 :][: 8 + place])
+    ]
+
+    def spectrum(text):
+        return {gram for length in (1, 2, 3) for gram in brute_force.windows(f" {text} ", length)}
+
+    def kernel(texts):
+        rows, columns = map(spectrum, texts), list(map(spectrum, landmarks))
+        return np.array([[len(a & b) / np.sqrt(len(a) * len(b)) for b in columns] for a in rows])
+
+    landmarks, unseen = [text for texts in by_language for text in texts[:4]], [row[1] for row in labelled([50], 6)]
+    values, targets = kernel([text for text, _ in examples]), np.eye(4)[[column for _, column in examples]]
+    dual = np.linalg.solve(values.T @ values + 0.1 * kernel(landmarks), values.T @ targets)
+    assert fitted.outputs(pa.array(unseen)) == pytest.approx(kernel(unseen) @ dual, abs=0.01)
+
+
+def test_held_out_labels_do_not_reach_the_job(spark, tmp_path):
+    docs = documents(spark, [(k, *row[1:]) for k, row in enumerate(labelled(range(10), 30))])
+    results = []
+    for name, label in (("true", F.col("lang")), ("wrong", F.lit("zz"))):
+        relabelled = docs.withColumn("lang", F.when(jobs.held_out(), label).otherwise(F.col("lang")))
+        relabelled.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        results.append(sorted(jobs.language_id(spark, f"{tmp_path}/{name}").collect()))
+    assert [(*row[:3], pytest.approx(row.score)) for row in results[0]] == list(map(tuple, results[1]))
+
+
+def test_ties_go_to_the_first_language(spark):
+    undecided = LanguageModel(SpectrumKernel(), ("aa", "bb"), np.ones((1 << 15, 2), np.float32))
+    assert undecided.identify(documents(spark, [(1, "word")])).select("lang_pred", "score").first() == ("aa", 0.5)
+
+
+def test_the_number_of_languages_is_a_parameter(spark):
+    docs = documents(spark, [(k, chr(0x4E00 + k) * 3, f"l{k:03}") for k in range(520)])
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_language_model(docs)
+    many = fit_language_model(docs, SpectrumKernel(slot_bits=13), max_languages=520)
+    assert many.identify(docs).where("lang_pred = lang").count() == 520
+
+
 def test_nothing_to_learn_from(model, no_docs, odd_docs):
     assert model.identify(no_docs).collect() == []
     assert {row.lang_pred for row in fit_language_model(no_docs).identify(odd_docs).collect()} == {"und"}
