@@ -20,6 +20,9 @@ _FREQUENCY_BAND = 1 / 256
 # Passes end once one that may take any useful pair shortens the sequence by less than this share.
 _MIN_GAIN = 0.03
 
+# From this many symbols on, 16 bits leave a pass too little room.
+_NARROW_SYMBOLS = (1 << 16) - (1 << 10)
+
 
 @dataclass(frozen=True)
 class Grammar:
@@ -39,15 +42,17 @@ class Grammar:
     def of(cls, ids: np.ndarray) -> Grammar:
         """Replace the most frequent pairs of neighbours by new symbols, again and again.
 
-        Symbols take 16 bits unless the distinct ids alone use over half of that range.
+        Symbols take 16 bits, and are widened to 32 once those are used up.
         """
         used = np.bincount(ids) > 0
         terminals = np.flatnonzero(used)
-        symbol_type = np.dtype("<u2" if len(terminals) <= 1 << 15 else "<u4")
+        symbol_type = np.dtype("<u2" if len(terminals) < _NARROW_SYMBOLS else "<u4")
         sequence = (np.cumsum(used) - 1).astype(symbol_type)[ids]
         rules, lengths = [np.zeros(0, symbol_type)], np.ones(len(terminals), np.int64)
-        while len(sequence) > _MIN_USES and (room := np.iinfo(symbol_type).max - len(lengths)):
-            before = len(sequence)
+        while len(sequence) > _MIN_USES:
+            if len(lengths) >= _NARROW_SYMBOLS:
+                sequence = sequence.astype("<u4", copy=False)
+            before, room = len(sequence), np.iinfo(sequence.dtype).max - len(lengths)
             sequence, pairs, exhaustive = _replace_frequent_pairs(sequence, len(lengths), room)
             rules.append(pairs.ravel())
             lengths = np.append(lengths, lengths[pairs].sum(axis=1))
@@ -95,7 +100,8 @@ def _replace_frequent_pairs(sequence: np.ndarray, next_symbol: int, room: int) -
     places = places[useful[priority[places]]]
     shorter = sequence.copy()
     shorter[places] = (next_symbol - 1 + np.cumsum(useful))[priority[places]]
-    return np.delete(shorter, places + 1), chosen[useful[1:]].view(sequence.dtype).reshape(-1, 2), least == _MIN_USES
+    exhaustive = least == _MIN_USES and len(frequent) <= room
+    return np.delete(shorter, places + 1), chosen[useful[1:]].view(sequence.dtype).reshape(-1, 2), exhaustive
 
 
 def _ranks(pairs: np.ndarray, chosen: np.ndarray) -> np.ndarray:

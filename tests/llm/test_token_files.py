@@ -68,6 +68,14 @@ def test_repeats_become_nested_rules(distinct):
     assert all(np.array_equal(grammar.read(at, at + 999), ids[at : at + 999]) for at in (0, 1234, len(ids) - 999))
 
 
+def test_symbols_widen_when_the_rules_need_more_room():
+    ids = np.tile(np.random.default_rng(0).integers(20_000, size=120_000), 6)
+    grammar = Grammar.of(ids)
+    assert len(grammar.terminals) + len(grammar.lengths) > 100_000 and len(grammar.sequence) < len(ids) / 20
+    assert grammar.rules.dtype == grammar.sequence.dtype and np.array_equal(grammar.read(0, len(ids)), ids)
+    assert Grammar.of(ids[:1000]).sequence.itemsize == 2
+
+
 def test_most_frequent_pair_wins_an_overlap():
     grammar = Grammar.of(np.array([part for k in range(10, 19) for part in ((1, 2, 3, k) if k < 14 else (2, 3, k))]))
     assert grammar.terminals[grammar.rules[:2]].tolist() == [2, 3]
