@@ -13,16 +13,22 @@ from shardfit.llm.staging import constant, shuffle_partitions, uniform
 from shardfit.operators.numbering import sum_before
 
 _SAMPLES_PER_RANGE = 64
+_RANGE_BYTES = 256 << 20
 
+# What a row counts for besides its payload.
+_ROW_BYTES = 64
 
-def with_ranges(table: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+
+def with_ranges(table: DataFrame, order: Sequence[str], payload_bytes: Column | int = 0) -> tuple[DataFrame, int]:
     """Add ``key_range``, which ascends with ``order`` and splits the rows evenly, and return the number of ranges.
 
-    There is about one range per shuffle partition. Unlike those of ``repartitionByRange``, the bounds are constants of
-    the plan, so separate jobs and retried stages agree on them.
+    There is about one range per shuffle partition, or more if they would exceed 256 MB by the rows' ``payload_bytes``.
+    Unlike those of ``repartitionByRange``, the bounds are constants of the plan, so separate jobs and retried stages
+    agree on them.
     """
     keys = table.select(*order)
-    share = _SAMPLES_PER_RANGE * shuffle_partitions(table.sparkSession) / max(keys.count(), 1)
+    rows, size = table.agg(F.count("*"), F.sum(F.lit(_ROW_BYTES) + payload_bytes)).first()
+    share = _SAMPLES_PER_RANGE * max(shuffle_partitions(table.sparkSession), (size or 0) / _RANGE_BYTES) / max(rows, 1)
     sample = F.sort_array(F.collect_set(F.struct(*order)))
     picked = F.filter(sample, lambda _, index: (index + 1) % _SAMPLES_PER_RANGE == 0)
     text, count = keys.where(uniform(*order) < share).agg(F.to_json(picked), F.size(picked)).first()
@@ -42,11 +48,13 @@ def total_before_range(table: DataFrame, weight: str) -> Column:
     return F.get(constant(list(before), "array<long>"), F.col("key_range"))
 
 
-def with_running_total(table: DataFrame, order: Sequence[str], weight: str, name: str) -> DataFrame:
+def with_running_total(
+    table: DataFrame, order: Sequence[str], weight: str, name: str, payload_bytes: Column | int = 0
+) -> DataFrame:
     """Range-sort by ``order`` and add the sum of ``weight`` over all earlier rows.
 
     The order and weight columns are read several times, so the table should be a stored one.
     """
-    ranged, count = with_ranges(table, order)
+    ranged, count = with_ranges(table, order, payload_bytes)
     total = total_before_range(ranged, weight) + sum_before(weight, ["key_range"], order)
     return ranged.repartitionById(count, "key_range").withColumn(name, total).drop("key_range")

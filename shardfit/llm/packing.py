@@ -56,7 +56,8 @@ def pack_documents(
 
     texts = docs.select(*key_columns(), F.col("doc_id").cast("long"), whole_text().alias("text"))
     encoded = staged(texts.mapInArrow(encode, _ENCODED).withColumn("row_id", F.monotonically_increasing_id()))
-    placed = with_running_total(encoded, ["curve_key", *KEY, "row_id"], "doc_tokens", "position")
+    id_bytes = F.col("doc_tokens") * id_type.itemsize
+    placed = with_running_total(encoded, ["curve_key", *KEY, "row_id"], "doc_tokens", "position", id_bytes)
     return placed.drop(*KEY, "row_id").mapInArrow(cut, _PIECES)
 
 

@@ -75,7 +75,7 @@ def write_token_files(
             first_token += len(ids)
 
     texts = docs.select(*key_columns(), F.col("doc_id").cast("long"), whole_text().alias("text"))
-    ranged, count = with_ranges(texts, KEY)
+    ranged, count = with_ranges(texts, KEY, F.octet_length("text"))
     ordered = ranged.repartitionById(count, "key_range").sortWithinPartitions(KEY).drop(*KEY)
     with arrow_batches(docs.sparkSession, max(shard_bytes, BATCH_BYTES)):
         ordered.mapInArrow(compress, _SHARDS).write.options(**_FILE_OPTIONS).parquet(folder)

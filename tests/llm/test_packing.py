@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from itertools import accumulate, pairwise, product
 
 import numpy as np
@@ -51,5 +53,23 @@ def test_neighbours_are_alike_on_any_layout(spark, tokenizer, configure):
     assert in_order(pack_documents(documents(spark, rows[::-1], partitions=2))) == pieces
 
 
+def test_order_agrees_with_a_plain_projection(spark, tokenizer):
+    def sign_bits(token):
+        mixed = token + 0x9E3779B97F4A7C15
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            mixed = (mixed ^ mixed >> shift) * factor % 2**64
+        return mixed
+
+    def curve_key(text):
+        counts = Counter([*tokenizer.encode(text, add_special_tokens=False).ids, 2])
+        vector = {sign_bits(token): math.sqrt(count / counts.total()) for token, count in counts.items()}
+        point = [sum(value if bits >> axis & 1 else -value for bits, value in vector.items()) for axis in range(4)]
+        return hilbert_keys(np.array([[int(32767 / (1 + math.exp(-1.7 * x)))] for x in point]), 15)[0]
+
+    rows = [(k, prose(k % 50, 5 + k % 50, list(SYLLABLES)[k % 2])) for k in range(120)]
+    firsts = [piece.doc_id for piece in in_order(pack_documents(documents(spark, rows), length=64)) if piece.start == 0]
+    assert firsts == [doc_id for _, doc_id in sorted((curve_key(text), doc_id) for doc_id, text in rows)]
+
+
 def test_empty_table(tokenizer, no_docs):
     assert pack_documents(no_docs).collect() == []

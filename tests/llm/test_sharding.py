@@ -8,8 +8,10 @@ from itertools import accumulate
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from shardfit.llm import ordering
 from shardfit.llm.ordering import with_ranges, with_running_total
 from shardfit.llm.sharding import assign_shards, write_shards
+from tests.llm.brute_force import spark_hash
 from tests.llm.corpora import ODD_ROWS, assert_passes_through, bag, documents
 
 SIZES = {"hot": 601, "middle": 300, None: 97, "rare": 5}
@@ -31,6 +33,25 @@ def test_running_total_spreads_a_hot_key_over_ranges(spark):
     assert [row.before for row in rows] == list(accumulate((row.weight for row in rows[:-1]), initial=0))
 
 
+def test_large_rows_get_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "_RANGE_BYTES", 500_000)
+    assert with_ranges(spark.range(10_000), ["id"])[1] < 5 < 15 < with_ranges(spark.range(10_000), ["id"], 1000)[1]
+
+
+def test_shards_and_slots_agree_with_a_plain_interleaving(spark):
+    ranked = []
+    for source in SIZES:
+        shuffled = sorted((spark_hash(*row[:2], salt=3), row[0]) for row in ROWS if row[3] == source)
+        ranked += [((r + 0.5) / len(shuffled), spark_hash(source, salt=3), k) for r, (_, k) in enumerate(shuffled)]
+    expected, filled = [], Counter()
+    for place, (*_, doc_id) in enumerate(sorted(ranked)):
+        shard = place * 7 // len(ROWS)
+        expected.append((doc_id, shard, filled[shard]))
+        filled[shard] += 1
+    sharded = assign_shards(documents(spark, ROWS), 7, seed=3)
+    assert bag(sharded.select("doc_id", "shard", "slot").collect()) == bag(expected)
+
+
 def test_every_shard_has_the_mixture_on_any_layout(spark, configure):
     rows = assign_shards(documents(spark, ROWS), 7).collect()
     assert_gapless_and_even(rows, 7)
