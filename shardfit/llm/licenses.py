@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, Interaction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +40,7 @@ _WORD = r"\p{L}+|[0-9]+(?:\.[1-9][0-9]*)?"
 _WINDOW_STEP = 24
 
 _EXAMPLES_PER_PHRASE = 24
+_CONSTANT = "constant"
 
 type Templates = Mapping[str, Sequence[str]]
 
@@ -66,7 +67,7 @@ class LicenseClassifier:
         return [UNKNOWN, *self.templates]
 
     def notices(self, docs: DataFrame) -> DataFrame:
-        """A row per paragraph and family that is likely in it, or that is the likeliest where ``unknown`` is not.
+        """A row per paragraph and family that is confirmed in it, or suspected where ``unknown`` is unlikely.
 
         It has the document's key and ``doc_id``, the ``paragraph`` number, ``family``, ``probability``,
         ``resemblance`` to the nearest template of that family, and whether both suffice: ``confirmed``. The figures are
@@ -75,8 +76,8 @@ class LicenseClassifier:
         texts = docs.select(*key_columns(), "doc_id", whole_text().alias("text"))
         windows = _computed(_with_grams(_windows(texts)), "logits", self._logits())
         least, logit = math.log(self.min_probability / (1 - self.min_probability)), F.col("logit")
-        by_family = F.slice("logits", 2, len(self.templates))
-        bar = F.when(-F.col("logits")[0] >= least, F.least(F.array_max(by_family), F.lit(least))).otherwise(least)
+        is_notice, by_family = -F.col("logits")[0] >= least, F.slice("logits", 2, len(self.templates))
+        bar = F.when(is_notice, F.least(F.array_max(by_family), F.lit(least))).otherwise(least)
         likely = windows.where(F.array_max(by_family) >= bar).select("*", F.posexplode(by_family).alias("at", "logit"))
         resemblance = _resemblance(F.get(_pairs_constant(self.template_pairs), "at"))
         finding = F.struct(
@@ -86,7 +87,8 @@ class LicenseClassifier:
             F.get(constant(list(self.templates), "array<string>"), "at").alias("family"),
         )
         paragraph = [*KEY, "doc_id", "paragraph"]
-        best = likely.where(logit >= bar).withColumn("resemblance", resemblance).groupBy(*paragraph, "at")
+        compared = _computed(likely.where(logit >= bar), "resemblance", resemblance)
+        best = compared.where(is_notice | finding["confirmed"]).groupBy(*paragraph, "at")
         found = best.agg(F.max(finding).alias("best")).groupBy(paragraph).agg(F.collect_list("best").alias("all"))
         granted = F.exists("all", lambda notice: notice["confirmed"] & (notice["family"] != RESERVATION))
         standing = F.filter("all", lambda notice: (notice["family"] != RESERVATION) | ~granted)
@@ -142,7 +144,7 @@ def fit_license_classifier(
     examples, held_out = _examples(docs, templates, pairs, sample_paragraphs), uniform("grams") < 0.2
     raw = LicenseClassifier(templates, pairs, *_one_versus_rest(examples.where(~held_out), len(templates) + 1))
     outputs = staged(examples.where(held_out).select("labels", F.posexplode(raw._logits()).alias("class", "logit")))
-    is_unknown, truth = F.col("class") == 0, F.array_contains("labels", F.col("class"))
+    is_unknown, truth = F.col("class") == 0, _is_member()
     unknown, known = (Calibration.of(outputs.where(part), F.col("logit"), truth) for part in (is_unknown, ~is_unknown))
     curves = [unknown, *[known] * len(templates)]
     return replace(
@@ -154,22 +156,22 @@ def fit_license_classifier(
 
 def _one_versus_rest(examples: DataFrame, classes: int) -> tuple[dict[int, list[float]], list[float]]:
     """The weights and intercepts of all classes from one binary fit, in which each class has features of its own."""
-    stacked = examples.withColumn("class", F.explode(F.sequence(F.lit(0), F.lit(classes - 1))))
-    names = F.array_append(F.array_distinct("grams").cast("array<string>"), "intercept")
-    stacked = stacked.select(
-        F.array_contains("labels", F.col("class")).cast("double").alias("label"),
-        F.transform(names, lambda name: F.concat_ws(" ", name, "class")).alias("names"),
-    )
-    vectorizer = CountVectorizer(inputCol="names", outputCol="vector", minDF=6, vocabSize=1 << 30).fit(stacked)
-    training = vectorizer.transform(stacked).select("label", F.col("vector").alias("features", metadata={"sparse": 1}))
-    trainer = LogisticRegression(regParam=2e-6, elasticNetParam=0.9, standardization=False, maxIter=60)
-    fitted, weights = trainer.fit(training), defaultdict(lambda: [0.0] * classes)
-    for feature, weight in zip(vectorizer.vocabulary, fitted.coefficients.toArray().tolist(), strict=True):
-        if weight:
-            name, own_class = feature.split()
-            weights[name][int(own_class)] = weight
-    intercepts = [fitted.intercept + weight for weight in weights["intercept"]]
-    return {int(name): own for name, own in weights.items() if name != "intercept"}, intercepts
+    named = examples.select("labels", F.array_append(F.col("grams").cast("array<string>"), _CONSTANT).alias("names"))
+    vectorizer = CountVectorizer(inputCol="names", outputCol="vector", binary=True, minDF=6).fit(named)
+    class_count = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+    stacked = vectorizer.transform(named).withColumn("class", F.explode(F.sequence(F.lit(0), F.lit(classes - 1))))
+    stacked = stacked.withMetadata("class", class_count).withColumn("label", _is_member().cast("double"))
+    training = Interaction(inputCols=["class", "vector"], outputCol="features").transform(stacked)
+    # Every job of the fit would otherwise carry the generated names of all features.
+    training = staged(training.select("label", "features").withMetadata("features", {}))
+    fitted = LogisticRegression(regParam=2e-6, elasticNetParam=0.9, standardization=False, maxIter=50).fit(training)
+    weights = dict(zip(vectorizer.vocabulary, fitted.coefficients.toArray().reshape(classes, -1).T.tolist()))
+    intercepts = [fitted.intercept + weight for weight in weights.pop(_CONSTANT)]
+    return {int(name): own for name, own in weights.items() if any(own)}, intercepts
+
+
+def _is_member() -> Column:
+    return F.array_contains("labels", F.col("class"))
 
 
 def _examples(docs: DataFrame, templates: Templates, pairs: TemplatePairs, bound: int, seed: int = 0) -> DataFrame:
