@@ -55,8 +55,9 @@ class LeakSearch:
     :param rank: the dimension of the latent space.
     :param sample_passages: the space is fitted to all of the benchmark and to about this many passages of the corpus.
         Every passage is searched nonetheless.
-    :param page_bytes: the benchmark is indexed in pages of this much text, each with a latent space of its own.
-    :param pages_per_scan: so many pages share one scan of the corpus. Each takes some 60 times its size in a worker.
+    :param page_bytes: the benchmark is indexed in pages of this much text, each with a latent space of its own. A
+        larger page needs a higher rank in proportion, or chance candidates multiply.
+    :param pages_per_scan: so many pages share one scan of the corpus. Each takes some 30 MB in every worker.
     """
 
     min_overlap: float = 0.6
@@ -69,8 +70,8 @@ class LeakSearch:
     exact_quotes: bool = True
     rank: int = 128
     sample_passages: int = 1 << 15
-    page_bytes: int = 3 << 20
-    pages_per_scan: int = 2
+    page_bytes: int = 320_000
+    pages_per_scan: int = 12
 
     def __post_init__(self) -> None:
         require_positive(rank=self.rank, min_words=self.min_words, page_bytes=self.page_bytes)
