@@ -1,5 +1,5 @@
 """Preparing a text corpus for language-model training: filters, deduplication, sharding, token files and packing.
 
-The operators take a DataFrame with ``doc_id`` and ``text``; :mod:`shardfit.llm.documents` states the rules that all of
-them follow for odd rows. The ready-made jobs are in :mod:`shardfit.llm.jobs`.
+Most operators take a DataFrame with ``doc_id`` and ``text``; :mod:`shardfit.llm.documents` states the rules that
+they follow for odd rows. The ready-made jobs are in :mod:`shardfit.llm.jobs`.
 """

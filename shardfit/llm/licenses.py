@@ -9,7 +9,6 @@ held-out part of those calibrates it. A prediction stands only if the window res
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 

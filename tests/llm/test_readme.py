@@ -14,6 +14,9 @@ def test_examples_run(spark, tokenizer, tmp_path):
     script = tmp_path / "examples.py"
     script.write_text("\n".join(re.findall(r"```python\n(.*?)```", guide, re.DOTALL)))
     docs = documents(spark, [(1, prose(1, 80)), (2, "too short"), (42, f"{prose(1, 80)} {prose(42, 60)}")])
-    made = runpy.run_path(str(script), {"spark": spark, "docs": docs, "output": str(tmp_path)})
+    pages = spark.range(2).selectExpr("'https://example.org/' || if(id = 0, 'ads/', 'news/') AS url")
+    tables = {"docs": docs, "pages": pages, "embeddings": spark.range(2).selectExpr("array(id, id) AS embedding")}
+    made = runpy.run_path(str(script), {"spark": spark, "output": str(tmp_path), **tables})
     assert sorted(map(tuple, made["unique"].collect())) == [(1, prose(1, 80)), (42, prose(42, 60))]
-    assert made["one"].count() == made["sequences"].count() == 1
+    assert made["one"].count() == made["sequences"].count() == made["allowed"].count() == 1
+    assert sorted(round(row.whitened[0], 9) for row in made["whitened"].collect()) == [-1, 1]

@@ -7,11 +7,24 @@ from concurrent.futures import ThreadPoolExecutor, wait
 import pytest
 
 from shardfit.llm import jobs
+from shardfit.llm.documents import read_documents
+from shardfit.llm.spelling import group_spellings, word_occurrences
+from shardfit.llm.whitening import distinct_vectors, fit_whitening
 from shardfit.operators.lookups import small_table
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose
 
 PASSAGE = prose(900, 60)
 
+
+def spellings(spark, folder):
+    return group_spellings(word_occurrences(read_documents(spark, folder)))
+
+
+def whitened_signs(spark, folder):
+    table = spark.read.parquet(f"{folder}/pages.parquet").selectExpr("array(page_id, page_id % 7) AS embedding")
+    return fit_whitening(distinct_vectors(table)).transform(table).selectExpr("embedding", "whitened[1] > 0 AS sign")
+
+
 JOBS = [
     jobs.suffix_array_dedup,
     jobs.compression_quality,
@@ -23,6 +36,9 @@ JOBS = [
     jobs.hilbert_packing,
     jobs.substring_dedup,
     jobs.benchmark_contamination,
+    jobs.url_verdicts,
+    spellings,
+    whitened_signs,
 ]
 
 
@@ -33,6 +49,8 @@ def folder(spark, tmp_path_factory):
     quoting = [(200 + k, f"{prose(k, 70, 'bb')} {PASSAGE}\n\nMIT License", "bb", "books") for k in range(20)]
     documents(spark, [*ODD_ROWS, *copies, *quoting]).write.parquet(f"{path}/documents.parquet")
     small_table(spark, [(1, PASSAGE)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    url = "concat('https://example.', elt(int(id % 3) + 1, 'org', 'com', 'net'), if(id % 2 = 0, '/de/', '/es/'), id)"
+    spark.range(90).selectExpr("id AS page_id", f"{url} AS url").write.parquet(f"{path}/pages.parquet")
     return path
 
 
