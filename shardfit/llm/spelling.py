@@ -9,9 +9,10 @@ composes that, and enumerates the accepted pairs. A partition that is too large
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
-from itertools import chain, count, pairwise
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -93,11 +94,11 @@ def near_words(vocabulary: DataFrame, partition_points: int = 1 << 17) -> DataFr
 def _partitions(vocabulary: DataFrame, limit: int) -> Iterator[DataFrame]:
     """Tables of words with the path to an initial state, ``start``, and the ``rest`` that is read from there.
 
-    The depth doubles from table to table, so that a long stem which many words share is passed in few steps.
+    A crowded partition is entered by half of each rest, which passes a long shared stem and separates the lengths.
     """
     crowded = vocabulary.select(F.lit("").alias("start"), F.col("word").alias("rest"), "word", "n")
-    for level in count():
-        entered = staged(_entered(crowded, _FIRST_DEPTH << level))
+    for deepest in chain([_FIRST_DEPTH], repeat(math.inf)):
+        entered = staged(_entered(crowded, deepest))
         loads = entered.where(F.col("depth") > 0).groupBy("start").agg(F.sum(F.length("rest") + 1), F.count("*"))
         hot = staged(loads.toDF("start", "points", "words").where(f"points > {limit} AND words > 2").select("start"))
         rows, longest = hot.agg(F.count("*"), F.max(F.length("start"))).first()
@@ -109,7 +110,7 @@ def _partitions(vocabulary: DataFrame, limit: int) -> Iterator[DataFrame]:
         crowded = entered.join(hot, "start", "left_semi")
 
 
-def _entered(words: DataFrame, deepest: int) -> DataFrame:
+def _entered(words: DataFrame, deepest: float) -> DataFrame:
     """Read each rest ``depth`` code points further, from its front and from its back.
 
     A near pair shares one of the two if ``depth`` is at most half of its shorter rest. A word may be the longer one.

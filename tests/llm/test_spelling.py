@@ -59,6 +59,11 @@ def test_crowded_partitions_are_split_without_losing_a_pair(spark):
     assert bag(near_words(vocabulary, 300).select("word", "near").collect()) == bag(expected)
 
 
+def test_runs_of_one_letter_are_not_copied_again_and_again(spark):
+    vocabulary = spark.range(6, 600).selectExpr("repeat('a', int(id)) AS word", "1L AS n")
+    assert sum(table.count() for table in spelling._partitions(vocabulary, 2000)) < 8 * 600
+
+
 def test_odd_rows_ties_and_chains(spark):
     counts = {"Spelling": 125, "speling": 25, "spelig": 5, "spellingz": 26, "spellin": 4, "ÉCLAIRS": 5, "éclairs": 25}
     counts |= {"colour": 5, "colours": 30, "colourz": 30, "color": 99}
