@@ -38,6 +38,7 @@ _WORD = r"\p{L}+|[0-9]+(?:\.[1-9][0-9]*)?"
 # A window has at most two steps of words.
 _WINDOW_STEP = 24
 
+_MIN_RESEMBLANCE = 0.75
 _EXAMPLES_PER_PHRASE = 24
 _CONSTANT = "constant"
 
@@ -59,7 +60,7 @@ class LicenseClassifier:
     weights: Mapping[int, list[float]]
     intercepts: list[float]
     min_probability: float = 0.5
-    min_resemblance: float = 0.75
+    min_resemblance: float = _MIN_RESEMBLANCE
 
     @property
     def classes(self) -> list[str]:
@@ -211,7 +212,7 @@ def _ordinary_windows(docs: DataFrame, pairs: TemplatePairs, bound: int) -> Data
     """The ``words`` of windows of the corpus, drawn by a hash, in one partition; but none that resembles a template."""
     drawn = docs.select(whole_text().alias("text")).where(uniform("text") < bound / 8 / max(docs.count(), 1))
     sample = _windows(drawn).select("words").distinct().orderBy(F.xxhash64("words")).limit(bound)
-    resembles = F.exists(_pairs_constant(pairs), lambda family: _resemblance(family) >= 0.75)
+    resembles = F.exists(_pairs_constant(pairs), lambda family: _resemblance(family) >= _MIN_RESEMBLANCE)
     return _computed(sample, "grams", _grams()).where(~resembles).select("words")
 
 
