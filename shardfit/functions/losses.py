@@ -15,7 +15,7 @@ def sigmoid(margin: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-margin))
 
 
-def predicted_class(score: Column, threshold: float = 0.0) -> Column:
+def predicted_class(score: Column, threshold: Column | float = 0.0) -> Column:
     """1.0 above the threshold, 0.0 at or below it, null for a null score."""
     return (score > threshold).cast("double")
 

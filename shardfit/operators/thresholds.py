@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shardfit.functions.losses import predicted_class
 from shardfit.operators.lookups import broadcast_if_small
 from shardfit.operators.numbering import sum_before
 from shardfit.operators.scoring import under_each_model
@@ -60,6 +61,13 @@ def threshold_effects(examples: Examples, models: DataFrame, thresholds: DataFra
     return under_each_model(examples.usable(), models, examples.space.dimension, summarize)
 
 
+def apply_thresholds(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Add each scored request's ``threshold``, and predict by it. Where a model has none, the prediction stays."""
+    cuts = broadcast_if_small(thresholds.select("model_id", "threshold"), 2)
+    prediction = F.coalesce(predicted_class(F.col("margin"), F.col("threshold")), "prediction")
+    return scored.drop("threshold").join(cuts, "model_id", "left").withColumn("prediction", prediction)
+
+
 def _operating_points(scored: DataFrame) -> DataFrame:
     """No task sorts a whole model: distinct margins are cut into ranges, and only the ranges' totals meet."""
     positive = F.col("label") == 1

@@ -10,7 +10,8 @@ import pytest
 
 from shardfit import FeatureSpace, labeled
 from shardfit.operators.lookups import small_table
-from shardfit.operators.thresholds import best_thresholds, operating_points, threshold_effects
+from shardfit.operators.scoring import score_requests
+from shardfit.operators.thresholds import apply_thresholds, best_thresholds, operating_points, threshold_effects
 from shardfit.plans.scoring import decision_threshold_tuning
 from shardfit.storage import VersionedTable
 from tests.support.compare import assert_same_rows
@@ -67,6 +68,14 @@ def test_chosen_threshold_gives_its_score(spark, pairs, threshold, score):
     assert threshold_effects(examples, models, chosen).first().f_score == score
 
 
+def test_requests_are_answered_by_their_models_thresholds(spark):
+    rows = [(0, 1, [2.0]), (1, 1, [2.5]), (2, 2, [0.5]), (3, 1, None)]
+    requests = small_table(spark, rows, "request_id long, model_id long, features array<double>")
+    scored = score_requests(requests, models_of(spark, 1, 2), FeatureSpace(1, intercept=True))
+    answers = apply_thresholds(scored, small_table(spark, [(1, 2.0)], "model_id long, threshold double"))
+    assert_same_rows(answers.select("request_id", "prediction"), [(0, 0.0), (1, 1.0), (2, 1.0), (3, None)])
+
+
 def test_no_rows_give_no_threshold(spark):
     assert best_thresholds(examples_of(spark, []), models_of(spark, 1)).isEmpty()
 
