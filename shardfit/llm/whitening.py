@@ -93,8 +93,7 @@ class Whitening:
             offsets = offsets_of(pc.if_else(vectors.is_valid(), width, 0).to_numpy())
             return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values.ravel(), mask=vectors.is_null())
 
-        vector = _doubles(column)
-        return table.withColumn("whitened", whiten(F.when(_is_sound(vector) & (F.size(vector) == dimension), vector)))
+        return table.withColumn("whitened", whiten(F.when(self._fits(column), _doubles(column))))
 
     def identity_error(self, table: DataFrame, column: str = "embedding") -> float:
         """The largest absolute entry of the whitened vectors' covariance minus the identity.
@@ -102,9 +101,12 @@ class Whitening:
         On the fitted vectors it checks the fit; on others it shows how far they have drifted.
         """
         width = len(self.variances)
-        whitened = self.transform(table, column).select("whitened").where(F.col("whitened").isNotNull())
+        whitened = self.transform(table.where(self._fits(column)), column).select("whitened")
         return float(abs(Moments.of(whitened, width, np.zeros(width)).covariance - np.eye(width)).max(initial=0))
 
+    def _fits(self, column: str) -> Column:
+        return _is_sound(_doubles(column)) & (F.size(_doubles(column)) == len(self.components))
+
 
 def distinct_vectors(table: DataFrame, column: str = "embedding") -> DataFrame:
     """Store each sound vector once, so that a large group of copies cannot tilt the components."""
