@@ -14,6 +14,10 @@ from shardfit.functions.losses import sigmoid
 _BINS_PER_UNIT = 512
 _NEWTON_STEPS = 100
 
+# Each class is taken to hide this much of an example of the other, which keeps the slope finite if the scores separate
+# them. A whole example would leave a classifier that seldom errs several times too unsure.
+_DOUBT = 0.2
+
 
 @dataclass(frozen=True)
 class Calibration:
@@ -33,8 +37,7 @@ class Calibration:
         places, positives, negatives = np.array(sorted(bins.collect()), np.float64).reshape(-1, 3).T
         if not (positives.any() and negatives.any() and len(places) > 1):
             return cls()
-        # Targets a little inside 0 and 1 keep the slope finite if the scores separate the classes.
-        targets = positives * (positives.sum() + 1) / (positives.sum() + 2) + negatives / (negatives.sum() + 2)
+        targets = positives + _DOUBT * (negatives / negatives.sum() - positives / positives.sum())
         return cls(*_logistic_curve(np.sinh(places / _BINS_PER_UNIT), targets, positives + negatives))
 
     def probability(self, score: Column) -> Column:

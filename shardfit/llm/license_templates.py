@@ -40,7 +40,15 @@ TEMPLATES = {
     "gpl": ("GNU General Public License", *_gnu("GPL", "2", "3")),
     "lgpl": ("GNU Lesser General Public License", "GNU Library General Public License", *_gnu("LGPL", "2", "2.1", "3")),
     "agpl": ("GNU Affero General Public License", *_gnu("AGPL", "3")),
-    "mpl": ("Mozilla Public License", "MPL-1.1", "MPL v2", "mozilla.org/MPL", *_as_license("MPL")),
+    "mpl": (
+        "Mozilla Public License",
+        "MPL-1.1",
+        "MPL v2",
+        "mozilla.org/MPL",
+        "MPL License",
+        "License: MPL",
+        "under MPL",
+    ),
     "cc-by": (
         *_as_license("CC BY"),
         *(f"CC BY {version}" for version in ("1.0", "2.0", "2.5", "3.0", "4.0")),
