@@ -137,6 +137,12 @@ def test_odd_rows_and_several_notices(spark, classifier):
     assert_passes_through(result, docs, "license", "probability", "licenses", "n_notices", "n_unconfirmed")
 
 
+def test_a_notice_is_found_at_the_end_of_a_sentence_of_megabytes(spark, classifier):
+    endless = " ".join(prose(1, 350_000).replace(".", "").split())
+    (notice,) = classifier.notices(documents(spark, [(1, f"{endless} MIT License")])).collect()
+    assert (notice.family, notice.confirmed) == ("mit", True)
+
+
 def test_prediction_without_a_matching_template_is_not_confirmed(spark, classifier):
     (notice,) = classifier.notices(documents(spark, [(1, "Licensed under the Mozilla Public terms")])).collect()
     assert (notice.family, notice.resemblance, notice.confirmed) == ("mpl", 0.5, False)
