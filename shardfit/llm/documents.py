@@ -17,12 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfit.llm.staging import staged
+from shardfit.operators.lookups import broadcast_if_small
 from shardfit.sources.tables import table_path
 
 KEY = ["doc_rank", "doc_print"]
 KEY_SCHEMA = "doc_rank long, doc_print long"
 NULL_RANK = 2**63 - 1
 
+# The room that a key takes in a broadcast hash table, in numbers.
+_KEY_VALUES = 8
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
@@ -60,20 +64,20 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, findings: DataFrame, once: bool = False) -> DataFrame:
-    """The documents whose key is not in ``findings``, unchanged.
+    """The documents whose key is not in the stored table ``findings``, unchanged.
 
     With ``once``, only the row with the smallest hash of all its columns stays of those that share a key. Such keys
-    are found first, so no other text is shuffled for it.
+    are found first, so other texts are shuffled only if the keys that go are too many to broadcast.
     """
     boxed, gone = _boxed(docs), findings.select(KEY)
     if once:
         repeated = boxed.groupBy(KEY).count().where(F.col("count") > 1).select(KEY)
         repeated = staged(repeated.join(gone, KEY, "left_anti"))
-        if not repeated.isEmpty():
-            chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-            single = boxed.join(repeated, KEY, "left_semi").groupBy(KEY).agg(chosen)
+        if count := repeated.count():
+            rivals = boxed.join(broadcast_if_small(repeated, _KEY_VALUES, count), KEY, "left_semi")
+            single = rivals.groupBy(KEY).agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
             return without(docs, gone.union(repeated)).union(single.select("row.*"))
-    return boxed.join(gone, KEY, "left_anti").select("row.*")
+    return boxed.join(broadcast_if_small(gone, _KEY_VALUES), KEY, "left_anti").select("row.*")
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
