@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -42,8 +44,14 @@ def portions(
         yield from full
         pending = [last]
     yield from pending
-    # The worker goes on to other tasks, and Arrow's allocator would keep this one's peak.
+    release_memory()
+
+
+def release_memory() -> None:
+    """A worker goes on to other tasks or idles, and the allocators of Arrow and NumPy would keep this one's peak."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -32,6 +32,7 @@ from shardfit.llm.arrays import (
     offsets_of,
     portions,
     possible_repeats,
+    release_memory,
     run_offsets,
     run_starts,
     scrambled,
@@ -141,11 +142,13 @@ def find_repeats(texts: DataFrame, entries: Entries, spare_first: bool = False,
             found = replace(found, records=repack_fields(found.records[list(entries.reported)]))
             destinations, order = sort_with_indices(scrambled(found.doc_rank ^ found.doc_print) % (buckets * waves))
             yield found.take(order).parcels(destinations, settled=True)
+        release_memory()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = _gathered(batches, entries.report)
         columns = [*found.keys, found.totals.astype(np.int64), blobs(found.records, offsets_of(found.sizes))]
         yield pa.record_batch(columns, [*KEY, "n_entries", "repeats"])
+        release_memory()
 
     def count_wave(wave: int) -> DataFrame:
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardfit.llm.arrays import blobs, unblob
+from shardfit.llm.arrays import blobs, release_memory, unblob
 
 _SLICE_VALUES = 1 << 14
 _FAN_IN = 256
@@ -27,6 +27,7 @@ def sum_over_tasks(
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = partial(batches).ravel()
+        release_memory()
         for first in range(0, len(values), _SLICE_VALUES):
             if (part := values[first : first + _SLICE_VALUES]).any():
                 yield _slice(first, part)
