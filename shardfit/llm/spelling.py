@@ -10,18 +10,19 @@ composes that, and enumerates the accepted pairs. A partition that is too large
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Iterator
 from functools import reduce
 from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardfit.llm.arrays import run_offsets
 from shardfit.llm.automata import Acceptor, one_edit_pairs
-from shardfit.llm.documents import ascii_lower, whole_text
+from shardfit.llm.documents import KEY, ascii_lower, attach, keyed_texts, whole_text
 from shardfit.llm.staging import require_positive, self_cleaning, shuffle_partitions, staged
 from shardfit.operators.lookups import broadcast_if_small
 
@@ -75,6 +76,31 @@ def group_spellings(
     return _with_last_roots(staged(forms))
 
 
+def respell(docs: DataFrame, spellings: DataFrame, pattern: str = LATIN_RUNS) -> DataFrame:
+    """Add the ``respelled_text``, in which every variant has given way to its root, and their number ``n_respelled``.
+
+    ``spellings`` has a lower-case ``word`` and its ``root``, as from :func:`group_spellings`, and may be of any size. A
+    variant in capitals, or with a capital first, passes that on to the letters A to Z of its root. All else stays as it
+    is, so a null or empty text does. Texts of any length are rewritten whole, and repeated rows alike. A word with
+    several roots takes the first in code-point order. Other columns pass through, and an empty table stays empty.
+    """
+    variants = staged(spellings.where(F.col("word") != F.col("root")).groupBy("word").agg(F.min("root").alias("root")))
+    count, most_bytes = variants.agg(F.count("*"), F.max(F.octet_length(F.concat("word", "root")))).first()
+    words = F.regexp_extract_all(whole_text(), F.lit(pattern), 0)
+    places = keyed_texts(docs).select(*KEY, F.posexplode(words).alias("place", "written"))
+    places = places.withColumn("word", ascii_lower(F.col("written")))
+    found = places.join(broadcast_if_small(variants, (most_bytes or 0) // 8 + 4, count), "word")
+    fix = F.struct("place", _cased_like(F.col("root"), F.col("written")).alias("word"))
+    per_text = staged(found.groupBy(KEY).agg(F.sort_array(F.collect_set(fix)).alias("respelled_text")))
+    fixes, text = F.col("respelled_text"), F.col("text").cast("string")
+    return attach(docs, per_text).withColumns(
+        {
+            "respelled_text": F.when(fixes.isNull(), text).otherwise(_spliced(F.split(text, pattern), words, fixes)),
+            "n_respelled": F.coalesce(F.array_size(fixes), F.lit(0)).cast("long"),
+        }
+    )
+
+
 def near_words(vocabulary: DataFrame, partition_points: int = 1 << 17) -> DataFrame:
     """For a stored table of distinct ``word`` with ``n``: a row per word and ``near`` word, with its ``near_n``.
 
@@ -147,3 +173,20 @@ def _with_last_roots(words: DataFrame) -> DataFrame:
             return words
         jumped = words.join(onward, "root", "left").withColumn("root", F.coalesce("further", "root"))
         words = staged(jumped.select(words.columns))
+
+
+def _cased_like(word: Column, model: Column) -> Column:
+    capitals = F.translate(word, string.ascii_lowercase, string.ascii_uppercase)
+    capitalised = F.overlay(word, F.left(capitals, F.lit(1)), 1, 1)
+    return F.when(~model.rlike("^[A-Z]"), word).when(model.rlike("[a-z]"), capitalised).otherwise(capitals)
+
+
+def _spliced(gaps: Column, words: Column, fixes: Column) -> Column:
+    """Join gaps and words in turn. The ``fixes``, in ascending order of ``place``, are spread out beside the words."""
+
+    def padded(fix: Column, index: Column) -> Column:
+        skipped = fix["place"] - F.coalesce(F.get(fixes, index - 1)["place"], F.lit(-1)) - 1
+        return F.array_append(F.array_repeat(F.lit(None).cast("string"), skipped), fix["word"])
+
+    chosen = F.zip_with(F.flatten(F.transform(fixes, padded)), words, lambda fixed, word: F.coalesce(fixed, word))
+    return F.array_join(F.zip_with(gaps, chosen, lambda gap, word: F.concat_ws("", gap, word)), "")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from functools import reduce
 
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 
 from shardfit.llm import spelling
 from shardfit.llm.automata import Acceptor, one_edit_pairs
-from shardfit.llm.spelling import group_spellings, near_words, word_occurrences
+from shardfit.llm.spelling import LATIN_RUNS, group_spellings, near_words, respell, word_occurrences
 from shardfit.operators.lookups import small_table
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_ROWS, bag, documents
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_passes_through, bag, documents
+from tests.support.frames import NO_BROADCAST
 
 VOCABULARIES = st.sets(st.text("abé", max_size=5), min_size=1, max_size=60).map(sorted)
 
@@ -95,3 +97,35 @@ def test_empty_table(no_docs):
 def test_forms_cannot_go_in_circles(no_docs):
     with pytest.raises(ValueError, match="dominance"):
         group_spellings(word_occurrences(no_docs), dominance=1)
+
+
+def test_respelling_by_the_groups_found_restores_the_texts(spark):
+    # The typos are made up for the test.
+    clean, misspelled = "Separate the\tLIBRARY,  library's 日本語 ", "Seperate the\tLIBARY,  libary's 日本語 "
+    docs = documents(spark, enumerate([clean] * 25 + [misspelled] * 5))
+    result = respell(docs, group_spellings(word_occurrences(docs))).select("respelled_text", "n_respelled")
+    assert bag(result.collect()) == {(clean, 0): 25, (clean, 3): 5}
+
+
+@pytest.mark.parametrize("session_settings", [{}, NO_BROADCAST], ids=["broadcast", "joined"])
+def test_respelling_of_odd_rows_agrees_with_a_plain_substitution(spark, configure, session_settings):
+    configure(session_settings)
+    roots = {"ka": "kah", "ne": "n", "one": "1", "café": "cafe", "s": "is"}
+    rows = [*ODD_ROWS, (11, " ".join([LONG_TEXT] * 12))]
+    ignored = [("ka", "later"), ("ti", "ti"), ("ro", None), (None, "mu")]
+    docs = documents(spark, rows, clashing=True).withColumns(dict.fromkeys(["word", "N_RESPELLED"], F.lit("extra")))
+    result = respell(docs, small_table(spark, [*roots.items(), *ignored], "word string, root string"))
+
+    def plain(text):
+        count = sum(word in roots for word in re.findall(LATIN_RUNS, text or ""))
+        return text and re.sub(LATIN_RUNS, lambda run: roots.get(run[0], run[0]), text), count
+
+    expected = bag((row[0], *plain(row[1])) for row in rows)
+    assert bag(result.select("doc_id", "respelled_text", "n_respelled").collect()) == expected
+    assert_passes_through(result, docs, "respelled_text", "n_respelled")
+
+
+def test_respelling_with_empty_tables(spark, no_docs, odd_docs):
+    nothing = small_table(spark, [], "word string, root string")
+    assert respell(no_docs, nothing).collect() == []
+    assert all((row.respelled_text, row.n_respelled) == (row.text, 0) for row in respell(odd_docs, nothing).collect())
