@@ -8,7 +8,7 @@ Everything is a DataFrame operation, and every distinct URL is judged once.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _HELD_OUT_SHARE = 0.2
+_SETTINGS = "longest_context int, slope double, shift double"
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,19 @@ class UrlModel:
         scores = self.ratio.scores(urls.select("url_id", F.col("url").alias("text")))
         return scores.withColumn("probability", self.calibration.probability(F.col("score")))
 
+    def save(self, folder: str) -> None:
+        """Write Parquet tables to a new folder. The settings come last, so an unfinished copy cannot be loaded."""
+        self.ratio.grams.write.parquet(f"{folder}/grams")
+        self.ratio.contexts.write.parquet(f"{folder}/contexts")
+        settings = [(self.ratio.order, *astuple(self.calibration))]
+        small_table(self.ratio.grams.sparkSession, settings, _SETTINGS).write.parquet(f"{folder}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> UrlModel:
+        order, *curve = spark.read.parquet(f"{folder}/settings").first()
+        counts = (spark.read.parquet(f"{folder}/{name}") for name in ("grams", "contexts"))
+        return cls(MarkovRatio(order, *counts), Calibration(*curve))
+
 
 def fit_url_model(labelled: DataFrame, order: int = 5) -> UrlModel | None:
     """Learn from all distinct rows with a ``url`` and a ``verdict``; nothing can be learned without both verdicts.
@@ -65,7 +79,9 @@ def url_rules(spark: SparkSession, allow: Iterable[str] = (), block: Iterable[st
     return small_table(spark, rows, "host string, path string, verdict string")
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, order: int = 5, block_above: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, order: int = 5, block_above: float = 0.5, model: UrlModel | None = None
+) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that fits it, and the ``verdict`` allow or block.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the path follows it up
@@ -77,25 +93,30 @@ def judge_urls(pages: DataFrame, rules: DataFrame, order: int = 5, block_above:
     and its null path is empty. A null URL counts as an empty one; without ``://``, host and path are empty. A URL of
     any length is scored whole. If the rules do not yield both verdicts, other URLs are allowed with a null score.
     Repeated URLs get one verdict and count once. Other columns pass through, and an empty table stays empty.
+
+    :param model: judges the URLs that no rule fits, in place of a model of the rules' decisions. It may come from
+        :func:`fit_url_model` on reviewed URLs, or from :meth:`UrlModel.load`.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit("")).alias("url")
-    judged = _judged(pages.select(url), rules, order, block_above)
+    judged = _judged(pages.select(url), rules, order, block_above, model)
     added = judged.columns[1:]
     return pages.drop(*added).select(url, F.struct("*").alias("row")).join(judged, "url").select("row.*", *added)
 
 
-def keep_allowed(pages: DataFrame, rules: DataFrame, order: int = 5, block_above: float = 0.5) -> DataFrame:
+def keep_allowed(
+    pages: DataFrame, rules: DataFrame, order: int = 5, block_above: float = 0.5, model: UrlModel | None = None
+) -> DataFrame:
     """The rows that :func:`judge_urls` allows, with their columns unchanged."""
-    judged = judge_urls(pages.select("url", F.struct("*").alias("page")), rules, order, block_above)
+    judged = judge_urls(pages.select("url", F.struct("*").alias("page")), rules, order, block_above, model)
     return judged.where(F.col("verdict") == ALLOW).select("page.*")
 
 
 @self_cleaning
-def _judged(urls: DataFrame, rules: DataFrame, order: int, block_above: float) -> DataFrame:
+def _judged(urls: DataFrame, rules: DataFrame, order: int, block_above: float, model: UrlModel | None) -> DataFrame:
     host, path = (F.regexp_extract("url", _HOST_AND_PATH, group) for group in (1, 2))
     parsed = _numbered(urls.distinct().select("url", ascii_lower(host).alias("host"), path.alias("path")))
     ruled = staged(parsed.join(_winning_rules(parsed, rules), "url_id", "left"))
-    if model := fit_url_model(ruled, order):
+    if model := model or fit_url_model(ruled, order):
         rated = ruled.join(model.rate(ruled.where(F.col("rule").isNull())), "url_id", "left")
     else:
         rated = ruled.withColumns(dict.fromkeys(["score", "probability"], F.lit(None).cast("double")))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shardfit.llm.calibration import Calibration
-from shardfit.llm.urls import fit_url_model, judge_urls, keep_allowed, url_rules
+from shardfit.llm.urls import UrlModel, fit_url_model, judge_urls, keep_allowed, url_rules
 from shardfit.operators.lookups import small_table
 from tests.llm import brute_force
 from tests.llm.corpora import assert_passes_through, bag
@@ -100,6 +100,19 @@ def test_what_the_rules_decide_carries_over_to_other_hosts(spark):
     assert bag(kept.collect()) == bag(row for row in pages.collect() if row.url.split("/")[3] in WORDS["allow"])
 
 
+def test_a_saved_model_of_reviewed_urls_judges_a_later_crawl_but_rules_come_first(spark, tmp_path):
+    reviewed = list(made_up(1, 300))
+    fitted = fit_url_model(small_table(spark, reviewed, "url string, verdict string"), order=3)
+    fitted.save(f"{tmp_path}/model")
+    loaded = UrlModel.load(spark, f"{tmp_path}/model")
+    urls = ["https://news.example/wiki/docs/press/1", "https://casino.example/pills/bonus/xxx/2", "https://news.test/"]
+    rows = judge_urls(pages_of(spark, urls), url_rules(spark, block=["test"]), model=loaded).sort("page_id").collect()
+    classes = [{url for url, verdict in reviewed if verdict == kind} for kind in WORDS]
+    assert loaded.calibration == fitted.calibration != Calibration()
+    assert [row.verdict for row in rows] == ["allow", "block", "block"]
+    assert [row.score for row in rows[:2]] == pytest.approx(brute_force.markov_scores(*classes, urls[:2], 3), abs=1e-8)
+
+
 def test_calibration_recovers_the_curve_and_survives_separable_classes(spark):
     rng = np.random.default_rng(0)
     scores = rng.normal(size=20_000)
