@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfit.functions.vectors import all_finite
@@ -20,10 +20,13 @@ from shardfit.llm.arrays import offsets_of
 from shardfit.llm.eigenvectors import refined_eigenvectors
 from shardfit.llm.staging import require_positive, shipped, staged
 from shardfit.llm.sums import sum_over_tasks
+from shardfit.operators.lookups import small_table
 
 # An eigenvalue below this share of the largest is rounding error, or too close to it to be divided by.
 _LEAST_VARIANCE = 1e-11
 
+_DIMENSIONS = "dimension int, origin double, offset double, covariances array<double>, loadings array<double>"
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -104,6 +107,23 @@ class Whitening:
         whitened = self.transform(table.where(self._fits(column)), column).select("whitened")
         return float(abs(Moments.of(whitened, width, np.zeros(width)).covariance - np.eye(width)).max(initial=0))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write Parquet tables to a new folder, so that later vectors can be mapped into the very same space."""
+        moments = self.moments
+        columns = moments.origin, moments.offset, moments.covariance, self.components
+        dimensions = list(zip(range(len(self.components)), *columns, strict=True))
+        small_table(spark, dimensions, _DIMENSIONS).write.parquet(f"{folder}/dimensions")
+        summary = small_table(spark, [(moments.count, self.variances)], "n long, variances array<double>")
+        summary.write.parquet(f"{folder}/summary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Whitening:
+        count, variances = spark.read.parquet(f"{folder}/summary").first()
+        rows = spark.read.parquet(f"{folder}/dimensions").toArrow().sort_by("dimension")
+        covariance = _matrix(rows["covariances"].combine_chunks(), len(rows))
+        moments = Moments(count, rows["origin"].to_numpy(), rows["offset"].to_numpy(), covariance)
+        return cls(moments, np.array(variances), _matrix(rows["loadings"].combine_chunks(), len(variances)))
+
     def _fits(self, column: str) -> Column:
         return _is_sound(_doubles(column)) & (F.size(_doubles(column)) == len(self.components))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import asdict
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shardfit.llm import eigenvectors
 from shardfit.llm.eigenvectors import refined_eigenvectors, refinement_step
-from shardfit.llm.whitening import distinct_vectors, fit_whitening
+from shardfit.llm.whitening import Whitening, distinct_vectors, fit_whitening
 from shardfit.operators.lookups import small_table
 from tests.llm.corpora import assert_passes_through
 from tests.support.frames import physical_plan
@@ -103,3 +104,14 @@ def test_applying_needs_no_shuffle_and_the_dimension_is_checked(spark):
     assert "Exchange" not in physical_plan(fit_whitening(table).transform(table))
     with pytest.raises(ValueError, match="max_dimension"):
         fit_whitening(table, max_dimension=2)
+
+
+@pytest.mark.parametrize("count", [0, 1, 40])
+def test_a_saved_model_loses_no_digit(spark, tmp_path, count):
+    vectors = 1e6 + np.random.default_rng(0).normal(size=(count, 6))
+    table = small_table(spark, list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    fitted = fit_whitening(table, components=4)
+    fitted.save(spark, f"{tmp_path}/model")
+    loaded = Whitening.load(spark, f"{tmp_path}/model")
+    np.testing.assert_equal(asdict(loaded), asdict(fitted))
+    assert loaded.identity_error(table) < 1e-12
