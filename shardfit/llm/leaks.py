@@ -87,7 +87,8 @@ class LeakSearch:
 class BenchmarkPage:
     """Items with a ``text`` and an ``answer`` that may be empty. Those too short to search for are only counted.
 
-    Retrieval proposes places, a comparison in bulk rules out nearly all of them, and the rest are judged one by one.
+    Retrieval proposes places. Two bounds in bulk rule out nearly all of them, first by the words in common and then by
+    their order, and the rest are judged one by one.
     """
 
     def __init__(self, items: Sequence[Row], reader: PassageReader, idf: np.ndarray, search: LeakSearch):
@@ -217,14 +218,19 @@ class _Frames:
         texts, frames, begins = texts[chosen], frames[chosen], STRIDE * strides[chosen]
         first, last, sizes = passages.offsets[texts], passages.offsets[texts + 1], self.sizes[frames]
         starts = first + begins + self.starts[frames]
-        stretches = (np.clip(edge, first, last) for edge in (starts - _slack(sizes), starts + sizes + _slack(sizes)))
-        common, triples = self.patterns.bounds(slots_of(passages.terms), frames, *stretches)
-        least = np.where(self.answer_bits[frames] & ~triples, self.least[frames], self.least_with_answer[frames])
-        quoted = np.minimum(common, np.bitwise_count(triples) + 2) >= self.least_quote
-        kept = np.flatnonzero((common >= least) | quoted)
+        stretches = np.clip([starts - _slack(sizes), starts + sizes + _slack(sizes)], first, last)
+        slots = slots_of(passages.terms)
+        present = self.patterns.present(slots, frames, *stretches)
+        kept = np.flatnonzero(self._suffice(frames, np.bitwise_count(present), present & present << 1 & present << 2))
+        kept = kept[self._suffice(frames[kept], *self.patterns.bounds(slots, frames[kept], *stretches[:, kept]))]
         kept = kept[np.argsort(-cosines[kept], kind="stable")]
         yield from zip(*(column[kept].tolist() for column in (texts, self.items[frames], begins, cosines)))
 
+    def _suffice(self, frames: np.ndarray, common: np.ndarray, triples: np.ndarray) -> np.ndarray:
+        """Whether so many words in common, with three in a row ending at the bits of ``triples``, can make a leak."""
+        least = np.where(self.answer_bits[frames] & ~triples, self.least[frames], self.least_with_answer[frames])
+        return (common >= least) | (np.minimum(common, np.bitwise_count(triples) + 2) >= self.least_quote)
+
 
 def _slack[T: (int, np.ndarray)](words: T) -> T:
     return PASSAGE_TERMS + words // 4

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from shardfit.llm.arrays import offsets_of, sort_with_indices, spans
 from shardfit.llm.passages import SLOT_BITS
@@ -16,6 +17,9 @@ PATTERN_TERMS = 64
 _PLACES_PER_TERM = 16
 _PAIRS_AT_ONCE = 1 << 12
 
+# Stretches that are looked up whole at once, few enough to stay in the processor's cache.
+_STRETCHES_AT_ONCE = 1 << 9
+
 
 def common_subsequence(pattern: Sequence[int], text: Sequence[int]) -> int:
     """The length of the longest common subsequence, with a bit per word of the pattern (Crochemore et al., 2001)."""
@@ -57,6 +61,22 @@ class Patterns:
         np.bitwise_or.at(bits, places, np.uint64(1) << spans(0 * self.lengths, self.lengths).astype(np.uint64))
         return bits
 
+    def present(self, text: np.ndarray, patterns: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """For each pair, the bits of at least those places whose term occurs in the stretch, in whatever order."""
+        found = np.zeros(len(patterns), np.uint64)
+        widths, order = sort_with_indices(stops - starts)
+        widest = widths.max(initial=0)
+        stretches = sliding_window_view(np.pad(text, (0, widest)), widest)
+        for first in range(0, len(order), _STRETCHES_AT_ONCE):
+            part = slice(first, first + _STRETCHES_AT_ONCE)
+            pairs = order[part]
+            places = stretches[starts[pairs], : widths[part][-1]]
+            places *= self.sizes[patterns[pairs], None]
+            places >>= SLOT_BITS
+            places += self.tables[patterns[pairs], None]
+            found[pairs] = np.bitwise_or.reduce(self._bits.take(places), axis=1)
+        return found
+
     def bounds(self, text: np.ndarray, patterns: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """Two rows: each pair's longest common subsequence, and the bits of the places that end a common triple."""
         found = np.zeros((2, len(patterns)), np.uint64)

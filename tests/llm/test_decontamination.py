@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shardfit.llm import decontamination
+from shardfit.llm import decontamination, subsequences
 from shardfit.llm.cells import CellIndex, unit_rows
 from shardfit.llm.decontamination import LeakSearch, find_leaks, mark_contamination, unsearchable_items
 from shardfit.llm.latent import TermSpace, inverse_frequencies, right_singular_vectors
@@ -62,6 +62,18 @@ def test_bulk_comparison_is_exact_but_for_collisions_and_never_too_small(collide
         assert (common >= exact and triples & bits == bits) if collide else (common, triples) == (exact, bits)
 
 
+@pytest.mark.parametrize("at_once", [1, 7])
+def test_words_in_common_are_never_undercounted(monkeypatch, at_once):
+    monkeypatch.setattr(subsequences, "_STRETCHES_AT_ONCE", at_once)
+    rng, alphabet = np.random.default_rng(0), np.arange(16) * SLOTS // 16
+    slots, text, lengths = rng.choice(alphabet, 64), rng.choice(alphabet, 30), np.array([1, 5, 20, 63, 64])
+    chosen, (starts, stops) = rng.integers(5, size=200), np.sort(rng.integers(31, size=(2, 200)), axis=0)
+    found = Patterns(slots, 0 * lengths, lengths).present(text, chosen, starts, stops)
+    for length, start, stop, present in zip(lengths[chosen], starts, stops, found.tolist(), strict=True):
+        bits = sum(1 << at for at, slot in enumerate(slots[:length]) if slot in text[start:stop])
+        assert (present if at_once == 1 else present & bits) == bits
+
+
 def test_vector_index_keeps_its_recall_while_it_compares_a_falling_share():
     rng, work = np.random.default_rng(0), []
 
