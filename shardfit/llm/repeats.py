@@ -48,6 +48,9 @@ _BUCKET_BYTES = 16 << 20
 # The most groups to which one portion or relay sends parcels.
 _FAN_OUT = 1 << 13
 
+# Beyond this many buckets a document has about one entry for each, and its key travels with every one of them.
+_THIN_PARCELS = 1 << 11
+
 _PARCELS = "bucket int, settled boolean, doc_rank binary, doc_print binary, totals binary, sizes binary, records binary"
 _FINDINGS = f"{KEY_SCHEMA}, n_entries long, repeats binary"
 
@@ -125,11 +128,11 @@ def find_repeats(texts: DataFrame, entries: Entries, spare_first: bool = False,
     :param texts: document keys and a ``text`` that is never null.
     :param spare_first: do not report the earliest occurrence of an entry.
     :param waves: count this many shares of the hashes one after another; each rereads the texts and needs only its
-        share of the shuffle space. Each level of relays needs that space again, and so adds as many waves.
+        share of the shuffle space. A large corpus gets more waves, so that this share does not grow.
     """
     partitions = shuffle_partitions(texts.sparkSession)
     size = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * entries.per_byte * entries.record.itemsize
-    waves *= len(_range_widths(size / (_BUCKET_BYTES * waves)))
+    waves = _needed_waves(waves, size / _BUCKET_BYTES)
     buckets = partitions * max(1, math.ceil(size / (_BUCKET_BYTES * partitions * waves)))
     widest, *narrower = _range_widths(buckets)
     buckets += -buckets % widest
@@ -169,6 +172,11 @@ def find_repeats(texts: DataFrame, entries: Entries, spare_first: bool = False,
     return by_bucket(reduce(DataFrame.union, [count_wave(wave) for wave in range(waves)]), gather, _FINDINGS)
 
 
+def _needed_waves(waves: int, buckets: float) -> int:
+    """Thin parcels need up to half as much space again, and each level of relays all of it."""
+    return max(waves * len(_range_widths(buckets / waves)), waves + waves // 2 * (buckets > _THIN_PARCELS))
+
+
 def _range_widths(buckets: float) -> list[int]:
     """For each shuffle on the way to a bucket, the number of neighbouring buckets whose parcels travel together."""
     levels = max(math.ceil(math.log(max(buckets, 1), _FAN_OUT)), 1)

@@ -59,6 +59,11 @@ def test_relays_give_the_same_result(spark, monkeypatch, fan_out):
     assert found == brute_force.repeated_words(texts, 3) and len(routes[-1]) == (3 if fan_out == 3 else 2)
 
 
+@pytest.mark.parametrize(("asked", "expected"), [(1, [1, 1, 2]), (2, [2, 3, 4]), (4, [4, 6, 8])])
+def test_a_larger_corpus_is_counted_in_more_waves(asked, expected):
+    assert [repeats._needed_waves(asked, buckets) for buckets in (100, 6000, 1_000_000)] == expected
+
+
 def test_reports_on_one_document_are_merged_on_the_way(monkeypatch):
     monkeypatch.setattr(repeats, "_BUCKET_BYTES", 10)
     record, one = np.dtype([("start", "<i4")]), np.zeros(2, np.int64)
