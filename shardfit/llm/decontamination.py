@@ -1,10 +1,10 @@
 """Benchmark decontamination by latent semantic retrieval.
 
 Documents and benchmark items are cut into short overlapping passages and weighted by TF-IDF over the whole corpus. A
-randomised SVD gives a latent space, in which every passage of the corpus is looked up by cosine in a vector index of
-the benchmark's. The candidates are then checked for the longest common subsequence and for the answer; the rules are
-those of :class:`~shardfit.llm.leaks.LeakSearch`. Paraphrases are found by this retrieval alone. Verbatim quotes are
-also looked up by their hashes, so that none is missed.
+randomised SVD of all of them gives a latent space, in which every passage of the corpus is looked up by cosine in a
+vector index of the benchmark's. The candidates are then checked for the longest common subsequence and for the answer;
+the rules are those of :class:`~shardfit.llm.leaks.LeakSearch`. Paraphrases are found by this retrieval alone. Verbatim
+quotes are also looked up by their hashes, so that none is missed.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from shardfit.llm.documents import KEY, KEY_SCHEMA, attach, keyed_texts, whole_t
 from shardfit.llm.latent import inverse_frequencies, right_singular_vectors
 from shardfit.llm.leaks import BenchmarkPage, LeakSearch
 from shardfit.llm.passages import PassageReader
-from shardfit.llm.staging import BATCH_BYTES, shipped, staged, uniform
+from shardfit.llm.staging import BATCH_BYTES, shipped
 from shardfit.operators.lookups import small_table
 from shardfit.storage import new_folder
 from shardfit.training.transport import arrow_batches
@@ -92,20 +92,17 @@ def unsearchable_items(benchmark: DataFrame, search: LeakSearch = LeakSearch())
 def _indexed_pages(
     texts: DataFrame, benchmark: DataFrame, reader: Callable[[], PassageReader], search: LeakSearch
 ) -> Iterator[BenchmarkPage]:
-    """Give each page the latent space of its own passages and of a sample of the corpus that weighs about as much."""
+    """Give each page the latent space of its own passages and of all the corpus's, which weigh as much at most."""
     spark, unsearchable = texts.sparkSession, 0
     idf, passages = inverse_frequencies(texts.select("text"), reader)
-    sampled = max(min(passages, search.sample_passages), 1)
-    sample = staged(texts.where(uniform(*KEY) < search.sample_passages / max(passages, 1)).select("text"))
     for items in _pages(benchmark, search.page_bytes):
         page = BenchmarkPage(items, reader(), idf, search)
         unsearchable += page.unsearchable
         if own_passages := len(page.texts.slots):
             own = [(item.text, _BENCHMARK_WEIGHT) for item in page.items]
-            rows = sample.withColumn("weight", F.lit(min(1.0, math.sqrt(own_passages / sampled))))
-            rows = rows.union(small_table(spark, own, "text string, weight double"))
-            tasks = min(spark.sparkContext.defaultParallelism, (sampled + own_passages) // 4096 + 1)
-            page.index_probes(right_singular_vectors(rows.repartition(tasks), reader, page.space, search.rank), idf)
+            rows = texts.select("text", F.lit(math.sqrt(own_passages / max(passages, own_passages))).alias("weight"))
+            rows = rows.union(small_table(spark, own, "text string, weight double").coalesce(1))
+            page.index_probes(right_singular_vectors(rows, reader, page.space, search.rank), idf)
             yield page
     if unsearchable:
         log.warning("%d benchmark items have under %d words and were not searched for", unsearchable, search.min_words)

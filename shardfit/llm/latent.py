@@ -9,24 +9,36 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shardfit.llm.arrays import portions, run_offsets, sort_with_indices
+from shardfit.llm.arrays import offsets_of, portions, run_offsets, sort_with_indices, spans
 from shardfit.llm.passages import READ_BYTES, SLOTS, PassageReader
 from shardfit.llm.staging import shipped
 from shardfit.llm.sums import sum_over_tasks
 
 _OVERSAMPLING = 16
-_POWER_STEPS = 3
+
+# Eigenvalues below this share of the largest are the rounding of single precision.
+_NOISE = 1e-6
 
 # Passages projected at once, few enough for their sums to stay in the processor's cache.
 _PROJECTED_ROWS = 64
 
-# Passages whose products are added to their terms' rows at once.
-_SCATTERED_ROWS = 512
+# The pairs among this many first columns are summed in a table, which takes 32 MB.
+_PAIRED_COLUMNS = 2048
+
+# Passages whose products are added to their terms' rows at once, and an amount of text that usually has fewer.
+_SCATTERED_ROWS = 1 << 13
+_SCATTERED_BYTES = 3 << 17
+
+# Products of one term that are added up in one step.
+_SUMMED_ROWS = 4
 
 
 @dataclass(frozen=True)
 class TermSpace:
-    """TF-IDF vectors of passages. A term counts once per passage; only the slots in ``vocabulary`` get a column."""
+    """TF-IDF vectors of passages. A term counts once per passage; only the slots in ``vocabulary`` get a column.
+
+    The decomposition is fastest if the vocabulary begins with its most frequent terms.
+    """
 
     weights: np.ndarray
     vocabulary: np.ndarray
@@ -74,9 +86,9 @@ def right_singular_vectors(
     """The ``rank`` leading directions of the matrix A of all passages of ``text``, as unit vectors times ``weight``.
 
     A is never assembled. Tasks multiply their rows by a thin matrix, and Spark sums the results: a random subspace is
-    multiplied by AᵀA a few times, and a last pass yields the small matrix whose eigenvectors rotate it into place.
+    multiplied by AᵀA twice, in a scan each. Nyström's method then rotates it into place without a further scan.
     """
-    spark = texts.sparkSession
+    spark, tasks = texts.sparkSession, texts.rdd.getNumPartitions()
     shipped_space = shipped(spark, space)
 
     def times_gram(thin: np.ndarray) -> np.ndarray:
@@ -85,13 +97,14 @@ def right_singular_vectors(
         def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             return _gram_product(batches, reader(), shipped_space(), shipped_thin())
 
-        return sum_over_tasks(texts, partial, thin.shape)
+        return sum_over_tasks(texts, partial, thin.shape, tasks)
 
-    product = np.random.default_rng(seed).standard_normal((space.width, rank + _OVERSAMPLING))
-    for _ in range(_POWER_STEPS):
-        basis = np.linalg.qr(product).Q
-        product = times_gram(basis)
-    return basis @ np.linalg.eigh(basis.T @ product).eigenvectors[:, ::-1][:, :rank]
+    start = np.linalg.qr(np.random.default_rng(seed).standard_normal((space.width, rank + _OVERSAMPLING))).Q
+    basis = np.linalg.qr(times_gram(start)).Q
+    product = times_gram(basis)
+    values, vectors = np.linalg.eigh(basis.T @ product)
+    root = product @ (vectors / np.sqrt(np.maximum(values, _NOISE * values[-1] or 1.0)))
+    return np.linalg.svd(root, full_matrices=False).U[:, :rank]
 
 
 def project(columns: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
@@ -107,17 +120,50 @@ def project(columns: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
 def _gram_product(
     batches: Iterator[pa.RecordBatch], reader: PassageReader, space: TermSpace, thin: np.ndarray
 ) -> np.ndarray:
-    """AᵀA times ``thin`` for the rows of one task, in time proportional to their terms."""
+    """AᵀA times ``thin`` for the rows of one task, in time proportional to their terms.
+
+    Passages of frequent terms repeat the same pairs, so these are summed first and multiplied once.
+    """
     column_of, weights = space.columns(), space.column_weights()[:, None]
-    weighted, total = weights * thin, np.zeros_like(thin)
-    for batch in portions(batches, READ_BYTES):
+    weighted, total = weights * thin, np.zeros(thin.shape)
+    side = min(space.width, _PAIRED_COLUMNS)
+    pairs = np.zeros((side, side))
+    for batch in portions(batches, _SCATTERED_BYTES):
         passages = reader.read(batch["text"])
         scales = (batch["weight"].to_numpy()[passages.owners] / space.norms(passages.slots)).astype(np.float32)
         for first in range(0, len(scales), _SCATTERED_ROWS):
             rows = slice(first, first + _SCATTERED_ROWS)
-            columns = column_of.take(passages.slots[rows])
-            products = project(columns, weighted) * scales[rows, None] ** 2
-            used, entries = sort_with_indices(columns.ravel())
-            firsts = run_offsets(used)[:-1]
-            total[used[firsts]] += np.add.reduceat(products.take(entries // columns.shape[1], axis=0), firsts)
+            columns, squares = np.sort(column_of.take(passages.slots[rows]))[:, ::-1], scales[rows] ** 2
+            rare = columns[:, 0] >= side
+            _add_pairs(pairs, columns[~rare], squares[~rare])
+            _scatter(total, columns[rare], project(columns[rare], weighted) * squares[rare, None])
+    total[:side] += pairs @ weighted[:side] + pairs.T @ weighted[:side] - pairs.diagonal()[:, None] * weighted[:side]
     return weights * total
+
+
+def _add_pairs(pairs: np.ndarray, columns: np.ndarray, amounts: np.ndarray) -> None:
+    """Add each passage's amount to the upper triangle's cells of its terms. The rows of ``columns`` must descend."""
+    order = np.argsort(-np.count_nonzero(columns, axis=1))
+    places, amounts = columns[order].T.astype(np.intp, order="C"), amounts[order].astype(pairs.dtype)
+    for place, count in enumerate(np.count_nonzero(places, axis=1)):
+        cells = places[place, :count] * len(pairs) + places[: place + 1, :count]
+        np.add.at(pairs.ravel(), cells.ravel(), np.tile(amounts[:count], place + 1))
+
+
+def _scatter(total: np.ndarray, columns: np.ndarray, products: np.ndarray) -> None:
+    """Add each passage's product to the rows of its terms.
+
+    A term's products are summed as a tree of small groups, padded with zeros, which is far faster than ``reduceat``.
+    """
+    entries = np.flatnonzero(columns)
+    terms, sources = sort_with_indices(columns.take(entries), entries // columns.shape[1])
+    while len(terms):
+        offsets = run_offsets(terms)
+        sizes = np.diff(offsets)
+        counts = -(-sizes // _SUMMED_ROWS)
+        groups = np.full((counts.sum(), _SUMMED_ROWS), len(products))
+        groups.ravel()[spans(_SUMMED_ROWS * offsets_of(counts)[:-1], sizes)] = sources
+        products = project(groups, np.vstack([products, np.zeros_like(products[:1])]))
+        terms, is_whole = np.repeat(terms[offsets[:-1]], counts), np.repeat(counts == 1, counts)
+        total[terms[is_whole]] += products[is_whole]
+        terms, sources = terms[~is_whole], np.flatnonzero(~is_whole)

@@ -52,12 +52,10 @@ class LeakSearch:
     :param probe_recall: the share of the probes' hardest matches that the vector index must find. A leak has several
         probes, so far fewer leaks are missed.
     :param exact_quotes: look quotes up by their hashes as well, so that none depends on the retrieval's luck.
-    :param rank: the dimension of the latent space.
-    :param sample_passages: the space is fitted to all of the benchmark and to about this many passages of the corpus.
-        Every passage is searched nonetheless.
+    :param rank: the dimension of the latent space, which is fitted to every passage of the page and of the corpus.
     :param page_bytes: the benchmark is indexed in pages of this much text, each with a latent space of its own. A
         larger page needs a higher rank in proportion, or chance candidates multiply.
-    :param pages_per_scan: so many pages share one scan of the corpus. Each takes some 30 MB in every worker.
+    :param pages_per_scan: so many pages are searched in one scan of the corpus. Each takes some 30 MB in every worker.
     """
 
     min_overlap: float = 0.6
@@ -69,7 +67,6 @@ class LeakSearch:
     probe_recall: float = 0.88
     exact_quotes: bool = True
     rank: int = 128
-    sample_passages: int = 1 << 15
     page_bytes: int = 320_000
     pages_per_scan: int = 12
 
@@ -101,7 +98,8 @@ class BenchmarkPage:
         self.slots, self.completes = slots_of(self.texts.terms), np.diff(self.answers.offsets) == 0
         self.weights = np.maximum(idf[self.slots] - 1, 0)
         # Other terms never add to a product with a probe, so they need no column.
-        self.space = TermSpace(np.sqrt(np.minimum(idf, _SATURATED_IDF)), np.unique(self.slots))
+        terms = np.unique(self.slots)
+        self.space = TermSpace(np.sqrt(np.minimum(idf, _SATURATED_IDF)), terms[np.argsort(idf[terms], kind="stable")])
         self.probes, self.anchors = self._probes(), self._anchors() if search.exact_quotes else []
         self.index: ProbeIndex | None = None
         self.frames = _Frames(self.slots, self.texts.offsets, self.completes, search)

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shardfit.llm import decontamination, subsequences
+from shardfit.llm import decontamination, latent, subsequences
 from shardfit.llm.cells import CellIndex, unit_rows
 from shardfit.llm.decontamination import LeakSearch, find_leaks, mark_contamination, unsearchable_items
 from shardfit.llm.latent import TermSpace, inverse_frequencies, right_singular_vectors
@@ -105,6 +105,33 @@ def test_randomised_svd_captures_what_the_exact_one_does(spark):
     assert np.sum((matrix @ found) ** 2) > 0.93 * np.sum(np.linalg.svdvals(matrix)[:48] ** 2)
 
 
+def test_every_document_of_a_large_corpus_shapes_the_latent_space(spark, monkeypatch):
+    fitted = []
+
+    def fit(rows, *args):
+        fitted.extend(row.text for row in rows.where("weight > 0").collect())
+        return right_singular_vectors(rows, *args)
+
+    monkeypatch.setattr(decontamination, "right_singular_vectors", fit)
+    texts = [hidden(1, ITEMS[1]), *(" ".join([prose(k, 100)] * 40) for k in range(100))]
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(1, ITEMS[1])]))
+    assert [(row.doc_rank, row.item_id) for row in leaks.collect()] == [(0, 1)]
+    assert len(fitted) == len(texts) + 1 and set(fitted) == {*texts, ITEMS[1]}
+
+
+@pytest.mark.parametrize("paired", [1, 150, 2048])
+def test_gram_product_is_exact_however_many_terms_are_paired(monkeypatch, paired):
+    monkeypatch.setattr(latent, "_PAIRED_COLUMNS", paired)
+    rng, reader, texts = np.random.default_rng(0), PassageReader(), pa.array([prose(k, 3 * k) for k in range(60)])
+    passages, scales = reader.read(texts), rng.random(len(texts))
+    space = TermSpace(np.arange(SLOTS, dtype=np.float32) ** 0.1, np.unique(passages.slots)[1::3][:200])
+    present = np.array([np.isin(space.vocabulary, row) for row in passages.slots])
+    matrix = present * space.column_weights()[1:] * (scales[passages.owners] / space.norms(passages.slots))[:, None]
+    thin = rng.standard_normal((space.width, 5), np.float32)
+    found = latent._gram_product([pa.record_batch({"text": texts, "weight": scales})], reader, space, thin)
+    assert found[1:] == pytest.approx(matrix.T @ matrix @ thin[1:], abs=1e-5)
+
+
 def test_recall_of_paraphrases_against_brute_force(spark):
     leaks = {k: hidden(k, edited(item, k, len(item.split()) * (k % 4) // 10)) for k, item in enumerate(ITEMS)}
     docs = documents(spark, [*leaks.items(), *((k, prose(k, 150)) for k in range(300, 500))])
