@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from shardfit.llm import decontamination
 from shardfit.llm.staging import staged
 from shardfit.operators.lookups import small_table
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, SYLLABLES, bag, documents, edited, prose
@@ -67,6 +68,15 @@ def test_leaks_go(results):
     assert dropped(results["substring_dedup"], results["decontamination"]) == bag([(203,)])
 
 
+def test_leaks_are_sought_in_a_space_fitted_to_all_documents(spark, folder, monkeypatch):
+    sizes, fit = [], decontamination.right_singular_vectors
+    monkeypatch.setattr(decontamination, "right_singular_vectors", lambda *a: sizes.append(a[0].count()) or fit(*a))
+    docs = documents(spark, [PLANTED[3], *((k, " ".join([prose(k, 100)] * 40)) for k in range(100))])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, folder)
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == list(range(100))
+    assert sizes == [docs.count() + 1]
+
+
 def test_clean_documents_keep_their_text_and_columns(spark, folder, results):
     columns = spark.read.parquet(f"{folder}/documents.parquet").columns
     for name, _ in corpus_pipeline.STAGES[:-1]:
