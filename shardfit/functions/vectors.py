@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_FEATURES = 2**31 - 1
@@ -53,6 +53,15 @@ def vector_length(vector: Column) -> Column:
     return F.coalesce(parts["size"], F.array_size(parts["values"]))
 
 
+def computed_once(table: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but later filters and expressions read the value and do not compute it again.
+
+    Spark copies a column's definition into every mention of it in a filter, and nested conditions multiply the copies.
+    That is ruinous for ``pyspark.ml`` vectors, each of which is built as an object. A generator's output is not copied.
+    """
+    return table.withColumn(name, F.explode(F.array(value)))
+
+
 def dot(left: str, right: str, length: int) -> Column:
     """Dot product of two array columns of the given length, summed from left to right."""
     if length <= _UNROLLED_TERMS:

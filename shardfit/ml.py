@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from shardfit.functions.vectors import MAX_FEATURES, FeatureSpace, sparse_vector, vector_length
+from shardfit.functions.vectors import MAX_FEATURES, FeatureSpace, computed_once, sparse_vector, vector_length
 from shardfit.model import LinearModel
 from shardfit.sources.examples import Examples, NoExamplesError, labeled
 from shardfit.training.fitting import Fit, fit_many, require_finite, starting_weights
@@ -190,10 +190,10 @@ class GradientDescent(
         """Without ``shardCol`` or ``numShards``, the partitions of the dataset are the shards."""
         space = _space(dataset, self.getFeaturesCol(), self.getOrDefault(self.numFeatures), self.getFitIntercept())
         identity = {"row_id": self.getOrDefault(self.idCol), "shard_id": self.getOrDefault(self.shardCol)}
-        table = dataset.select(
+        table = _with_features(dataset, self.getFeaturesCol(), space).select(
             *(dataset[source].cast("long").alias(name) for name, source in identity.items() if source),
             dataset[self.getLabelCol()].alias("label"),
-            _vector(dataset, self.getFeaturesCol(), space).alias("features"),
+            F.col("_features").alias("features"),
         )
         examples = labeled(table, space, binary=binary)
         shards = self.getOrDefault(self.numShards)
@@ -254,9 +254,8 @@ class GradientDescentModel(Model, HasFeaturesCol, HasPredictionCol, DefaultParam
         return weights.where("feature_index = 0").first().weight if self.fitted.space.intercept else 0.0
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        vector = _vector(dataset, self.getFeaturesCol(), self.fitted.space)
-        scored = self.fitted.score(dataset.withColumn("_features", vector), "_features", self.getPredictionCol())
-        return scored.drop("_features")
+        table = _with_features(dataset, self.getFeaturesCol(), self.fitted.space)
+        return self.fitted.score(table, "_features", self.getPredictionCol()).drop("_features")
 
     def write(self) -> DefaultParamsWriter:
         return _ModelWriter(self)
@@ -283,8 +282,9 @@ def _space(dataset: DataFrame, name: str, size: int | None, intercept: bool) ->
     """The space of a features column. Unless its ``size`` is given, that is the most common length."""
     column, data_type = dataset[name], dataset.schema[name].dataType
     if isinstance(data_type, VectorUDT):
-        entries = F.size(F.unwrap_udt(column)["values"])
-        lengths = dataset.select(vector_length(column).alias("length"), entries.alias("n"))
+        vectors, vector = computed_once(dataset, "_features", column), F.col("_features")
+        entries = F.size(F.unwrap_udt(vector)["values"])
+        lengths = vectors.select(vector_length(vector).alias("length"), entries.alias("n"))
         usual, stored = lengths.where("length > 0").agg(F.mode("length", deterministic=True), F.avg("n")).first()
         sparse = usual is not None and stored < _DENSE_SHARE * usual
     elif isinstance(data_type, ArrayType):
@@ -297,23 +297,30 @@ def _space(dataset: DataFrame, name: str, size: int | None, intercept: bool) ->
     return FeatureSpace(usual if size is None else size, sparse, intercept)
 
 
-def _vector(dataset: DataFrame, name: str, space: FeatureSpace) -> Column:
-    """The features column in the form that ``space`` has. A ``pyspark.ml`` vector of another length becomes null."""
+def _with_features(dataset: DataFrame, name: str, space: FeatureSpace) -> DataFrame:
+    """Add ``_features``, the features column in the form that ``space`` has."""
     column, data_type = dataset[name], dataset.schema[name].dataType
     if isinstance(data_type, VectorUDT):
-        parts = F.unwrap_udt(column)
-        indices = F.coalesce(parts["indices"], F.transform(parts["values"], lambda _, position: position))
-        dense = F.when(parts["indices"].isNull(), parts["values"]).otherwise(vector_to_array(column))
-        vector = sparse_vector(indices, parts["values"]) if space.sparse else dense
-        return vector if space.size == MAX_FEATURES else F.when(vector_length(column) == space.size, vector)
+        vectors = computed_once(dataset, "_features", column)
+        return computed_once(vectors, "_features", _unwrapped(F.col("_features"), space))
     is_struct = isinstance(data_type, StructType) and {"indices", "vals"} <= set(data_type.names)
     if not is_struct and not isinstance(data_type, ArrayType):
         raise ValueError(f"column {name!r} is {data_type.simpleString()}, not a vector")
     if is_struct != space.sparse:
         raise ValueError("the features column must have the type that the model was trained on")
     if is_struct:
-        return sparse_vector(column["indices"].try_cast("array<int>"), column["vals"].cast("array<double>"))
-    return column.cast("array<double>")
+        vector = sparse_vector(column["indices"].try_cast("array<int>"), column["vals"].cast("array<double>"))
+        return dataset.withColumn("_features", vector)
+    return dataset.withColumn("_features", column.cast("array<double>"))
+
+
+def _unwrapped(column: Column, space: FeatureSpace) -> Column:
+    """A ``pyspark.ml`` vector in the form that ``space`` has. One of another length becomes null."""
+    parts = F.unwrap_udt(column)
+    indices = F.coalesce(parts["indices"], F.transform(parts["values"], lambda _, position: position))
+    dense = F.when(parts["indices"].isNull(), parts["values"]).otherwise(vector_to_array(column))
+    vector = sparse_vector(indices, parts["values"]) if space.sparse else dense
+    return vector if space.size == MAX_FEATURES else F.when(vector_length(column) == space.size, vector)
 
 
 def _with_full_start(fit: Fit, space: FeatureSpace) -> Fit:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardfit.functions.losses import predicted_class
-from shardfit.functions.vectors import all_finite, vector_length
+from shardfit.functions.vectors import all_finite, computed_once, vector_length
 from shardfit.ml import LogisticRegression
 from shardfit.operators.lookups import small_table
 from shardfit.plans.inputs import DENSE, EMBEDDING, class_points
@@ -104,7 +104,8 @@ def vector_column_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on a column of ``pyspark.ml`` vectors, and score the held-out vectors that have the model's length."""
     vector = F.when(all_finite(F.col("features")), array_to_vector(F.col("features")))
     training, holdout = (
-        read_table(spark, data_dir, name).withColumn("features", vector) for name in ("dense_points", "holdout_points")
+        computed_once(read_table(spark, data_dir, name), "features", vector)
+        for name in ("dense_points", "holdout_points")
     )
     length = vector_length(F.col("features"))
     estimator = LogisticRegression(optimizer=TINY_BATCH, numIterations=50, numLocalIterations=2, fitIntercept=True)

@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import functions as F
 
@@ -134,6 +134,21 @@ def test_dense_ml_vectors_give_the_model_its_length(spark, table):
         estimator.setInitialWeights([0.0] * 7).fit(vectors)
 
 
+def test_derived_ml_vectors_are_built_once_per_scan(spark, table):
+    built = spark.sparkContext.accumulator(0)
+
+    @F.udf(VectorUDT())
+    def to_vector(values):
+        built.add(1)
+        return Vectors.dense(values)
+
+    estimator = LogisticRegression(optimizer="tiny_batch", numIterations=1, idCol="row_id", shardCol="shard_id")
+    vectors = table.withColumn("features", array_to_vector("features"))
+    assert physical_plan(estimator._examples(vectors, binary=True).usable()).count("UDF(features") == 1
+    scored = estimator.fit(vectors).transform(table.withColumn("features", to_vector("features")))
+    assert len(scored.where("margin IS NOT NULL").select("margin").collect()) == built.value == table.count()
+
+
 def test_mostly_empty_ml_vectors_stay_sparse_and_keep_their_length(spark):
     rows = [(float(k % 2), Vectors.sparse(50, [k % 4], [1.0])) for k in range(8)]
     table = spark.createDataFrame([*rows, (1.0, Vectors.sparse(49, [0], [1.0]))], ["label", "features"]).coalesce(1)
