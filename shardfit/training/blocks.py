@@ -102,9 +102,10 @@ class Block:
             "place": self.place,
             "shard_rows": self.shard_rows,
             "columns": matrix.columns,
-            **{name: array.tobytes() for name, array in buffers.items()},
         }
-        return pa.RecordBatch.from_pylist([record], BLOCK_SCHEMA)
+        head = pa.RecordBatch.from_pylist([record], BLOCK_SCHEMA)
+        columns = [_binary(buffers[name]) if name in buffers else head[name] for name in BLOCK_SCHEMA.names]
+        return pa.record_batch(columns, schema=BLOCK_SCHEMA)
 
     @classmethod
     def unpack(cls, batch: pa.RecordBatch, at: int) -> Block:
@@ -151,6 +152,12 @@ def pack_as_shard(batches: Iterator[pa.RecordBatch], block_values: int, shard_va
     return pack_partition((_with(batch, is_split=is_split) for batch in chain(head, batches)), block_values)
 
 
+def _binary(values: np.ndarray) -> pa.Array:
+    """One binary value that shares the memory of a contiguous array."""
+    buffers = np.array([0, values.nbytes], np.int32), values.ravel().view(np.uint8)
+    return pa.Array.from_buffers(pa.binary(), 1, [None, *map(pa.py_buffer, buffers)])
+
+
 def _numbered(blocks: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
     """The rows name their ``partition``, as the task that rebuilds it within a union has another number."""
     for position, rows in enumerate(blocks):

@@ -25,6 +25,9 @@ _MOST_PIECES = 256
 # A shard within a task's even share of the examples stays whole up to this multiple of the usual limit.
 _EVEN_SHARD_FACTOR = 8
 
+# A worker holds a whole shard in memory at once, so that allowance ends at the size of this many usual blocks.
+_EVEN_SHARD_BLOCKS = 16
+
 
 def arrange_shards(marked: DataFrame, space: FeatureSpace, ordered: bool) -> tuple[DataFrame, int]:
     """Place the ``usable`` rows, sort them by shard and add ``is_split``. Also returns the number of all rows.
@@ -38,7 +41,8 @@ def arrange_shards(marked: DataFrame, space: FeatureSpace, ordered: bool) -> tup
         raise NoExamplesError
 
     rows, partitions, limit = marked.where("usable"), partitions_for(spark, numbers), SHARD_VALUES.of(spark)
-    largest_whole = max(limit, min(_EVEN_SHARD_FACTOR * limit, numbers // partitions))
+    allowance = min(_EVEN_SHARD_FACTOR * limit, _EVEN_SHARD_BLOCKS * BLOCK_VALUES.of(spark), numbers // partitions)
+    largest_whole = max(limit, allowance)
     sizes = sizes.withColumn("is_split", F.col("numbers") > largest_whole)
     large = sizes.where("is_split").count() if largest > largest_whole else 0
     if not large:

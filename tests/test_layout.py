@@ -119,6 +119,13 @@ def test_even_shards_above_the_usual_limit_stay_whole_and_a_hot_one_is_split(spa
         assert (data.split_shards, data.work["sweeps"]) == (split, sweeps)
 
 
+def test_even_shards_as_large_as_many_blocks_are_not_held_at_once(spark, configure):
+    configure({BLOCK_VALUES.key: 30, SHARD_VALUES.key: 100})
+    with training_set(generated(spark).dealt_into(50), ["local_sgd"]) as data:
+        assert (data.scope.examples, data.scope.shards) == (ROWS, 50)
+        assert data.blocks.agg(F.max("numbers")).first()[0] <= 100
+
+
 @pytest.mark.parametrize("fraction", [1.0, 0.6])
 def test_tiny_batches_over_very_many_blocks_shuffle_and_cache_once(spark, configure, fraction):
     configure({BLOCK_VALUES.key: 12, SHARD_VALUES.key: 24})
