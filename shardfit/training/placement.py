@@ -2,11 +2,13 @@
 
 A shard that fits a task is gathered whole, so that one task can take all its local steps. One that is too large, or
 that would keep the other tasks waiting, is split over blocks and tasks, however skewed the shards or their row ids
-are. Rows are shuffled at most once.
+are. Whole shards are dealt to the tasks by size, so every task gets about its even share. Rows are shuffled at most
+once.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shardfit.functions.vectors import FeatureSpace
 from shardfit.limits import BLOCK_VALUES, PARTITION_VALUES, SHARD_VALUES
-from shardfit.operators.lookups import broadcast_if_small
+from shardfit.operators.lookups import broadcast_if_small, small_table
 from shardfit.sources.examples import NoExamplesError
 from shardfit.storage import checkpointed
 from shardfit.training.blocks import ROW_OVERHEAD
@@ -28,6 +30,9 @@ _EVEN_SHARD_FACTOR = 8
 # A worker holds a whole shard in memory at once, so that allowance ends at the size of this many usual blocks.
 _EVEN_SHARD_BLOCKS = 16
 
+# Shards so small that a task's even share has room for more than this many are spread well enough by a hash.
+_DEALT_PER_TASK = 64
+
 
 def arrange_shards(marked: DataFrame, space: FeatureSpace, ordered: bool) -> tuple[DataFrame, int]:
     """Place the ``usable`` rows, sort them by shard and add ``is_split``. Also returns the number of all rows.
@@ -46,15 +51,18 @@ def arrange_shards(marked: DataFrame, space: FeatureSpace, ordered: bool) -> tup
     sizes = sizes.withColumn("is_split", F.col("numbers") > largest_whole)
     large = sizes.where("is_split").count() if largest > largest_whole else 0
     if not large:
-        rows = rows.repartition(partitions, "shard_id").withColumn("is_split", F.lit(False))
+        rows = _deal(rows, sizes, numbers, partitions).withColumn("is_split", F.lit(False))
     elif not ordered and shards <= min(2 * large, _MOST_PIECES):
         # A few shards, most of them large: gathering the small ones is not worth a shuffle.
         rows = rows.withColumn("is_split", F.lit(True))
     else:
         split = broadcast_if_small(sizes.where("is_split").select("shard_id", "is_split"), 2, large)
         flagged = rows.withColumn("origin", F.spark_partition_id()).join(split, "shard_id", "left")
-        shuffle = flagged.repartitionByRange if ordered or large > _MOST_PIECES else flagged.repartition
-        rows = shuffle(partitions, "shard_id", *_salt()).fillna({"is_split": False})
+        if ordered or large > _MOST_PIECES:
+            rows = flagged.repartitionByRange(partitions, "shard_id", *_salt())
+        else:
+            rows = _deal(flagged, sizes, numbers, partitions, *_salt())
+        rows = rows.fillna({"is_split": False})
     return rows.sortWithinPartitions(["shard_id", "row_id"] if ordered else ["shard_id"]), stored_rows
 
 
@@ -64,6 +72,24 @@ def partitions_for(spark: SparkSession, numbers: int) -> int:
     return max(busy, math.ceil(numbers / PARTITION_VALUES.of(spark)))
 
 
+def _deal(rows: DataFrame, sizes: DataFrame, numbers: int, partitions: int, *salt: Column) -> DataFrame:
+    """Shuffle the rows evenly. Sizeable whole shards go, largest first, to the task that has least; the rest by a hash.
+
+    A hash alone would give some tasks several of the largest shards and others none.
+    """
+    sizeable = sizes.where(f"NOT is_split AND numbers > {numbers // (_DEALT_PER_TASK * partitions)}").dropna()
+    loads, dealt = [(0, task) for task in range(partitions)], []
+    for size, shard in sorted(sizeable.select("numbers", "shard_id").collect() if partitions > 1 else [], reverse=True):
+        load, task = loads[0]
+        heapq.heapreplace(loads, (load + size, task))
+        dealt.append((shard, task))
+    if not dealt:
+        return rows.repartition(partitions, "shard_id", *salt)
+    tasks = broadcast_if_small(small_table(rows.sparkSession, dealt, "shard_id long, task int"), 2, len(dealt))
+    hashed = F.pmod(F.hash("shard_id", *salt), F.lit(partitions))
+    return rows.join(tasks, "shard_id", "left").repartitionById(partitions, F.coalesce("task", hashed)).drop("task")
+
+
 def _shard_sizes(marked: DataFrame, space: FeatureSpace) -> DataFrame:
     """Size the shards by all their rows. That is an upper bound, for which dense features need not even be read."""
     width = "greatest(array_size(features.vals), 0)" if space.sparse else space.dimension
