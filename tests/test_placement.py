@@ -17,6 +17,7 @@ SHARE = sum(SHARD_ROWS) // TASKS
 
 JOBS = [
     regression.custom_loss_fit,
+    regression.local_sgd_loss_history,
 ]
 
 
