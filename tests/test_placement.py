@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shardfit.limits import PARTITION_VALUES, SHARD_VALUES
-from shardfit.plans import regression
+from shardfit.plans import classification, regression
 from shardfit.plans.inputs import DENSE, class_points
 from shardfit.training import layout
 from shardfit.training.blocks import ROW_OVERHEAD
@@ -18,6 +18,7 @@ SHARE = sum(SHARD_ROWS) // TASKS
 JOBS = [
     regression.custom_loss_fit,
     regression.local_sgd_loss_history,
+    classification.local_sgd_decay_fit,
 ]
 
 
