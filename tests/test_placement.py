@@ -20,6 +20,7 @@ JOBS = [
     regression.local_sgd_loss_history,
     classification.local_sgd_decay_fit,
     classification.local_sgd_fit,
+    classification.local_sgd_sampled_fit,
 ]
 
 
