@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shardfit.limits import PARTITION_VALUES, SHARD_VALUES
-from shardfit.plans import classification, regression, tuning
+from shardfit.plans import classification, lifecycle, regression, tuning
 from shardfit.plans.inputs import DENSE, class_points
 from shardfit.training import layout
 from shardfit.training.blocks import ROW_OVERHEAD
@@ -22,6 +22,7 @@ JOBS = [
     classification.local_sgd_fit,
     classification.local_sgd_sampled_fit,
     tuning.local_steps_sweep,
+    lifecycle.resumable_fit,
 ]
 
 
