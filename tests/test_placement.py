@@ -23,6 +23,7 @@ JOBS = [
     classification.local_sgd_sampled_fit,
     tuning.local_steps_sweep,
     lifecycle.resumable_fit,
+    lifecycle.train_and_score,
 ]
 
 
