@@ -44,5 +44,5 @@ MODEL_VALUES = Limit("spark.shardfit.modelValues", 1 << 27)
 # Models, classes or requests that share one scan of the examples. More are served page by page.
 PAGE_ROWS = Limit("spark.shardfit.pageRows", 128)
 
-# Bytes of results that a Python worker holds back while it is still reading its input.
+# Bytes of results that a Python worker holds back, on its local disk, while it is still reading its input.
 BURST_BYTES = Limit("spark.shardfit.burstBytes", 1 << 27)

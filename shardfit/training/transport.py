@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import os
 import pickle
 import sys
+import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from typing import Any
@@ -25,6 +27,9 @@ BLOCK_BATCH_BYTES = 1 << 20
 # With this limit Spark does not measure a batch after every row, which halves the cost of converting rows.
 UNMEASURED_BATCH_BYTES = 2**31 - 1
 
+# Results that are held back stay in memory up to this size.
+_HELD_BYTES = 1 << 22
+
 
 def arrow_batches(spark: SparkSession, max_bytes: int) -> AbstractContextManager[None]:
     """Set the size of Arrow batches for the jobs that this thread starts, unless the session sets it."""
@@ -59,17 +64,18 @@ def in_bursts(results: Iterable[pa.RecordBatch], burst_bytes: int) -> Iterator[p
 
     A worker does not read while it writes. If it returns megabytes for every batch, both directions of its socket
     are full most of the time, and in that state one dropped packet can stall the connection for good.
+
+    A large burst waits in a nameless file beside Spark's own spill files, so memory does not grow with the partition.
     """
-    held: list[pa.RecordBatch] = []
-    size = 0
+    results, folder = iter(results), os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0]
     for result in results:
-        held.append(result)
-        size += result.nbytes
-        if size >= burst_bytes:
-            yield from held
-            held.clear()
-            size = 0
-    yield from held
+        with tempfile.SpooledTemporaryFile(_HELD_BYTES, dir=folder if os.path.isdir(folder) else None) as held:
+            with pa.ipc.new_stream(held, result.schema) as writer:
+                writer.write_batch(result)
+                while held.tell() < burst_bytes and (result := next(results, None)) is not None:
+                    writer.write_batch(result)
+            held.seek(0)
+            yield from pa.ipc.open_stream(held)
 
 
 class PickledOnce:
