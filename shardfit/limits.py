@@ -29,7 +29,7 @@ class Limit:
 BLOCK_VALUES = Limit("spark.shardfit.blockValues", 1 << 18)
 
 # Numbers in a shard that one task always trains alone. A shard of up to eight times this size stays whole too, unless
-# it exceeds sixteen blocks or a task's even share of the examples. Any other is split over tasks.
+# it exceeds sixteen blocks or a task's even share of the examples, or is cut into tiny batches. Any other is split.
 SHARD_VALUES = Limit("spark.shardfit.shardValues", 1 << 21)
 
 # Numbers in one partition of a cached training set.

@@ -47,7 +47,8 @@ def arrange_shards(marked: DataFrame, space: FeatureSpace, ordered: bool) -> tup
 
     rows, partitions, limit = marked.where("usable"), partitions_for(spark, numbers), SHARD_VALUES.of(spark)
     allowance = min(_EVEN_SHARD_FACTOR * limit, _EVEN_SHARD_BLOCKS * BLOCK_VALUES.of(spark), numbers // partitions)
-    largest_whole = max(limit, allowance)
+    # Tiny batches take one sweep whether a shard is split or not, so larger blocks would only cost them memory.
+    largest_whole = limit if ordered else max(limit, allowance)
     sizes = sizes.withColumn("is_split", F.col("numbers") > largest_whole)
     large = sizes.where("is_split").count() if largest > largest_whole else 0
     if not large:

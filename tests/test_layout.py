@@ -126,6 +126,13 @@ def test_even_shards_as_large_as_many_blocks_are_not_held_at_once(spark, configu
         assert data.blocks.agg(F.max("numbers")).first()[0] <= 100
 
 
+def test_tiny_batches_keep_no_shard_whole_beyond_the_usual_limit(spark, configure):
+    configure({BLOCK_VALUES.key: 90, SHARD_VALUES.key: 200})
+    with training_set(generated(spark, "id % 100"), ["tiny_batch"]) as data:
+        fit_many(data, [Fit(Settings(optimizer="tiny_batch", iterations=2, local_steps=3))])
+        assert data.blocks.agg(F.max("numbers")).first()[0] <= 200 and data.work["sweeps"] == 2
+
+
 @pytest.mark.parametrize("fraction", [1.0, 0.6])
 def test_tiny_batches_over_very_many_blocks_shuffle_and_cache_once(spark, configure, fraction):
     configure({BLOCK_VALUES.key: 12, SHARD_VALUES.key: 24})
