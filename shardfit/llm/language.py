@@ -3,7 +3,7 @@
 The blended-spectrum presence kernel of two texts is the number of character n-grams, of all lengths up to a maximum,
 that both contain, scaled so that a text has similarity 1 with itself. N-grams are hashed into a fixed number of
 slots, which turns a block of kernel values into a matrix product. The Nyström method expresses each language's
-one-versus-rest function through a few landmark texts, so training solves one small system.
+one-versus-rest function through a few landmark texts, so training sums one small system over all labelled texts.
 
 A function's output is near 1 for a text of its language and near 0 for one that resembles no landmark. The largest
 output therefore tells known languages from unknown ones, however few the model has learned.
@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 from shardfit.llm.arrays import byte_sizes, cuts, offsets_of
 from shardfit.llm.documents import whole_text
-from shardfit.llm.staging import constant, require_positive, staged, uniform
+from shardfit.llm.staging import BATCH_BYTES, constant, require_positive, staged
 from shardfit.llm.sums import sum_over_tasks
+from shardfit.operators.lookups import broadcast_if_small
+from shardfit.training.transport import arrow_batches
 
 UNDETERMINED = "und"
 
@@ -37,12 +39,24 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 # Regression outputs lie near 0 and 1. At this sharpness a clear case scores over 0.99 and a tie of two 0.5.
 _SHARPNESS = 10.0
 
-# Every so-manyth sampled text is held out to see what outputs unseen texts of the known languages get.
+# Every so-manyth text is held out to see what outputs unseen texts of the known languages get.
 _HELD_OUT_STEP = 5
 
 # A text is in a known language if its output reaches this share of what nine in ten held-out examples reach.
 _KNOWN_SHARE = 0.5
 
+# Held-out outputs are counted by so many decimals, which bounds the table that their percentile is read from.
+_OUTPUT_DECIMALS = 4
+
+# A task returns megabytes of sums however little it has read, so small partitions are merged up to this much text.
+_TASK_BYTES = 1 << 25
+
+# The room that a text's hash, place and copies take in a broadcast hash table, in numbers.
+_NOTE_VALUES = 8
+
+# So many zeros and ones can be added up within a byte.
+_SUMMED_SLOTS = 255
+
 
 @dataclass(frozen=True)
 class SpectrumKernel:
@@ -149,10 +163,12 @@ def fit_language_model(
     landmarks_per_language: int = 4,
     max_languages: int = 512,
 ) -> LanguageModel:
-    """Learn from the rows that have a ``lang`` and a letter in their ``text``.
+    """Learn from all rows that have a ``lang`` and a letter in their ``text``. Copies count once.
 
-    :param rows_per_language: the bound on the training sample. A hash of the text draws it; copies count once.
-        Each text also lends a short excerpt as an example, so that the model works on a few words too.
+    Each text also lends a short excerpt as an example, so that the model works on a few words too.
+
+    :param rows_per_language: a language with more texts weighs as much as this many, shared evenly among all its
+        texts, so that a common language does not drown a rare one.
     :param landmarks: the number of training texts that span the model, shared evenly among the languages.
     :param landmarks_per_language: the fewest that a language gets, however many languages there are.
     :param max_languages: more values of ``lang`` are refused, since a task holds four bytes per landmark and slot.
@@ -161,26 +177,33 @@ def fit_language_model(
     require_positive(landmarks_per_language=landmarks_per_language, max_languages=max_languages)
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & has_letter())
-    distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
-    sizes = dict(distinct_texts.orderBy("lang").take(max_languages + 1))
+    labelled = labelled.withColumn("print", F.xxhash64("text"))
+    totals = F.count("*").alias("copies"), F.sum(F.octet_length("text")).alias("bytes")
+    prints = staged(labelled.groupBy("lang", "print").agg(*totals))
+    sizes = dict(prints.groupBy("lang").count().orderBy("lang").take(max_languages + 1))
     if len(sizes) > max_languages:
         raise ValueError(f"lang has more values than max_languages, which is {max_languages}")
     if not sizes:
         return LanguageModel(kernel, (), np.zeros((1 << kernel.slot_bits, 0), np.float32))
-    sample = staged(_sample(labelled, sizes, rows_per_language))
+    texts = _numbered(labelled, prints, sizes, rows_per_language)
     place, held_out = F.col("place"), F.col("place") % _HELD_OUT_STEP == 0
     is_landmark = place - F.floor(place / _HELD_OUT_STEP) <= max(landmarks // len(sizes), landmarks_per_language)
-    packed = _packed_presence(sample.where(is_landmark & ~held_out), kernel)
+    chosen = texts.where(is_landmark & ~held_out & (place <= rows_per_language))
+    packed = _packed_presence(chosen.distinct(), kernel)
     languages, size = tuple(sizes), len(packed)
     shape = 2, size, size + len(languages)
+    shares = np.minimum(rows_per_language / np.array(list(sizes.values())), 1.0)
 
     def normal_equations(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        sums, basis = np.zeros(shape), _unit_rows(np.unpackbits(packed, axis=1))
+        sums, by_slot = np.zeros(shape), np.unpackbits(np.ascontiguousarray(packed.T), axis=0)
+        norms = np.sqrt(np.bitwise_count(packed).sum(axis=1))
         for batch in batches:
-            values = np.vstack([_unit_rows(block) @ basis.T for block in kernel.presence(batch["text"])])
-            targets = np.eye(len(languages))[pc.index_in(batch["lang"], pa.array(languages)).to_numpy()]
+            values = np.array([_overlaps(row, by_slot) for block in kernel.presence(batch["text"]) for row in block])
+            own = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
+            weighted = np.hstack([values / norms, np.eye(len(languages))[own]])
+            weighted *= np.sqrt(shares[own] / batch["copies"].to_numpy())[:, None]
             for part, total in enumerate(sums):
-                rows = np.hstack([values, targets])[np.asarray(batch["held_out"]) == part]
+                rows = weighted[np.asarray(batch["held_out"]) == part]
                 total += rows[:, :size].T @ rows
         return sums
 
@@ -189,21 +212,50 @@ def fit_language_model(
         dual = _solve(basis @ basis.T, sums[:, :size], sums[:, size:], ridge)
         return LanguageModel(kernel, languages, basis.T @ dual.astype(np.float32))
 
+    busy = min(docs.sparkSession.sparkContext.defaultParallelism, sum(sizes.values()) // 256 + 1)
+    tasks = max(busy, prints.agg(F.sum("bytes")).first()[0] // _TASK_BYTES)
+    texts = texts.repartition(tasks) if labelled.rdd.getNumPartitions() < busy else texts.coalesce(tasks)
     excerpt = F.substring("text", (F.length("text") / 2).cast("int"), (8 + place % 56).cast("int"))
-    examples = sample.select("lang", held_out.alias("held_out"), F.explode(F.array("text", excerpt)).alias("text"))
-    tasks = min(docs.sparkSession.sparkContext.defaultParallelism, sum(sizes.values()) // 256 + 1)
-    seen, unseen = sum_over_tasks(examples.repartition(tasks), normal_equations, shape)
-    tried = examples.where(F.col("held_out") & has_letter()).select(solved(seen)._prediction(True).alias("prediction"))
-    usual = tried.agg(F.percentile("prediction.output", 0.1)).first()[0]
+    both = F.posexplode(F.array("text", excerpt)).alias("example", "text")
+    examples = texts.select("lang", "print", "copies", held_out.alias("held_out"), both)
+    with arrow_batches(docs.sparkSession, BATCH_BYTES):
+        seen, unseen = sum_over_tasks(examples, normal_equations, shape, tasks)
+        usual = _usual_output(solved(seen), examples.where(F.col("held_out") & has_letter()), shares)
     return replace(solved(seen + unseen), min_output=_KNOWN_SHARE * (1.0 if usual is None else usual))
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], rows: int) -> DataFrame:
-    """The ``rows`` distinct texts with the lowest draws per language, numbered by ``place``."""
-    share = constant({lang: (1.5 * rows + 30) / max(size, 1) for lang, size in sizes.items()}, "map<string,double>")
-    drawn = labelled.where(uniform("text") < share[F.col("lang")]).distinct()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(uniform("text")))
-    return drawn.withColumn("place", place).where(F.col("place") <= rows)
+def _numbered(labelled: DataFrame, prints: DataFrame, sizes: dict[str, int], ranked: int) -> DataFrame:
+    """Add to every row its text's number of ``copies``, and a ``place`` that the text's hash decides.
+
+    The ``ranked`` lowest hashes of a language, among which its landmarks are chosen, are numbered from 1. Any other
+    text takes a higher place from its hash alone, so that no task has to sort a whole language.
+    """
+    share = constant({lang: (1.5 * ranked + 30) / size for lang, size in sizes.items()}, "map<string,double>")
+    draw = F.shiftrightunsigned("print", 11)
+    lowest = prints.where(draw / float(1 << 53) < share[F.col("lang")])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "print"))
+    places = lowest.select("lang", "print", place.alias("place")).where(F.col("place") <= ranked)
+    notes = staged(prints.where("copies > 1").drop("bytes").join(places, ["lang", "print"], "full"))
+    noted = labelled.join(broadcast_if_small(notes, _NOTE_VALUES), ["lang", "print"], "left")
+    return noted.withColumns({"place": F.coalesce("place", ranked + 1 + draw), "copies": F.nvl("copies", F.lit(1))})
+
+
+def _overlaps(presence: np.ndarray, by_slot: np.ndarray) -> np.ndarray:
+    """The slots that a text shares with each landmark, over the root of the number of its own."""
+    slots, shared = np.flatnonzero(presence.view(bool)), np.zeros(by_slot.shape[1])
+    for first in range(0, len(slots), _SUMMED_SLOTS):
+        shared += by_slot.take(slots[first : first + _SUMMED_SLOTS], axis=0).sum(axis=0, dtype=np.uint8)
+    return shared / np.sqrt(len(slots))
+
+
+def _usual_output(model: LanguageModel, examples: DataFrame, shares: np.ndarray) -> float | None:
+    """The output that nine in ten distinct examples reach, each weighing the share of a text of its language."""
+    outputs = examples.withColumn("output", model._prediction(by_pieces=True)["output"])
+    distinct = outputs.groupBy("lang", "print", "example").agg(F.min("output").alias("output"))
+    votes = constant(dict(zip(model.languages, shares / shares.min(), strict=True)), "map<string,double>")
+    bins = distinct.groupBy(F.round("output", _OUTPUT_DECIMALS).alias("output"))
+    counts = bins.agg(F.round(F.sum(votes[F.col("lang")])).cast("long").alias("votes"))
+    return counts.agg(F.percentile("output", 0.1, F.col("votes"))).first()[0]
 
 
 def _packed_presence(chosen: DataFrame, kernel: SpectrumKernel) -> np.ndarray:

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shardfit.limits import BROADCAST_VALUES
 from shardfit.llm import jobs, language
 from shardfit.llm.language import LanguageModel, SpectrumKernel, _solve, fit_language_model
 from tests.llm import brute_force
@@ -105,6 +106,49 @@ def test_whole_fit_agrees_with_a_plain_one(spark):
     assert fitted.outputs(pa.array(unseen)) == pytest.approx(kernel(unseen) @ dual, abs=0.01)
 
 
+def test_every_text_counts_once_for_the_weights_and_the_limit(spark):
+    rows = [(k, prose(k, 6, lang), lang) for lang, size in (("aa", 120), ("bb", 30), ("cc", 5)) for k in range(size)]
+    docs, kernel = documents(spark, rows + rows[::7] * 3), SpectrumKernel(3, 12)
+    fitted = fit_language_model(docs, kernel, rows_per_language=10, landmarks=12, ridge=0.1)
+    drawn = sorted(set(docs.select(F.shiftrightunsigned(F.xxhash64("text"), 11), "text", "lang").collect()))
+    examples, landmarks = [], []
+    for column, lang in enumerate(fitted.languages):
+        own = [row for row in drawn if row.lang == lang]
+        landmarks += [row.text for row in own[:4]]
+        for rank, (draw, text, _) in enumerate(own, 1):
+            place = rank if rank <= 10 else 11 + draw
+            for example in (text, text[len(text) // 2 - 1 :][: 8 + place % 56]):
+                examples.append((example, column, min(10 / len(own), 1), place % 5 == 0))
+
+    def vectors(texts):
+        present = np.vstack(list(kernel.presence(pa.array(texts)))).astype(float)
+        return present / np.sqrt(present.sum(axis=1, keepdims=True))
+
+    def outputs(weights):
+        weighted = values.T * weights
+        return values @ np.linalg.solve(weighted @ values + 0.1 * basis @ basis.T, weighted @ np.eye(3)[columns])
+
+    texts, columns, weights, held_out = map(np.array, zip(*examples))
+    basis = vectors(landmarks)
+    values = vectors(texts) @ basis.T
+    assert fitted.outputs(pa.array(texts)) == pytest.approx(outputs(weights), abs=1e-4)
+    tried = np.repeat(outputs(weights * ~held_out).max(axis=1), np.rint(12 * weights * held_out).astype(int))
+    assert fitted.min_output == pytest.approx(np.quantile(tried, 0.1) / 2, abs=1e-4)
+
+
+def test_copies_too_many_to_broadcast_give_the_same_model(spark, configure, model):
+    configure({BROADCAST_VALUES.key: 1})
+    docs = documents(spark, [*ODD_ROWS, *labelled(range(100, 160), 40)] * 2)
+    joined = fit_language_model(docs, rows_per_language=40, landmarks=32)
+    assert np.allclose(joined.weights, model.weights, atol=1e-5)
+    assert joined.min_output == pytest.approx(model.min_output, abs=1e-4)
+
+
+def test_more_shared_slots_than_a_byte_can_count():
+    by_slot = (np.arange(900)[:, None] < [0, 255, 256, 900]).astype(np.uint8)
+    assert 30 * language._overlaps(np.ones(900, np.uint8), by_slot) == pytest.approx([0, 255, 256, 900])
+
+
 def test_held_out_labels_do_not_reach_the_job(spark, tmp_path):
     docs = documents(spark, [(k, *row[1:]) for k, row in enumerate(labelled(range(10), 30))])
     results = []

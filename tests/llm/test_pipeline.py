@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
-from shardfit.llm import decontamination
+from shardfit.llm import decontamination, language
 from shardfit.llm.staging import staged
 from shardfit.operators.lookups import small_table
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, SYLLABLES, bag, documents, edited, prose
@@ -54,6 +54,14 @@ def test_without_any_label_only_letterless_texts_go(spark, folder):
     assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, folder).collect()] == [1]
 
 
+def test_languages_are_learned_from_all_documents(spark, folder, monkeypatch):
+    examples, total = [], language.sum_over_tasks
+    monkeypatch.setattr(language, "sum_over_tasks", lambda *a: examples.extend(a[0].collect()) or total(*a))
+    texts = [prose(k, 8) for k in range(2100)]
+    corpus_pipeline.keep_known_languages(spark, documents(spark, enumerate(texts)), folder)
+    assert set(texts) <= {row.text for row in examples}
+
+
 def test_one_document_of_each_group_stays(results):
     assert dropped(results["language_id"], results["jaccard_join"]) == bag(zip([9, 9, 200, 2**62]))
 
