@@ -33,13 +33,16 @@ _EVEN_SHARD_BLOCKS = 16
 # Shards so small that a task's even share has room for more than this many are spread well enough by a hash.
 _DEALT_PER_TASK = 64
 
+# A partition of the input up to this multiple of the usual limit is not worth a shuffle of all rows.
+_IN_PLACE_FACTOR = 2
+
 
 def arrange_shards(marked: DataFrame, space: FeatureSpace, ordered: bool) -> tuple[DataFrame, int]:
     """Place the ``usable`` rows, sort them by shard and add ``is_split``. Also returns the number of all rows.
 
     :param ordered: keep each shard in ``row_id`` order, within and across partitions, as tiny batches need.
     """
-    spark, sizes = marked.sparkSession, checkpointed(_shard_sizes(marked, space))
+    spark, sizes = marked.sparkSession, checkpointed(_sizes(marked, space, "shard_id"))
     totals = sizes.selectExpr("sum(rows)", "sum(numbers)", "count(*)", "max(numbers)")
     stored_rows, numbers, shards, largest = totals.first()
     if not stored_rows:
@@ -53,7 +56,7 @@ def arrange_shards(marked: DataFrame, space: FeatureSpace, ordered: bool) -> tup
     large = sizes.where("is_split").count() if largest > largest_whole else 0
     if not large:
         rows = _deal(rows, sizes, numbers, partitions).withColumn("is_split", F.lit(False))
-    elif not ordered and shards <= min(2 * large, _MOST_PIECES):
+    elif not ordered and shards <= min(2 * large, _MOST_PIECES) and _partitions_fit(marked, space):
         # A few shards, most of them large: gathering the small ones is not worth a shuffle.
         rows = rows.withColumn("is_split", F.lit(True))
     else:
@@ -91,11 +94,17 @@ def _deal(rows: DataFrame, sizes: DataFrame, numbers: int, partitions: int, *sal
     return rows.join(tasks, "shard_id", "left").repartitionById(partitions, F.coalesce("task", hashed)).drop("task")
 
 
-def _shard_sizes(marked: DataFrame, space: FeatureSpace) -> DataFrame:
-    """Size the shards by all their rows. That is an upper bound, for which dense features need not even be read."""
+def _partitions_fit(marked: DataFrame, space: FeatureSpace) -> bool:
+    """Whether the rows may stay where they are read. Files are split by compressed bytes, which do not bound them."""
+    largest = _sizes(marked, space, F.spark_partition_id()).agg(F.max("numbers")).first()[0]
+    return largest <= _IN_PLACE_FACTOR * PARTITION_VALUES.of(marked.sparkSession)
+
+
+def _sizes(marked: DataFrame, space: FeatureSpace, group: Column | str) -> DataFrame:
+    """Size the groups by all their rows. That is an upper bound, for which dense features need not even be read."""
     width = "greatest(array_size(features.vals), 0)" if space.sparse else space.dimension
     totals = F.expr("count(*) AS rows"), F.expr(f"sum({width} + {ROW_OVERHEAD}) AS numbers")
-    return marked.groupBy("shard_id").agg(*totals)
+    return marked.groupBy(group).agg(*totals)
 
 
 def _salt() -> list[Column]:

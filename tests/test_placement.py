@@ -41,6 +41,15 @@ def folder(spark, tmp_path_factory):
     return path
 
 
+@pytest.fixture(scope="module")
+def one_file(spark, folder, tmp_path_factory):
+    """The same points in a single file, which one task reads."""
+    path = str(tmp_path_factory.mktemp("one-file"))
+    for name in ("dense_points", "holdout_points"):
+        spark.read.parquet(f"{folder}/{name}.parquet").coalesce(1).write.parquet(f"{path}/{name}.parquet")
+    return path
+
+
 @pytest.fixture
 def task_rows(configure, monkeypatch):
     """The number of rows that each task has packed."""
@@ -66,3 +75,15 @@ def test_whole_shards_are_dealt_evenly_beside_a_split_one(spark, configure, fold
     with layout.training_set(class_points(spark, folder), ["local_sgd"]) as data:
         assert (data.scope.shards, data.split_shards) == (len(SHARD_ROWS), 1)
     assert sum(task_rows) == sum(SHARD_ROWS) and max(task_rows) < 1.25 * SHARE
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        regression.local_sgd_loss_history,
+    ],
+)
+def test_large_shards_do_not_stay_in_an_oversized_partition(spark, configure, one_file, task_rows, job):
+    configure({SHARD_VALUES.key: 20})
+    assert job(spark, one_file).collect()
+    assert sum(task_rows[:TASKS]) == sum(SHARD_ROWS) and max(task_rows) < 1.25 * SHARE
